@@ -1,0 +1,93 @@
+"""Joins in which one key, such as a best seller or a shared account, holds many of the rows.
+
+Adaptive execution splits a skewed partition only when both inputs are bare shuffles, which stops
+being true as soon as one of them is an aggregate. These joins salt the hot keys themselves.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_HOT_KEYS = 1000
+
+Columns = str | Sequence[str]
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the planner's size for ``rows`` is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def spread_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Columns,
+    how: str = "inner",
+    *,
+    by: Columns,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """``rows.join(lookup, on, how)`` for an inner, left, semi or anti join with hot keys in ``rows``.
+
+    The rows of a hot key are dealt out over all shuffle partitions by the hash of the ``by`` columns,
+    and its lookup rows are copied to each. Finding the hot keys takes a pass over the key column of
+    ``rows``, or of ``keys_like`` if a cheaper frame has the same keys. Nothing of this is needed, or
+    done, when either side is small enough to broadcast.
+    """
+    keys_like = rows if keys_like is None else keys_like
+    if is_small(lookup) or is_small(keys_like):
+        return rows.join(lookup, _names(on), how)
+    salting = _Salting(keys_like, on)
+    return salting.join(salting.scatter(rows, by), lookup, how)
+
+
+@contextmanager
+def repeated_join(rows: DataFrame, on: Columns, *, by: Columns) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that inner-joins ``rows`` to one lookup after another, for iterative jobs.
+
+    ``rows`` is salted as in ``spread_join``, then shuffled and cached once, so that each join moves
+    only the lookup. Materialize the results before leaving the block.
+    """
+    if is_small(rows):
+        yield lambda lookup: rows.join(lookup, _names(on))
+        return
+    salting = _Salting(rows, on)
+    placed = salting.scatter(rows, by).repartition(salting.partitions, *salting.join_keys)
+    placed = placed.sortWithinPartitions(*salting.join_keys).persist()
+    try:
+        placed.count()
+        yield lambda lookup: salting.join(placed, lookup, "inner")
+    finally:
+        placed.unpersist()
+
+
+class _Salting:
+    """The keys that would overfill a shuffle partition, and the means to split them."""
+
+    def __init__(self, rows: DataFrame, on: Columns):
+        self.partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        typed_keys = ", ".join(f"try_cast({name} AS {kind})" for name, kind in rows.select(_names(on)).dtypes)
+        key_hash = f"xxhash64({typed_keys})"
+        total, frequent = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {MAX_HOT_KEYS})").first()
+        hot = [f"{value}L" for value, count in frequent if 2 * count * self.partitions > total]
+        self._is_hot: Column | None = F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
+        self.join_keys = [*_names(on), "_salt"] if hot else _names(on)
+
+    def scatter(self, rows: DataFrame, by: Columns) -> DataFrame:
+        if self._is_hot is None:
+            return rows
+        salt = F.pmod(F.xxhash64(*_names(by)), F.lit(self.partitions)).cast("int")
+        return rows.withColumn("_salt", F.when(self._is_hot, salt).otherwise(0))
+
+    def join(self, scattered: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        if self._is_hot is not None:
+            last_salt = F.when(self._is_hot, self.partitions - 1).otherwise(0)
+            lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        return scattered.join(lookup, self.join_keys, how).drop("_salt")
+
+
+def _names(columns: Columns) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns)
