@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfwork.functions.text import tokens
 from shelfwork.ingest import extract, normalize
 from shelfwork.ingest.dump import RECORD_KEY, Dump
+from shelfwork.operators.joins import missing_from
 from shelfwork.operators.ranking import first_per_key
 from shelfwork.schema import PRODUCT_FIELDS
 
@@ -20,9 +21,11 @@ def quarantined_lines(dump: Dump) -> DataFrame:
     return dump.lines_of(dump.faulty_records, "faults").select(*RECORD_KEY, "faults", "line_no", "line")
 
 
-def file_accounts(dump: Dump) -> DataFrame:
+def file_accounts(dump: Dump, stored_products: DataFrame | None = None) -> DataFrame:
     """Per file, what becomes of its records: discontinued, set aside, a new product or a repeat of one."""
-    firsts = first_per_key(dump.sound_records.select("asin", "file_name"), ["asin"], ["file_name"])
+    firsts = dump.sound_records.groupBy("asin").agg(F.expr("min(file_name) AS file_name"))
+    if stored_products is not None:
+        firsts = missing_from(firsts, stored_products, "asin")
     accounts = dump.records.groupBy("file_name").agg(
         F.expr("count(*) AS n_records"),
         F.expr("count_if(status = 'discontinued') AS n_discontinued"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfwork.functions.reviews import IS_LOW
 from shelfwork.functions.text import strip, tokens
 from shelfwork.ingest.lines import parse_lines
+from shelfwork.operators.joins import spread_join
 from shelfwork.operators.numbering import EVERY_ROW, running_counts
 from shelfwork.operators.scratch import materialize
 from shelfwork.schema import MAX_GROUP_LENGTH, MAX_KEY_LENGTH
@@ -92,7 +93,8 @@ class Dump:
 
     def without_files(self, files: DataFrame) -> Dump:
         """This dump less the records of every ``file_name`` in ``files``."""
-        return replace(self, records=self.records.join(files, "file_name", "left_anti"))
+        kept = spread_join(self.records, materialize(files), "file_name", "left_anti", by="record_no")
+        return replace(self, records=kept)
 
 
 def parse_dump(lines: DataFrame, keep_raw_lines: bool = False) -> Dump:

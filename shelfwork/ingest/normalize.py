@@ -11,7 +11,7 @@ from shelfwork.ingest.dump import RECORD_KEY, Dump
 from shelfwork.ingest.extract import ParentScope
 from shelfwork.operators.numbering import running_totals
 from shelfwork.operators.ranking import first_per_key
-from shelfwork.operators.skew import spread_join
+from shelfwork.operators.joins import spread_join
 from shelfwork.schema import PRODUCT_FIELDS, REVIEW_FIELDS
 
 

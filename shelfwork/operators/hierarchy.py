@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.operators.scratch import materialize_and_measure
-from shelfwork.operators.skew import is_small, spread_join
+from shelfwork.operators.joins import is_small, spread_join
 
 # A broadcast join costs less than starting another pass, so a small table takes several jumps in each.
 JUMPS_PER_SMALL_PASS = 3
@@ -36,9 +36,18 @@ def ancestry(category: DataFrame) -> DataFrame:
     return walked.selectExpr("node AS category_id", "path", "rooted")
 
 
-def ancestors(category: DataFrame) -> DataFrame:
-    """One row per ``linked_id`` and ``category_id`` that is itself or lies ``distance`` steps above it."""
-    return ancestry(category).selectExpr("category_id AS linked_id", "posexplode(path) AS (distance, category_id)")
+def with_path(rows: DataFrame, category: DataFrame, by: str) -> DataFrame:
+    """The rows whose ``category_id`` is known, each with that category's ``path``.
+
+    ``by`` is a column that tells the rows of one category apart.
+    """
+    return spread_join(rows, ancestry(category).drop("rooted"), "category_id", by=by)
+
+
+def to_ancestors(summaries: DataFrame, category: DataFrame) -> DataFrame:
+    """Each of a known category's few summary rows, once under its own id and once under each ancestor's."""
+    others = [name for name in summaries.columns if name != "category_id"]
+    return summaries.join(ancestry(category), "category_id").selectExpr("explode(path) AS category_id", *others)
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:

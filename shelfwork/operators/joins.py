@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.operators.scratch import materialize
+
 MAX_HOT_KEYS = 1000
 
 Columns = str | Sequence[str]
@@ -64,6 +66,26 @@ def repeated_join(rows: DataFrame, on: Columns, *, by: Columns) -> Iterator[Call
         placed.unpersist()
 
 
+def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A part of ``table`` that holds all rows matching ``keys``, to be joined with them afterwards.
+
+    Spark cannot broadcast the side that an outer or anti join preserves, so looking up a small batch
+    would shuffle the whole table. Filtering the table by the broadcast batch first avoids that.
+    """
+    if is_small(table) or not is_small(keys):
+        return table
+    return table.join(keys, keys.columns, "left_semi")
+
+
+def missing_from(rows: DataFrame, table: DataFrame, key: Columns) -> DataFrame:
+    """The ``rows`` whose key is not in ``table``, which may be far larger and may repeat a key."""
+    present = table.select(_names(key))
+    if not is_small(present):
+        rows = materialize(rows)
+        present = rows_with_keys(present, rows.select(_names(key))).distinct()
+    return rows.join(present, _names(key), "left_anti").select(rows.columns)
+
+
 class _Salting:
     """The keys that would overfill a shuffle partition, and the means to split them."""
 

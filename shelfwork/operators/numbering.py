@@ -15,6 +15,11 @@ from shelfwork.operators.scratch import materialize
 EVERY_ROW = "true"
 
 
+def largest_id(rows: DataFrame, column: str) -> int:
+    """The id that new ones count on from: the largest in ``column``, or 0 for an empty table."""
+    return rows.selectExpr(f"coalesce(max({column}), 0)").first()[0]
+
+
 def in_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
     """``rows`` sorted into evenly sized ranges of ``order``, with the range's number as ``block``."""
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)

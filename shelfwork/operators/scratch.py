@@ -39,6 +39,8 @@ def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFram
 
     ``replacing`` names an earlier result that nothing will read again, as in a loop.
     """
+    if rows in _written:
+        return rows
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)

@@ -9,11 +9,15 @@ PRODUCT_FIELDS = ("title", "group_name", "sales_rank")
 PRODUCT_STATS = ("n_category_paths", "n_reviews", "n_low_reviews", "avg_rating")
 REVIEW_FIELDS = ("asin", "customer_id", "review_date", "rating", "votes", "helpful")
 
+# Of two feed events about one key, the later one in this order holds.
+EVENT_ORDER = ("event_time", "event_id")
+
 _PRODUCT = "asin string, title string, group_name string, sales_rank int"
 _REVIEW = (
     "review_id bigint, asin string, customer_id string, review_date date, "
     "rating int, votes int, helpful int"
 )
+_EDGE = "asin string, similar_asin string"
 _EVENT = "event_id bigint, event_time timestamp_ntz, received_at timestamp_ntz"
 _TEXT_LINE = "line_id bigint, file_name string, line string"
 
@@ -25,7 +29,11 @@ SCHEMAS = {
     "review": _REVIEW,
     "category": "category_id bigint, name string, parent_id bigint",
     "product_category": "asin string, category_id bigint",
-    "product_similar": "asin string, similar_asin string",
+    "product_similar": _EDGE,
+    "pending_similar": _EDGE,
+    "ledger": (
+        "file_name string, run_no int, status string, n_products bigint, n_reviews bigint, first_review_id bigint"
+    ),
     "product_feed": f"{_EVENT}, {_PRODUCT}",
     "review_feed": f"{_EVENT}, {_REVIEW}",
     "removal_request": "request_id bigint, asin string, category_id bigint",

@@ -19,6 +19,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwork.operators.scratch import scratch_path
 from shelfwork.schema import SCHEMAS
 from shelfwork.sources import filesystem
 
@@ -54,6 +55,16 @@ class Store:
         schema = self.tables[name]["schema"] if name in self.tables else SCHEMAS[name]
         return self.spark.read.schema(schema).parquet(*self.paths(name))
 
+    def get(self, name: str) -> DataFrame:
+        """A table, or no rows with its columns if it has not been written yet."""
+        if name in self:
+            return self[name]
+        return self.spark.range(0).selectExpr(f"cast(NULL AS struct<{SCHEMAS[name]}>) AS row").select("row.*")
+
+    def last_written(self, name: str) -> DataFrame:
+        """The rows that the latest write added to a table."""
+        return self.spark.read.schema(self.tables[name]["schema"]).parquet(self.paths(name)[-1])
+
     def paths(self, name: str) -> list[str]:
         """The Parquet folders that make up a table, for readers other than this library."""
         if name not in self.tables:
@@ -75,6 +86,10 @@ class Store:
         base = filesystem.qualify(self.spark.sparkContext, self.base or self.folder)
         return replace(self, folder=folder, version=0, base=base, tables=tables)
 
+    def emptied(self) -> Store:
+        """A starting point for a next version that carries none of the written tables or notes over."""
+        return replace(self, tables={}, notes={})
+
     def stage(
         self,
         replaced: Mapping[str, DataFrame] | None = None,
@@ -128,3 +143,8 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     """The named tables, all from the same published version of ``folder``."""
     store = Store.open(spark, folder)
     return [store[name] for name in names]
+
+
+def scratch_branch(spark: SparkSession, folder: str) -> Store:
+    """The tables of ``folder`` in a store whose changes last only as long as the application."""
+    return Store.open(spark, folder).branch(scratch_path(spark, "catalog"))
