@@ -1,14 +1,14 @@
 """Joins in which one key, such as a best seller or a shared account, holds many of the rows.
 
 Adaptive execution splits a skewed partition only when both inputs are bare shuffles, which stops
-being true as soon as one of them is an aggregate. These joins salt the hot keys themselves.
+being true as soon as one of them is an aggregate. These joins salt the hot keys themselves. None of
+them forces a broadcast: that is left to Spark, which checks the size first.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from shelfwork.operators.scratch import materialize
 
@@ -42,8 +42,18 @@ def spread_join(
     keys_like = rows if keys_like is None else keys_like
     if is_small(lookup) or is_small(keys_like):
         return rows.join(lookup, _names(on), how)
-    salting = _Salting(keys_like, on)
-    return salting.join(salting.scatter(rows, by), lookup, how)
+    salt = _Salt(keys_like, on)
+    return salt.deal(rows, by).join(salt.copy(lookup), _names(on) + salt.columns, how).drop(*salt.columns)
+
+
+def spread_join_both(left: DataFrame, right: DataFrame, on: Columns, *, left_by: Columns, right_by: Columns) -> DataFrame:
+    """An inner ``spread_join`` for two sides that can each have hot keys of their own."""
+    if is_small(left) or is_small(right):
+        return left.join(right, _names(on))
+    left_salt, right_salt = _Salt(left, on, "_left_salt"), _Salt(right, on, "_right_salt")
+    salts = left_salt.columns + right_salt.columns
+    left, right = right_salt.copy(left_salt.deal(left, left_by)), left_salt.copy(right_salt.deal(right, right_by))
+    return left.join(right, _names(on) + salts).drop(*salts)
 
 
 @contextmanager
@@ -56,12 +66,12 @@ def repeated_join(rows: DataFrame, on: Columns, *, by: Columns) -> Iterator[Call
     if is_small(rows):
         yield lambda lookup: rows.join(lookup, _names(on))
         return
-    salting = _Salting(rows, on)
-    placed = salting.scatter(rows, by).repartition(salting.partitions, *salting.join_keys)
-    placed = placed.sortWithinPartitions(*salting.join_keys).persist()
+    salt = _Salt(rows, on)
+    keys = _names(on) + salt.columns
+    placed = salt.deal(rows, by).repartition(salt.partitions, *keys).sortWithinPartitions(*keys).persist()
     try:
         placed.count()
-        yield lambda lookup: salting.join(placed, lookup, "inner")
+        yield lambda lookup: placed.join(salt.copy(lookup), keys).drop(*salt.columns)
     finally:
         placed.unpersist()
 
@@ -86,29 +96,27 @@ def missing_from(rows: DataFrame, table: DataFrame, key: Columns) -> DataFrame:
     return rows.join(present, _names(key), "left_anti").select(rows.columns)
 
 
-class _Salting:
-    """The keys that would overfill a shuffle partition, and the means to split them."""
+class _Salt:
+    """An extra join column that splits the keys which would overfill a shuffle partition, if any do."""
 
-    def __init__(self, rows: DataFrame, on: Columns):
+    def __init__(self, rows: DataFrame, on: Columns, name: str = "_salt"):
         self.partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        typed_keys = ", ".join(f"try_cast({name} AS {kind})" for name, kind in rows.select(_names(on)).dtypes)
+        typed_keys = ", ".join(f"try_cast({key} AS {kind})" for key, kind in rows.select(_names(on)).dtypes)
         key_hash = f"xxhash64({typed_keys})"
         total, frequent = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {MAX_HOT_KEYS})").first()
         hot = [f"{value}L" for value, count in frequent if 2 * count * self.partitions > total]
-        self._is_hot: Column | None = F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
-        self.join_keys = [*_names(on), "_salt"] if hot else _names(on)
-
-    def scatter(self, rows: DataFrame, by: Columns) -> DataFrame:
-        if self._is_hot is None:
-            return rows
-        salt = F.pmod(F.xxhash64(*_names(by)), F.lit(self.partitions)).cast("int")
-        return rows.withColumn("_salt", F.when(self._is_hot, salt).otherwise(0))
-
-    def join(self, scattered: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
-        if self._is_hot is not None:
-            last_salt = F.when(self._is_hot, self.partitions - 1).otherwise(0)
-            lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        return scattered.join(lookup, self.join_keys, how).drop("_salt")
+        self._is_hot = f"{key_hash} IN ({', '.join(hot)})"
+        self.columns = [name] if hot else []
+
+    def deal(self, rows: DataFrame, by: Columns) -> DataFrame:
+        """Give each row of a hot key one of the salt values."""
+        salt = f"if({self._is_hot}, int(pmod(xxhash64({', '.join(_names(by))}), {self.partitions})), 0)"
+        return rows.selectExpr("*", *(f"{salt} AS {name}" for name in self.columns))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row of a hot key with every salt value."""
+        salts = f"explode(sequence(0, if({self._is_hot}, {self.partitions - 1}, 0)))"
+        return rows.selectExpr("*", *(f"{salts} AS {name}" for name in self.columns))
 
 
 def _names(columns: Columns) -> list[str]:
