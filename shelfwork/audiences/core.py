@@ -1,33 +1,15 @@
 """The densely reviewed heart of the catalog."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfwork.audiences.overlap import audiences
-from shelfwork.operators.joins import repeated_join
-from shelfwork.operators.scratch import materialize_and_measure
-
-_MEMBER = ("kind", "member_id")
+from shelfwork.graph.algorithms import k_core
 
 
 def dense_core(review: DataFrame, min_partners: int = 5) -> DataFrame:
-    """The largest set of customers and products in which each has ``min_partners`` partners within the set.
-
-    Members with too few partners leave until none is left to. A pass rewrites only the degrees of those who
-    remain and follows only the links of those who leave.
-    """
-    links = audiences(review).selectExpr(
-        "stack(2, 'customer', member, asin, 'product', asin, member) AS (kind, member_id, partner_id)"
+    """The largest set of customers and products in which each has ``min_partners`` partners within the set."""
+    # A leading letter keeps a customer and a product with equal ids apart.
+    edges = audiences(review).selectExpr("concat('c', member) AS src", "concat('p', asin) AS dst")
+    return k_core(edges, min_partners).selectExpr(
+        "if(node LIKE 'c%', 'customer', 'product') AS kind", "substr(node, 2) AS member_id", "degree"
     )
-    is_weak = f"degree < {min_partners}"
-    degrees = links.groupBy(*_MEMBER).agg(F.expr("count(*) AS degree"))
-    degrees, n_weak = materialize_and_measure(degrees, f"count_if({is_weak})")
-    with repeated_join(links, _MEMBER, by="partner_id") as links_of:
-        while n_weak:
-            losses = links_of(degrees.where(is_weak).select(*_MEMBER)).selectExpr(
-                "if(kind = 'customer', 'product', 'customer') AS kind", "partner_id AS member_id", "-1L AS degree"
-            )
-            remaining = degrees.where(f"NOT {is_weak}").union(losses).groupBy(*_MEMBER)
-            remaining = remaining.agg(F.expr("sum(degree) AS degree")).where("degree > 0")
-            degrees, n_weak = materialize_and_measure(remaining, f"count_if({is_weak})", replacing=degrees)
-    return degrees

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwork.audiences import core, editions, pairs
+from shelfwork.audiences import core, editions, pairs, rings
 from shelfwork.sources.store import read_tables
 
 
@@ -30,3 +30,8 @@ def shared_review_editions(spark: SparkSession, folder: str) -> DataFrame:
 def review_dense_core(spark: SparkSession, folder: str) -> DataFrame:
     """The customers and products that each have five or more partners among each other."""
     return core.dense_core(*read_tables(spark, folder, "review"))
+
+
+def find_review_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts that act together to lift or sink products, and how far each ring moves its targets."""
+    return rings.review_rings(*read_tables(spark, folder, "review", "product"))

@@ -86,7 +86,7 @@ def count_triangles(edges: DataFrame) -> DataFrame:
     number of edges, and a hub's is nearly empty, so its neighbours are never paired up.
     """
     pairs = materialize(_undirected(edges))
-    degrees = materialize(_both_ways(pairs).groupBy(F.expr("src AS node")).agg(F.expr("count(*) AS degree")))
+    degrees = materialize(_degrees(_both_ways(pairs)))
     weighed = spread_join(pairs, degrees.toDF("src", "src_degree"), "src", by="dst")
     weighed = spread_join(weighed, degrees.toDF("dst", "dst_degree"), "dst", by="src", keys_like=pairs)
     upward = weighed.selectExpr(
@@ -104,6 +104,23 @@ def count_triangles(edges: DataFrame) -> DataFrame:
     return degrees.join(counts, "node", "left").fillna(0, ["n_triangles"])
 
 
+def k_core(edges: DataFrame, k: int) -> DataFrame:
+    """The largest set of nodes that each have ``k`` neighbours within it, with that ``degree``.
+
+    ``edges`` lists each pair of neighbours once. Nodes with too few neighbours leave until none has to.
+    A pass rewrites only the degrees of those that remain and follows only the edges of those that leave.
+    """
+    links, is_weak = _both_ways(edges), f"degree < {k}"
+    degrees, n_weak = materialize_and_measure(_degrees(links), f"count_if({is_weak})")
+    with repeated_join(links, "src", by="dst") as links_of:
+        while n_weak:
+            losses = links_of(degrees.where(is_weak).selectExpr("node AS src")).selectExpr("dst", "-1L")
+            remaining = degrees.where(f"NOT {is_weak}").union(losses).groupBy("node")
+            remaining = remaining.agg(F.expr("sum(degree) AS degree")).where("degree > 0")
+            degrees, n_weak = materialize_and_measure(remaining, f"count_if({is_weak})", replacing=degrees)
+    return degrees
+
+
 def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """For each node that can reach one of the ``targets``, the fewest ``hops`` and the lowest such ``target``.
 
@@ -138,6 +155,10 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
 
 
+def _degrees(links: DataFrame) -> DataFrame:
+    return links.groupBy(F.expr("src AS node")).agg(F.expr("count(*) AS degree"))
+
+
 def _to_root(rows: DataFrame, column: str, roots: DataFrame, by: str, keys_like: DataFrame | None = None) -> DataFrame:
     """Replace the nodes in ``column`` by their roots, where they have one."""
     joined = spread_join(rows, roots.selectExpr(f"node AS {column}", "root"), column, "left", by=by, keys_like=keys_like)

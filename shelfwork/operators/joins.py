@@ -82,9 +82,7 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     Spark cannot broadcast the side that an outer or anti join preserves, so looking up a small batch
     would shuffle the whole table. Filtering the table by the broadcast batch first avoids that.
     """
-    if is_small(table) or not is_small(keys):
-        return table
-    return table.join(keys, keys.columns, "left_semi")
+    return table.join(keys, keys.columns, "left_semi").select(table.columns) if is_small(keys) else table
 
 
 def missing_from(rows: DataFrame, table: DataFrame, key: Columns) -> DataFrame:

@@ -6,7 +6,11 @@ so that joins against it are broadcast only when it really is small.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
+from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -15,16 +19,14 @@ from pyspark.sql import functions as F
 
 from shelfwork.sources import filesystem
 
-_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+class _Scope(NamedTuple):
+    spark: SparkSession
+    folder: str
 
-@cache
-def _run_folder(context: SparkContext, shared_folder: str | None) -> str:
-    if shared_folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        shared_folder = tempfile.gettempdir()
-    return filesystem.make_temporary_folder(context, f"{shared_folder}/shelfwork-{uuid.uuid4().hex}")
+
+_scope: ContextVar[_Scope | None] = ContextVar("scope", default=None)
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -37,17 +39,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result.
 
-    ``replacing`` names an earlier result that nothing will read again, as in a loop.
+    ``replacing`` names an earlier result that nothing will read again, as in a loop, and frees its files.
     """
     if rows in _written:
         return rows
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    scope = _scope.get()
+    spark = scope.spark if scope else rows.sparkSession
+    path = f"{scope.folder}/{uuid.uuid4().hex}" if scope else scratch_path(spark, "table")
     rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _written[stored] = path
-    if replacing is not None:
-        release(replacing)
+    if replacing is not None and replacing in _written:
+        filesystem.remove_folder(spark.sparkContext, _written.pop(replacing))
     return stored
 
 
@@ -60,8 +63,22 @@ def materialize_and_measure(
     return stored, observation.get["value"] or 0
 
 
-def release(stored: DataFrame) -> None:
-    """Free the files behind a result of ``materialize``; any other frame is left alone."""
-    path = _written.pop(stored, None)
-    if path is not None:
-        filesystem.remove_folder(stored.sparkSession.sparkContext, path)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Tables materialized in this block belong to ``spark`` and are freed at its end, as a stream needs."""
+    scope = _Scope(spark, scratch_path(spark, "scope"))
+    token = _scope.set(scope)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        filesystem.remove_folder(spark.sparkContext, scope.folder)
+
+
+@cache
+def _run_folder(context: SparkContext, shared_folder: str | None) -> str:
+    if shared_folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        shared_folder = tempfile.gettempdir()
+    return filesystem.make_temporary_folder(context, f"{shared_folder}/shelfwork-{uuid.uuid4().hex}")

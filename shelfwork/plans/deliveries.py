@@ -93,7 +93,7 @@ def _append(store: Store, dump: Dump, files: DataFrame, last_product_id: int, pa
         {"pending_similar": normalize.dangling_similar(edges, staged["product"])},
         appended={"product_similar": normalize.resolvable_similar(edges, staged["product"])},
     )
-    return staged.commit(run_no=run_no, last_product_id=last_product_id + dump.sound_records.count())
+    return staged.noting(run_no=run_no, last_product_id=last_product_id + dump.sound_records.count()).commit()
 
 
 def _ledger_rows(files: DataFrame, accounts: DataFrame, run_no: int, last_review_id: int) -> DataFrame:

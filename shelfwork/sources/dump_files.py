@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.operators.numbering import in_blocks
+from shelfwork.sources.feeds import arrival_options
 
 DEFAULT_ENCODING = "ISO-8859-1"
 
@@ -46,10 +47,7 @@ def stream_dump(
     spark: SparkSession, folder: str, files_per_batch: int | None = None, encoding: str = DEFAULT_ENCODING
 ) -> DataFrame:
     """The lines of the files that arrive in ``folder``. A batch always holds whole files."""
-    options = {"maxFileAge": "36500d"}  # A file that is moved in with an old time stamp still counts.
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
-    return _decoded(spark.readStream.options(**options).text(folder), encoding)
+    return _decoded(spark.readStream.options(**arrival_options(files_per_batch)).text(folder), encoding)
 
 
 def dump_from_table(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -55,15 +55,15 @@ class Store:
         schema = self.tables[name]["schema"] if name in self.tables else SCHEMAS[name]
         return self.spark.read.schema(schema).parquet(*self.paths(name))
 
-    def get(self, name: str) -> DataFrame:
-        """A table, or no rows with its columns if it has not been written yet."""
+    def get(self, name: str, schema: str | None = None) -> DataFrame:
+        """A table, or no rows with its standard columns or those of ``schema`` if it is not written yet."""
         if name in self:
             return self[name]
-        return self.spark.range(0).selectExpr(f"cast(NULL AS struct<{SCHEMAS[name]}>) AS row").select("row.*")
+        return self.spark.range(0).selectExpr(f"cast(NULL AS struct<{schema or SCHEMAS[name]}>) AS row").select("row.*")
 
-    def last_written(self, name: str) -> DataFrame:
-        """The rows that the latest write added to a table."""
-        return self.spark.read.schema(self.tables[name]["schema"]).parquet(self.paths(name)[-1])
+    def last_written(self, name: str, n_parts: int = 1) -> DataFrame:
+        """The rows that the latest ``n_parts`` writes added to a table."""
+        return self.spark.read.schema(self.tables[name]["schema"]).parquet(*self.paths(name)[-n_parts:])
 
     def paths(self, name: str) -> list[str]:
         """The Parquet folders that make up a table, for readers other than this library."""
@@ -118,14 +118,19 @@ class Store:
             tables[name] = {"schema": schema, "parts": [*kept, f"{name}/{part}"]}
         return replace(self, tables=tables)
 
-    def commit(self, **notes: Any) -> Store:
+    def merge_parts(self, name: str, n_parts: int, combine: Callable[[DataFrame], DataFrame]) -> Store:
+        """Stage the latest ``n_parts`` parts of a table as one, passed through ``combine``."""
+        table = self.tables[name]
+        shortened = replace(self, tables={**self.tables, name: {**table, "parts": table["parts"][:-n_parts]}})
+        return shortened.stage(appended={name: combine(self.last_written(name, n_parts))})
+
+    def noting(self, **notes: Any) -> Store:
+        """Stage new values for some of the ``notes``."""
+        return replace(self, notes={**self.notes, **notes})
+
+    def commit(self) -> Store:
         """Publish everything staged. Raises ``FileExistsError`` if another job published in between."""
-        content = {
-            "version": self.version + 1,
-            "base": self.base,
-            "tables": self.tables,
-            "notes": {**self.notes, **notes},
-        }
+        content = {"version": self.version + 1, "base": self.base, "tables": self.tables, "notes": self.notes}
         path = f"{self.folder}/_commits/{content['version']:012d}.json"
         filesystem.create_text(self.spark.sparkContext, path, json.dumps(content, indent=1))
         return replace(self, **content)
