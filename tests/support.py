@@ -62,11 +62,18 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows in place of {len(expected)}"
 
 
+def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with a view for each table in ``folder``."""
+    database = duckdb.connect()
+    for name in SCHEMAS:
+        path = Path(folder, f"{name}.parquet")
+        if path.exists():
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    return database
+
+
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
-    """The result of DuckDB SQL over the tables in ``folder``."""
-    with duckdb.connect() as database:
-        for path in Path(folder).glob("*.parquet"):
-            database.read_parquet(str(path)).create_view(path.stem)
+    with connect(folder) as database:
         return pa.table(database.sql(sql))
 
 
