@@ -38,16 +38,20 @@ def read_dump(spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING)
 
 
 def read_dump_files(spark: SparkSession, addresses: Iterable[str], encoding: str = DEFAULT_ENCODING) -> DataFrame:
-    """The lines of some of the files found by ``list_dump_files``."""
+    """The lines of the files at these addresses, which are taken literally and not as globs."""
     literal = [re.sub(r"([\\*?\[\]{}])", r"\\\1", address) for address in addresses]
     return _decoded(spark.read.text(literal), encoding) if literal else _no_lines(spark)
 
 
-def stream_dump(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, encoding: str = DEFAULT_ENCODING
-) -> DataFrame:
-    """The lines of the files that arrive in ``folder``. A batch always holds whole files."""
-    return _decoded(spark.readStream.options(**arrival_options(files_per_batch)).text(folder), encoding)
+def watch_dump_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the files that arrive in ``folder``: the ``address`` of each, for ``read_dump_files``.
+
+    Streaming the lines themselves is not safe. When one file of a batch has a bracket or brace in its name,
+    Spark lists the others twice, and repeated lines cannot be told from real ones as repeated addresses can.
+    """
+    reader = spark.readStream.format("binaryFile").options(**arrival_options(files_per_batch))
+    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
+    return files.selectExpr("path AS address")
 
 
 def dump_from_table(lines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from shelfwork.ingest.dump import RECORD_KEY, parse_dump
 from shelfwork.maintenance.upserts import flag_unknown_products
 from shelfwork.operators.scratch import materialize
 from shelfwork.schema import MAX_KEY_LENGTH, PRODUCT_FIELDS, SCHEMAS
+from shelfwork.sources.dump_files import DEFAULT_ENCODING, read_dump_files
 from shelfwork.sources.store import Store
 from shelfwork.streaming.live import LiveTable, maintain
 
@@ -43,15 +44,18 @@ ACCEPTED_REVIEWS = LiveTable("accepted", f"{SCHEMAS['review_feed']}, status stri
 REJECTED_REVIEWS = LiveTable("quarantine", ACCEPTED_REVIEWS.schema)
 
 
-def ingest_dump_files(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``DUMP_PRODUCTS``, ``DUMP_REVIEWS`` and ``DUMP_QUARANTINE`` current from ``stream_dump``.
+def ingest_dump_files(
+    files: DataFrame, folder: str, every: str | None = None, encoding: str = DEFAULT_ENCODING
+) -> StreamingQuery:
+    """Keep ``DUMP_PRODUCTS``, ``DUMP_REVIEWS`` and ``DUMP_QUARANTINE`` current from ``watch_dump_files``.
 
     A product shows its first sound record by file name, even if that file arrives last. Reviews get their
     ids in order of arrival.
     """
 
     def update(batch: DataFrame, store: Store) -> Store:
-        dump = parse_dump(batch, keep_raw_lines=True)
+        addresses = {row.address for row in batch.collect()}
+        dump = parse_dump(read_dump_files(store.spark, addresses, encoding), keep_raw_lines=True)
         last_review_id = store.notes.get("last_review_id", 0)
         staged = store.stage(
             appended={
@@ -62,8 +66,7 @@ def ingest_dump_files(lines: DataFrame, folder: str, every: str | None = None) -
         )
         return staged.noting(last_review_id=last_review_id + staged.last_written(DUMP_REVIEWS.name).count())
 
-    # Parsing relies on the order in which the scan yields the lines, and reads them only once.
-    return maintain(lines, folder, update, [DUMP_PRODUCTS, DUMP_REVIEWS, DUMP_QUARANTINE], every, buffered=False)
+    return maintain(files, folder, update, [DUMP_PRODUCTS, DUMP_REVIEWS, DUMP_QUARANTINE], every)
 
 
 def take_in_reviews(events: DataFrame, product: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

@@ -37,14 +37,13 @@ def maintain(
     update: Callable[[DataFrame, Store], Store],
     growing: Sequence[LiveTable] = (),
     every: str | None = None,
-    buffered: bool = True,
 ) -> StreamingQuery:
     """Start a stream that passes each batch to ``update`` and commits what that stages in ``folder``.
 
     The batch's number is part of the commit, so a batch that Spark replays after a stop is not applied twice.
     ``growing`` lists the tables that ``update`` appends to. ``every`` is a trigger interval such as
-    ``"1 minute"``; without it, the stream stops once it has handled what has arrived. A ``buffered`` batch is
-    written out first, so that ``update`` can use it several times.
+    ``"1 minute"``; without it, the stream stops once it has handled what has arrived. Each batch is written out
+    first, so ``update`` can use it several times.
     """
     spark = events.sparkSession
     store = Store.open(spark, folder)
@@ -56,10 +55,9 @@ def maintain(
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(spark):
-            if buffered:
-                batch, n_rows = materialize_and_measure(batch, "count(*)")
-                if not n_rows:
-                    return
+            batch, n_rows = materialize_and_measure(batch, "count(*)")
+            if not n_rows:
+                return
             n_updates = store.notes.get("n_updates", 0) + 1
             staged = _compacted(update(batch, store), growing, n_updates)
             store = staged.noting(batch_id=batch_id, n_updates=n_updates).commit()
