@@ -40,8 +40,9 @@ def co_reviewed_products(review: DataFrame, min_affinity: float = 0.5, min_share
     members = materialize(spread_join(members, tails.where("prefix_end > 0"), "asin", by="member"))
 
     # Shared customers that are not in both prefixes all lie in the tail of the product whose prefix ends first.
+    prefixes = members.where("breadth <= prefix_end")
     candidates = materialize(
-        overlap.sharing_a_member(members.where("breadth <= prefix_end"), "prefix_end", "asin", "tail_size", "tail_weight")
+        overlap.sharing_a_member(prefixes, "prefix_end", "asin", "tail_size", "tail_weight")
         .groupBy(*PAIR, F.expr("least(a, b) AS shorter"))
         .agg(F.expr("count(*) AS n_shared"), F.expr(f"sum({_WEIGHT}) AS affinity"))
         .where(f"n_shared + shorter.tail_size >= {min_shared} AND affinity + shorter.tail_weight >= {needed}")

@@ -61,7 +61,8 @@ def _pushes(review: DataFrame, product: DataFrame, days: int) -> DataFrame:
     extreme = review.where("customer_id IS NOT NULL AND (rating >= 5 OR rating <= 1)")
     return (
         spread_join(extreme, product.select("asin"), "asin", "left_semi", by="review_id")
-        .selectExpr("*", "if(rating >= 5, 'lift', 'sink') AS direction", f"floor(unix_date(review_date) / {days}) AS slot")
+        .selectExpr("*", "if(rating >= 5, 'lift', 'sink') AS direction")
+        .selectExpr("*", f"floor(unix_date(review_date) / {days}) AS slot")
         .selectExpr("*", "explode(array(slot - 1, slot)) AS window")
         .selectExpr(
             *review.columns,

@@ -161,7 +161,8 @@ def _degrees(links: DataFrame) -> DataFrame:
 
 def _to_root(rows: DataFrame, column: str, roots: DataFrame, by: str, keys_like: DataFrame | None = None) -> DataFrame:
     """Replace the nodes in ``column`` by their roots, where they have one."""
-    joined = spread_join(rows, roots.selectExpr(f"node AS {column}", "root"), column, "left", by=by, keys_like=keys_like)
+    lookup = roots.selectExpr(f"node AS {column}", "root")
+    joined = spread_join(rows, lookup, column, "left", by=by, keys_like=keys_like)
     return joined.withColumn(column, F.coalesce("root", column)).select(rows.columns)
 
 

@@ -30,7 +30,8 @@ class ProductGraph:
 
 def product_graph(product: DataFrame, product_similar: DataFrame) -> ProductGraph:
     """Number the products and restate the usable edges in those numbers."""
-    nodes = materialize(in_blocks(product.select("asin"), "asin").selectExpr("monotonically_increasing_id() AS node", "asin"))
+    asins = in_blocks(product.select("asin"), "asin")
+    nodes = materialize(asins.selectExpr("monotonically_increasing_id() AS node", "asin"))
     listed = product_similar.where("asin != similar_asin")
     edges = spread_join(listed, nodes.toDF("src", "asin"), "asin", by="similar_asin")
     edges = spread_join(edges, nodes.toDF("dst", "similar_asin"), "similar_asin", by="src", keys_like=listed)
@@ -71,7 +72,8 @@ def hops_to_top_seller(graph: ProductGraph, product: DataFrame, k: int = 10) ->
 
 def better_seller_chains(product: DataFrame, product_similar: DataFrame) -> DataFrame:
     """Where a shopper ends up who always moves on to the best of the better-selling similar products."""
-    choices = better_ranked_pairs(product, product_similar).selectExpr("asin AS node", "similar_asin AS next", "sales_rank")
+    better = better_ranked_pairs(product, product_similar)
+    choices = better.selectExpr("asin AS node", "similar_asin AS next", "sales_rank")
     best = materialize(first_per_key(choices, ["node"], ["sales_rank", "next"]).drop("sales_rank"))
     ranks = product.selectExpr("asin AS root", "sales_rank AS root_rank")
     chains = spread_join(follow_pointers(best), ranks, "root", by="node").join(best, "node")

@@ -46,7 +46,7 @@ def file_accounts(dump: Dump, stored_products: DataFrame | None = None) -> DataF
 
 def category_conflicts(dump: Dump) -> DataFrame:
     """Categories seen with several names or parents, or whose loaded parent is the leaf of another path."""
-    paths = extract.path_lines(dump).groupBy("text", "category_ids").count()
+    paths = extract.path_lines(dump).groupBy("text").count()
     variants = (
         extract.path_segments(paths)
         .groupBy("category_id")

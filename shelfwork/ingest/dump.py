@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions.reviews import IS_LOW
@@ -56,7 +56,7 @@ _RECORD_TOTALS = {
 _FAULT_EVIDENCE = {
     "discontinued": "any(kind = 'discontinued')",
     "longest_customer": "max(length(customer_id))",
-    "n_bad_paths": "count_if(size(category_ids) = 0 OR array_compact(category_ids) != category_ids)",
+    "n_bad_paths": "count_if(kind = 'path' AND leaf_id IS NULL)",
     "n_whole_reviews": "count(review_date, rating, votes, helpful)",
 }
 
@@ -112,30 +112,39 @@ def parse_dump(lines: DataFrame, keep_raw_lines: bool = False) -> Dump:
         path_seq="kind = 'path'",
         review_seq="kind = 'review'",
     ).where("record_no > 0")
-    return Dump(numbered, materialize(_judged(_headers(numbered))))
+    headers = _fields(numbered).join(_totals(numbered), list(RECORD_KEY))
+    return Dump(numbered, materialize(_judged(headers)))
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    last_lines = {f"{kind}_line": f"max_by(text, if(kind = '{kind}', line_no, NULL))" for kind in _FIELD_KINDS}
-    aggregates = {**last_lines, **_RECORD_TOTALS, **_FAULT_EVIDENCE}
-    records = lines.groupBy(*RECORD_KEY).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+def _totals(lines: DataFrame) -> DataFrame:
+    """These aggregates are kept apart from the text ones, which would force a sort of all lines."""
+    aggregates = _RECORD_TOTALS | _FAULT_EVIDENCE
+    return lines.groupBy(*RECORD_KEY).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
 
-    def after_label(line: str):
-        return strip(F.expr(f"substr({line}, instr({line}, ':') + 1)"))
 
-    similar, rank = tokens("similar_line"), after_label("rank_line")
-    return records.withColumns(
+def _fields(lines: DataFrame) -> DataFrame:
+    last_lines = (
+        lines.where(F.col("kind").isin(*_FIELD_KINDS))
+        .groupBy(*RECORD_KEY)
+        .agg(*(F.expr(f"max_by(text, if(kind = '{kind}', line_no, NULL)) AS {kind}_line") for kind in _FIELD_KINDS))
+    )
+    similar, rank = tokens("similar_line"), _after_label("rank_line")
+    return last_lines.withColumns(
         {
             "source_id": F.get(tokens("id_line"), 1),
             "asin": F.get(tokens("asin_line"), 1),
-            "title": after_label("title_line"),
-            "group_name": after_label("group_line"),
+            "title": _after_label("title_line"),
+            "group_name": _after_label("group_line"),
             "rank_digits": F.when(rank.rlike(r"\A[0-9]+\z"), rank),
             "similar_asins": F.coalesce(F.slice(similar, 3, F.array_size(similar)), F.array()),
         }
     ).selectExpr("*", "try_cast(rank_digits AS int) AS sales_rank")
 
 
+def _after_label(line: str) -> Column:
+    return strip(F.expr(f"substr({line}, instr({line}, ':') + 1)"))
+
+
 def _judged(headers: DataFrame) -> DataFrame:
     found = ", ".join(f"if({condition}, '{fault}', NULL)" for fault, condition in FAULTS.items())
     return headers.selectExpr("*", f"array_compact(array({found})) AS faults").selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.ingest.dump import RECORD_KEY, Dump
-from shelfwork.ingest.lines import segment_names
+from shelfwork.ingest.lines import segment_ids, segment_names
 from shelfwork.schema import PRODUCT_FIELDS, REVIEW_FIELDS
 
 ParentScope = Literal["record", "path"]
@@ -52,21 +52,21 @@ def path_lines(dump: Dump) -> DataFrame:
     """One row per category path, numbered in its record (``path_no``) and in its file (``path_seq``)."""
     lines = dump.lines_of(dump.sound_records, "asin", "paths_before").where("kind = 'path'")
     return lines.selectExpr(
-        *RECORD_KEY, "asin", "int(path_seq - paths_before) AS path_no", "path_seq", "text", "category_ids"
+        *RECORD_KEY, "asin", "int(path_seq - paths_before) AS path_no", "path_seq", "text", "leaf_id"
     )
 
 
 def path_segments(paths: DataFrame) -> DataFrame:
     """Each path once per segment, with its ``depth``, id, name and the id before it on the path."""
-    zipped = paths.withColumn("names", segment_names("text")).selectExpr(
-        "*", "posexplode(arrays_zip(category_ids, names)) AS (index, segment)"
+    zipped = paths.withColumns({"ids": segment_ids("text"), "names": segment_names("text")}).selectExpr(
+        "*", "posexplode(arrays_zip(ids, names)) AS (index, segment)"
     )
     return zipped.selectExpr(
-        *(name for name in paths.columns if name not in ("text", "category_ids")),
+        *(name for name in paths.columns if name not in ("text", "leaf_id")),
         "index + 1 AS depth",
-        "segment.category_ids AS category_id",
+        "segment.ids AS category_id",
         "segment.names AS name",
-        "get(category_ids, index - 1) AS path_parent_id",
+        "get(ids, index - 1) AS path_parent_id",
     )
 
 
@@ -81,7 +81,7 @@ def with_parents(dump: Dump, segments: DataFrame, parent_scope: ParentScope = "r
     if parent_scope != "record":
         raise ValueError(f"parent_scope is 'record' or 'path', not {parent_scope!r}")
     leaf_before = dump.lines.where("kind = 'path'").selectExpr(
-        *RECORD_KEY, "path_seq + 1 AS path_seq", "try_element_at(category_ids, -1) AS leaf_before"
+        *RECORD_KEY, "path_seq + 1 AS path_seq", "leaf_id AS leaf_before"
     )
     return segments.join(leaf_before, [*RECORD_KEY, "path_seq"], "left").selectExpr(
         *segments.columns, "coalesce(path_parent_id, leaf_before) AS parent_id"
@@ -90,9 +90,7 @@ def with_parents(dump: Dump, segments: DataFrame, parent_scope: ParentScope = "r
 
 def leaf_categories(dump: Dump) -> DataFrame:
     """The last category of each path, which is the one its product is linked to."""
-    return path_lines(dump).selectExpr(
-        *RECORD_KEY, "asin", "path_no", "try_element_at(category_ids, -1) AS category_id"
-    )
+    return path_lines(dump).selectExpr(*RECORD_KEY, "asin", "path_no", "leaf_id AS category_id")
 
 
 def nested_products(dump: Dump) -> DataFrame:
@@ -102,7 +100,7 @@ def nested_products(dump: Dump) -> DataFrame:
     """
     details = (
         dump.lines.where("kind IN ('path', 'review')")
-        .withColumns({"category_id": F.col("category_ids"), "name": segment_names("text")})
+        .withColumns({"category_id": segment_ids("text"), "name": segment_names("text")})
         .selectExpr(
             *RECORD_KEY,
             "if(kind = 'path', struct(line_no, arrays_zip(category_id, name) AS item), NULL) AS path",

@@ -43,21 +43,21 @@ _SEGMENT = rf"\|[{WHITESPACE}]*+([^|]*[^|{WHITESPACE}])[{WHITESPACE}]*\[([0-9]+)
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``kind`` (null if blank) and its content.
 
-    A review line gets the review columns, a path line its ``category_ids``, and any line that is no
-    review its stripped ``text``.
+    A review line gets the review columns, and any other line its stripped ``text``. A path line also gets
+    ``leaf_id``, the id of its last segment, unless it has no segment or one whose id exceeds 32 bits.
     """
     classified = lines.withColumn("text", strip("line")).selectExpr("*", f"{_KIND} AS kind")
     split = classified.withColumns(
         {
             "words": F.when(F.expr("kind = 'review'"), tokens("text")),
-            "category_ids": F.when(F.expr("kind = 'path'"), segment_ids("text")),
+            "leaf_id": F.when(F.expr("kind = 'path'"), _leaf_id("text")),
         }
     )
     return split.selectExpr(
         *lines.columns,
         "kind",
         "if(kind = 'review', NULL, text) AS text",
-        "category_ids",
+        "leaf_id",
         f"{_date('get(words, 0)')} AS review_date",
         "get(words, 2) AS customer_id",
         f"{_integer('get(words, 4)')} AS rating",
@@ -76,6 +76,13 @@ def segment_names(path: str) -> Column:
     return F.regexp_extract_all(path, F.lit(_SEGMENT), 1)
 
 
+def _leaf_id(path: str) -> Column:
+    """Only a line with a number of ten digits needs all of its segments looked at."""
+    ids = segment_ids(path)
+    all_fit = ~F.rlike(path, F.lit(r"\[[0-9]{10}")) | (F.array_compact(ids) == ids)
+    return F.when(all_fit, F.regexp_extract(path, f"(?s)^.*{_SEGMENT}", 2).try_cast("bigint"))
+
+
 def _date(word: str) -> str:
     """A cast alone would also accept a time of day after the date, and the year 0."""
     return f"if({word} RLIKE '^(?!0000)[0-9]{{4}}(-[0-9]{{1,2}}){{2}}$', try_cast({word} AS date), NULL)"

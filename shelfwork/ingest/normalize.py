@@ -7,7 +7,7 @@ one product or category is kept: always the first.
 from pyspark.sql import DataFrame
 
 from shelfwork.ingest import extract
-from shelfwork.ingest.dump import RECORD_KEY, Dump
+from shelfwork.ingest.dump import Dump
 from shelfwork.ingest.extract import ParentScope
 from shelfwork.operators.numbering import running_totals
 from shelfwork.operators.ranking import first_per_key

@@ -64,7 +64,7 @@ def flag_unknown_products(events: DataFrame, product: DataFrame, keys_like: Data
 def with_last_action(store: Store, table: str) -> DataFrame:
     """A table with the ``action`` of the last upsert on each row: ``updated``, ``inserted`` or ``kept``."""
     rows, changes = store[table], store[f"{table}_changes"]
-    return rows.join(changes, changes.columns[0], "left").selectExpr(*rows.columns, "coalesce(action, 'kept') AS action")
+    return rows.join(changes, changes.columns[0], "left").select(*rows.columns, "action").fillna("kept", ["action"])
 
 
 def _latest_valid(events: DataFrame, key: str) -> DataFrame:

@@ -32,7 +32,8 @@ def suggest_similar_products(
 ) -> DataFrame:
     """``k`` suggestions for each product without outgoing edges, treating those of ``hidden`` products as absent."""
     listed = product_similar.where("asin != similar_asin").toDF("owner", "asin")
-    edges = spread_join(listed, product.where(f"NOT ({hidden})").selectExpr("asin AS owner"), "owner", "left_semi", by="asin")
+    visible_owners = product.where(f"NOT ({hidden})").selectExpr("asin AS owner")
+    edges = spread_join(listed, visible_owners, "owner", "left_semi", by="asin")
     edges = spread_join(edges, product.select("asin"), "asin", "left_semi", by="owner", keys_like=listed)
     edges = materialize(edges.select("owner", "asin"))
     products = materialize(
@@ -44,7 +45,8 @@ def suggest_similar_products(
 
     candidates = materialize(_described(_candidates(edges, product_category, review, n_neighbours), products))
     fitted = fit_linear(candidates.where("n_listed > 0"), _FEATURES, "is_listed")
-    scored = candidates.where("n_listed = 0").select("owner", "asin", F.round(F.exp(fitted), SCORE_PLACES).alias("score"))
+    score = F.round(F.exp(fitted), SCORE_PLACES).alias("score")
+    scored = candidates.where("n_listed = 0").select("owner", "asin", score)
     itself = products.where("n_listed = 0").selectExpr("asin AS owner", "asin")
     lists = complete_lists(scored, itself, products.select("asin", "popularity"), k)
     return lists.toDF("asin", "place", "similar_asin", "score")
@@ -53,14 +55,14 @@ def suggest_similar_products(
 def _candidates(edges: DataFrame, product_category: DataFrame, review: DataFrame, n_neighbours: int) -> DataFrame:
     """Each ``(owner, asin)`` pair that some evidence proposes, with all evidence for it and ``is_listed``."""
     baskets = {
-        "listed_together": edges,
-        "reviewed_together": audiences(review).select("member", "asin"),
-        "filed_together": product_category.select("category_id", "asin"),
+        "listed_together": edges.selectExpr("owner AS basket", "asin"),
+        "reviewed_together": audiences(review).selectExpr("member AS basket", "asin"),
+        "filed_together": product_category.selectExpr("category_id AS basket", "asin"),
     }
     proposals = union_all(
         edges.selectExpr("owner", "asin", "1 AS is_listed"),
         edges.selectExpr("asin AS owner", "owner AS asin", "1D AS lists_it"),
-        *(companions(rows.toDF("basket", "asin"), n_neighbours).toDF("owner", "asin", name) for name, rows in baskets.items()),
+        *(companions(rows, n_neighbours).toDF("owner", "asin", name) for name, rows in baskets.items()),
     )
     pairs = proposals.groupBy("owner", "asin").agg(
         F.expr("count(is_listed) AS is_listed"),

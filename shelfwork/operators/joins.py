@@ -7,13 +7,22 @@ them forces a broadcast: that is left to Spark, which checks the size first.
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import lru_cache
+from math import ceil
 
 from pyspark.sql import DataFrame
 
 from shelfwork.operators.scratch import materialize
 
+# A key is hot if it would fill more than this much of an average shuffle partition.
+HOT_PARTITION_SHARE = 0.5
+
+# Any key beyond these holds under a thousandth of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 1000
 
+# The pieces of a hot key land in partitions by hash, so they must be small to even out.
+PIECES_PER_PARTITION = 32
+
 Columns = str | Sequence[str]
 
 
@@ -34,7 +43,7 @@ def spread_join(
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for an inner, left, semi or anti join with hot keys in ``rows``.
 
-    The rows of a hot key are dealt out over all shuffle partitions by the hash of the ``by`` columns,
+    The rows of a hot key are dealt out into small pieces by the hash of the ``by`` columns,
     and its lookup rows are copied to each. Finding the hot keys takes a pass over the key column of
     ``rows``, or of ``keys_like`` if a cheaper frame has the same keys. Nothing of this is needed, or
     done, when either side is small enough to broadcast.
@@ -46,7 +55,9 @@ def spread_join(
     return salt.deal(rows, by).join(salt.copy(lookup), _names(on) + salt.columns, how).drop(*salt.columns)
 
 
-def spread_join_both(left: DataFrame, right: DataFrame, on: Columns, *, left_by: Columns, right_by: Columns) -> DataFrame:
+def spread_join_both(
+    left: DataFrame, right: DataFrame, on: Columns, *, left_by: Columns, right_by: Columns
+) -> DataFrame:
     """An inner ``spread_join`` for two sides that can each have hot keys of their own."""
     if is_small(left) or is_small(right):
         return left.join(right, _names(on))
@@ -101,21 +112,32 @@ class _Salt:
         self.partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         typed_keys = ", ".join(f"try_cast({key} AS {kind})" for key, kind in rows.select(_names(on)).dtypes)
         key_hash = f"xxhash64({typed_keys})"
-        total, frequent = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {MAX_HOT_KEYS})").first()
-        hot = [f"{value}L" for value, count in frequent if 2 * count * self.partitions > total]
-        self._is_hot = f"{key_hash} IN ({', '.join(hot)})"
-        self.columns = [name] if hot else []
+        n_pieces = {
+            f"{value}L": ceil(share * self.partitions * PIECES_PER_PARTITION)
+            for value, share in _largest_shares(rows, key_hash).items()
+            if share * self.partitions > HOT_PARTITION_SHARE
+        }
+        by_key = ", ".join(f"{value}, {count}" for value, count in n_pieces.items())
+        self._n_pieces = f"if({key_hash} IN ({', '.join(n_pieces)}), map({by_key})[{key_hash}], 1)"
+        self.columns = [name] if n_pieces else []
 
     def deal(self, rows: DataFrame, by: Columns) -> DataFrame:
-        """Give each row of a hot key one of the salt values."""
-        salt = f"if({self._is_hot}, int(pmod(xxhash64({', '.join(_names(by))}), {self.partitions})), 0)"
+        """Give each row one of its key's salt values."""
+        salt = f"int(pmod(xxhash64({', '.join(_names(by))}), {self._n_pieces}))"
         return rows.selectExpr("*", *(f"{salt} AS {name}" for name in self.columns))
 
     def copy(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row of a hot key with every salt value."""
-        salts = f"explode(sequence(0, if({self._is_hot}, {self.partitions - 1}, 0)))"
+        """Repeat each row with every salt value of its key."""
+        salts = f"explode(sequence(0, {self._n_pieces} - 1))"
         return rows.selectExpr("*", *(f"{salts} AS {name}" for name in self.columns))
 
 
+@lru_cache(maxsize=16)
+def _largest_shares(rows: DataFrame, expression: str) -> dict[int, float]:
+    """The most frequent values with their share of the rows, from a fixed-size sketch."""
+    total, frequent = rows.selectExpr("count(*)", f"approx_top_k({expression}, {MAX_HOT_KEYS})").first()
+    return {value: count / total for value, count in frequent}
+
+
 def _names(columns: Columns) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)

@@ -1,4 +1,4 @@
-"""Picking the first rows of a table or of each group. Every task cuts its own rows before any shuffle."""
+"""Picking the first rows of a table or of each group. No task ever receives a whole group."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -13,19 +13,17 @@ Order = Sequence[Column | str]
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows in ``order``, with their position as ``place``."""
+    if _is_long(rows, k):
+        return _numbered_up_to(rows, [], order, k)
     return rows.orderBy(*order).limit(k).withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
 def top_k_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows of each group in ``order``, with their position as ``place``.
-
-    Spark applies a small limit on ``row_number`` in the map tasks already. Above the size for which it
-    does so, the groups are numbered in parallel instead.
-    """
-    if k <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-        return placed.where(f"place <= {k}")
-    return number_rows(rows, group, order).where(f"place <= {k}").withColumn("place", F.expr("int(place)"))
+    """The first ``k`` rows of each group in ``order``, with their position as ``place``."""
+    if _is_long(rows, k):
+        return _numbered_up_to(rows, group, order, k)
+    placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return placed.where(f"place <= {k}")
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -43,6 +41,15 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def _is_long(rows: DataFrame, k: int) -> bool:
+    """Whether ``k`` is beyond the limits that Spark applies in the map tasks already."""
+    return k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
+def _numbered_up_to(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
+    return number_rows(rows, group, order).where(f"place <= {k}").withColumn("place", F.expr("int(place)"))
+
+
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
     others = ", ".join(name for name in rows.columns if name not in key)
     picked = rows.groupBy(*key).agg(F.expr(f"{pick}(struct({others}), struct({', '.join(order)})) AS picked"))

@@ -1,10 +1,12 @@
 """Writing the seven standard reports as CSV."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwork.operators.concurrent import side_by_side
 from shelfwork.operators.scratch import materialize
 from shelfwork.plans.load import load_catalog
 from shelfwork.reports import customers, helpfulness, ratings, sellers
@@ -14,17 +16,18 @@ from shelfwork.sources.store import read_tables
 
 
 def export_reports(spark: SparkSession, catalog_folder: str, asin: str, output_folder: str) -> list[str]:
-    """Write ``result_query1`` to ``result_query7`` from one version of the catalog and return their folders.
+    """Write ``result_query1.csv`` to ``result_query7.csv`` from one version of the catalog; returns their paths.
 
-    The first three describe the product ``asin``. A report that fails raises, and later ones do not run.
+    The first three describe the product ``asin``. The reports are computed side by side and written in order.
+    The first one that fails raises, and neither it nor any later one is written.
     """
-    folders = []
-    for number, report in enumerate(_reports(spark, catalog_folder, asin), start=1):
+    paths = []
+    computed = side_by_side(spark, lambda report: materialize(report()), _reports(spark, catalog_folder, asin))
+    for number, report in enumerate(computed, start=1):
+        paths.append(f"{output_folder}/result_query{number}.csv")
         order = ["group_name", "place"] if "group_name" in report.columns else ["place"]
-        folders.append(f"{output_folder}/result_query{number}")
-        # The earlier export stays in place until the new one has been computed.
-        write_csv(materialize(report).orderBy(*order).drop("place"), folders[-1])
-    return folders
+        write_csv(report, order, report.drop("place").columns, paths[-1])
+    return paths
 
 
 def dump_to_reports(
@@ -35,18 +38,21 @@ def dump_to_reports(
     return export_reports(spark, catalog_folder, asin, output_folder)
 
 
-def exported_lines(spark: SparkSession, report_folders: list[str]) -> DataFrame:
+def exported_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The records of an export as ``(report, row_no, line)``, to inspect it or compare it with another."""
-    records = read_csv_records(spark, *report_folders)
-    return records.selectExpr("int(right(folder_name, 1)) AS report", "row_no", "line")
+    return read_csv_records(spark, paths).selectExpr(
+        "int(regexp_substr(file_name, '[0-9]+')) AS report", "bigint(row_no) AS row_no", "line"
+    )
 
 
-def _reports(spark: SparkSession, catalog_folder: str, asin: str) -> Iterator[DataFrame]:
+def _reports(spark: SparkSession, catalog_folder: str, asin: str) -> list[Callable[[], DataFrame]]:
     product, review, category, product_category, product_similar = read_tables(spark, catalog_folder, *CATALOG_TABLES)
-    yield ratings.best_and_worst_reviews(review, asin)
-    yield sellers.better_selling_similar(product, product_similar, asin)
-    yield ratings.rating_trend(review, asin)
-    yield sellers.top_sellers_by_group(product)
-    yield helpfulness.most_helpful_products(review, product)
-    yield helpfulness.most_helpful_categories(review, product_category, category)
-    yield customers.top_reviewers_by_group(review, product)
+    return [
+        partial(ratings.best_and_worst_reviews, review, asin),
+        partial(sellers.better_selling_similar, product, product_similar, asin),
+        partial(ratings.rating_trend, review, asin),
+        partial(sellers.top_sellers_by_group, product),
+        partial(helpfulness.most_helpful_products, review, product),
+        partial(helpfulness.most_helpful_categories, review, product_category, category),
+        partial(customers.top_reviewers_by_group, review, product),
+    ]

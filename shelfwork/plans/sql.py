@@ -18,7 +18,8 @@ def _csv_field(column: str) -> str:
     text = f"{column}::VARCHAR"
     if column == "avg_helpful_ratio":
         text = f"regexp_replace({column}::DECIMAL(28, 9)::VARCHAR, '0{{1,8}}$', '')"
-    return rf"""coalesce(if(regexp_matches({text}, '[,"\r\n]'), '"' || replace({text}, '"', '""') || '"', {text}), '')"""
+    quoted = f"""'"' || replace({text}, '"', '""') || '"'"""
+    return rf"""coalesce(if(regexp_matches({text}, '[,"\r\n]'), {quoted}, {text}), '')"""
 
 
 def _csv_lines(number: int, report: str, header: str) -> str:

@@ -23,10 +23,12 @@ def category_closure(links: DataFrame, category: DataFrame) -> DataFrame:
 def categories_over_product(product_category: DataFrame, category: DataFrame) -> DataFrame:
     """Per asin, the known categories it is ``linked`` to and all that it is ``under``, each once.
 
-    The lists cannot outgrow the category table, and they shuffle as one row in place of a dozen.
+    The lists are bounded by the hierarchy, not by the catalog, and they shuffle as one row in place of a dozen.
     """
-    by_product = category_closure(product_category, category).groupBy("asin")
-    return by_product.agg(F.expr("collect_set(linked_id) AS linked"), F.expr("collect_set(category_id) AS under"))
+    by_product = with_path(product_category, category, by="asin").groupBy("asin")
+    return by_product.agg(
+        F.expr("collect_list(category_id) AS linked"), F.expr("array_distinct(flatten(collect_list(path))) AS under")
+    )
 
 
 def product_breadcrumbs(product_category: DataFrame, category: DataFrame) -> DataFrame:

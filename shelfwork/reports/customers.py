@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.reviews import HELPFUL_RATIO, mean_rating
 from shelfwork.operators.numbering import number_rows
-from shelfwork.operators.ranking import top_k_per_group
+from shelfwork.operators.ranking import top_k_per_group, union_all
 from shelfwork.operators.scratch import materialize
 from shelfwork.operators.joins import spread_join
 from shelfwork.reports.categories import categories_over_product
@@ -47,19 +47,42 @@ def rank_reviewers(review: DataFrame, product: DataFrame) -> DataFrame:
 
 
 def top_reviewers_by_category(
-    category: DataFrame, product_category: DataFrame, product: DataFrame, review: DataFrame, k: int = 10
+    category: DataFrame,
+    product_category: DataFrame,
+    product: DataFrame,
+    review: DataFrame,
+    k: int = 10,
+    n_pace_setters: int = 2000,
 ) -> DataFrame:
-    """The ``k`` customers with the most reviews of the products under every category."""
+    """The ``k`` customers with the most reviews of the products under every category.
+
+    A review counts in a dozen categories, so counting everyone everywhere would shuffle a multiple of the
+    table. The ``n_pace_setters`` most active customers are ranked first. Anyone else is counted only in the
+    categories where their total could still reach the list. The result does not depend on that number.
+    """
     known_links = product_category.join(product, "asin", "left_semi")
     under = materialize(categories_over_product(known_links, category).drop("linked"))
-    counts = (
-        spread_join(review, under, "asin", by="review_id")
-        .selectExpr("explode(under) AS category_id", "customer_id")
-        .groupBy("category_id", "customer_id")
-        .agg(F.expr("count(*) AS n_reviews"))
-    )
-    best = top_k_per_group(counts, ["category_id"], most_active_first(), k)
-    return best.select("category_id", "place", "customer_id", "n_reviews")
+    totals = materialize(review.groupBy("customer_id").agg(F.expr("count(*) AS n_reviews")))
+    pace_setters = materialize(totals.orderBy(*most_active_first()).limit(n_pace_setters).toDF("customer_id", "pace"))
+
+    def per_category(reviews: DataFrame) -> DataFrame:
+        filed = spread_join(reviews, under, "asin", by="review_id", keys_like=review)
+        return filed.selectExpr("*", "explode(under) AS category_id")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("category_id", "customer_id").agg(F.expr("count(*) AS n_reviews"))
+
+    def best(counts: DataFrame) -> DataFrame:
+        return top_k_per_group(counts, ["category_id"], most_active_first(), k)
+
+    marked = review.join(F.broadcast(pace_setters), "customer_id", "left")
+    sets_pace = "pace IS NOT NULL OR customer_id IS NULL"
+    front = materialize(best(counted(per_category(marked.where(sets_pace)))))
+    bars = front.where(f"place = {k}").selectExpr("category_id", "n_reviews AS bar")
+    others = per_category(marked.where(f"NOT ({sets_pace})").join(totals, "customer_id"))
+    in_reach = spread_join(others, materialize(bars), "category_id", "left", by="review_id")
+    contenders = union_all(front, counted(in_reach.where("n_reviews >= coalesce(bar, 0)")))
+    return best(contenders).select("category_id", "place", "customer_id", "n_reviews")
 
 
 def reviewer_profiles(review: DataFrame, product: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ def positive_reviews(review: DataFrame) -> DataFrame:
 
 def mean_helpful_ratio(review: DataFrame) -> DataFrame:
     """Per product, the mean of its reviews' ratios. A review with one vote weighs as much as one with many."""
-    return helpful_ratios(review).where("asin IS NOT NULL").groupBy("asin").agg(F.expr("avg(ratio) AS avg_helpful_ratio"))
+    by_product = helpful_ratios(review).where("asin IS NOT NULL").groupBy("asin")
+    return by_product.agg(F.expr("avg(ratio) AS avg_helpful_ratio"))
 
 
 def mean_positive_helpful(review: DataFrame) -> DataFrame:
@@ -72,11 +73,8 @@ def category_helpfulness(review: DataFrame, product_category: DataFrame, categor
             F.expr("sum(mean_helpful) AS total"),
         )
     )
-    scores = (
-        to_ancestors(direct, category)
-        .groupBy("category_id")
-        .agg(F.expr("sum(n_scores) AS n_scores"), truncate(exact_mean("sum(total)", "sum(n_known)")).alias("avg_helpful"))
-    )
+    avg_helpful = truncate(exact_mean("sum(total)", "sum(n_known)")).alias("avg_helpful")
+    scores = to_ancestors(direct, category).groupBy("category_id").agg(F.expr("sum(n_scores) AS n_scores"), avg_helpful)
     return scores.join(category, "category_id").select("category_id", "name", "n_scores", "avg_helpful")
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.reviews import mean_rating, rating_totals, summed_rating_totals
 from shelfwork.operators.numbering import number_rows
-from shelfwork.operators.ranking import top_k_per_group
-from shelfwork.operators.scratch import materialize
+from shelfwork.operators.ranking import top_k, top_k_per_group
+from shelfwork.operators.scratch import materialize_and_measure
 from shelfwork.operators.joins import spread_join
 
 BEST_SELLING_FIRST = ("sales_rank", "asin")
@@ -66,7 +66,8 @@ def better_selling_similar_all(product: DataFrame, product_similar: DataFrame) -
 def better_selling_similar(product: DataFrame, product_similar: DataFrame, asin: str) -> DataFrame:
     """The products similar to one product that sell better than it does, best first."""
     chosen = product.where(F.col("asin") == asin).selectExpr("asin", "sales_rank AS own_rank")
-    # Once these few edges are written, their size is known and the product table need not be shuffled.
-    targets = materialize(product_similar.join(chosen, "asin").selectExpr("similar_asin AS asin", "own_rank"))
+    edges = product_similar.join(chosen, "asin").selectExpr("similar_asin AS asin", "own_rank")
+    # Once these edges are written, Spark knows that they are few and does not shuffle the product table.
+    targets, n_targets = materialize_and_measure(edges, "count(*)")
     better = product.join(targets, "asin").where("sales_rank < own_rank").select("asin", "title", "sales_rank")
-    return number_rows(better, [], BEST_SELLING_FIRST).selectExpr("int(place) AS place", *better.columns)
+    return top_k(better, BEST_SELLING_FIRST, n_targets).select("place", *better.columns)

@@ -29,7 +29,8 @@ def reviewers_by_category(
     per_product = signed.groupBy("asin").agg(F.hll_sketch_agg("customer_id", log2_registers).alias("customers"))
     merged = F.hll_union_agg("customers")
     per_link = product_category.join(per_product, "asin").groupBy("category_id").agg(merged.alias("customers"))
-    return to_ancestors(per_link, category).groupBy("category_id").agg(F.hll_sketch_estimate(merged).alias("n_reviewers"))
+    by_category = to_ancestors(per_link, category).groupBy("category_id")
+    return by_category.agg(F.hll_sketch_estimate(merged).alias("n_reviewers"))
 
 
 def helpful_quantiles(
@@ -60,7 +61,8 @@ def rank_percentiles(product: DataFrame, log2_steps: int = 8) -> DataFrame:
     )
     placed = spread_join(ranked, materialize(cuts), "group_name", by="asin").withColumn("passed", F.lit(0))
     for stride in (*(2**bit for bit in reversed(range(log2_steps))), 1):
-        placed = placed.withColumn("passed", F.expr(f"passed + if(cuts[passed + {stride - 1}] <= sales_rank, {stride}, 0)"))
+        step = f"if(cuts[passed + {stride - 1}] <= sales_rank, {stride}, 0)"
+        placed = placed.withColumn("passed", F.expr(f"passed + {step}"))
     return placed.selectExpr(*ranked.columns, f"passed / {steps} AS top_share")
 
 

@@ -1,11 +1,16 @@
-"""Reports as folders of UTF-8 CSV: a header, minimal quoting with doubled quotes, and nothing trimmed."""
+"""Reports as UTF-8 CSV files: a header, minimal quoting with doubled quotes, and nothing trimmed.
+
+A file has one writer, so this is for top lists and single-product reports and not for tables.
+"""
+
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.functions.numeric import plain_number
-
-ROWS_PER_FILE = 100_000
+from shelfwork.sources import filesystem
 
 _DIALECT = {
     "header": True,
@@ -22,33 +27,22 @@ _DIALECT = {
 _RECORD = r'(?:[^"\n]++|"[^"]*+")++'
 
 
-def write_csv(sorted_rows: DataFrame, folder: str) -> None:
-    """Write a report in place of the earlier one. Its files, taken by name, keep the order of the rows."""
-    ratios = {name: plain_number(name) for name, kind in sorted_rows.dtypes if kind == "double"}
-    writer = sorted_rows.withColumns(ratios).write.options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT)
-    writer.mode("overwrite").csv(folder)
-
-
-def read_csv_records(spark: SparkSession, *folders: str) -> DataFrame:
-    """The exact text of each record in the written reports, as ``(folder_name, row_no, line)``.
-
-    The header is row 0 and appears once, however many files a report has.
-    """
-    files = spark.read.text(list(folders), wholetext=True).select(
-        F.expr("element_at(split(_metadata.file_path, '/'), -2) AS folder_name"),
-        "_metadata.file_name",
-        F.regexp_extract_all("value", F.lit(_RECORD), 0).alias("records"),
-    )
-    in_report = "OVER (PARTITION BY folder_name ORDER BY file_name)"
-    starts = files.selectExpr("folder_name", "file_name", "size(records) - 1 AS n_rows").selectExpr(
-        "folder_name",
-        "file_name",
-        f"row_number() {in_report} AS file_no",
-        f"sum(n_rows) {in_report} - n_rows AS rows_before",
-    )
-    return (
-        files.join(starts, ["folder_name", "file_name"])
-        .selectExpr("folder_name", "file_no", "rows_before", "posexplode(records) AS (index, line)")
-        .where("index > 0 OR file_no = 1")
-        .selectExpr("folder_name", "rows_before + index AS row_no", "line")
-    )
+def write_csv(report: DataFrame, order: Sequence[str], columns: Sequence[str], path: str) -> None:
+    """Write ``columns`` of a report in ``order``. The file takes the place of an earlier one only when complete."""
+    context = report.sparkSession.sparkContext
+    ratios = {name: plain_number(name) for name, kind in report.dtypes if kind == "double"}
+    rows = report.repartition(1).sortWithinPartitions(*order).withColumns(ratios).select(*columns)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    try:
+        rows.write.options(maxRecordsPerFile=0, compression="none", **_DIALECT).csv(draft)
+        (part,) = (name for name in filesystem.list_names(context, draft) if name.endswith(".csv"))
+        filesystem.move_file(context, f"{draft}/{part}", path)
+    finally:
+        filesystem.remove_folder(context, draft)
+
+
+def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The exact text of each record in written reports, as ``(file_name, row_no, line)``; the header is row 0."""
+    records = F.regexp_extract_all("value", F.lit(_RECORD), 0)
+    files = spark.read.text(list(paths), wholetext=True)
+    return files.select("_metadata.file_name", F.posexplode(records).alias("row_no", "line"))

@@ -6,7 +6,7 @@ from shelfwork.schema import SCHEMAS
 
 
 def read_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """The events of ``review_feed`` or ``product_feed`` that have arrived in ``folder`` so far."""
+    """The rows of ``review_feed``, ``product_feed`` or ``removal_request`` that are in ``folder`` by now."""
     return spark.read.schema(SCHEMAS[feed]).parquet(folder)
 
 

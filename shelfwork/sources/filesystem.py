@@ -54,6 +54,16 @@ def create_text(context: SparkContext, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def move_file(context: SparkContext, source: str, path: str) -> None:
+    """Give a finished file its final name, so that a reader sees either the earlier content or the new."""
+    system, location = _resolve(context, path)
+    hadoop = context._jvm.org.apache.hadoop.fs
+    options = context._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(system.getUri(), context._jsc.hadoopConfiguration())
+    files.rename(system.makeQualified(hadoop.Path(source)), system.makeQualified(location), options)
+
+
 def make_temporary_folder(context: SparkContext, path: str) -> str:
     """Create a new folder that is removed when the application ends, and return its address."""
     system, location = _resolve(context, path)
@@ -65,6 +75,6 @@ def make_temporary_folder(context: SparkContext, path: str) -> str:
 
 
 def remove_folder(context: SparkContext, path: str) -> None:
-    """Remove an intermediate table that this run wrote inside its temporary folder."""
+    """Remove a draft or an intermediate table that this run made under a random name."""
     system, location = _resolve(context, path)
     system.delete(location, True)

@@ -12,13 +12,12 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwork.operators.concurrent import side_by_side
 from shelfwork.operators.scratch import scratch_path
 from shelfwork.schema import SCHEMAS
 from shelfwork.sources import filesystem
@@ -67,9 +66,7 @@ class Store:
 
     def paths(self, name: str) -> list[str]:
         """The Parquet folders that make up a table, for readers other than this library."""
-        if name not in self.tables:
-            return [f"{self.base or self.folder}/{name}.parquet"]
-        return [part if ":" in part else f"{self.folder}/{part}" for part in self.tables[name]["parts"]]
+        return [part if ":" in part else f"{self.folder}/{part}" for part in self._parts(name)]
 
     def superseded_paths(self) -> list[str]:
         """Part folders that this version does not use, for a retention job to clear away."""
@@ -104,19 +101,15 @@ class Store:
         frames = {**(replaced or {}), **appended}
         part = f"{self.version + 1:08d}-{uuid.uuid4().hex}"
 
-        def write(name: str) -> None:
+        def write(name: str) -> dict[str, Any]:
             frames[name].write.partitionBy(*partition_by).parquet(f"{self.folder}/{name}/{part}")
+            return {
+                "schema": ", ".join(f"{column} {kind}" for column, kind in frames[name].dtypes),
+                "parts": [*(self._parts(name) if name in appended and name in self else []), f"{name}/{part}"],
+            }
 
-        with ThreadPoolExecutor() as pool:
-            for task in [pool.submit(inheritable_thread_target(self.spark)(write), name) for name in frames]:
-                task.result()
-
-        tables = dict(self.tables)
-        for name, rows in frames.items():
-            kept = self._parts(name) if name in appended else []
-            schema = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
-            tables[name] = {"schema": schema, "parts": [*kept, f"{name}/{part}"]}
-        return replace(self, tables=tables)
+        written = list(side_by_side(self.spark, write, frames))
+        return replace(self, tables={**self.tables, **dict(zip(frames, written))})
 
     def merge_parts(self, name: str, n_parts: int, combine: Callable[[DataFrame], DataFrame]) -> Store:
         """Stage the latest ``n_parts`` parts of a table as one, passed through ``combine``."""
@@ -136,9 +129,10 @@ class Store:
         return replace(self, **content)
 
     def _parts(self, name: str) -> list[str]:
+        """Relative paths for what lies in the store's own folder, and full addresses for the rest."""
         if name in self.tables:
             return self.tables[name]["parts"]
-        return self._addresses(name) if name in self else []
+        return [f"{self.base}/{name}.parquet" if self.base else f"{name}.parquet"]
 
     def _addresses(self, name: str) -> list[str]:
         return [filesystem.qualify(self.spark.sparkContext, path) for path in self.paths(name)]

@@ -72,8 +72,9 @@ def match_reviews_to_products(
         sightings = sighted.union(_SIGHTINGS.read(store, unstored.select("asin")))
 
         matched = with_next_event(reviews, sightings, "asin", f"event_time - {interval(reach)}", _MATCH[:2])
+        in_time = f"event.product_time <= event_time + {interval(reach)}"
         changed = (
-            matched.withColumn("event", F.expr(f"if(event.product_time <= event_time + {interval(reach)}, event, NULL)"))
+            matched.withColumn("event", F.expr(f"if({in_time}, event, NULL)"))
             .where("is_new OR event.product_event_id IS DISTINCT FROM product_event_id")
             .select(*_REVIEW, *(f"event.{name}" for name in _MATCH))
         )

@@ -12,40 +12,46 @@ from tests.support import write_tables
 
 INT_MAX = 2**31 - 1
 
-ASINS = [DEFAULT_ASIN, "", " ", "a", "A", "a ", "é", "￿", "\U0001f600", "#1", "x" * 21, "c1"] + [f"{n:03d}" for n in range(48)]
-CUSTOMERS = [None, "", "shared", "Shared", "é", "￿", "\U0001f600", "y" * 21, "a"] + [f"c{n}" for n in range(90)]
+# These sort differently by code point than by UTF-16 unit, and differ only in case or padding.
+ODD_KEYS = ["", " ", "a", "A", "a ", "é", "￿", "\U0001f600", "#1", "x" * 21]
+ASINS = [DEFAULT_ASIN, *ODD_KEYS, "c1", *(f"{n:03d}" for n in range(48))]
+CUSTOMERS = [None, "shared", *ODD_KEYS, *(f"c{n}" for n in range(60))]
 GROUPS = ["Book", "Book", "Book", "book", "Book ", "", "#Toys, Games", 'The "Best"', "g" * 51]
-TITLES = ["Plain", "", " padded ", 'say "hi", twice', "back\\slash", "two\nlines", "cr\r\nlf", "#hash", "ünï \U0001f600", "null"]
+TITLES = ["Plain", "", " padded ", 'say "hi", twice', "back\\slash", "two\nlines", "cr\r\nlf", "#hash", "ü \U0001f600"]
 
-# Spellings of each kind of dump line: those that load, and those that make a record faulty.
-SOUND_LINES = {
+# Spellings of the lines that a record must have, of those that it may have, and of those that make it faulty.
+REQUIRED_LINES = {
     "id": ["Id:   {n}", " \tId: {n} extra", "\xa0Id:\x1c{n}"],
     "asin": ["ASIN: {asin}", "ASIN:\t{asin}\x85ignored"],
-    "title": ["  title: {word}", "title:", "title:\xa0Id: {word}: a discontinued product\x85", 'title: a,"b"\\ \x85 \xff\x00'],
+    "title": ["  title: {word}", "title:", "title:\xa0Id: a discontinued product\x85", 'title: a,"b"\\ \x85 \xff\x00'],
     "group": ["  group: Book", "\tgroup:Film Disc\t", "group:", "group: " + "g" * 50],
-    "other": [
-        "", " \xa0", "Title: wrong case", "id: 4", "201-1-1 short year", "2001-100-1 long month", "xId: 3",
-        "salesrank: {n}", "salesrank: {n}", "salesrank: 0", "salesrank: -1", "salesrank: +5", "salesrank:", "salesrank: 1 2",
-        "salesrank: \xb2", "salesrank: 00000000000000000000007", "salesrank:2147483647",
-        "similar: 2 {other} {other2}", "similar: 9 {other} {other} nowhere", "similar:", "similar: x {other}", "similar:1 {other}",
-        "categories: {n}", "categories: 1", "categories:", "categories: 1234567890123456789", "categories: -1",
-        "reviews: total: 3  downloaded: 2  avg rating: 4", "reviews: downloaded:", "reviews: downloaded: 1 downloaded: 7",
-        "reviews: total: 3",
-        "   |Top[{c1}]|{word}[{c2}]|Leaf[{c3}]", "|[77]| Spaced \xa0[{c1}] tail|", "|a [ed.][5][{c2}]||[9]", "|[3][{c3}]",
-        "|x\x85y[00{c1}]| [4]|z[2147483647]|w[-1]|v[]",
-        "    {day}  customer: {customer}  rating: {rating}  votes:   {n}  helpful:   {c1}",
-        "    {day}  customer: {customer}  rating: {rating}  votes:   {n}  helpful:   {c1}",
-        "\t{day}\tby\xa0{customer}\tstars\t+{rating}\tv\t-0\tu\t007 (a discontinued product)",
-        "0001-01-01 c {customer} r -2147483648 v 2147483647 h 2147483647", "1582-10-10 c {customer} r 4 v 3 h 1",
-        "2000-2-29 c 12345678901234567890 r 5 v 1024 h 1",
-    ],
 }
+OPTIONAL_LINES = [
+    *("", " \xa0", "Title: wrong case", "id: 4", "201-1-1 short year", "2001-100-1 long month", "xId: 3"),
+    *(f"salesrank:{rank}" for rank in (" {n}", " {c1}", " 0", " -1", " +5", "", " 1 2", " \xb2", "0" * 22, INT_MAX)),
+    *("similar: 2 {other} {other2}", "similar: 9 {other} {other} nowhere", "similar:", "similar: x {other}"),
+    *("similar:1 {other}", "categories: {n}", "categories: 1", "categories:", "categories: " + "1" * 19),
+    *("reviews: total: 3  downloaded: 2  avg rating: 4", "reviews: downloaded:", "reviews: total: 3"),
+    "reviews: downloaded: 1 downloaded: 7",
+    "   |Top[{c1}]|{word}[{c2}]|Leaf[{c3}]",
+    "|[77]| Spaced \xa0[{c1}] tail|",
+    "|a [ed.][99999999999][{c2}]||[99999999999]",
+    "|[3][{c3}]",
+    "|x\x85y[0000000000{c1}]| [4]|z[2147483647]|w[-1]|v[]",
+    "    {day}  customer: {customer}  rating: {rating}  votes:   {n}  helpful:   {c1}",
+    "    {day}  customer: {customer}  rating: {rating}  votes:   {c1}  helpful:   {n}",
+    "\t{day}\tby\xa0{customer}\tstars\t+{rating}\tv\t-0\tu\t007 (a discontinued product)",
+    "0001-01-01 c {customer} r -2147483648 v 2147483647 h 2147483647",
+    "1582-10-10 c {customer} r 4 v 3 h 1",
+    "2000-2-29 c 12345678901234567890 r 5 v 1024 h 1",
+]
 FAULTY_LINES = [
-    "ASIN:", "ASIN:glued", "ASIN: " + "z" * 21, "group: " + "g" * 51, "salesrank: 2147483648", "salesrank: " + "9" * 30,
-    "|", "|[9]", "|no id", "|big[2147483648]|fine[1]", "|huge[" + "9" * 25 + "]", "similar: 1 {asin}",
-    "2001-2-30 c x r 5 v 1 h 1", "2001-13-1 c x r 5 v 1 h 1", "0000-1-1 c x r 5 v 1 h 1", "2001-1-1T10:00 c x r 5 v 1 h 1",
-    "2001-1-100 c x r 5 v 1 h 1", "2001-1-1", "2001-1-1 c " + "y" * 21, "2001-1-1 c x r 5.0 v 1 h 1",
-    "2001-1-1 c x r 5 v 2147483648 h 1", "2001-1-1 c x r 5 v 1 h \x011", "2001-1-1 c x r + v 1 h 1",
+    *("ASIN:", "ASIN:glued", "ASIN: " + "z" * 21, "group: " + "g" * 51, "similar: 1 {asin}"),
+    *("salesrank: 2147483648", "salesrank: " + "9" * 30),
+    *("|", "|[9]", "|no id", "|big[2147483648]|fine[1]", "|huge[" + "9" * 25 + "]"),
+    *(f"{day} c x r 5 v 1 h 1" for day in ("2001-2-30", "2001-13-1", "0000-1-1", "2001-1-1T10:00", "2001-1-100")),
+    *(f"2001-1-1 c x r 5 v 1 h {number}" for number in ("5.0", "2147483648", "\x011", "+")),
+    *("2001-1-1", "2001-1-1 c " + "y" * 21),
 ]
 
 
@@ -58,8 +64,8 @@ def dump_lines(seed: int, file_names: list[str], fault_rate: float) -> list[tupl
         lines = draw.choice([[], ["# preamble", "ASIN: stray", "2001-1-1 stray", "discontinued product"]])
         for _ in range(draw.randint(12, 25)):
             asin = draw.choice(asins)
-            head, *body = (draw.choice(SOUND_LINES[kind]) for kind in ("id", "asin", "title", "title", "group"))
-            body += draw.choices(SOUND_LINES["other"], k=draw.choice([0, 6, 14, 30]))
+            head, *body = (draw.choice(REQUIRED_LINES[kind]) for kind in ("id", "asin", "title", "title", "group"))
+            body += draw.choices(OPTIONAL_LINES, k=draw.choice([0, 6, 14, 30]))
             if draw.random() < 0.1:
                 body += ["note: a discontinued product", draw.choice(FAULTY_LINES)]
             elif index % 2 and draw.random() < fault_rate:
@@ -128,7 +134,7 @@ def _categories(draw: random.Random) -> list[tuple]:
 
 
 def _edges(draw: random.Random) -> list[tuple]:
-    tangle = {(draw.choice([DEFAULT_ASIN, *draw.sample(ASINS[:30], 4)]), draw.choice([*ASINS[:30], "gone"])) for _ in range(80)}
+    tangle = {(draw.choice(8 * [DEFAULT_ASIN] + ASINS[:30]), draw.choice([*ASINS[:30], "gone"])) for _ in range(80)}
     chain = draw.sample(ASINS[30:55], 25)
     return sorted(tangle | set(zip(chain, chain[1:])) | {("gone", "a"), ("a", "a"), (ASINS[-1], "gone")})
 
@@ -146,19 +152,21 @@ def _review(draw: random.Random, odd_days: list) -> tuple:
 
 
 def _reviews(draw: random.Random) -> list[tuple]:
-    reviews = [_review(draw, [date(1969, 12, 31), date(1500, 2, 28)]) for _ in range(600)]
+    reviews = [_review(draw, [date(1969, 12, 31), date(1500, 2, 28)]) for _ in range(900)]
     editions = [(f"{row[0]}-{copy}", *row[1:]) for row in reviews for copy in "xy" if row[0] in ASINS[12:16]]
     return [(2 * n - 10, *row) for n, row in enumerate(reviews + reviews[:40] + editions[1:])]
 
 
 def _feed(draw: random.Random, payload) -> list[tuple]:
     """Events around a change of daylight saving time, on the edges of every allowance, some of them repeated."""
-    tick = timedelta(microseconds=1)
-    delays = [timedelta(0)] * 5 + [timedelta(hours=24), timedelta(hours=24) + tick, timedelta(days=20), -timedelta(days=9)]
+    tick, day = timedelta(microseconds=1), timedelta(days=1)
+    delays = [0 * day] * 5 + [day, day + tick, 20 * day, -9 * day]
     events = []
     for _ in range(260):
-        offset = timedelta(days=draw.choice([0, 0, 0, 1, 7, 14, 22]), minutes=30 * draw.randint(0, 8)) + draw.choice([0, 0, 1]) * tick
-        happened = datetime(2025, 3, 9) + offset
+        offset = draw.choice([0, 0, 0, 1, 7, 14, 22]) * day + timedelta(minutes=30 * draw.randint(0, 8))
+        happened = datetime(2025, 3, 9) + offset + draw.choice([0, 0, 1]) * tick
         events.append((happened + draw.choice(delays), happened))
     rows = [(n, happened, received, *payload()) for n, (received, happened) in enumerate(sorted(events))]
-    return draw.sample(rows + rows[::9] + 20 * rows[5:6], k=len(rows) + len(rows[::9]) + 20)
+    rows += rows[::9] + 20 * rows[5:6]
+    draw.shuffle(rows)
+    return rows

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from shelfwork.session import build_session
+from tests.awkward import write_awkward_tables
 from tests.support import CLUSTER_LIKE, settings
 
 
@@ -32,6 +33,11 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def cluster_like(spark):
     """Plan as for large tables: nothing is broadcast, and rows stay spread over many partitions."""

@@ -3,21 +3,19 @@
 Each check asserts the exact properties and returns ``(figure, sample size)``.
 """
 
-from pathlib import Path
-
 import numpy as np
+from duckdb import DuckDBPyConnection
 from pyspark.sql import DataFrame
 
 from shelfwork.graph.sql import GRAPH
 from shelfwork.reports.sql import HIERARCHY
-from tests.support import connect
 
 
 class Scorer:
-    """DuckDB over the tables of a folder and a job's ``result``."""
+    """DuckDB over the input tables and a job's ``result``."""
 
-    def __init__(self, folder: Path | str, result: DataFrame):
-        self.database = connect(folder)
+    def __init__(self, database: DuckDBPyConnection, result: DataFrame):
+        self.database = database
         self.database.register("result", result.toArrow())
 
     def define(self, name: str, sql: str) -> None:
@@ -39,7 +37,8 @@ def _error_against_mean(scorer: Scorer, rows: str, label: str, low: int, high: i
     scorer.assert_same(f"SELECT review_id, {label} FROM result", f"SELECT review_id, {label} FROM used WHERE is_later")
     scorer.assert_none(f"FROM result WHERE (predicted BETWEEN {low} AND {high}) IS NOT TRUE")
     mean = f"(SELECT avg({label}) FROM used WHERE NOT is_later)"
-    return scorer.row(f"SELECT sqrt(avg(({label} - predicted) ** 2) / avg(({label} - {mean}) ** 2)), count(*) FROM result")
+    relative_error = f"sqrt(avg(({label} - predicted) ** 2) / avg(({label} - {mean}) ** 2))"
+    return scorer.row(f"SELECT {relative_error}, count(*) FROM result")
 
 
 def predict_ratings(scorer: Scorer) -> tuple:
@@ -70,25 +69,27 @@ def estimate_sales_rank(scorer: Scorer) -> tuple:
 
 def classify_product_group(scorer: Scorer) -> tuple:
     """How much more often the prediction is right than the most common group."""
-    scorer.assert_same("SELECT asin, held_out, group_name FROM result", "SELECT asin, product_id % 5 = 0, group_name FROM product")
+    scorer.assert_same(
+        "SELECT asin, held_out, group_name FROM result", "SELECT asin, product_id % 5 = 0, group_name FROM product"
+    )
     scorer.define("learned", "SELECT group_name AS predicted_group FROM result WHERE NOT held_out")
     scorer.assert_none("FROM result ANTI JOIN learned USING (predicted_group)")
     scorer.assert_none(
-        "SELECT lower(title) FROM result JOIN product USING (asin) GROUP BY ALL HAVING count(DISTINCT predicted_group) > 1"
-    )
-    return scorer.row(
-        """SELECT avg((group_name = predicted_group)::INT - (group_name = (SELECT mode(predicted_group) FROM learned))::INT),
-               count(*)
-           FROM result WHERE held_out"""
+        """SELECT lower(title) FROM result JOIN product USING (asin)
+           GROUP BY ALL HAVING count(DISTINCT predicted_group) > 1"""
     )
+    gain = "(group_name = predicted_group)::INT - (group_name = (SELECT mode(predicted_group) FROM learned))::INT"
+    return scorer.row(f"SELECT avg({gain}), count(*) FROM result WHERE held_out")
 
 
-def _assert_lists(scorer: Scorer, lengths: str) -> None:
-    """``lists`` has the given length for each owner, of distinct products that are known and not ``barred``."""
+def _assert_lists(scorer: Scorer, k: int) -> None:
+    """``lists`` has ``k`` distinct products for each owner, or all there are, that are known and not ``barred``."""
+    lengths = f"SELECT owner, least({k}, (SELECT count(*) FROM product) - count(*)) AS length FROM barred GROUP BY 1"
     scorer.assert_same("SELECT owner, place FROM lists", f"SELECT owner, unnest(range(1, length + 1)) FROM ({lengths})")
     scorer.assert_none("SELECT owner, asin FROM lists GROUP BY ALL HAVING count(*) > 1")
-    scorer.assert_none("FROM lists SEMI JOIN barred USING (owner, asin) UNION ALL FROM lists ANTI JOIN product USING (asin)")
-    scorer.assert_none("FROM lists QUALIFY score IS NULL OR score > lag(score) OVER (PARTITION BY owner ORDER BY place)")
+    scorer.assert_none("FROM lists SEMI JOIN barred USING (owner, asin)")
+    scorer.assert_none("FROM lists WHERE score IS NULL OR asin NOT IN (SELECT asin FROM product)")
+    scorer.assert_none("FROM lists QUALIFY score > lag(score) OVER (PARTITION BY owner ORDER BY place)")
 
 
 def _hits_against_popularity(scorer: Scorer, k: int, hits: str) -> tuple:
@@ -99,7 +100,8 @@ def _hits_against_popularity(scorer: Scorer, k: int, hits: str) -> tuple:
             FROM (SELECT owner, unnest(range(1, count(*) + {k} + 1)) AS position FROM barred GROUP BY owner)
             JOIN (SELECT asin, row_number() OVER (ORDER BY n DESC NULLS LAST, asin) AS position
                   FROM product LEFT JOIN popular USING (asin)) USING (position)
-            ANTI JOIN barred USING (owner, asin) QUALIFY row_number() OVER (PARTITION BY owner ORDER BY position) <= {k}""",
+            ANTI JOIN barred USING (owner, asin)
+            QUALIFY row_number() OVER (PARTITION BY owner ORDER BY position) <= {k}""",
     )
     found = [f"(SELECT {hits} FROM wanted JOIN {table} USING (owner, asin))" for table in ("lists", "baseline")]
     return scorer.row(f"SELECT {found[0]} / {found[1]}, {hits} FROM wanted")
@@ -117,18 +119,18 @@ def recommend_products(scorer: Scorer) -> tuple:
     scorer.define("barred", f"SELECT DISTINCT owner, asin FROM used WHERE earlier AND {fans}")
     scorer.define("wanted", f"SELECT owner, asin FROM used WHERE liked AND {fans} EXCEPT FROM barred")
     scorer.define("popular", "SELECT asin, count(DISTINCT owner) AS n FROM used WHERE earlier AND liked GROUP BY ALL")
-    _assert_lists(scorer, "SELECT owner, least(10, (SELECT count(*) FROM product) - count(*)) AS length FROM barred GROUP BY 1")
+    _assert_lists(scorer, 10)
     return _hits_against_popularity(scorer, 10, "count(DISTINCT owner)")
 
 
 def suggest_similar_products(scorer: Scorer) -> tuple:
     """Hidden edges recovered, relative to suggesting the most listed products."""
     scorer.define("lists", "SELECT asin AS owner, place, similar_asin AS asin, score FROM result")
-    scorer.define("used", f"{GRAPH} SELECT src, dst, product_id % 5 = 0 AS hidden FROM edges JOIN product ON asin = src")
-    scorer.define("barred", "SELECT asin AS owner, asin FROM product WHERE asin NOT IN (SELECT src FROM used WHERE NOT hidden)")
+    scorer.define("used", f"{GRAPH} SELECT *, product_id % 5 = 0 AS hidden FROM edges JOIN product ON asin = src")
+    scorer.define("barred", "SELECT asin AS owner, asin FROM product EXCEPT SELECT src, src FROM used WHERE NOT hidden")
     scorer.define("wanted", "SELECT src AS owner, dst AS asin FROM used WHERE hidden")
     scorer.define("popular", "SELECT dst AS asin, count(*) AS n FROM used WHERE NOT hidden GROUP BY ALL")
-    _assert_lists(scorer, "SELECT owner, least(5, (SELECT count(*) FROM product) - 1) AS length FROM barred")
+    _assert_lists(scorer, 5)
     return _hits_against_popularity(scorer, 5, "count(*)")
 
 
@@ -136,7 +138,8 @@ def segment_reviewers(scorer: Scorer) -> tuple:
     """The squared distance to the own segment's mean relative to that to the overall mean."""
     scorer.assert_same(
         "SELECT customer_id, n_reviews, round(avg_rating, 7), round(avg_helpful_ratio * pi(), 7) FROM result",
-        """SELECT customer_id, count(*), round(avg(rating), 7) AS a, round(avg(helpful / votes) FILTER (votes > 0) * pi(), 7) AS b
+        """SELECT customer_id, count(*), round(avg(rating), 7) AS a,
+               round(avg(helpful / votes) FILTER (votes > 0) * pi(), 7) AS b
            FROM review WHERE customer_id IS NOT NULL GROUP BY 1 HAVING a + b IS NOT NULL""",
     )
     scorer.assert_none("FROM result WHERE (segment BETWEEN 0 AND 5) IS NOT TRUE")
@@ -187,17 +190,22 @@ def approx_helpful_quantiles(scorer: Scorer) -> tuple:
 
 def approx_rank_percentiles(scorer: Scorer) -> tuple:
     """The largest error of a share."""
-    scorer.assert_same("SELECT * EXCLUDE (top_share) FROM result", "SELECT asin, group_name, sales_rank FROM product WHERE sales_rank > 0")
+    scorer.assert_same(
+        "SELECT asin, group_name, sales_rank FROM result",
+        "SELECT asin, group_name, sales_rank FROM product WHERE sales_rank > 0",
+    )
     in_group = "OVER (PARTITION BY group_name ORDER BY sales_rank)"
     scorer.assert_none(f"FROM result QUALIFY top_share < max(top_share) {in_group} OR top_share NOT BETWEEN 0 AND 1")
-    return scorer.row(f"SELECT max(miss), count(*) FROM (SELECT abs(top_share - cume_dist() {in_group}) AS miss FROM result)")
+    misses = f"SELECT abs(top_share - cume_dist() {in_group}) AS miss FROM result"
+    return scorer.row(f"SELECT max(miss), count(*) FROM ({misses})")
 
 
 def approx_heavy_reviewers(scorer: Scorer) -> tuple:
     """The largest error of a count, as a share of its year."""
     scorer.define(
         "truth",
-        """SELECT year(review_date) AS review_year, customer_id, count(*) AS n, sum(n) OVER (PARTITION BY review_year) AS total
+        """SELECT year(review_date) AS review_year, customer_id, count(*) AS n,
+               sum(n) OVER (PARTITION BY review_year) AS total
            FROM review WHERE customer_id IS NOT NULL GROUP BY 1, 2""",
     )
     scorer.assert_none("FROM truth ANTI JOIN result USING (review_year, customer_id) WHERE n >= 0.002 * total")

@@ -1,17 +1,24 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from importlib import import_module
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfwork.schema import SCHEMAS
+from shelfwork.sources.store import Store
 
 CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -21,14 +28,17 @@ CLUSTER_LIKE = {
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
-    earlier = {key: spark.conf.get(key) for key in values}
+    earlier = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in earlier.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def arrow_table(schema: str, rows) -> pa.Table:
@@ -84,15 +94,43 @@ def assert_matches_sql(result: DataFrame, folder: Path | str, sql: str) -> None:
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
-def stated_queries(queries, sql) -> list[tuple]:
-    """Each function of a ``queries`` module that has a constant of the same name in its ``sql`` module."""
+def stated_queries(*packages: str) -> list:
+    """Test parameters: each function in a package's ``queries`` with the like-named constant in its ``sql``."""
+    modules = [(import_module(f"{package}.queries"), import_module(f"{package}.sql")) for package in packages]
     return [
-        (function, getattr(sql, name.upper()))
+        pytest.param(function, getattr(sql, name.upper()), id=name)
+        for queries, sql in modules
         for name, function in vars(queries).items()
         if not name.startswith("_") and callable(function) and hasattr(sql, name.upper())
     ]
 
 
+@contextmanager
+def stop_at_commit(number: int = 1, *, after_publishing: bool = False):
+    """Expect the block to fail, by stopping it just before or after its ``number``-th commit."""
+    commit, calls = Store.commit, count(1)
+
+    def interrupted(store: Store) -> Store:
+        if next(calls) != number:
+            return commit(store)
+        if after_publishing:
+            commit(store)
+        raise RuntimeError("stopped by the test")
+
+    with patch.object(Store, "commit", interrupted), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def partition_sizes(rows: DataFrame) -> list[int]:
+    return [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _flat_types(table: pa.Table) -> list:
     return [field.type for field in table.schema if not pa.types.is_nested(field.type)]
 
