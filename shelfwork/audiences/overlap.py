@@ -8,12 +8,19 @@ from shelfwork.operators.scratch import materialize
 
 PAIR = ("asin_a", "asin_b")
 
+TILE_SIDE = 1000
+
 
 def audiences(review: DataFrame) -> DataFrame:
     """Each product's distinct customers as its members."""
     return materialize(review.selectExpr("asin", "customer_id AS member").dropna().distinct())
 
 
+def filings(product_category: DataFrame) -> DataFrame:
+    """Each product's distinct linked categories as its members."""
+    return materialize(product_category.selectExpr("asin", "category_id AS member").distinct())
+
+
 def linking_members(members: DataFrame) -> DataFrame:
     """The rows of members that are in more than one set, each with that number of sets as ``breadth``."""
     breadths = members.groupBy("member").agg(F.expr("count(*) AS breadth")).where("breadth > 1")
@@ -33,12 +40,25 @@ def breadth_levels(linking: DataFrame, **values: str) -> DataFrame:
 
 
 def sharing_a_member(prefixes: DataFrame, *columns: str) -> DataFrame:
-    """The pairs of products that have a member in both prefixes, with ``columns`` as structs ``a`` and ``b``."""
+    """The pairs of products that have a member in both prefixes, with ``columns`` as structs ``a`` and ``b``.
+
+    A member is in many prefixes only where many products really are alike. Its pairs are then cut into square
+    tiles, so that no task produces more than a fixed number of them at a time.
+    """
+    crowded = prefixes.groupBy("member").agg(F.expr(f"ceil(count(*) / {TILE_SIDE}) AS n_tiles")).where("n_tiles > 1")
+    tiled = spread_join(prefixes, materialize(crowded), "member", "left", by="asin").fillna(1, ["n_tiles"])
     first, second = (
-        prefixes.select("member", "breadth", F.expr(f"asin AS asin_{side}"), F.struct(*columns).alias(side))
-        for side in "ab"
+        tiled.selectExpr(
+            "member",
+            "breadth",
+            f"asin AS asin_{side}",
+            f"struct({', '.join(columns)}) AS {side}",
+            f"pmod(xxhash64(asin), n_tiles) AS tile_{side}",
+            f"explode(sequence(0, n_tiles - 1)) AS tile_{other}",
+        )
+        for side, other in ("ab", "ba")
     )
-    return first.join(second, ["member", "breadth"]).where("asin_a < asin_b")
+    return first.join(second, ["member", "breadth", "tile_a", "tile_b"]).where("asin_a < asin_b")
 
 
 def shared_members(pairs: DataFrame, probes: DataFrame, members: DataFrame) -> DataFrame:

@@ -25,7 +25,15 @@ _WEIGHT = "1 / (breadth - 1)"
 
 def co_reviewed_products(review: DataFrame, min_affinity: float = 0.5, min_shared: int = 2) -> DataFrame:
     """Pairs with enough shared customers and ``affinity``, to which one with k products adds 1 / (k - 1)."""
-    members = overlap.linking_members(overlap.audiences(review))
+    return affine_pairs(overlap.audiences(review), min_affinity, min_shared)
+
+
+def affine_pairs(member_sets: DataFrame, min_affinity: float, min_shared: int) -> DataFrame:
+    """``co_reviewed_products`` for any distinct ``(asin, member)`` rows, such as products and their categories.
+
+    A member hands out an affinity of 1 in all per product, so there are at most 1 / ``min_affinity`` pairs per row.
+    """
+    members = overlap.linking_members(member_sets)
     needed = min_affinity - _SLACK
     tails = (
         overlap.breadth_levels(members, tail_size="1", tail_weight=_WEIGHT)
@@ -57,6 +65,11 @@ def co_reviewed_products(review: DataFrame, min_affinity: float = 0.5, min_share
     )
 
 
+def both_ways(pairs: DataFrame, source: str, target: str) -> DataFrame:
+    """Each unordered pair twice, with either product once as ``source`` and once as ``target``."""
+    return pairs.selectExpr(f"stack(2, asin_a, asin_b, asin_b, asin_a) AS ({source}, {target})", "*").drop(*PAIR)
+
+
 def similar_audiences(review: DataFrame, min_overlap: float = 0.5, min_shared: int = 5) -> DataFrame:
     """Pairs with enough shared customers and ``overlap``, their share of the customers of either product."""
     everyone = overlap.audiences(review)
@@ -96,11 +109,11 @@ def similar_edge_evidence(
     # An edge and its reverse have the same evidence, so it is gathered once for both.
     pairs = materialize(
         edges.groupBy(F.least(*PAIR), F.greatest(*PAIR), F.expr("group_a = group_b"))
-        .agg(F.expr("any(asin_a < asin_b)"), F.expr("any(asin_a > asin_b)"))
-        .toDF(*PAIR, "same_group", "forward", "backward")
+        .agg(F.expr("count_if(asin_a < asin_b)"), F.expr("count_if(asin_a > asin_b)"))
+        .toDF(*PAIR, "same_group", "n_forward", "n_backward")
     )
     member_sets = {
-        "n_shared_categories": product_category.selectExpr("asin", "category_id AS member"),
+        "n_shared_categories": overlap.filings(product_category),
         "n_shared_reviewers": overlap.audiences(review),
     }
     evidence = pairs
@@ -108,7 +121,12 @@ def similar_edge_evidence(
         evidence = evidence.join(overlap.count_shared(pairs, members).toDF(*PAIR, name), list(PAIR), "left")
     return (
         evidence.fillna(0)
-        .selectExpr("*", "stack(2, forward, asin_a, asin_b, backward, asin_b, asin_a) AS (listed, asin, similar_asin)")
-        .where("listed")
-        .selectExpr("asin", "similar_asin", "forward AND backward AS mutual", "same_group", *member_sets)
+        .selectExpr("*", "explode(sequence(1, n_forward + n_backward)) AS edge_no")
+        .selectExpr(
+            "if(edge_no <= n_forward, asin_a, asin_b) AS asin",
+            "if(edge_no <= n_forward, asin_b, asin_a) AS similar_asin",
+            "n_forward > 0 AND n_backward > 0 AS mutual",
+            "same_group",
+            *member_sets,
+        )
     )

@@ -22,10 +22,10 @@ GROUP BY a.asin, b.asin, a.size, b.size HAVING n_shared >= 5 AND overlap >= 0.5
 
 SIMILAR_EDGE_EVIDENCE = f"""{GRAPH}, {_MEMBERS},
 categories AS (
-    SELECT src, dst, count(*) AS n FROM edges JOIN product_category a ON a.asin = src
+    SELECT src, dst, count(DISTINCT category_id) AS n FROM edges JOIN product_category a ON a.asin = src
     SEMI JOIN product_category b ON b.asin = dst AND b.category_id = a.category_id GROUP BY ALL),
 customers AS (
-    SELECT src, dst, count(*) AS n FROM edges JOIN members a ON a.asin = src
+    SELECT src, dst, count(DISTINCT customer_id) AS n FROM edges JOIN members a ON a.asin = src
     SEMI JOIN members b ON b.asin = dst AND b.customer_id = a.customer_id GROUP BY ALL)
 SELECT src AS asin, dst AS similar_asin, EXISTS (FROM edges back WHERE back.src = e.dst AND back.dst = e.src) AS mutual,
     s.group_name = t.group_name AS same_group,

@@ -63,7 +63,12 @@ def category_links(dump: Dump) -> DataFrame:
 
 def similar_edges(dump: Dump) -> DataFrame:
     """The distinct similar-product edges whose target has a sound record anywhere in the dump."""
-    return resolvable_similar(listed_similar(dump), dump.sound_records.select("asin").distinct())
+    return resolvable_similar(listed_similar(dump), _asins(dump))
+
+
+def pending_edges(dump: Dump) -> DataFrame:
+    """The distinct similar-product edges that ``similar_edges`` leaves out."""
+    return dangling_similar(listed_similar(dump), _asins(dump))
 
 
 def listed_similar(dump: Dump) -> DataFrame:
@@ -81,6 +86,10 @@ def dangling_similar(edges: DataFrame, product: DataFrame) -> DataFrame:
     return _by_target(edges, product, "left_anti")
 
 
+def _asins(dump: Dump) -> DataFrame:
+    return dump.sound_records.select("asin").distinct()
+
+
 def _by_target(edges: DataFrame, product: DataFrame, how: str) -> DataFrame:
     targets = product.selectExpr("asin AS similar_asin")
     return spread_join(edges, targets, "similar_asin", how, by="asin").select(edges.columns)

@@ -13,7 +13,7 @@ from shelfwork.operators.scratch import materialize
 from shelfwork.sources.store import Store
 
 # The columns that name a product: the count they are reported as, and a column that varies within a product.
-_PRODUCT_REFERENCES = (
+_ASIN_COLUMNS = (
     ("review", "asin", "n_reviews", "review_id"),
     ("product_category", "asin", "n_links", "category_id"),
     ("product_similar", "asin", "n_edges_out", "similar_asin"),
@@ -31,7 +31,7 @@ def delete_products(store: Store, requests: DataFrame) -> Store:
 
     remaining = {"product": product.join(doomed, "asin", "left_anti").select(product.columns)}
     deleted = doomed
-    for table, column, count, varying in _PRODUCT_REFERENCES:
+    for table, column, count, varying in _ASIN_COLUMNS:
         stored, keys = store[table], doomed.selectExpr(f"asin AS {column}")
         kept = spread_join(remaining.get(table, stored), keys, column, "left_anti", by=varying, keys_like=stored)
         remaining[table] = kept.select(stored.columns)

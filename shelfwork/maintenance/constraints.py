@@ -20,7 +20,7 @@ class TableRules:
     primary_key: tuple[str, ...]
     not_null: tuple[str, ...] = ()
     max_length: Mapping[str, int] = field(default_factory=dict)
-    references: Mapping[str, str] = field(default_factory=dict)
+    foreign_keys: Mapping[str, str] = field(default_factory=dict)
     forbidden: Mapping[str, str] = field(default_factory=dict)
 
     def row_checks(self) -> dict[tuple[str, str], str]:
@@ -41,24 +41,24 @@ RULES = {
     "category": TableRules(
         primary_key=("category_id",),
         not_null=("name",),
-        references={"parent_id": "category"},
+        foreign_keys={"parent_id": "category"},
     ),
     "product_category": TableRules(
         primary_key=("asin", "category_id"),
         max_length={"asin": MAX_KEY_LENGTH},
-        references={"asin": "product", "category_id": "category"},
+        foreign_keys={"asin": "product", "category_id": "category"},
     ),
     "product_similar": TableRules(
         primary_key=("asin", "similar_asin"),
         max_length={"asin": MAX_KEY_LENGTH, "similar_asin": MAX_KEY_LENGTH},
-        references={"asin": "product", "similar_asin": "product"},
+        foreign_keys={"asin": "product", "similar_asin": "product"},
         forbidden={"no_self_edge": "asin = similar_asin"},
     ),
     "review": TableRules(
         primary_key=("review_id",),
         not_null=("review_date",),
         max_length={"asin": MAX_KEY_LENGTH, "customer_id": MAX_KEY_LENGTH},
-        references={"asin": "product"},
+        foreign_keys={"asin": "product"},
     ),
 }
 
@@ -67,7 +67,7 @@ def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per rule in ``RULES``, with ``n_violations``, the number of rows that break it."""
     findings = [_within_table(name, tables[name]) for name in RULES]
     for name, rules in RULES.items():
-        for column, target in rules.references.items():
+        for column, target in rules.foreign_keys.items():
             known = tables[target].select(*RULES[target].primary_key).distinct().toDF(column)
             findings.append(_dangling(name, tables[name].select(column), known))
     return union_all(*findings)

@@ -8,15 +8,20 @@ candidate depends on the product's own outgoing edges, so both kinds of product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.audiences.overlap import audiences
+from shelfwork.audiences.overlap import audiences, filings
+from shelfwork.audiences.pairs import affine_pairs, both_ways
 from shelfwork.functions.numeric import SCORE_PLACES
 from shelfwork.models.holdout import HELD_OUT
 from shelfwork.models.linear import fit_linear
-from shelfwork.models.lists import companions, complete_lists
+from shelfwork.models.lists import complete_lists
+from shelfwork.operators.concurrent import side_by_side
 from shelfwork.operators.joins import spread_join
 from shelfwork.operators.ranking import union_all
 from shelfwork.operators.scratch import materialize
 
+# One similar list, customer or category of up to five products is enough to propose its pairs.
+MIN_AFFINITY = 0.25
+
 _EVIDENCE = ("lists_it", "listed_together", "reviewed_together", "filed_together")
 _FEATURES = (*_EVIDENCE, "same_group", "log_popularity")
 
@@ -28,14 +33,13 @@ def suggest_similar_products(
     review: DataFrame,
     k: int = 5,
     hidden: str = HELD_OUT,
-    n_neighbours: int = 10,
 ) -> DataFrame:
     """``k`` suggestions for each product without outgoing edges, treating those of ``hidden`` products as absent."""
     listed = product_similar.where("asin != similar_asin").toDF("owner", "asin")
     visible_owners = product.where(f"NOT ({hidden})").selectExpr("asin AS owner")
     edges = spread_join(listed, visible_owners, "owner", "left_semi", by="asin")
     edges = spread_join(edges, product.select("asin"), "asin", "left_semi", by="owner", keys_like=listed)
-    edges = materialize(edges.select("owner", "asin"))
+    edges = materialize(edges.select("owner", "asin").distinct())
     products = materialize(
         product.select("asin", "group_name")
         .join(edges.groupBy("asin").agg(F.expr("count(*) AS popularity")), "asin", "left")
@@ -43,7 +47,7 @@ def suggest_similar_products(
         .fillna(0)
     )
 
-    candidates = materialize(_described(_candidates(edges, product_category, review, n_neighbours), products))
+    candidates = materialize(_described(_candidates(edges, product_category, review), products))
     fitted = fit_linear(candidates.where("n_listed > 0"), _FEATURES, "is_listed")
     score = F.round(F.exp(fitted), SCORE_PLACES).alias("score")
     scored = candidates.where("n_listed = 0").select("owner", "asin", score)
@@ -52,17 +56,22 @@ def suggest_similar_products(
     return lists.toDF("asin", "place", "similar_asin", "score")
 
 
-def _candidates(edges: DataFrame, product_category: DataFrame, review: DataFrame, n_neighbours: int) -> DataFrame:
+def _candidates(edges: DataFrame, product_category: DataFrame, review: DataFrame) -> DataFrame:
     """Each ``(owner, asin)`` pair that some evidence proposes, with all evidence for it and ``is_listed``."""
-    baskets = {
-        "listed_together": edges.selectExpr("owner AS basket", "asin"),
-        "reviewed_together": audiences(review).selectExpr("member AS basket", "asin"),
-        "filed_together": product_category.selectExpr("category_id AS basket", "asin"),
+    member_sets = {
+        "listed_together": edges.selectExpr("asin", "owner AS member"),
+        "reviewed_together": audiences(review),
+        "filed_together": filings(product_category),
     }
+
+    def proposed_by(name: str) -> DataFrame:
+        found = affine_pairs(member_sets[name], MIN_AFFINITY, min_shared=1)
+        return both_ways(found, "owner", "asin").selectExpr("owner", "asin", f"n_shared * affinity AS {name}")
+
     proposals = union_all(
         edges.selectExpr("owner", "asin", "1 AS is_listed"),
         edges.selectExpr("asin AS owner", "owner AS asin", "1D AS lists_it"),
-        *(companions(rows, n_neighbours).toDF("owner", "asin", name) for name, rows in baskets.items()),
+        *side_by_side(edges.sparkSession, proposed_by, member_sets),
     )
     pairs = proposals.groupBy("owner", "asin").agg(
         F.expr("count(is_listed) AS is_listed"),

@@ -19,7 +19,7 @@ JUMPS_PER_SMALL_PASS = 3
 def ancestry(category: DataFrame) -> DataFrame:
     """Each category's ``path``: its own id followed by those of its ancestors, nearest first.
 
-    The walk ends at a null or unknown parent, where ``rooted`` is true, or on coming round in a cycle.
+    The walk ends at a null or unknown parent, where ``rooted`` is true, or where a cycle closes.
     """
     start = category.selectExpr(
         "category_id AS node", "parent_id AS next", "array(category_id) AS path", "true AS rooted"

@@ -5,7 +5,6 @@ file is either in the ledger with all of its rows or absent with none, so a reru
 Edges whose target has not been delivered yet wait in ``pending_similar``.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.ingest import audits, normalize
@@ -15,6 +14,7 @@ from shelfwork.operators.joins import missing_from
 from shelfwork.operators.numbering import largest_id
 from shelfwork.operators.ranking import union_all
 from shelfwork.operators.scratch import materialize
+from shelfwork.plans import ledger
 from shelfwork.sources.dump_files import DEFAULT_ENCODING, list_dump_files, read_dump_files
 from shelfwork.sources.store import Store
 
@@ -33,14 +33,13 @@ def load_deliveries(
     """
     store = Store.open(spark, catalog_folder)
     listed = list_dump_files(spark, dump_path)
-    handled = {row.file_name for row in store.get("ledger").select("file_name").toLocalIterator()}
-    names = sorted(listed.keys() - handled)
+    names = ledger.unhandled(store, listed)
     if not names and "ledger" in store:
         return store
 
     dump = parse_dump(read_dump_files(spark, [listed[name] for name in names], encoding))
     refused = dump.faulty_records.selectExpr("file_name", "'refused' AS status").distinct()
-    files = _file_names(spark, names).join(refused, "file_name", "left").fillna("loaded", ["status"])
+    files = ledger.as_files(spark, names).join(refused, "file_name", "left").fillna("loaded", ["status"])
     # Repeated records at the end of the last run used up ids beyond the largest stored one.
     last_product_id = max(store.notes.get("last_product_id", 0), largest_id(store.get("product"), "product_id"))
     return _append(store, dump.without_files(refused), files, last_product_id, parent_scope)
@@ -83,7 +82,7 @@ def _append(store: Store, dump: Dump, files: DataFrame, last_product_id: int, pa
             "review": normalize.reviews(dump, last_review_id),
             "category": unstored("category", normalize.categories(dump, parent_scope), "category_id"),
             "product_category": unstored("product_category", normalize.category_links(dump), "asin", "category_id"),
-            "ledger": _ledger_rows(files, audits.file_accounts(dump, store.get("product")), run_no, last_review_id),
+            "ledger": ledger.entries(files, audits.file_accounts(dump, store.get("product")), run_no, last_review_id),
         }
     )
 
@@ -94,23 +93,3 @@ def _append(store: Store, dump: Dump, files: DataFrame, last_product_id: int, pa
         appended={"product_similar": normalize.resolvable_similar(edges, staged["product"])},
     )
     return staged.noting(run_no=run_no, last_product_id=last_product_id + dump.sound_records.count()).commit()
-
-
-def _ledger_rows(files: DataFrame, accounts: DataFrame, run_no: int, last_review_id: int) -> DataFrame:
-    reviews_before = "sum(n_reviews) OVER (ORDER BY file_name) - n_reviews"
-    return (
-        files.join(accounts, "file_name", "left")
-        .fillna(0, ["n_products", "n_reviews"])
-        .selectExpr(
-            "file_name",
-            f"{run_no} AS run_no",
-            "status",
-            "n_products",
-            "n_reviews",
-            f"if(n_reviews > 0, {reviews_before} + {last_review_id} + 1, NULL) AS first_review_id",
-        )
-    )
-
-
-def _file_names(spark: SparkSession, names: list[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))

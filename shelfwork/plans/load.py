@@ -7,8 +7,9 @@ from shelfwork.ingest.dump import parse_dump
 from shelfwork.ingest.extract import ParentScope
 from shelfwork.maintenance.constraints import check_constraints
 from shelfwork.operators.ranking import union_all
+from shelfwork.plans import ledger
 from shelfwork.schema import CATALOG_TABLES
-from shelfwork.sources.dump_files import DEFAULT_ENCODING, read_dump
+from shelfwork.sources.dump_files import DEFAULT_ENCODING, list_dump_files, read_dump_files
 from shelfwork.sources.store import Store
 
 PROBLEMS_IN_MESSAGE = 10
@@ -39,20 +40,25 @@ def load_catalog(
 
     One faulty record raises ``LoadRefused``. With ``quarantine``, faulty records are set aside instead:
     their text goes to the table ``quarantine``, and ``file_accounts`` says what became of every record.
-    Either way the written tables must pass all constraints before they are published.
+    Either way the written tables must pass all constraints before they are published. The load also starts
+    the ledger and the list of pending edges from which later deliveries carry on.
     """
     store = Store.open(spark, catalog_folder).emptied()
-    dump = parse_dump(read_dump(spark, dump_path, encoding), keep_raw_lines=quarantine)
-    if quarantine:
-        reports = {"quarantine": audits.quarantined_lines(dump), "file_accounts": audits.file_accounts(dump)}
-    else:
-        reports = {}
+    listed = list_dump_files(spark, dump_path)
+    dump = parse_dump(read_dump_files(spark, listed.values(), encoding), keep_raw_lines=quarantine)
+    if not quarantine:
         _refuse_if_any(audits.record_faults(dump), "the dump holds faulty records")
 
-    staged = store.stage(normalize.catalog_tables(dump, parent_scope) | reports)
+    files = ledger.as_files(spark, listed).selectExpr("file_name", "'loaded' AS status")
+    accounts = audits.file_accounts(dump)
+    records_of_load = {"ledger": ledger.entries(files, accounts), "pending_similar": normalize.pending_edges(dump)}
+    if quarantine:
+        records_of_load |= {"quarantine": audits.quarantined_lines(dump), "file_accounts": accounts}
+    staged = store.stage(normalize.catalog_tables(dump, parent_scope) | records_of_load)
+
     findings = check_constraints({name: staged[name] for name in CATALOG_TABLES})
     _refuse_if_any(findings.where("n_violations > 0"), "the tables break constraints")
-    return staged.commit()
+    return staged.noting(run_no=1, last_product_id=dump.sound_records.count()).commit()
 
 
 def control_totals(store: Store) -> DataFrame:

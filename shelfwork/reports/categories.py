@@ -27,7 +27,7 @@ def categories_over_product(product_category: DataFrame, category: DataFrame) ->
     """
     by_product = with_path(product_category, category, by="asin").groupBy("asin")
     return by_product.agg(
-        F.expr("collect_list(category_id) AS linked"), F.expr("array_distinct(flatten(collect_list(path))) AS under")
+        F.expr("collect_set(category_id) AS linked"), F.expr("array_distinct(flatten(collect_set(path))) AS under")
     )
 
 
@@ -80,7 +80,7 @@ def top_sellers_by_category(
     A product that misses the top of the category it links to misses it further up as well, so only
     ``k`` products per linked category climb the hierarchy.
     """
-    linked = product_category.join(ranked_products(product).drop("group_name"), "asin")
+    linked = product_category.distinct().join(ranked_products(product).drop("group_name"), "asin")
     contenders = top_k_per_group(linked, ["category_id"], BEST_SELLING_FIRST, k).drop("place")
     best = top_k_per_group(to_ancestors(contenders, category).distinct(), ["category_id"], BEST_SELLING_FIRST, k)
     return best.select("category_id", "place", "asin", "title", "sales_rank")

@@ -22,6 +22,9 @@ from shelfwork.operators.scratch import scratch_path
 from shelfwork.schema import SCHEMAS
 from shelfwork.sources import filesystem
 
+# Asins are scattered, so minimum and maximum say nothing. A filter lets a one-product report skip row groups.
+_PARQUET_OPTIONS = {"parquet.bloom.filter.enabled#asin": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Store:
@@ -102,7 +105,8 @@ class Store:
         part = f"{self.version + 1:08d}-{uuid.uuid4().hex}"
 
         def write(name: str) -> dict[str, Any]:
-            frames[name].write.partitionBy(*partition_by).parquet(f"{self.folder}/{name}/{part}")
+            writer = frames[name].write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by)
+            writer.parquet(f"{self.folder}/{name}/{part}")
             return {
                 "schema": ", ".join(f"{column} {kind}" for column, kind in frames[name].dtypes),
                 "parts": [*(self._parts(name) if name in appended and name in self else []), f"{name}/{part}"],

@@ -1,4 +1,4 @@
-"""A small catalog, dumps and feeds that are as awkward as the table promises allow.
+"""A small catalog, dumps and feeds full of nulls, repeats, ties, cycles, orphans and extreme values.
 
 Everything here, the corrupted dump text included, is made up for the tests.
 """
@@ -92,7 +92,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
             for n, asin in enumerate(ASINS)
         ],
         category=_categories(draw),
-        product_category=sorted({(_asin(draw) or "gone", draw.randint(-2, 62)) for _ in range(170)}),
+        product_category=[(_asin(draw) or "gone", draw.choice([7, draw.randint(-2, 62)])) for _ in range(300)],
         product_similar=_edges(draw),
         review=_reviews(draw),
         review_feed=_feed(draw, lambda: (draw.randint(-30, 120), *_review(draw, [None]))),
@@ -136,7 +136,9 @@ def _categories(draw: random.Random) -> list[tuple]:
 def _edges(draw: random.Random) -> list[tuple]:
     tangle = {(draw.choice(8 * [DEFAULT_ASIN] + ASINS[:30]), draw.choice([*ASINS[:30], "gone"])) for _ in range(80)}
     chain = draw.sample(ASINS[30:55], 25)
-    return sorted(tangle | set(zip(chain, chain[1:])) | {("gone", "a"), ("a", "a"), (ASINS[-1], "gone")})
+    return sorted(tangle)[::10] + sorted(
+        tangle | set(zip(chain, chain[1:])) | {("gone", "a"), ("a", "a"), (ASINS[-1], "gone")}
+    )
 
 
 def _review(draw: random.Random, odd_days: list) -> tuple:

@@ -1,9 +1,10 @@
 import random
 from datetime import date, timedelta
+from itertools import combinations
 
 import pytest
 
-from shelfwork.audiences import pairs
+from shelfwork.audiences import overlap, pairs
 from shelfwork.audiences.rings import review_rings
 from shelfwork.graph import algorithms
 from tests.support import assert_same_rows, frame, rows_of
@@ -59,6 +60,12 @@ def test_accounts_that_review_everything_count_without_being_paired_up(spark):
     assert rows_of(pairs.similar_audiences(review)) == [("1", "2", 5, 1.0)]
 
 
+def test_tiles_give_each_pair_of_a_crowd_once(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "TILE_SIDE", 2)
+    review = frame(spark, "asin string, customer_id string", [(a, c) for a in "1234567" for c in "abcdef"])
+    assert rows_of(pairs.co_reviewed_products(review)) == [(*pair, 6, 1.0) for pair in combinations("1234567", 2)]
+
+
 def test_rings_are_told_from_crowds_editions_and_busy_accounts(spark):
     def acts(accounts, products, rating, days_apart):
         return [
