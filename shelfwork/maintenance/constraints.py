@@ -65,12 +65,11 @@ RULES = {
 
 def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per rule in ``RULES``, with ``n_violations``, the number of rows that break it."""
-    findings = [_within_table(name, tables[name]) for name in RULES]
-    for name, rules in RULES.items():
-        for column, target in rules.foreign_keys.items():
-            known = tables[target].select(*RULES[target].primary_key).distinct().toDF(column)
-            findings.append(_dangling(name, tables[name].select(column), known))
-    return union_all(*findings)
+    targets = sorted({target for rules in RULES.values() for target in rules.foreign_keys.values()})
+    return union_all(
+        *(_within_table(name, tables[name]) for name in RULES),
+        *(_pointing_at(target, tables) for target in targets),
+    )
 
 
 def _within_table(name: str, rows: DataFrame) -> DataFrame:
@@ -82,21 +81,30 @@ def _within_table(name: str, rows: DataFrame) -> DataFrame:
     )
     is_whole_key = " AND ".join(f"{column} IS NOT NULL" for column in key)
     counts = {
-        (key[0] if len(key) == 1 else ALL_COLUMNS, "primary_key"): f"n_rows - int({is_whole_key})",
-        **{rule: f"broken_{index}" for index, rule in enumerate(checks)},
+        (name, key[0] if len(key) == 1 else ALL_COLUMNS, "primary_key"): f"n_rows - int({is_whole_key})",
+        **{(name, *rule): f"broken_{index}" for index, rule in enumerate(checks)},
     }
-    return _findings(per_key, name, counts)
+    return _findings(per_key, counts)
 
 
-def _dangling(name: str, values: DataFrame, known: DataFrame) -> DataFrame:
-    """A foreign key. Values are counted before they are looked up, so a frequent one is one row."""
-    (column,) = values.columns
-    unknown = values.groupBy(column).count().join(known, column, "left_anti").where(f"{column} IS NOT NULL")
-    return _findings(unknown, name, {(column, "foreign_key"): "count"})
+def _pointing_at(target: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All foreign keys into one table, from one shuffle in which a frequent value is one row per task."""
+    (key,) = RULES[target].primary_key
+    sources = [(name, column) for name in RULES for column, to in RULES[name].foreign_keys.items() if to == target]
+    values = union_all(
+        tables[target].selectExpr(f"{key} AS value", "true AS is_key"),
+        *(tables[name].selectExpr(f"{column} AS value", f"{n} AS source") for n, (name, column) in enumerate(sources)),
+    )
+    uses = (F.expr(f"count_if(source = {n}) AS n_{n}") for n in range(len(sources)))
+    per_value = values.groupBy("value").agg(F.expr("count(is_key) AS n_keys"), *uses)
+    unknown = per_value.where("value IS NOT NULL AND n_keys = 0")
+    return _findings(unknown, {(*source, "foreign_key"): f"n_{n}" for n, source in enumerate(sources)})
 
 
-def _findings(rows: DataFrame, name: str, counts: Mapping[tuple[str, str], str]) -> DataFrame:
+def _findings(rows: DataFrame, counts: Mapping[tuple[str, str, str], str]) -> DataFrame:
+    """One row per rule with the sum of its SQL expression over ``rows``."""
     totals = ", ".join(
-        f"struct('{name}', '{column}', '{rule}', coalesce(sum({count}), 0))" for (column, rule), count in counts.items()
+        f"struct('{table}', '{column}', '{rule}', coalesce(sum({count}), 0))"
+        for (table, column, rule), count in counts.items()
     )
     return rows.selectExpr(f"array({totals}) AS totals").selectExpr("inline(totals)").toDF(*RULE_KEY, "n_violations")
