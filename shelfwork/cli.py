@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.maintenance import cascades, constraints, derived, upserts
@@ -101,10 +102,11 @@ def rebuild(spark: SparkSession, result: str, catalog: str) -> None:
 def check(spark: SparkSession, catalog: str) -> int:
     """Show the constraints that the catalog breaks, and fail if there are any."""
     store = Store.open(spark, catalog)
-    findings = constraints.check_constraints({name: store[name] for name in CATALOG_TABLES})
-    broken = sorted(findings.where("n_violations > 0").collect())
+    findings = constraints.check_constraints({name: store[name] for name in CATALOG_TABLES}).collect()
+    broken = sorted(finding for finding in findings if finding.n_violations)
     for table, column, rule, count in broken:
         print(f"{table}.{column} breaks {rule} in {count} rows")
+    print(f"{len(broken)} of {len(findings)} constraints are broken")
     return 1 if broken else 0
 
 
@@ -182,3 +184,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except LoadRefused as refusal:
         print(f"load refused: {refusal}", file=sys.stderr)
         return 1
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        print(f"not found: {error.getMessageParameters()['path']}", file=sys.stderr)
+        return 1

@@ -24,7 +24,7 @@ def export_reports(spark: SparkSession, catalog_folder: str, asin: str, output_f
     paths = []
     computed = side_by_side(spark, lambda report: materialize(report()), _reports(spark, catalog_folder, asin))
     for number, report in enumerate(computed, start=1):
-        paths.append(f"{output_folder}/result_query{number}.csv")
+        paths.append(f"{output_folder.rstrip('/')}/result_query{number}.csv")
         order = ["group_name", "place"] if "group_name" in report.columns else ["place"]
         write_csv(report, order, report.drop("place").columns, paths[-1])
     return paths

@@ -45,6 +45,8 @@ def load_catalog(
     """
     store = Store.open(spark, catalog_folder).emptied()
     listed = list_dump_files(spark, dump_path)
+    if not listed:
+        raise LoadRefused(f"there is no dump file at {dump_path}")
     dump = parse_dump(read_dump_files(spark, listed.values(), encoding), keep_raw_lines=quarantine)
     if not quarantine:
         _refuse_if_any(audits.record_faults(dump), "the dump holds faulty records")

@@ -33,7 +33,17 @@ def test_a_refused_load_fails_and_writes_no_reports(spark, tmp_path, capsys):
 
 def test_check_fails_on_a_broken_constraint(spark, tmp_path, capsys):
     assert main(["check", write_tables(tmp_path, **TABLES | {"product_similar": [(RIVERS, "gone")]})]) == 1
-    assert capsys.readouterr().out == "product_similar.similar_asin breaks foreign_key in 1 rows\n"
+    assert capsys.readouterr().out.splitlines() == [
+        "product_similar.similar_asin breaks foreign_key in 1 rows",
+        "1 of 23 constraints are broken",
+    ]
+
+
+def test_a_missing_or_empty_dump_folder_does_not_empty_the_catalog(spark, catalog, tmp_path, capsys):
+    assert main(["load", str(tmp_path / "dump"), catalog]) == 1
+    assert capsys.readouterr().err.startswith("not found:")
+    assert main(["load", write_dump(tmp_path / "dump", {}), catalog]) == 1
+    assert rows_of(Store.open(spark, catalog)["product"]) == TABLES["product"]
 
 
 def test_a_query_sees_an_earlier_delete(spark, catalog, tmp_path):
