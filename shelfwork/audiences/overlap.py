@@ -42,8 +42,8 @@ def breadth_levels(linking: DataFrame, **values: str) -> DataFrame:
 def sharing_a_member(prefixes: DataFrame, *columns: str) -> DataFrame:
     """The pairs of products that have a member in both prefixes, with ``columns`` as structs ``a`` and ``b``.
 
-    A member is in many prefixes only where many products really are alike. Its pairs are then cut into square
-    tiles, so that no task produces more than a fixed number of them at a time.
+    Where many products are alike, a member can be in many prefixes. Its candidates are then cut into square
+    tiles of about ``TILE_SIDE`` products a side, which go to different tasks.
     """
     crowded = prefixes.groupBy("member").agg(F.expr(f"ceil(count(*) / {TILE_SIDE}) AS n_tiles")).where("n_tiles > 1")
     tiled = spread_join(prefixes, materialize(crowded), "member", "left", by="asin").fillna(1, ["n_tiles"])

@@ -31,7 +31,7 @@ def co_reviewed_products(review: DataFrame, min_affinity: float = 0.5, min_share
 def affine_pairs(member_sets: DataFrame, min_affinity: float, min_shared: int) -> DataFrame:
     """``co_reviewed_products`` for any distinct ``(asin, member)`` rows, such as products and their categories.
 
-    A member hands out an affinity of 1 in all per product, so there are at most 1 / ``min_affinity`` pairs per row.
+    Each input row adds a total affinity of 1 to its product's pairs, so the result is linear in the input.
     """
     members = overlap.linking_members(member_sets)
     needed = min_affinity - _SLACK

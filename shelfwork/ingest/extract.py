@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.ingest.dump import RECORD_KEY, Dump
 from shelfwork.ingest.lines import segment_ids, segment_names
+from shelfwork.operators.joins import rows_with_keys
 from shelfwork.schema import PRODUCT_FIELDS, REVIEW_FIELDS
 
 ParentScope = Literal["record", "path"]
@@ -83,7 +84,8 @@ def with_parents(dump: Dump, segments: DataFrame, parent_scope: ParentScope = "r
     leaf_before = dump.lines.where("kind = 'path'").selectExpr(
         *RECORD_KEY, "path_seq + 1 AS path_seq", "leaf_id AS leaf_before"
     )
-    return segments.join(leaf_before, [*RECORD_KEY, "path_seq"], "left").selectExpr(
+    path_key = [*RECORD_KEY, "path_seq"]
+    return segments.join(rows_with_keys(leaf_before, segments.select(path_key)), path_key, "left").selectExpr(
         *segments.columns, "coalesce(path_parent_id, leaf_before) AS parent_id"
     )
 

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from shelfwork.ingest import extract
 from shelfwork.ingest.dump import Dump
 from shelfwork.ingest.extract import ParentScope
+from shelfwork.operators.joins import spread_join
 from shelfwork.operators.numbering import running_totals
 from shelfwork.operators.ranking import first_per_key
-from shelfwork.operators.joins import spread_join
+from shelfwork.operators.scratch import materialize
 from shelfwork.schema import PRODUCT_FIELDS, REVIEW_FIELDS
 
 
@@ -53,7 +54,7 @@ def first_sightings(dump: Dump, parent_scope: ParentScope = "record") -> DataFra
     # Products share few distinct paths, so only the first copy of each is cut into segments.
     paths = first_per_key(extract.path_lines(dump).drop("asin"), ["text"], ["file_name", "path_seq"])
     firsts = first_per_key(extract.path_segments(paths), ["category_id"], ["file_name", "path_seq", "depth"])
-    return extract.with_parents(dump, firsts, parent_scope)
+    return extract.with_parents(dump, materialize(firsts), parent_scope)
 
 
 def category_links(dump: Dump) -> DataFrame:

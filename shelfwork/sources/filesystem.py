@@ -58,6 +58,9 @@ def move_file(context: SparkContext, source: str, path: str) -> None:
     """Give a finished file its final name, so that a reader sees either the earlier content or the new."""
     system, location = _resolve(context, path)
     hadoop = context._jvm.org.apache.hadoop.fs
+    if not system.exists(location) and system.rename(hadoop.Path(source), location):
+        return
+    # Only this second interface can rename onto an existing file.
     options = context._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     files = hadoop.FileContext.getFileContext(system.getUri(), context._jsc.hadoopConfiguration())

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -38,6 +39,21 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def run_ahead(spark):
+    """A function that runs many queries on a folder, a few at a time, and returns the future of each result."""
+
+    def run(queries, folder, session_settings=None) -> dict:
+        def outcome(query):
+            result = query(spark, str(folder))
+            return result, result.toArrow()
+
+        with settings(spark, session_settings or {}), ThreadPoolExecutor(4) as pool:
+            return {query: pool.submit(outcome, query) for query in queries}
+
+    return run
+
+
 @pytest.fixture
 def cluster_like(spark):
     """Plan as for large tables: nothing is broadcast, and rows stay spread over many partitions."""

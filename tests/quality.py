@@ -4,8 +4,8 @@ Each check asserts the exact properties and returns ``(figure, sample size)``.
 """
 
 import numpy as np
+import pyarrow as pa
 from duckdb import DuckDBPyConnection
-from pyspark.sql import DataFrame
 
 from shelfwork.graph.sql import GRAPH
 from shelfwork.reports.sql import HIERARCHY
@@ -14,9 +14,9 @@ from shelfwork.reports.sql import HIERARCHY
 class Scorer:
     """DuckDB over the input tables and a job's ``result``."""
 
-    def __init__(self, database: DuckDBPyConnection, result: DataFrame):
+    def __init__(self, database: DuckDBPyConnection, result: pa.Table):
         self.database = database
-        self.database.register("result", result.toArrow())
+        self.database.register("result", result)
 
     def define(self, name: str, sql: str) -> None:
         self.database.execute(f"CREATE TABLE {name} AS {sql}")

@@ -60,7 +60,7 @@ def write_tables(folder: Path, **tables) -> str:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as plain tuples in a fixed order, nulls first."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    table = _as_table(result)
     values = [table.column(name).to_pylist() for name in columns or table.column_names]
     return sorted(zip(*values), key=_sort_key)
 
@@ -87,8 +87,8 @@ def run_sql(folder: Path | str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, folder: Path | str, sql: str) -> None:
-    actual, expected = result.toArrow(), run_sql(folder, sql)
+def assert_matches_sql(result: DataFrame | pa.Table, folder: Path | str, sql: str) -> None:
+    actual, expected = _as_table(result), run_sql(folder, sql)
     assert actual.column_names == expected.column_names
     assert _flat_types(actual) == _flat_types(expected), f"{actual.schema} is not {expected.schema}"
     assert_same_rows(rows_of(actual), rows_of(expected))
@@ -131,6 +131,10 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _flat_types(table: pa.Table) -> list:
     return [field.type for field in table.schema if not pa.types.is_nested(field.type)]
 

@@ -2,20 +2,32 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, physical_plan, stated_queries
+from tests.support import CLUSTER_LIKE, assert_matches_sql, physical_plan, stated_queries
 
 PACKAGES = ("reports", "ingest", "maintenance", "plans", "graph", "audiences")
+CASES = stated_queries(*(f"shelfwork.{name}" for name in PACKAGES))
+QUERIES = [case.values[0] for case in CASES]
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), stated_queries(*(f"shelfwork.{name}" for name in PACKAGES)))
+pytestmark = pytest.mark.parametrize(("query", "sql"), CASES)
 
 
-def test_sample_tables(spark, data_dir, query, sql):
-    folder = str(data_dir / "sf0.01")
-    assert_matches_sql(query(spark, folder), folder, sql)
+@pytest.fixture(scope="module")
+def on_sample(run_ahead, data_dir):
+    return run_ahead(QUERIES, data_dir / "sf0.01")
 
 
-def test_awkward_tables_without_broadcasts(cluster_like, awkward_dir, query, sql):
-    result = query(cluster_like, awkward_dir)
+@pytest.fixture(scope="module")
+def on_awkward(run_ahead, awkward_dir):
+    return run_ahead(QUERIES, awkward_dir, CLUSTER_LIKE)
+
+
+def test_sample_tables(on_sample, data_dir, query, sql):
+    _, rows = on_sample[query].result()
+    assert_matches_sql(rows, data_dir / "sf0.01", sql)
+
+
+def test_awkward_tables_without_broadcasts(on_awkward, awkward_dir, query, sql):
+    result, rows = on_awkward[query].result()
+    assert_matches_sql(rows, awkward_dir, sql)
     plan = physical_plan(result)
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas") if node in plan]
-    assert_matches_sql(result, awkward_dir, sql)

@@ -6,7 +6,7 @@ from shelfwork.models import product_group, recommendations, review_effects, sal
 from shelfwork.models.lists import complete_lists
 from shelfwork.sources.store import read_tables
 from tests import quality
-from tests.support import assert_same_rows, connect, frame, rows_of
+from tests.support import CLUSTER_LIKE, assert_same_rows, connect, frame, rows_of
 
 # The range that each figure from ``tests.quality`` must lie in on the sample tables.
 ACCEPTED = {
@@ -22,14 +22,26 @@ ACCEPTED = {
     "recommend_products": (1.5, float("inf")),
     "suggest_similar_products": (1.5, float("inf")),
 }
+QUERIES = {name: query for name, query in named_queries().items() if name in ACCEPTED}
 
 
-def score(spark, folder: str, name: str) -> float:
+def score(outcomes: dict, folder, name: str) -> float:
+    _, rows = outcomes[QUERIES[name]].result()
     with connect(folder) as database:
-        figure, _ = getattr(quality, name)(quality.Scorer(database, named_queries()[name](spark, folder)))
+        figure, _ = getattr(quality, name)(quality.Scorer(database, rows))
     return figure
 
 
+@pytest.fixture(scope="module")
+def on_sample(run_ahead, data_dir):
+    return run_ahead(QUERIES.values(), data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def on_awkward(run_ahead, awkward_dir):
+    return run_ahead(QUERIES.values(), awkward_dir, CLUSTER_LIKE)
+
+
 @pytest.fixture
 def tables(spark, data_dir):
     names = ("product", "review", "product_similar", "product_category")
@@ -37,14 +49,14 @@ def tables(spark, data_dir):
 
 
 @pytest.mark.parametrize("name", ACCEPTED)
-def test_accuracy_on_the_sample_tables(spark, data_dir, name):
+def test_accuracy_on_the_sample_tables(on_sample, data_dir, name):
     low, high = ACCEPTED[name]
-    assert low <= score(spark, str(data_dir / "sf0.01"), name) <= high
+    assert low <= score(on_sample, data_dir / "sf0.01", name) <= high
 
 
 @pytest.mark.parametrize("name", ACCEPTED)
-def test_exact_properties_hold_on_awkward_tables(cluster_like, awkward_dir, name):
-    score(cluster_like, awkward_dir, name)
+def test_exact_properties_hold_on_awkward_tables(on_awkward, awkward_dir, name):
+    score(on_awkward, awkward_dir, name)
 
 
 def test_later_reviews_influence_no_prediction(tables):
