@@ -140,9 +140,11 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
                 if not n_farthest:
                     return reached
 
-        paths = materialize(spread_join(paths, reached.selectExpr("node AS src"), "src", "left_anti", by="dst"), paths)
-        if _count_continuations(paths) <= max(edges.count(), MIN_SHORTCUT_BUDGET):
-            paths, stride, steps = materialize(_doubled(paths), paths), 2 * stride, SHORTCUT_SEARCH_STEPS
+        unreached = spread_join(paths, reached.selectExpr("node AS src"), "src", "left_anti", by="dst")
+        paths = materialize(unreached, replacing=paths)
+        if _count_continuations(paths, stride) <= max(edges.count(), MIN_SHORTCUT_BUDGET):
+            paths = materialize(_doubled(paths, stride), replacing=paths)
+            stride, steps = 2 * stride, SHORTCUT_SEARCH_STEPS
         else:
             steps = PLAIN_SEARCH_STEPS
 
@@ -166,17 +168,17 @@ def _to_root(rows: DataFrame, column: str, roots: DataFrame, by: str, keys_like:
     return joined.withColumn(column, F.coalesce("root", column)).select(rows.columns)
 
 
-def _count_continuations(paths: DataFrame) -> float:
+def _count_continuations(paths: DataFrame, stride: int) -> float:
     """How many rows ``_doubled`` would have to join."""
-    ends = paths.selectExpr("stack(2, src, 1D, 0D, dst, 0D, 1D) AS (node, leaving, entering)")
+    ends = paths.selectExpr(f"stack(2, src, 1D, 0D, dst, 0D, double(length = {stride})) AS (node, leaving, entering)")
     through = ends.groupBy("node").agg(F.expr("sum(entering) * sum(leaving) AS n_through"))
     return through.selectExpr("coalesce(sum(n_through), 0)").first()[0]
 
 
-def _doubled(paths: DataFrame) -> DataFrame:
-    """From all shortest paths up to some length, all shortest paths up to twice that length."""
-    first = paths.selectExpr("src", "dst AS via", "length AS first_length")
+def _doubled(paths: DataFrame, stride: int) -> DataFrame:
+    """From all shortest paths up to the length ``stride``, all shortest paths up to twice that length."""
+    first = paths.where(f"length = {stride}").selectExpr("src", "dst AS via")
     second = paths.selectExpr("src AS via", "dst", "length")
     longer = spread_join_both(first, second, "via", left_by="src", right_by="dst").where("src != dst")
-    both = union_all(paths, longer.selectExpr("src", "dst", "first_length + length AS length"))
+    both = union_all(paths, longer.selectExpr("src", "dst", f"{stride} + length AS length"))
     return both.groupBy("src", "dst").agg(F.expr("min(length) AS length"))
