@@ -19,6 +19,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, so that no result can depend on the session being in UTC.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
