@@ -136,9 +136,8 @@ def _categories(draw: random.Random) -> list[tuple]:
 def _edges(draw: random.Random) -> list[tuple]:
     tangle = {(draw.choice(8 * [DEFAULT_ASIN] + ASINS[:30]), draw.choice([*ASINS[:30], "gone"])) for _ in range(80)}
     chain = draw.sample(ASINS[30:55], 25)
-    return sorted(tangle)[::10] + sorted(
-        tangle | set(zip(chain, chain[1:])) | {("gone", "a"), ("a", "a"), (ASINS[-1], "gone")}
-    )
+    edges = tangle | set(zip(chain, chain[1:])) | {("gone", "a"), ("a", "a"), (ASINS[-1], "gone")}
+    return sorted(tangle)[::10] + sorted(edges)
 
 
 def _review(draw: random.Random, odd_days: list) -> tuple:

@@ -26,7 +26,8 @@ def spark():
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")
