@@ -40,13 +40,13 @@ def read_text(context: SparkContext, path: str) -> str:
         stream.close()
 
 
-def create_text(context: SparkContext, path: str, text: str) -> None:
+def create_file(context: SparkContext, path: str, content: bytes) -> None:
     """Make a small file appear with its whole content at once; an existing one is never replaced."""
     system, location = _resolve(context, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):

@@ -129,7 +129,7 @@ class Store:
         """Publish everything staged. Raises ``FileExistsError`` if another job published in between."""
         content = {"version": self.version + 1, "base": self.base, "tables": self.tables, "notes": self.notes}
         path = f"{self.folder}/_commits/{content['version']:012d}.json"
-        filesystem.create_text(self.spark.sparkContext, path, json.dumps(content, indent=1))
+        filesystem.create_file(self.spark.sparkContext, path, json.dumps(content, indent=1).encode())
         return replace(self, **content)
 
     def _parts(self, name: str) -> list[str]:
