@@ -75,10 +75,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 def connect(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table in ``folder``."""
     database = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return database
 
 
