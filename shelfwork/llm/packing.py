@@ -32,7 +32,12 @@ def pack_documents(
     equal length are placed in the order of their ids. Only texts beyond ``capacity`` are cut. No rows give no rows.
     """
     pieces = cut_into_pieces(docs, capacity, tokenizer_path).withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(pieces if with_ids else pieces.drop("ids"), ["doc_id", "piece", "ids_crc32"], capacity)
+    order = ["doc_id", "piece", "ids_crc32"]
+    if not with_ids:
+        return pack_pieces(pieces.drop("ids"), order, capacity)
+    # The plan is made from the narrow columns, so the ids are stored once and shuffled once.
+    stored = materialize(pieces.withColumn("row", F.monotonically_increasing_id()))
+    return pack_pieces(stored.drop("ids"), order, capacity).join(stored.select("row", "ids"), "row").drop("row")
 
 
 def pack_pieces(pieces: DataFrame, order: list[str], capacity: int = CAPACITY, depth: int = PATTERN_DEPTH) -> DataFrame:
