@@ -1,19 +1,22 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py TABLES OUTPUT``.
 
 Each stage takes the documents that the one before kept. What a stage makes of null, empty, very long and repeated
 rows is stated by the operator that it calls; all but the last hand on every column that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.llm.decontamination import drop_contaminated
 from shelfwork.llm.near_duplicates import drop_near_duplicates
-from shelfwork.llm.packing import pack_documents
+from shelfwork.llm.packing import assemble_sequences, pack_documents
 from shelfwork.llm.quality import drop_low_quality
 from shelfwork.llm.queries import read_table
 from shelfwork.llm.secrets import redact_secrets
 from shelfwork.operators.scratch import materialize
+from shelfwork.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +40,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of 2,048 tokens. A null text takes one token."""
-    return pack_documents(docs, with_ids=False)
+    """Place the token ids of every row, piece by piece, in sequences of 2,048. A null text takes one token."""
+    return pack_documents(docs)
 
 
 STAGES = [
@@ -56,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), replacing=docs)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session("corpus-pipeline"), arguments.tables)).write.parquet(arguments.output)
