@@ -63,7 +63,9 @@ def pairs_across_groups(entries: DataFrame, labels: DataFrame) -> DataFrame:
     outsiders = hopeful.where("label != main_label").selectExpr(
         *labelled.columns, "explode(if(reach >= size, array(true, false), array(true))) AS reaches_own_size"
     )
-    members = hopeful.selectExpr("shingle", "reach >= size AS reaches_own_size", "struct(node, label, size, reach) other")
+    members = hopeful.selectExpr(
+        "shingle", "reach >= size AS reaches_own_size", "struct(node, label, size, reach) AS other"
+    )
     return (
         spread_join_both(outsiders, members, ["shingle", "reaches_own_size"], left_by="node", right_by="other.node")
         .where(f"label != other.label AND {_MAY_LINK}")

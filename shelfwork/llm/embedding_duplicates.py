@@ -6,6 +6,7 @@ hands on only link counts and a spanning forest, never its pairs.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -42,16 +43,21 @@ def group_similar_embeddings(
     result and count as one vector; of different vectors under one id, the least stands for all. No rows give no rows.
     """
     vectors = materialize(_usable(embeddings))
-    distinct = vectors.groupBy("digest", "label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("n_copies"))
+    distinct = vectors.groupBy("digest", "label", "embedding").agg(
+        F.min("vec_id").alias("node"), F.count("*").alias("n_copies")
+    )
     nodes = materialize(_with_cells(distinct, hashing))
     tiles = _tiles(nodes, hashing, tile_side).join(nodes.drop("digest"), "node")
     keys = ["label", "n_dimensions", "table", "cell", "row", "column"]
-    found = materialize(map_groups(tiles, keys, lambda tile: _verify(tile, hashing, threshold), "src long, dst long, n_links long"))
+    verify = partial(_verify, hashing=hashing, threshold=threshold)
+    found = materialize(map_groups(tiles, keys, verify, "src long, dst long, n_links long"))
 
     counts = found.groupBy(F.col("src").alias("node")).agg(F.sum("n_links").alias("n_links"))
     labels = label_components(found.where("src != dst")).toDF("node", "lowest")
     groups = nodes.join(counts, "node", "left").join(labels, "node", "left")
-    groups = groups.selectExpr("digest", "coalesce(n_links, 0) + n_copies - 1 AS n_links", "coalesce(lowest, node) AS lowest")
+    groups = groups.selectExpr(
+        "digest", "coalesce(n_links, 0) + n_copies - 1 AS n_links", "coalesce(lowest, node) AS lowest"
+    )
     results = spread_join(vectors.select("vec_id", "digest"), groups, "digest", by="vec_id")
     return (
         embeddings.select("vec_id")
@@ -84,7 +90,8 @@ def _with_cells(nodes: DataFrame, hashing: LatticeHash) -> DataFrame:
                     yield *part.columns, lists(cells[0].size * np.arange(len(part) + 1), cells.ravel())
 
     nodes = nodes.withColumn("n_dimensions", F.size("embedding"))
-    return map_partitions(nodes, locate, "".join(f"{name} {kind}, " for name, kind in nodes.dtypes) + "cells array<long>")
+    given = ", ".join(f"{name} {kind}" for name, kind in nodes.dtypes)
+    return map_partitions(nodes, locate, f"{given}, cells array<long>")
 
 
 def _tiles(nodes: DataFrame, hashing: LatticeHash, side: int) -> DataFrame:
@@ -106,9 +113,11 @@ def _tiles(nodes: DataFrame, hashing: LatticeHash, side: int) -> DataFrame:
     return (
         visits.join(materialize(meeting_places.where("has_pair")), "cell")
         .selectExpr("*", "pmod(xxhash64(node), n_rows) AS own_row", "pmod(xxhash64(node), n_columns) AS own_column")
-        .selectExpr("*", f"inline(if(is_home, array_union({in_own_column}, {in_own_row}), {in_own_column})) AS (row, column)")
+        .selectExpr("*", f"inline(array_union({in_own_column}, if(is_home, {in_own_row}, array()))) AS (row, column)")
         .selectExpr(
-            "node", "table", "cell", "row", "column", "is_home AND row = own_row AS resides", "column = own_column AS visits"
+            *("node", "table", "cell", "row", "column"),
+            "is_home AND row = own_row AS resides",
+            "column = own_column AS visits",
         )
     )
 

@@ -74,7 +74,8 @@ class Traits:
         self.repeats_phrase = _ends_repeated_run(in_text, 3)
         self.is_stop_word = _stop_word_table()[self.hashes.astype(np.uint16)] == self.hashes
         self.ends_sentence = ((last == ord(".")) | (last == ord("?")) | (last == ord("!"))) & ~self.ends_in_pile
-        is_odd = self.has_symbol | self.has_no_letter | self.ends_in_pile | self.shouts & (words.ends - words.starts > 2)
+        is_loud = self.shouts & (words.ends - words.starts > 2)
+        is_odd = self.has_symbol | self.has_no_letter | self.ends_in_pile | is_loud
         self.is_fresh_prose = ~(is_odd | self.repeats_phrase)
         self.shapes = kinds.astype(np.uint64) << 9 | (last * ends_in_mark).astype(np.uint64) << 1 | self.ends_in_pile
 

@@ -45,7 +45,7 @@ _COUNTED_TOKENS_PER_TASK = 1_000_000
 
 @dataclass(frozen=True)
 class Tokens:
-    """Token ``j`` of a batch is ``distinct[numbers[j]]``, and text ``i`` runs from ``bounds[i]`` to ``bounds[i + 1]``."""
+    """Token ``j`` of a batch is ``distinct[numbers[j]]``, and the texts lie between consecutive ``bounds``."""
 
     distinct: pa.Array
     numbers: np.ndarray
@@ -98,14 +98,16 @@ def train_language_model(docs: DataFrame, n_frequent: int = FREQUENT_TOKENS) ->
     texts = docs.select(text_bytes())
     partial_counts = map_partitions(texts, _count_tokens, "token binary, count long")
     counts = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
-    n_tokens, n_distinct, unseen_mass = counts.selectExpr("coalesce(sum(count), 0)", "count(*)", "count_if(count = 1) + 1").first()
+    totals = counts.selectExpr("coalesce(sum(count), 0)", "count(*)", "count_if(count = 1) + 1")
+    n_tokens, n_distinct, unseen_mass = totals.first()
     short = counts.where(F.length("token") <= FREQUENT_TOKEN_BYTES)
     top = short.orderBy(F.desc("count"), "token").limit(min(n_frequent, FREQUENT_TOKENS)).toArrow()
     frequent = Frequent(top["token"].combine_chunks().cast(pa.large_binary()), top["count"].to_numpy())
 
     masses = _class_masses(counts, frequent)
     masses[:SPELLING_CLASSES] += unseen_mass / SPELLING_CLASSES
-    network = LogBilinear.untrained(masses / masses.sum(), 1 + SPELLING_CLASSES + OWN_INPUTS, CONTEXT_TOKENS, DIMENSIONS)
+    n_inputs = 1 + SPELLING_CLASSES + OWN_INPUTS
+    network = LogBilinear.untrained(masses / masses.sum(), n_inputs, CONTEXT_TOKENS, DIMENSIONS)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(AVERAGE_AFTER[-1]))
     for first, last in pairwise((0, *AVERAGE_AFTER)):
         network = _train_and_average(docs.where(draw.between(first, last - 1)).select(text_bytes()), frequent, network)
@@ -133,11 +135,13 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         log_counts = np.log10(np.append(frequent.counts, 0).take(ranks, mode="clip") + 1)[tokens.numbers]
         rare = np.flatnonzero(ranks[tokens.numbers] == FREQUENT_TOKENS)
         rare_tokens = lists(np.searchsorted(rare, tokens.bounds), tokens.distinct.take(tokens.numbers[rare]))
-        return batch["key"], np.diff(tokens.bounds), sums(gains, tokens.bounds), sums(log_counts, tokens.bounds), rare_tokens
+        totals = (sums(values, tokens.bounds) for values in (gains, log_counts))
+        return batch["key"], np.diff(tokens.bounds), *totals, rare_tokens
 
     texts = docs.select(row_key(), text_bytes())
     schema = f"key {texts.dtypes[0][1]}, n_tokens long, context_gain double, log_counts double, rare array<binary>"
-    scanned = materialize(map_texts(texts, score, schema, _SLICE_BYTES).withColumn("row", F.monotonically_increasing_id()))
+    scanned = map_texts(texts, score, schema, _SLICE_BYTES)
+    scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
     rare_known = (
         scanned.select("row", F.explode("rare").alias("token"))
         .join(model.counts, "token")
@@ -147,7 +151,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     n_tokens, n_unseen = F.col("n_tokens"), F.expr("n_rare - coalesce(n_rare_known, 0)")
     log_counts, seen_mass = F.expr("log_counts + coalesce(rare_log_counts, 0)"), model.n_tokens + model.n_distinct
     frequency_score = (
-        log_counts + n_unseen * log10(model.unseen_mass / SPELLING_CLASSES) - n_tokens * log10(seen_mass + model.unseen_mass)
+        log_counts
+        + n_unseen * log10(model.unseen_mass / SPELLING_CLASSES)
+        - n_tokens * log10(seen_mass + model.unseen_mass)
     )
     return (
         scanned.withColumn("n_rare", F.size("rare"))
@@ -183,7 +189,9 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _class_masses(counts: DataFrame, frequent: Frequent) -> np.ndarray:
     """For each class, the sum of its tokens' counts plus one."""
-    own = Frequent(frequent.tokens.take(np.arange(min(OWN_CLASSES, len(frequent.tokens)))), frequent.counts[:OWN_CLASSES])
+    own = Frequent(
+        frequent.tokens.take(np.arange(min(OWN_CLASSES, len(frequent.tokens)))), frequent.counts[:OWN_CLASSES]
+    )
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:

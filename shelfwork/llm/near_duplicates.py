@@ -59,7 +59,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, width: i
     kept, repeated = rows.join(exceptions.select("key"), "key", "anti"), exceptions.where("kept").select("key")
     if not repeated.isEmpty():
         place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-        kept = kept.union(rows.join(repeated, "key", "semi").withColumn("place", place).where("place = 1").drop("place"))
+        numbered = rows.join(repeated, "key", "semi").withColumn("place", place)
+        kept = kept.union(numbered.where("place = 1").drop("place"))
     return kept.select("row.*")
 
 
@@ -130,10 +131,12 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
 
     def shingle(batch: pa.RecordBatch) -> Columns:
         sets = minhash.shingle_sets(batch["text"], width)
-        return batch["node"], batch["crowded"], lists(offsets(list(map(len, sets))), np.concatenate(sets).view(np.int64))
+        shingles = lists(offsets(list(map(len, sets))), np.concatenate(sets).view(np.int64))
+        return batch["node"], batch["crowded"], shingles
 
     possible = BlockedBloomFilter.of(nodes, "node").screen(texts.selectExpr("bigint(key.id) AS node", "text"), "node")
-    return map_texts(possible.join(nodes, "node").distinct(), shingle, "node long, crowded boolean, shingles array<long>")
+    needed = possible.join(nodes, "node").distinct()
+    return map_texts(needed, shingle, "node long, crowded boolean, shingles array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -44,7 +44,8 @@ def pack_pieces(pieces: DataFrame, order: list[str], capacity: int = CAPACITY, d
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``capacity``; ``order`` breaks ties."""
     pieces = materialize(pieces)
     histogram = np.zeros(capacity + 1, np.int64)
-    for length, count in pieces.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect():
+    valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
+    for length, count in pieces.groupBy(valid_length).count().collect():
         if length is None:
             raise ValueError(f"{count} pieces do not have a length from 1 to {capacity}")
         histogram[length] = count

@@ -32,7 +32,12 @@ class CharacterClass(NamedTuple):
 
 # An assignment to a name that suggests a credential, a cloud access key id, and a long hexadecimal number.
 FORMS = (
-    Form("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Form(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=12,
+    ),
     Form("access", r"AKIA[A-Z0-9]{14,}"),
     Form("hex", r"[0-9a-f]{16,}"),
 )
@@ -79,7 +84,7 @@ def redact_secrets(
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
 ) -> DataFrame:
-    """``docs`` with one ``marker`` in place of each stretch of ``text`` that ``scan_secrets`` finds; null stays null."""
+    """``docs`` with a ``marker`` in place of each stretch of text that ``scan_secrets`` finds; null stays null."""
     text = F.col("text")
     redacted = _let(
         secret_spans(text, classes, allow_list),
@@ -94,7 +99,7 @@ def secret_spans(text: Column, classes: Sequence[CharacterClass], allow_list: Se
     found = [_form_spans(text, form) for form in FORMS] + [_entropy_spans(text, one, allow_list) for one in classes]
     return F.transform(
         F.sort_array(F.concat(*found)),
-        lambda span: F.struct(F.lit(list(KINDS))[span.rank].alias("kind"), span.start.alias("start"), span.end.alias("end")),
+        lambda span: _struct(kind=F.lit(list(KINDS))[span.rank], start=span.start, end=span.end),
     ).transform(_without_repeats)
 
 
@@ -107,23 +112,24 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
     terms = [n * log2(max(n, 1)) for n in range(window + 1)]
     growth = F.lit([larger - smaller for smaller, larger in zip(terms, terms[1:])])
 
-    def state(counts: Column, total: Column, least: Column) -> Column:
-        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
-
     def slide(now: Column, step: Column) -> Column:
         entering, leaving, is_full = step.entering, step.leaving, step.leaving >= 0
-        counts = F.transform(now.counts, lambda n, code: F.when(code == entering, n + 1).when(code == leaving, n - 1).otherwise(n))
+        counts = F.transform(
+            now.counts, lambda n, code: F.when(code == entering, n + 1).when(code == leaving, n - 1).otherwise(n)
+        )
         lost = F.when(is_full, growth[now.counts[leaving] - 1]).otherwise(0.0)
-        moved = state(counts, now.total + growth[now.counts[entering]] - lost, F.least(now.least, F.when(is_full, now.total)))
+        total = now.total + growth[now.counts[entering]] - lost
+        moved = _struct(counts=counts, total=total, least=F.least(now.least, F.when(is_full, now.total)))
         return F.when(entering == leaving, now).otherwise(moved)
 
     def steps(codes: Column) -> Column:
         delayed = F.slice(F.concat(F.array_repeat(F.lit(-1), window), codes), 1, F.size(codes))
-        return F.zip_with(codes, delayed, lambda new, old: F.struct(new.alias("entering"), old.alias("leaving")))
+        return F.zip_with(codes, delayed, lambda new, old: _struct(entering=new, leaving=old))
 
     codes = F.transform(F.split(run, ""), lambda character: F.position(character, F.lit(alphabet)) - 1)
-    empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(terms[-1]))
-    return F.aggregate(_let(codes, steps), empty, slide, lambda last: log2(window) - F.least(last.least, last.total) / window)
+    empty = _struct(counts=F.array_repeat(F.lit(0), len(alphabet)), total=F.lit(0.0), least=F.lit(terms[-1]))
+    least_total = F.aggregate(_let(codes, steps), empty, slide, lambda last: F.least(last.least, last.total))
+    return log2(window) - least_total / window
 
 
 def _form_spans(text: Column, form: Form) -> Column:
@@ -150,11 +156,10 @@ def _regex_class(alphabet: str) -> str:
 
 
 def _matching_spans(text: Column, kind: str, pattern: str, accept: Callable[[Column], Column]) -> Column:
-    """Where the leftmost non-overlapping matches that ``accept`` passes lie, from their lengths and those of the gaps."""
+    """The leftmost non-overlapping matches that ``accept`` passes, located by the lengths of matches and gaps."""
 
     def span(match: Column, end: Column) -> Column:
-        place = F.struct((end - match.length).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"))
-        return F.when(match.accepted, place)
+        return F.when(match.accepted, _struct(start=end - match.length, rank=F.lit(KINDS.index(kind)), end=end))
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
@@ -181,7 +186,7 @@ def _between(text: Column, spans: Column) -> Column:
 
     # After the n-th end and before the next start, as many spans have closed as have opened.
     starts, ends = F.array_prepend(F.sort_array(spans.end), 0), F.array_append(spans.start, F.length(text))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    gaps = F.zip_with(starts, ends, lambda start, end: _struct(start=start, end=end))
     gaps = F.filter(gaps, lambda gap, place: (gap.start < gap.end) | (place == 0) | (place == F.size(spans)))
     return _let(gaps, lambda all_gaps: _by_stretches(all_gaps, lambda stretch, _: cut(stretch)))
 
@@ -189,7 +194,9 @@ def _between(text: Column, spans: Column) -> Column:
 def _running_sums(values: Column) -> Column:
     def continued(stretch: Column, n_earlier: Column) -> Column:
         carried = F.aggregate(F.slice(values, 1, n_earlier), F.lit(0).cast("long"), lambda total, value: total + value)
-        sums = F.aggregate(stretch, F.array(carried), lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value))
+        sums = F.aggregate(
+            stretch, F.array(carried), lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value)
+        )
         return F.slice(sums, 2, F.size(stretch))
 
     return _by_stretches(values, continued)
@@ -212,6 +219,10 @@ def _without_repeats(ordered: Column) -> Column:
     return _let(ordered, lambda items: F.filter(items, lambda item, place: ~item.eqNullSafe(F.get(items, place - 1))))
 
 
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -80,7 +80,7 @@ def assign_shards(docs: DataFrame, map_folder: str, n_shards: int, n_slots: int
     placed = records.withColumn("virtual_slot", shard_map.slot_of(F.col("doc_id"), F.col("text_hash")))
     placed = placed.withColumn("shard", shard_map.shard_of(F.col("virtual_slot")))
     return number_rows(placed, ["shard"], ["virtual_slot", "doc_id", "text_hash"]).selectExpr(
-        "doc_id", "size", "text_crc32", "virtual_slot", "shard", "place - 1 AS position", f"{shard_map.version} AS map_version"
+        *placed.drop("text_hash").columns, "place - 1 AS position", f"{shard_map.version} AS map_version"
     )
 
 
@@ -92,8 +92,9 @@ def write_shards(docs: DataFrame, shard_map: ShardMap, path: str, since: ShardMa
     slot = shard_map.slot_of(F.col("doc_id"), F.xxhash64(text_bytes()))
     if since is not None:
         docs = docs.where(since.shard_of(slot) != shard_map.shard_of(slot))
-    placed = docs.select(shard_map.shard_of(slot).alias("shard"), slot.alias("virtual_slot"), F.struct("*").alias("document"))
-    placed.hint("rebalance", "shard").sortWithinPartitions("shard", "virtual_slot").write.partitionBy("shard").parquet(path)
+    placed = docs.select(shard_map.shard_of(slot), slot, F.struct("*")).toDF("shard", "virtual_slot", "document")
+    ordered = placed.hint("rebalance", "shard").sortWithinPartitions("shard", "virtual_slot")
+    ordered.write.partitionBy("shard").parquet(path)
 
 
 def rebalanced(shards: list[int], slot_bytes: np.ndarray, n_shards: int) -> list[int]:

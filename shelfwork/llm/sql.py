@@ -13,18 +13,23 @@ BENCHMARK_OVERLAP = rf"""
 WITH docs AS (SELECT doc_id, regexp_extract_all({_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents),
     items AS (SELECT item_id, regexp_extract_all({_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM benchmark),
     windows AS (
-        SELECT item_id, n, unnest([array_to_string(words[i + 1 : i + n], ' ') FOR i IN range(len(words) - n + 1)]) AS passage
+        SELECT item_id, n,
+            unnest([array_to_string(words[i + 1 : i + n], ' ') FOR i IN range(len(words) - n + 1)]) AS passage
         FROM (SELECT *, least(len(words), 13) AS n FROM items WHERE len(words) > 0)
     ),
     places AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs),
     onwards AS (
-        SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
+        SELECT doc_id, place,
+            list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
         FROM places
     ),
     passages AS (
-        SELECT doc_id, place, n, array_to_string(words[:n], ' ') AS passage FROM onwards, (SELECT DISTINCT n FROM windows)
+        SELECT doc_id, place, n, array_to_string(words[:n], ' ') AS passage
+        FROM onwards, (SELECT DISTINCT n FROM windows)
+    ),
+    hits AS (
+        SELECT doc_id, item_id, unnest(range(place, place + n)) AS hit FROM passages JOIN windows USING (n, passage)
     ),
-    hits AS (SELECT doc_id, item_id, unnest(range(place, place + n)) AS hit FROM passages JOIN windows USING (n, passage)),
     found AS (
         SELECT doc_id, count(DISTINCT hit) AS hit_words, count(DISTINCT item_id) AS hit_items,
             array_to_string(list_sort(list(DISTINCT item_id::VARCHAR)), ',') AS listed
@@ -37,7 +42,8 @@ FROM docs LEFT JOIN found USING (doc_id)
 
 URL_VERDICTS = f"""
 WITH rules(verdict, domain, prefix) AS (
-        VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+        VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+            ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
     ),
     urls AS (
         SELECT page_id, {_LOWER.format("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
@@ -62,7 +68,8 @@ WITH RECURSIVE texts AS (SELECT doc_id AS id, regexp_extract_all({_TEXT}, '[^\x2
         SELECT x.id AS a, y.id AS b FROM held x JOIN held y USING (shingle)
         GROUP BY x.id, y.id, x.size, y.size HAVING 100 * count(*) >= 85 * (x.size + y.size - count(*))
     ), {_COMPONENTS}
-SELECT id AS doc_id, len(shingles) AS n_shingles, component_id, id = component_id AS kept FROM members JOIN components USING (id)
+SELECT id AS doc_id, len(shingles) AS n_shingles, component_id, id = component_id AS kept
+FROM members JOIN components USING (id)
 """
 
 EMBEDDING_GROUPS = f"""
@@ -75,5 +82,6 @@ WITH RECURSIVE members AS (SELECT vec_id AS id, label, embedding::DOUBLE[] AS ve
         SELECT x.id AS a, y.id AS b FROM usable x JOIN usable y USING (label)
         WHERE x.id != y.id AND list_cosine_similarity(x.vector, y.vector) >= 0.98
     ), {_COMPONENTS}
-SELECT id AS vec_id, (SELECT count(*) FROM links WHERE a = id) AS n_links, component_id, id = component_id AS kept FROM components
+SELECT id AS vec_id, (SELECT count(*) FROM links WHERE a = id) AS n_links, component_id, id = component_id AS kept
+FROM components
 """

@@ -24,7 +24,8 @@ _SLICE_BYTES = 4 << 20
 _WORDS_PER_CALL = 500
 
 # The last byte of every Unicode white space character in UTF-8.
-_MAY_END_WHITE_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20, *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
+_WHITE_SPACE_ENDS = [*range(0x09, 0x0E), 0x20, *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
+_MAY_END_WHITE_SPACE = np.isin(np.arange(256), _WHITE_SPACE_ENDS)
 
 
 def cut_into_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None = None, end_id: int = 0) -> DataFrame:
@@ -93,7 +94,8 @@ class Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and self._tokenizer.normalizer is None
-            and not any(token.lstrip or token.rstrip or " " in token.content or not token.content.isascii() for token in added)
+            and not any(token.lstrip or token.rstrip for token in added)
+            and all(token.content.isascii() and " " not in token.content for token in added)
         )
 
     def _recall(self, words: pa.Array) -> pa.Array:

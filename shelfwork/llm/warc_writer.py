@@ -98,7 +98,8 @@ def _records(page: dict, date: str, segment_bytes: int, chunk_bytes: int) -> Ite
 
     block = http_response(page["text"], chunk_bytes)
     segments = [block[start : start + segment_bytes] for start in range(0, len(block), segment_bytes)]
-    yield record_bytes({"WARC-Type": "response", **first, "WARC-Segment-Number": 1 if segments[1:] else None}, segments[0])
+    numbering = {"WARC-Segment-Number": 1} if len(segments) > 1 else {}
+    yield record_bytes({"WARC-Type": "response", **first, **numbering}, segments[0])
     for number, segment in enumerate(segments[1:], 2):
         headers = {
             "WARC-Type": "continuation",

@@ -18,7 +18,7 @@ _LOW_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint6
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``j`` is ``data[starts[j]:ends[j]]``, and text ``i`` has the words from ``bounds[i]`` to ``bounds[i + 1]``."""
+    """Word ``j`` is ``data[starts[j]:ends[j]]``, and a text has the words between two consecutive ``bounds``."""
 
     data: bytes
     starts: np.ndarray

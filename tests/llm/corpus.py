@@ -28,7 +28,10 @@ def made_up_words(seed: int, n_words: int) -> list[str]:
 def prose(seed: int, n_words: int = 120) -> str:
     """Made-up words with the function words and sentence ends of ordinary text."""
     random = Random(seed)
-    words = [random.choice([word, word, random.choice(["the", "of", "and", "to", "in"])]) for word in made_up_words(seed, n_words)]
+    words = [
+        random.choice([word, word, random.choice(["the", "of", "and", "to", "in"])])
+        for word in made_up_words(seed, n_words)
+    ]
     return " ".join(" ".join(words[start : start + 10]).capitalize() + "." for start in range(0, n_words, 10))
 
 

@@ -43,11 +43,22 @@ def test_winnowing_keeps_a_gram_of_every_window_and_few_in_all():
 def test_odd_rows_and_every_alignment_match_a_brute_force_search(spark):
     random = Random(0)
     items = [(1, " ".join(ITEM)), (1, " ".join(ITEM)), (10, " ".join(ITEM[5:25])), (2, "Three short words"), (3, "zü")]
-    items += [(4, None), (5, "?!"), (None, "nameless item"), (6, "la " * 30), (7, " ".join(random.choices("xy", k=400)))]
+    items += [
+        (4, None),
+        (5, "?!"),
+        (None, "nameless item"),
+        (6, "la " * 30),
+        (7, " ".join(random.choices("xy", k=400))),
+    ]
     docs = [(start, "noise " * start + " ".join(ITEM[start : start + 12 + start % 2])) for start in range(28)]
     docs += [(100 + number, " ".join(random.choices("xy", k=40))) for number in range(30)]
     docs += [(200, "THREE, short...words; three short"), (201, "words ZÜ zü"), (202, "la " * 13), (203, "la " * 12)]
-    docs += [(204, "a nameless item"), (205, " ".join(made_up_words(2, 150_000) + ITEM)), *[(None, "zü")] * 2, *ODD_DOCS]
+    docs += [
+        (204, "a nameless item"),
+        (205, " ".join(made_up_words(2, 150_000) + ITEM)),
+        *[(None, "zü")] * 2,
+        *ODD_DOCS,
+    ]
     found = find_contamination(documents(spark, docs), benchmark(spark, items))
     assert_same_rows(rows_of(found, *COLUMNS), list(brute_force(docs, items)))
 
@@ -67,4 +78,6 @@ def test_a_document_goes_when_exactly_a_twentieth_is_hit(spark):
 
 def test_empty_tables(spark):
     assert rows_of(find_contamination(documents(spark, []), benchmark(spark, [(1, "one")]))) == []
-    assert rows_of(find_contamination(documents(spark, [(1, "one")]), benchmark(spark, [])), *COLUMNS) == [(1, 1, 0, [], False)]
+    assert rows_of(find_contamination(documents(spark, [(1, "one")]), benchmark(spark, [])), *COLUMNS) == [
+        (1, 1, 0, [], False)
+    ]

@@ -39,7 +39,9 @@ def test_pairs_at_the_threshold_meet_and_unrelated_ones_do_not():
 def test_tiled_cells_count_every_link_once(cluster_like):
     random = np.random.default_rng(1)
     centres = random.normal(size=(60, 32))
-    vectors = np.vstack([centres[0] + random.normal(0, 0.13, (90, 32)), centres, centres[:9], 3 * centres[:2]]).astype(np.float32)
+    vectors = np.vstack(
+        [centres[0] + random.normal(0, 0.13, (90, 32)), centres, centres[:9], 3 * centres[:2]]
+    ).astype(np.float32)
     labels = (np.arange(len(vectors)) % 7 == 0).astype(int)
     units = unit(vectors.astype(float))
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)

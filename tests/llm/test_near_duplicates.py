@@ -41,7 +41,17 @@ def test_crowds_chains_and_borderline_pairs_match_a_search_of_all_pairs(cluster_
     texts = [edited(base, seed, 1 + seed % 3) for seed in range(150)]
     texts += [line + made_up_words(100 + seed, seed % 6) for seed in range(60)]
     texts += [drift[start : start + 100] for start in range(0, 300, 7)]
-    texts += [exact, exact[:21], exact[5:], ["Few", "words"], ["few", "WORDS"], ["words", "few"], ["la"] * 5, ["la"] * 50, []]
+    texts += [
+        exact,
+        exact[:21],
+        exact[5:],
+        ["Few", "words"],
+        ["few", "WORDS"],
+        ["words", "few"],
+        ["la"] * 5,
+        ["la"] * 50,
+        [],
+    ]
     texts = [" ".join(words) for words in texts]
     Random(0).shuffle(texts)
     grouped = group_near_duplicates(documents(cluster_like, enumerate(texts)), 0.85)
@@ -65,7 +75,13 @@ def test_comparisons_grow_with_a_crowd_and_not_with_its_square(spark, monkeypatc
 
 def test_odd_rows(spark):
     long = made_up_words(1, 100_000)
-    docs = [*ODD_DOCS, (9005, "said  TWICE."), (9006, "A text without an id."), (1, " ".join(long)), (2, " ".join(long[9:]))]
+    docs = [
+        *ODD_DOCS,
+        (9005, "said  TWICE."),
+        (9006, "A text without an id."),
+        (1, " ".join(long)),
+        (2, " ".join(long[9:])),
+    ]
     assert rows_of(group_near_duplicates(documents(spark, docs))) == [
         (None, 1, None, True),
         (1, 99_996, 1, True),

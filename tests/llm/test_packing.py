@@ -69,7 +69,13 @@ def test_layouts_hold_exactly_the_histogram(longest):
 
 
 def test_odd_rows_come_back_whole_from_their_sequences(cluster_like):
-    docs = [*ODD_DOCS, (0, prose(0, 20_000)), (1, " a" * 63), (2, " a" * 64), *((3 + n, prose(n, n % 12)) for n in range(200))]
+    docs = [
+        *ODD_DOCS,
+        (0, prose(0, 20_000)),
+        (1, " a" * 63),
+        (2, " a" * 64),
+        *((3 + n, prose(n, n % 12)) for n in range(200)),
+    ]
     tokenizer, expected = Tokenizer.from_str(definition()), []
     for doc_id, text in docs:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
@@ -82,7 +88,9 @@ def test_odd_rows_come_back_whole_from_their_sequences(cluster_like):
 
     sequences = dict(rows_of(assemble_sequences(packed), "sequence_id", "ids"))
     assert list(sequences) == list(range(count_sequences(plan, 64)))
-    assert all(sequences[i][4 * offset :].startswith(ids) for i, offset, ids in rows_of(plan, "sequence_id", "offset", "ids"))
+    assert all(
+        sequences[i][4 * offset :].startswith(ids) for i, offset, ids in rows_of(plan, "sequence_id", "offset", "ids")
+    )
 
 
 def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark, data_dir):

@@ -24,7 +24,9 @@ def test_accuracies_are_recovered_from_votes_alone():
     truth = np.where(random.random((50_000, 1)) < 0.7, 1, -1)
     votes = np.where(random.random((50_000, 5)) < accuracies, truth, -truth) * (random.random((50_000, 5)) < 0.7)
     fitted = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
-    assert fitted.accuracies == pytest.approx(accuracies, abs=0.02) and fitted.good_share == pytest.approx(0.7, abs=0.02)
+    assert fitted.accuracies == pytest.approx(
+        accuracies, abs=0.02
+    ) and fitted.good_share == pytest.approx(0.7, abs=0.02)
 
 
 def test_held_out_documents_get_their_true_labels(sample, model):

@@ -34,12 +34,30 @@ def found_by_form(text):
 
 
 def spans_of(spark, docs, **options):
-    return [(i, [tuple(span.values()) for span in spans]) for i, spans in rows_of(scan_secrets(documents(spark, docs), **options))]
+    return [
+        (i, [tuple(span.values()) for span in spans])
+        for i, spans in rows_of(scan_secrets(documents(spark, docs), **options))
+    ]
 
 
 def test_forms_match_a_plain_regex_search_on_odd_rows(spark):
     random = Random(0)
-    pieces = ["ToKen", "api_key", "secret", "=", ": ", '"', " ", "\n", "😀", "é", "AKIA", "MADEUP1234", "feedface00", "z" * 6]
+    pieces = [
+        "ToKen",
+        "api_key",
+        "secret",
+        "=",
+        ": ",
+        '"',
+        " ",
+        "\n",
+        "😀",
+        "é",
+        "AKIA",
+        "MADEUP1234",
+        "feedface00",
+        "z" * 6,
+    ]
     docs = [(number, "".join(random.choices(pieces, k=60))) for number in range(300)]
     docs += [(300, "token: password = madeupmadeup"), (301, "é 0000000000000000" * 20_000), *ODD_DOCS]
     by_form = [(doc_id, [span for span in spans if span[0] != "entropy"]) for doc_id, spans in spans_of(spark, docs)]
@@ -58,9 +76,25 @@ def test_incremental_entropy_equals_counting_every_window(spark):
 
 
 def test_random_runs_are_found_even_in_padding_and_allowed_ones_are_not(spark):
-    harmless = ["Donaudampfschifffahrtsgesellschaft", "3F2504E0-4F89-41D3-9A0C-7B6DE82C5A1B", "posts/2024/why-quick-foxes-jump"]
-    texts = [f"é {RANDOM_KEY}.", "A" * 300 + RANDOM_KEY + "A" * 300, " ".join(harmless), f"{RANDOM_KEY}EXAMPLE", "Ab1" * 30]
-    assert spans_of(spark, enumerate(texts)) == [(0, [("entropy", 2, 26)]), (1, [("entropy", 0, 624)]), (2, []), (3, []), (4, [])]
+    harmless = [
+        "Donaudampfschifffahrtsgesellschaft",
+        "3F2504E0-4F89-41D3-9A0C-7B6DE82C5A1B",
+        "posts/2024/why-quick-foxes-jump",
+    ]
+    texts = [
+        f"é {RANDOM_KEY}.",
+        "A" * 300 + RANDOM_KEY + "A" * 300,
+        " ".join(harmless),
+        f"{RANDOM_KEY}EXAMPLE",
+        "Ab1" * 30,
+    ]
+    assert spans_of(spark, enumerate(texts)) == [
+        (0, [("entropy", 2, 26)]),
+        (1, [("entropy", 0, 624)]),
+        (2, []),
+        (3, []),
+        (4, []),
+    ]
 
 
 def test_the_allow_list_never_hides_a_form(spark):
@@ -80,7 +114,9 @@ def test_overlapping_secrets_become_one_marker(spark):
     }
     docs = documents(spark, enumerate(expected))
     redacted = redact_secrets(docs, "#")
-    assert redacted.columns == docs.columns and rows_of(redacted, "doc_id", "text") == list(enumerate(expected.values()))
+    assert redacted.columns == docs.columns and rows_of(redacted, "doc_id", "text") == list(
+        enumerate(expected.values())
+    )
 
 
 def test_no_documents(spark):

@@ -48,6 +48,8 @@ def test_rebalancing_stores_a_new_version_and_moves_little(spark, tmp_path):
 def test_odd_rows_and_no_rows(spark, tmp_path, docs):
     manifest = assign_shards(documents(spark, docs), str(tmp_path), 3).toArrow()
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in docs]
-    assert_same_rows(rows_of(manifest, "doc_id", "size", "text_crc32"), [(i, len(text) + 8, crc32(text)) for i, text in encoded])
+    assert_same_rows(
+        rows_of(manifest, "doc_id", "size", "text_crc32"), [(i, len(text) + 8, crc32(text)) for i, text in encoded]
+    )
     assert len(set(rows_of(manifest, "shard", "position"))) == len(docs)
     assert set(ShardMap.load(spark, str(tmp_path)).shards) == {0, 1, 2}

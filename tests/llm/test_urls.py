@@ -18,12 +18,16 @@ def test_the_longest_fitting_rule_decides(spark):
         "http://example.net:8080/": ("example.net:8080", "/", None, "allow"),
         "x://net/a://example.com/de/": ("net", "/a://example.com/de/", "net/", "block"),
         "http://É.example.com/de": ("É.example.com", "/de", None, "allow"),
-        f"http://{'a.' * 50_000}org/fr/{'b/' * 50_000}": (f"{'a.' * 50_000}org", f"/fr/{'b/' * 50_000}", "org/fr/", "allow"),
+        f"http://{'a.' * 50_000}org/fr/{'b/' * 50_000}": (
+            f"{'a.' * 50_000}org", f"/fr/{'b/' * 50_000}", "org/fr/", "allow"
+        ),
         "example.net/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    assert rows_of(judge(spark, enumerate(expected))) == [(number, *row) for number, row in enumerate(expected.values())]
+    assert rows_of(judge(spark, enumerate(expected))) == [
+        (number, *row) for number, row in enumerate(expected.values())
+    ]
 
 
 def test_ties_null_ids_repeated_rows_and_incomplete_rules(spark):
@@ -38,7 +42,12 @@ def test_ties_null_ids_repeated_rows_and_incomplete_rules(spark):
 
 
 def test_spellings_of_one_address_share_a_canonical_url(spark):
-    urls = ["https://me@WWW.a.test:443/p/?y=2&utm_source=z&x=1#top", "http://a.test./p?x=1&y=2", "http://a.test/?", "a.test"]
+    urls = [
+        "https://me@WWW.a.test:443/p/?y=2&utm_source=z&x=1#top",
+        "http://a.test./p?x=1&y=2",
+        "http://a.test/?",
+        "a.test",
+    ]
     canonical = frame(spark, "url string", zip(urls)).select(canonical_url("url"))
     assert rows_of(canonical) == [(None,), ("a.test",), *[("a.test/p?x=1&y=2",)] * 2]
 

@@ -26,11 +26,15 @@ def expected_captures(pages):
 
 def segment(origin, number, block, total=None):
     name = "WARC-Record-ID" if number == 1 else "WARC-Segment-Origin-ID"
-    return record_bytes({name: origin, "Name": origin, "WARC-Segment-Number": number, "WARC-Segment-Total-Length": total}, block)
+    return record_bytes(
+        {name: origin, "Name": origin, "WARC-Segment-Number": number, "WARC-Segment-Total-Length": total}, block
+    )
 
 
 def test_chunk_extensions_and_trailers_are_dropped():
-    assert http_payload(CHUNKED + b"A;note=1\r\n0\r\n\r\n56789\r\n1\r\n!\r\n0\r\nExpires: never\r\n\r\n") == b"0\r\n\r\n56789!"
+    assert http_payload(
+        CHUNKED + b"A;note=1\r\n0\r\n\r\n56789\r\n1\r\n!\r\n0\r\nExpires: never\r\n\r\n"
+    ) == b"0\r\n\r\n56789!"
     assert http_payload(b"HTTP/1.0 200 OK\r\n\r\nTransfer-Encoding: chunked") == b"Transfer-Encoding: chunked"
 
 
@@ -47,13 +51,23 @@ def test_the_line_separator_completes_a_gzip_member(size):
 
 def test_odd_pages_survive_the_round_trip(cluster_like, tmp_path):
     lookalike = "0\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\0😀" * 20
-    pages = [(1, None, None), (2, "", ""), (3, "http://a.test/é b\r\nPage-ID: 9", lookalike), (None, "http://a.test/", lookalike)]
-    pages += [(4, "http://a.test/", prose(4, 40_000))] * 2 + [(10 + number, "http://a.test/", prose(5)) for number in range(300)]
+    pages = [
+        (1, None, None),
+        (2, "", ""),
+        (3, "http://a.test/é b\r\nPage-ID: 9", lookalike),
+        (None, "http://a.test/", lookalike),
+    ]
+    pages += [(4, "http://a.test/", prose(4, 40_000))] * 2 + [
+        (10 + number, "http://a.test/", prose(5)) for number in range(300)
+    ]
     rows = with_clashing_columns(frame(cluster_like, "page_id long, url string, html string", pages))
     write_archives(rows, str(tmp_path / "out"), segment_bytes=200, chunk_bytes=37, archive_bytes=200_000)
 
     records = read_archives(cluster_like, str(tmp_path / "out"))
-    assert {payload for (payload,) in rows_of(records, "payload")} == {None, *((html or "").encode() for *_, html in pages)}
+    assert {payload for (payload,) in rows_of(records, "payload")} == {
+        None,
+        *((html or "").encode() for *_, html in pages),
+    }
     assert_same_rows(rows_of(list_captures(records), *COLUMNS), list(expected_captures(pages)))
     archives = [path.read_bytes() for path in (tmp_path / "out").glob("*.warc.gz")]
     assert len(archives) > 1 and b"WARC-Type: continuation" in gzip.decompress(b"".join(archives))
@@ -62,9 +76,24 @@ def test_odd_pages_survive_the_round_trip(cluster_like, tmp_path):
 
 def test_segments_are_joined_across_archives_and_damage_is_reported(spark, tmp_path):
     # These archives are made up, and damaged on purpose.
-    first = [segment("sound", 3, b"\xff", 4), segment("sound", 1, b"ab"), segment("gap", 1, b"a"), segment("open", 1, b"a")]
-    first += [segment("long", 1, b"a"), segment("twice", 1, b"a"), segment("twice", 2, b"b", 2), segment("sound", 2, b"c")]
-    second = [segment("sound", 2, b"c"), segment("gap", 3, b"c", 2), segment("long", 2, b"b", 3), segment("twice", 2, b"x", 2)]
+    first = [
+        segment("sound", 3, b"\xff", 4),
+        segment("sound", 1, b"ab"),
+        segment("gap", 1, b"a"),
+        segment("open", 1, b"a"),
+    ]
+    first += [
+        segment("long", 1, b"a"),
+        segment("twice", 1, b"a"),
+        segment("twice", 2, b"b", 2),
+        segment("sound", 2, b"c"),
+    ]
+    second = [
+        segment("sound", 2, b"c"),
+        segment("gap", 3, b"c", 2),
+        segment("long", 2, b"b", 3),
+        segment("twice", 2, b"x", 2),
+    ]
     forged = {"Name": "forged", "Content-Type": "application/http", "WARC-Payload-Digest": "sha1:" + "A" * 32}
     second += [record_bytes(forged, http_response(b"abc", 2)), record_bytes({"Name": "cut"}, b"0123456789")[:-9]]
     (tmp_path / "1.warc").write_bytes(b"".join(first))
