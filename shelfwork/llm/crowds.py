@@ -3,19 +3,32 @@
 Shingles are ordered from rare to common. The first one that two sets share limits their overlap to what follows it
 in either, so a set needs to be listed only under its few rarest shingles (Xiao and others, 2008). Texts that merely
 share boilerplate are then in no common list. Near copies are, but one comparison with the list's most typical member
-connects them. Only the members that this leaves outside are compared with the rest.
+connects them. Only the members that this leaves outside are compared with the rest, in tiles of bounded size that
+hand on a spanning forest and never their pairs.
 
 Hot keys meet only in joins of two written tables, whose large partitions adaptive execution splits.
 """
 
 from fractions import Fraction
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwork.operators.joins import spread_join_both
+from shelfwork.llm.components import lowest_reachable
+from shelfwork.llm.tasks import Columns, map_groups
+from shelfwork.operators.joins import spread_join
 from shelfwork.operators.scratch import materialize
 
+# Each side of a tile holds about this many shingles, where a set counts as so many at least.
+TILE_SHINGLES, LEAST_SET_WEIGHT = 250_000, 250
+
+_SHINGLES_PER_PRODUCT = 2048
+
+Numbers = TypeVar("Numbers", Column, np.ndarray)
+
 _TYPICALITY = "struct(reach / size, -node)"
 _MAY_LINK = "size <= other.reach AND other.size <= reach"
 
@@ -49,26 +62,68 @@ def pairs_with_leaders(entries: DataFrame) -> DataFrame:
     return entries.join(materialize(leaders), "shingle").where(_MAY_LINK).selectExpr("node AS src", "other.node AS dst")
 
 
-def pairs_across_groups(entries: DataFrame, labels: DataFrame) -> DataFrame:
-    """The distinct ``(src, dst)`` pairs that could still join two of the groups that ``labels`` describes."""
+def contenders(entries: DataFrame, labels: DataFrame) -> DataFrame:
+    """The sets that could still join two of the groups in ``labels``: in each ``arena``, outsiders with the others.
+
+    Lists with the same most typical member hold much the same sets, so they share their arenas.
+    """
     labelled = materialize(entries.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
     divided = labelled.groupBy("shingle").agg(
-        F.expr(f"max_by(label, {_TYPICALITY}) AS main_label"),
+        F.expr(f"max_by(struct(node, label), {_TYPICALITY}) AS leader"),
         F.expr("named_struct('size', min(size), 'reach', max(reach)) AS other"),
         F.expr("min(label) != max(label) AS is_divided"),
     )
-    hopeful = materialize(labelled.join(materialize(divided.where("is_divided")), "shingle").where(_MAY_LINK))
+    hopeful = labelled.join(materialize(divided.where("is_divided")), "shingle").where(_MAY_LINK)
 
     # The smaller set of a link reaches its own size, so two entries that do not are never brought together.
-    outsiders = hopeful.where("label != main_label").selectExpr(
-        *labelled.columns, "explode(if(reach >= size, array(true, false), array(true))) AS reaches_own_size"
-    )
-    members = hopeful.selectExpr(
-        "shingle", "reach >= size AS reaches_own_size", "struct(node, label, size, reach) AS other"
-    )
+    roles = "stack(3, false, reach >= size, true, true, true, reach < size) AS (is_outsider, others_reach_own_size)"
     return (
-        spread_join_both(outsiders, members, ["shingle", "reaches_own_size"], left_by="node", right_by="other.node")
-        .where(f"label != other.label AND {_MAY_LINK}")
-        .selectExpr("greatest(node, other.node) AS src", "least(node, other.node) AS dst")
+        hopeful.selectExpr("*", roles)
+        .where("NOT is_outsider OR label != leader.label")
+        .selectExpr("struct(leader.node, others_reach_own_size) AS arena", "is_outsider", "node", "size")
         .distinct()
     )
+
+
+def links_in_arenas(contenders: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Enough ``(src, dst)`` links to connect every outsider with all similar sets on the other side of its arena."""
+    weight = f"greatest(size, {LEAST_SET_WEIGHT}) / {TILE_SHINGLES}"
+    grids = contenders.groupBy("arena").agg(
+        F.expr(f"ceil(sum(if(is_outsider, least({weight}, 1), 0))) AS n_rows"),
+        F.expr(f"ceil(sum(if(is_outsider, 0, least({weight}, 1)))) AS n_columns"),
+    )
+    places = (
+        spread_join(contenders, materialize(grids.where("n_rows * n_columns > 0")), "arena", by="node")
+        .selectExpr("*", "explode(sequence(0, if(is_outsider, n_columns, n_rows) - 1)) AS across")
+        .withColumn("row", F.expr("if(is_outsider, pmod(xxhash64(node), n_rows), across)"))
+        .withColumn("column", F.expr("if(is_outsider, across, pmod(xxhash64(node), n_columns))"))
+    )
+    tiles = places.join(sets, "node").select("arena", "row", "column", "is_outsider", "node", "shingles")
+    return map_groups(tiles, ["arena", "row", "column"], lambda tile: _forest(tile, threshold), "src long, dst long")
+
+
+def _forest(tile: pa.Table, threshold: Fraction) -> Columns:
+    """Count all overlaps between a tile's two sides by matrix products, and span the links that they show."""
+    nodes, is_outsider = tile["node"].to_numpy(), tile["is_outsider"].to_numpy()
+    sets = tile["shingles"].combine_chunks()
+    shingles, sizes = sets.flatten().to_numpy(), sets.value_lengths().to_numpy().astype(np.int64)
+    owners = np.repeat(np.arange(len(nodes)), sizes)
+    on_both_sides = np.intersect1d(shingles[is_outsider[owners]], shingles[~is_outsider[owners]])
+    is_relevant = np.isin(shingles, on_both_sides)
+    owners, numbers = owners[is_relevant], np.searchsorted(on_both_sides, shingles[is_relevant])
+
+    left, right = np.flatnonzero(is_outsider), np.flatnonzero(~is_outsider)
+    overlaps = np.zeros((len(left), len(right)), np.int64)
+    for first in range(0, len(on_both_sides), _SHINGLES_PER_PRODUCT):
+        holds = np.zeros((len(nodes), min(_SHINGLES_PER_PRODUCT, len(on_both_sides) - first)), np.float32)
+        within = (first <= numbers) & (numbers < first + _SHINGLES_PER_PRODUCT)
+        holds[owners[within], numbers[within] - first] = 1
+        overlaps += (holds[left] @ holds[right].T).astype(np.int64)
+    rows, columns = np.nonzero(is_similar(overlaps, sizes[left, None] + sizes[right], threshold))
+    roots = nodes[lowest_reachable(len(nodes), left[rows], right[columns])]
+    return nodes[nodes != roots], roots[nodes != roots]
+
+
+def is_similar(overlap: Numbers, both_sizes: Numbers, threshold: Fraction) -> Numbers:
+    """Whether two sets reach ``threshold``, decided in whole numbers."""
+    return overlap * (threshold.numerator + threshold.denominator) >= both_sizes * threshold.numerator

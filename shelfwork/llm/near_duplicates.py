@@ -120,10 +120,11 @@ def _components(texts: DataFrame, buckets: DataFrame, width: int, threshold: Fra
     links = materialize(_confirmed(candidates, sets, threshold))
     labels = label_components(links)
 
-    remaining, n_remaining = materialize_and_measure(crowds.pairs_across_groups(entries, labels), "count(*)")
-    if n_remaining:
-        labels = label_components(links.union(materialize(_confirmed(remaining, sets, threshold))))
-    return labels
+    contenders, n_outsiders = materialize_and_measure(crowds.contenders(entries, labels), "count_if(is_outsider)")
+    if not n_outsiders:
+        return labels
+    late_links, n_late_links = materialize_and_measure(crowds.links_in_arenas(contenders, sets, threshold), "count(*)")
+    return label_components(links.union(late_links)) if n_late_links else labels
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -146,5 +147,4 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     )
     n_common = F.size(F.array_intersect("shingles", "others")).cast("long")
     n_both = F.size("shingles").cast("long") + F.size("others")
-    similar = n_common * (threshold.numerator + threshold.denominator) >= n_both * threshold.numerator
-    return both.where(similar).select("src", "dst")
+    return both.where(crowds.is_similar(n_common, n_both, threshold)).select("src", "dst")

@@ -4,7 +4,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from shelfwork.llm import minhash, near_duplicates
+from shelfwork.llm import crowds, minhash, near_duplicates
 from shelfwork.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import ODD_DOCS, documents, lowest_connected, made_up_words, spaced_words
 from tests.support import rows_of
@@ -36,7 +36,8 @@ def test_half_keys_agree_as_often_as_the_similarity_says():
     assert agree.sum(axis=1).var() == pytest.approx(20 * 0.512 * 0.488, rel=0.25)
 
 
-def test_crowds_chains_and_borderline_pairs_match_a_search_of_all_pairs(cluster_like):
+def test_crowds_chains_and_borderline_pairs_match_a_search_of_all_pairs(cluster_like, monkeypatch):
+    monkeypatch.setattr(crowds, "TILE_SHINGLES", 5_000)
     base, line, drift, exact = (made_up_words(seed, n_words) for seed, n_words in enumerate((120, 24, 400, 24)))
     texts = [edited(base, seed, 1 + seed % 3) for seed in range(150)]
     texts += [line + made_up_words(100 + seed, seed % 6) for seed in range(60)]
