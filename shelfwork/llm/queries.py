@@ -43,10 +43,15 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the crawl policy allows each page, and by which rule."""
+    """Whether the crawl policy allows each page, and by which rule.
+
+    The addresses that the rules block make up the block list, so a page cannot slip past them under another
+    spelling, such as one with a port or a user name.
+    """
     rules = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     rules = spark.range(1, numPartitions=1).select(F.inline(rules)).toDF("verdict", "host", "path")
-    return judge_urls(read_table(spark, folder, "pages"), rules)
+    pages = read_table(spark, folder, "pages")
+    return judge_urls(pages, rules, blocked_urls=judge_urls(pages, rules).where("verdict = 'block'")).drop("url")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

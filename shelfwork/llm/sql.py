@@ -40,19 +40,28 @@ SELECT doc_id, len(words) AS n_words, coalesce(hit_words, 0) AS n_hit, coalesce(
 FROM docs LEFT JOIN found USING (doc_id)
 """
 
-URL_VERDICTS = f"""
+URL_VERDICTS = rf"""
 WITH rules(verdict, domain, prefix) AS (
         VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
             ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
     ),
     urls AS (
         SELECT page_id, {_LOWER.format("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
-            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+            string_split(regexp_extract(url, '://[^?#]*\?([^#]*)', 1), '&') AS parameters
         FROM pages
+    ),
+    ruled AS (
+        SELECT page_id, host, path, domain || prefix AS rule, verdict AS ruling, (
+            regexp_replace(host, '^([^@]*@)?(www\.)?|\.?(:80|:443)?$', '', 'g'),
+            rtrim(path, '/'),
+            list_sort([one FOR one IN parameters IF NOT regexp_matches(one, '^$|^(utm_[a-z]+|gclid|fbclid)(=|$)')])
+        ) AS canonical
+        FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+        QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
     )
-SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict
-FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
-QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+SELECT page_id, host, path, rule, coalesce(ruling, max(ruling) OVER (PARTITION BY canonical), 'allow') AS verdict
+FROM ruled
 """
 
 NEAR_DUPLICATE_GROUPS = rf"""

@@ -29,7 +29,7 @@ def judge_urls(
     default: str = "allow",
     bits_per_key: float = BITS_PER_KEY,
 ) -> DataFrame:
-    """The ``host``, ``path``, deciding ``rule`` and ``verdict`` for each of ``pages`` (page_id, url).
+    """The ``host``, ``path``, deciding ``rule`` and ``verdict`` for each of ``pages`` (page_id, url), and its url.
 
     One of ``rules`` (host, path, verdict) fits its host and all subdomains if the URL's path starts with its own.
     The longest wins; on a tie the longer host does, and then "block". Where none fits, the verdict is "block" if the
@@ -53,6 +53,7 @@ def judge_urls(
         "path",
         "strongest.rule",
         F.coalesce("strongest.verdict", F.lit(default)).alias("verdict"),
+        "url",
     )
 
 

@@ -1,12 +1,15 @@
+import pyarrow.parquet as pq
+
 from shelfwork.llm.queries import URL_RULES, url_verdicts
+from shelfwork.llm.sql import URL_VERDICTS
 from shelfwork.llm.urls import canonical_url, judge_urls
 from tests.llm.corpus import with_clashing_columns
-from tests.support import frame, physical_plan, rows_of
+from tests.support import arrow_table, assert_matches_sql, frame, physical_plan, rows_of
 
 
 def judge(spark, pages, rules=URL_RULES, **options):
     pages = with_clashing_columns(frame(spark, "page_id long, url string", pages))
-    return judge_urls(pages, frame(spark, "verdict string, host string, path string", rules), **options)
+    return judge_urls(pages, frame(spark, "verdict string, host string, path string", rules), **options).drop("url")
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -60,6 +63,14 @@ def test_the_exact_join_removes_the_false_positives_of_an_overfull_filter(cluste
     assert rows_of(judged.where("verdict = 'block'"), "page_id") == expected
 
 
+def test_a_blocked_page_is_blocked_under_another_spelling_too(spark, tmp_path):
+    urls = ["http://example.com/de/1", "https://me@example.com:443/de/1/?utm_source=x", "https://example.com:443/de/2"]
+    pq.write_table(arrow_table("page_id long, url string", enumerate([*urls, None])), tmp_path / "pages.parquet")
+    verdicts = url_verdicts(spark, str(tmp_path)).toArrow()
+    assert rows_of(verdicts, "page_id", "verdict") == list(enumerate(["block", "block", "allow", "allow"]))
+    assert_matches_sql(verdicts, tmp_path, URL_VERDICTS)
+
+
 def test_empty_tables(spark):
     assert rows_of(judge(spark, [])) == []
     assert rows_of(judge(spark, [(1, "http://a.test/")], [], default="block"), "verdict") == [("block",)]
