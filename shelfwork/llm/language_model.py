@@ -94,7 +94,10 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, n_frequent: int = FREQUENT_TOKENS) -> LanguageModel:
-    """Count all tokens in the ``text`` of ``docs``, and train the network in one pass over all of them."""
+    """Count all tokens in the ``text`` of ``docs``, and train the network in one pass over all of them.
+
+    The counts are exact. The network is repeatable for one partitioning of the input, and differs a little for another.
+    """
     texts = docs.select(text_bytes())
     partial_counts = map_partitions(texts, _count_tokens, "token binary, count long")
     counts = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
