@@ -1,35 +1,56 @@
-"""Telling a product's group from the words of its title."""
+"""Telling a product's group from the words of its title.
+
+The model is naive Bayes, kept as a table of (word, group) counts. It is scored by a join, so neither the vocabulary
+nor the number of groups has a limit.
+"""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.functions.numeric import SCORE_PLACES
 from shelfwork.models.holdout import HELD_OUT
+from shelfwork.operators.joins import spread_join
+from shelfwork.operators.scratch import materialize
 
-# Words are hashed, so the model does not grow with the catalog. With very many groups it gets fewer buckets.
-MAX_WORD_BUCKETS = 2**17
-MAX_MODEL_WEIGHTS = 2**24
-
-# The pseudo-count that each group spreads over all buckets, so that a word it never had is not impossible.
-SMOOTHING_WORDS = 1000
+# The pseudo-count that each group spreads over the vocabulary, so that a word it never had is not impossible.
+SMOOTHING_WORDS = 100
 
 
 def classify_product_group(product: DataFrame, held_out: str = HELD_OUT) -> DataFrame:
-    """Each product's stored group and the one that naive Bayes, learned from those not held out, predicts."""
+    """Each product's stored group and the one predicted by what was learned from those not held out.
+
+    The groups that have seen a word of the title compete. If none has, the most common group is named.
+    """
     products = product.selectExpr("asin", f"{held_out} AS held_out", "group_name", "title")
-    examples = products.where("NOT held_out")
-    if examples.isEmpty():
-        return products.drop("title").withColumn("predicted_group", F.lit(None).cast("string"))
-
-    groups = StringIndexer(inputCol="group_name", outputCol="label").fit(examples)
-    n_buckets = min(MAX_WORD_BUCKETS, MAX_MODEL_WEIGHTS // len(groups.labels))
-    stages = [
-        RegexTokenizer(inputCol="title", outputCol="words", pattern=r"[^\p{L}\p{M}\p{N}]+"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=n_buckets),
-        NaiveBayes(smoothing=SMOOTHING_WORDS / n_buckets, probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_group", labels=groups.labels),
-    ]
-    model = Pipeline(stages=stages).fit(groups.transform(examples))
-    return model.transform(products).select("asin", "held_out", "group_name", "predicted_group")
+    title_words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    words = products.withColumn("word", F.explode(title_words))
+    counts = materialize(words.where("NOT held_out").groupBy("word", "group_name").count())
+    vocabulary = materialize(counts.select("word").distinct())
+    groups = materialize(
+        products.where("NOT held_out")
+        .groupBy("group_name")
+        .agg(F.count("*").alias("n_products"), F.sum(F.size(title_words)).alias("n_words"))
+    )
+    most_common = groups.selectExpr("min(struct(-n_products, group_name)).group_name").first()[0]
+
+    # Every known word of a title costs a group what an unseen word would, and the words it has seen pay some back.
+    pseudo_count = SMOOTHING_WORDS / max(vocabulary.count(), 1)
+    weights = spread_join(counts, groups, "group_name", by="word").selectExpr(
+        "word",
+        "group_name AS candidate",
+        "ln(n_products) AS prior",
+        f"ln({pseudo_count}D / (n_words + {SMOOTHING_WORDS})) AS cost",
+        f"log1p(count / {pseudo_count}D) AS payback",
+    )
+    known = materialize(spread_join(words.select("asin", "word"), vocabulary, "word", "left_semi", by="asin"))
+    score = f"round(prior + count * cost + payback, {SCORE_PLACES})"
+    predictions = (
+        spread_join(known, materialize(weights), "word", by="asin")
+        .groupBy("asin", "candidate", "prior", "cost")
+        .agg(F.sum("payback").alias("payback"))
+        .join(known.groupBy("asin").count(), "asin")
+        .groupBy("asin")
+        .agg(F.expr(f"min(struct(-{score}, candidate)).candidate AS predicted_group"))
+    )
+    predicted = F.coalesce("predicted_group", F.lit(most_common))
+    return products.drop("title").join(predictions, "asin", "left").withColumn("predicted_group", predicted)

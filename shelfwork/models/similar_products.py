@@ -1,16 +1,17 @@
 """Suggesting similar products for those that list none.
 
-Several kinds of evidence each propose candidates for every product. A regression on the products whose edges
-are visible learns how much each kind is worth, and then ranks the candidates of the others. No feature of a
-candidate depends on the product's own outgoing edges, so both kinds of product look alike to the model.
+A product belongs to several clusters: its categories, the similar lists that name it, and one of products with like
+audiences. Each proposes its most listed products to all its members, however many those are. A regression on the
+products whose edges are visible learns what shared categories, reviewers and lists are worth, and then ranks the
+candidates of the others. No feature counts a product's own outgoing edges, so both kinds look alike to the model.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.audiences.overlap import audiences, filings
-from shelfwork.audiences.pairs import affine_pairs, both_ways
+from shelfwork.audiences.overlap import PAIR, audiences, count_shared, filings
 from shelfwork.functions.numeric import SCORE_PLACES
+from shelfwork.models.clusters import best_in_clusters, co_cluster
 from shelfwork.models.holdout import HELD_OUT
 from shelfwork.models.linear import fit_linear
 from shelfwork.models.lists import complete_lists
@@ -19,9 +20,6 @@ from shelfwork.operators.joins import spread_join
 from shelfwork.operators.ranking import union_all
 from shelfwork.operators.scratch import materialize
 
-# One similar list, customer or category of up to five products is enough to propose its pairs.
-MIN_AFFINITY = 0.25
-
 _EVIDENCE = ("lists_it", "listed_together", "reviewed_together", "filed_together")
 _FEATURES = (*_EVIDENCE, "same_group", "log_popularity")
 
@@ -47,7 +45,13 @@ def suggest_similar_products(
         .fillna(0)
     )
 
-    candidates = materialize(_described(_candidates(edges, product_category, review), products))
+    member_sets = {
+        "listed_together": edges.selectExpr("asin", "owner AS member"),
+        "reviewed_together": audiences(review),
+        "filed_together": filings(product_category),
+    }
+    proposed = materialize(_proposed(edges, member_sets, products, k))
+    candidates = materialize(_described(_with_evidence(proposed, edges, member_sets), products))
     fitted = fit_linear(candidates.where("n_listed > 0"), _FEATURES, "is_listed")
     score = F.round(F.exp(fitted), SCORE_PLACES).alias("score")
     scored = candidates.where("n_listed = 0").select("owner", "asin", score)
@@ -56,28 +60,40 @@ def suggest_similar_products(
     return lists.toDF("asin", "place", "similar_asin", "score")
 
 
-def _candidates(edges: DataFrame, product_category: DataFrame, review: DataFrame) -> DataFrame:
-    """Each ``(owner, asin)`` pair that some evidence proposes, with all evidence for it and ``is_listed``."""
-    member_sets = {
-        "listed_together": edges.selectExpr("asin", "owner AS member"),
-        "reviewed_together": audiences(review),
-        "filed_together": filings(product_category),
-    }
+def _proposed(edges: DataFrame, member_sets: dict[str, DataFrame], products: DataFrame, k: int) -> DataFrame:
+    """For each ``owner``, the products that list it and the best ``k`` others of each of its clusters."""
+    memberships = union_all(
+        member_sets["listed_together"].selectExpr("asin", "concat('list ', member) AS cluster"),
+        member_sets["filed_together"].selectExpr("asin", "concat('category ', member) AS cluster"),
+        co_cluster(member_sets["reviewed_together"].toDF("asin", "owner")).products.selectExpr(
+            "asin", "concat('audience ', cluster) AS cluster"
+        ),
+    )
+    weights = products.selectExpr("asin", "popularity AS weight")
+    memberships = materialize(spread_join(memberships, weights, "asin", by="cluster"))
+    seekers = memberships.selectExpr("asin AS owner", "cluster", f"{k + 1}L AS depth")
+    leaders = best_in_clusters(seekers, memberships).select("owner", "asin")
+    return leaders.union(edges.select("asin", "owner")).where("owner != asin").distinct()
+
+
+def _with_evidence(proposed: DataFrame, edges: DataFrame, member_sets: dict[str, DataFrame]) -> DataFrame:
+    """The proposed pairs with all that they share, and whether each ``is_listed``."""
 
-    def proposed_by(name: str) -> DataFrame:
-        found = affine_pairs(member_sets[name], MIN_AFFINITY, min_shared=1)
-        return both_ways(found, "owner", "asin").selectExpr("owner", "asin", f"n_shared * affinity AS {name}")
+    def shared(name: str) -> DataFrame:
+        return count_shared(proposed.toDF(*PAIR), member_sets[name]).toDF("owner", "asin", name)
 
-    proposals = union_all(
+    findings = union_all(
+        proposed.selectExpr("owner", "asin", "true AS is_proposed"),
         edges.selectExpr("owner", "asin", "1 AS is_listed"),
-        edges.selectExpr("asin AS owner", "owner AS asin", "1D AS lists_it"),
-        *side_by_side(edges.sparkSession, proposed_by, member_sets),
+        edges.selectExpr("asin AS owner", "owner AS asin", "1L AS lists_it"),
+        *side_by_side(edges.sparkSession, shared, member_sets),
     )
-    pairs = proposals.groupBy("owner", "asin").agg(
+    pairs = findings.groupBy("owner", "asin").agg(
+        F.expr("any(is_proposed) AS is_proposed"),
         F.expr("count(is_listed) AS is_listed"),
         *(F.expr(f"log1p(coalesce(max({name}), 0)) AS {name}") for name in _EVIDENCE),
     )
-    return materialize(pairs.where(f"greatest({', '.join(_EVIDENCE)}) > 0"))
+    return materialize(pairs.where("is_proposed").drop("is_proposed"))
 
 
 def _described(candidates: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,3 +108,29 @@ def test_lists_are_filled_past_barred_products_and_end_with_the_catalog(spark):
     )
     expected = [("collector", 1, "e"), ("fan", 1, "c"), ("fan", 2, "b"), ("fan", 3, "d")]
     assert rows_of(lists, "owner", "place", "asin") == expected
+
+
+def test_hundreds_of_groups_are_told_apart(spark):
+    product = frame(spark, "product", [(n, str(n), f"the word{n % 601}", f"group{n % 601}") for n in range(3005)])
+    assert product_group.classify_product_group(product).where("predicted_group = group_name").count() == 3005
+
+
+def test_liking_only_the_best_seller_gives_a_learned_list(spark):
+    likes = [("hit", f"fan{n}") for n in range(3000)] + [("sequel", f"fan{n}") for n in range(3)]
+    likes += [("elsewhere", f"other{n}") for n in range(500)] + [(f"any{n}", "shared") for n in range(200)]
+    review = frame(
+        spark, "review", [(n, *like, date(2020, 1, 1), 5) for n, like in enumerate([*likes, ("hit", "shared")])]
+    )
+    product = frame(spark, "product", [(0, asin) for asin in {asin for asin, _ in likes}])
+    lists = recommendations.recommend_products(review, product, k=2).where("customer_id = 'fan2999' AND place = 1")
+    assert rows_of(lists.selectExpr("asin", "score > 0")) == [("sequel", True)]
+
+
+@pytest.mark.parametrize("category_size", [20, 200])
+def test_a_category_is_evidence_whatever_its_size(spark, category_size):
+    numbers = range(7 * category_size)
+    product = frame(spark, "product", [(n, str(n), "", "Book") for n in numbers])
+    edges = frame(spark, "product_similar", [(str(n), str(n % 21)) for n in numbers[21:]])
+    links = frame(spark, "product_category", [(str(n), n % 7) for n in numbers])
+    suggested = similar_products.suggest_similar_products(product, edges, links, frame(spark, "review", []))
+    assert set(rows_of(suggested.selectExpr("int(asin) % 7 = int(similar_asin) % 7", "score > 0"))) == {(True, True)}
