@@ -39,26 +39,29 @@ def breadth_levels(linking: DataFrame, **values: str) -> DataFrame:
     return levels.selectExpr("asin", "breadth", *sums)
 
 
-def sharing_a_member(prefixes: DataFrame, *columns: str) -> DataFrame:
-    """The pairs of products that have a member in both prefixes, with ``columns`` as structs ``a`` and ``b``.
+def meeting(first: DataFrame, second: DataFrame, on: list[str], columns: list[str]) -> DataFrame:
+    """The join of two sets of products as ``asin_a`` and ``asin_b``, with their ``columns`` as structs ``a`` and ``b``.
 
-    Where many products are alike, a member can be in many prefixes. Its candidates are then cut into square
-    tiles of about ``TILE_SIDE`` products a side, which go to different tasks.
+    Where many products are alike, one key can have many on both sides. Its pairs are then cut into tiles of about
+    ``TILE_SIDE`` products a side, which go to different tasks.
     """
-    crowded = prefixes.groupBy("member").agg(F.expr(f"ceil(count(*) / {TILE_SIDE}) AS n_tiles")).where("n_tiles > 1")
-    tiled = spread_join(prefixes, materialize(crowded), "member", "left", by="asin").fillna(1, ["n_tiles"])
+    sides = first.select(*on, F.lit("a").alias("side")).union(second.select(*on, F.lit("b")))
+    n_tiles = (F.expr(f"ceil(count_if(side = '{side}') / {TILE_SIDE}) AS n_tiles_{side}") for side in "ab")
+    crowded = materialize(sides.groupBy(*on).agg(*n_tiles).where("greatest(n_tiles_a, n_tiles_b) > 1"))
     first, second = (
-        tiled.selectExpr(
-            "member",
-            "breadth",
+        spread_join(rows, crowded, on, "left", by="asin")
+        .fillna(1, ["n_tiles_a", "n_tiles_b"])
+        .where(f"n_tiles_{other} > 0")
+        .selectExpr(
+            *on,
             f"asin AS asin_{side}",
             f"struct({', '.join(columns)}) AS {side}",
-            f"pmod(xxhash64(asin), n_tiles) AS tile_{side}",
-            f"explode(sequence(0, n_tiles - 1)) AS tile_{other}",
+            f"pmod(xxhash64(asin), n_tiles_{side}) AS tile_{side}",
+            f"explode(sequence(0, n_tiles_{other} - 1)) AS tile_{other}",
         )
-        for side, other in ("ab", "ba")
+        for rows, side, other in ((first, "a", "b"), (second, "b", "a"))
     )
-    return first.join(second, ["member", "breadth", "tile_a", "tile_b"]).where("asin_a < asin_b")
+    return first.join(second, [*on, "tile_a", "tile_b"])
 
 
 def shared_members(pairs: DataFrame, probes: DataFrame, members: DataFrame) -> DataFrame:

@@ -24,16 +24,11 @@ _WEIGHT = "1 / (breadth - 1)"
 
 
 def co_reviewed_products(review: DataFrame, min_affinity: float = 0.5, min_shared: int = 2) -> DataFrame:
-    """Pairs with enough shared customers and ``affinity``, to which one with k products adds 1 / (k - 1)."""
-    return affine_pairs(overlap.audiences(review), min_affinity, min_shared)
+    """Pairs with enough shared customers and ``affinity``, to which one with k products adds 1 / (k - 1).
 
-
-def affine_pairs(member_sets: DataFrame, min_affinity: float, min_shared: int) -> DataFrame:
-    """``co_reviewed_products`` for any distinct ``(asin, member)`` rows, such as products and their categories.
-
-    Each input row adds a total affinity of 1 to its product's pairs, so the result is linear in the input.
+    Each review adds a total affinity of at most 1 to its product's pairs, so the result is linear in the input.
     """
-    members = overlap.linking_members(member_sets)
+    members = overlap.linking_members(overlap.audiences(review))
     needed = min_affinity - _SLACK
     tails = (
         overlap.breadth_levels(members, tail_size="1", tail_weight=_WEIGHT)
@@ -50,7 +45,8 @@ def affine_pairs(member_sets: DataFrame, min_affinity: float, min_shared: int) -
     # Shared customers that are not in both prefixes all lie in the tail of the product whose prefix ends first.
     prefixes = members.where("breadth <= prefix_end")
     candidates = materialize(
-        overlap.sharing_a_member(prefixes, "prefix_end", "asin", "tail_size", "tail_weight")
+        overlap.meeting(prefixes, prefixes, ["member", "breadth"], ["prefix_end", "asin", "tail_size", "tail_weight"])
+        .where("asin_a < asin_b")
         .groupBy(*PAIR, F.expr("least(a, b) AS shorter"))
         .agg(F.expr("count(*) AS n_shared"), F.expr(f"sum({_WEIGHT}) AS affinity"))
         .where(f"n_shared + shorter.tail_size >= {min_shared} AND affinity + shorter.tail_weight >= {needed}")
@@ -65,16 +61,11 @@ def affine_pairs(member_sets: DataFrame, min_affinity: float, min_shared: int) -
     )
 
 
-def both_ways(pairs: DataFrame, source: str, target: str) -> DataFrame:
-    """Each unordered pair twice, with either product once as ``source`` and once as ``target``."""
-    return pairs.selectExpr(f"stack(2, asin_a, asin_b, asin_b, asin_a) AS ({source}, {target})", "*").drop(*PAIR)
-
-
 def similar_audiences(review: DataFrame, min_overlap: float = 0.5, min_shared: int = 5) -> DataFrame:
     """Pairs with enough shared customers and ``overlap``, their share of the customers of either product."""
     everyone = overlap.audiences(review)
     members = overlap.linking_members(everyone)
-    needed = min_overlap - _SLACK
+    needed = max(min_overlap - _SLACK, _SLACK**3)
     prefix_levels = (
         overlap.breadth_levels(members, n_left="1")
         .join(everyone.groupBy("asin").agg(F.expr("count(*) AS size")), "asin")
@@ -82,11 +73,18 @@ def similar_audiences(review: DataFrame, min_overlap: float = 0.5, min_shared: i
     )
     prefixes = materialize(spread_join(members, prefix_levels, ["asin", "breadth"], by="member"))
 
-    # From its first shared customer on, a pair can share no more than either product has left.
+    # From its first shared customer on, a pair can share no more than either product has left. For the smaller
+    # product that is a stricter demand, and the larger one is at most one band of sizes above it.
+    band = f"floor(ln(size) / -ln({needed}))"
+    larger = prefixes.selectExpr("*", f"{band} AS band")
+    smaller = prefixes.where(f"n_left * (1 + {needed}) >= 2 * {needed} * size")
+    smaller = smaller.selectExpr("*", f"explode(array({band}, {band} + 1)) AS band")
     candidates = materialize(
-        overlap.sharing_a_member(prefixes, "size", "n_left")
+        overlap.meeting(smaller, larger, ["member", "band"], ["size", "n_left"])
+        .where("a.size < b.size OR a.size = b.size AND asin_a < asin_b")
         .where(f"least(a.n_left, b.n_left) * (1 + {needed}) >= {needed} * (a.size + b.size)")
-        .selectExpr(*PAIR, "if(a.size <= b.size, asin_a, asin_b) AS asin", "a.size + b.size AS both_sizes")
+        .select(F.least(*PAIR), F.greatest(*PAIR), "asin_a", F.expr("a.size + b.size"))
+        .toDF(*PAIR, "asin", "both_sizes")
         .distinct()
     )
     counts = overlap.shared_members(candidates, members, members).groupBy(*PAIR).agg(F.expr("count(*) AS n_shared"))

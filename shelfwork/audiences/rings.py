@@ -1,9 +1,9 @@
 """Groups of accounts that push the same products the same way within a few days.
 
 A *push* is a top or bottom rating. A *spree* is one account's pushes in one direction and time window, and a
-*target* is one product in that direction and window. Sprees and targets form a graph. What is left of it when
-every spree needs several targets and every target several sprees is lockstep behaviour, and its connected
-parts are the rings. No two accounts are ever compared, so a popular product costs no more than its reviews.
+*target* is one work, with all its editions, in that direction and window. Sprees and targets form a graph. What is
+left of it when every spree needs several targets and every target several sprees is lockstep behaviour, and its
+connected parts are the rings. No two accounts are ever compared, so a popular product costs no more than its reviews.
 """
 
 from pyspark.sql import DataFrame
@@ -17,26 +17,24 @@ from shelfwork.operators.scratch import materialize
 # Measures that a ring distorts, by the name under which their shift is reported.
 _MEASURES = {"rating": "rating", "helpful": HELPFUL_RATIO}
 
+# A spree this many times as broad as the median one on a target is there by chance, as a shared account's is.
+BYSTANDER_BREADTH = 10
 
-def review_rings(
-    review: DataFrame, product: DataFrame, min_size: int = 3, days: int = 7, min_focus: float = 0.1
-) -> DataFrame:
+
+def review_rings(review: DataFrame, product: DataFrame, min_size: int = 3, days: int = 7) -> DataFrame:
     """One row per account and ``direction`` in which it takes part in a ring.
 
-    A ring has at least ``min_size`` accounts and as many products. One that acts within ``days`` is always
-    seen. A spree must make up ``min_focus`` of its account's reviews, which clears shared accounts and
-    others that are active all the time.
+    A ring has at least ``min_size`` accounts and as many works. One that acts within ``days`` is seen whatever its
+    accounts did at other times. ``focus`` is the share of an account's reviews that belong to the ring.
 
     ``ring`` is the ring's first account. ``n_reviews`` and the two dates describe the account's part in it.
     ``rating_shift`` and ``helpful_shift`` say how far the ring moved the mean rating and helpful ratio of its
     ``n_products`` on average; they are null if nobody else reviewed any of them.
     """
-    pushes = _in_sprees(_pushes(review, product, days), review, min_size, min_focus)
-    core = k_core(materialize(pushes.selectExpr("spree AS src", "target AS dst").distinct()), min_size)
-    lockstep = pushes
-    for end in ("spree", "target"):
-        lockstep = spread_join(lockstep, core.selectExpr(f"node AS {end}"), end, "left_semi", by="review_id")
-    lockstep = materialize(lockstep)
+    pushes = _in_sprees(_pushes(review, product, days), min_size)
+    edges = _core(pushes.select("spree", "target").distinct(), min_size)
+    edges = _core(_without_bystanders(edges, pushes), min_size)
+    lockstep = materialize(pushes.join(edges, ["spree", "target"], "left_semi").drop("breadth"))
 
     # The sprees of one account in different windows belong together, so accounts now stand in for them.
     accounts = lockstep.selectExpr("account AS node").distinct()
@@ -51,16 +49,42 @@ def review_rings(
     )
     sizes = members.groupBy("label").agg(F.expr("min(customer_id) AS ring"), F.expr("count(*) AS ring_size"))
     effects = _effects(ring_reviews, review)
-    return spread_join(members, sizes.join(effects, "label"), "label", by="customer_id").select(
-        "ring", *members.columns[1:], "ring_size", *effects.columns[1:]
+    activity = rows_with_keys(review.select("customer_id"), ring_reviews.select("customer_id")).groupBy("customer_id")
+    return (
+        spread_join(members, sizes.join(effects, "label"), "label", by="customer_id")
+        .join(activity.count(), "customer_id")
+        .selectExpr("ring", *members.columns[1:], "ring_size", *effects.columns[1:], "n_reviews / count AS focus")
     )
 
 
+def _works(review: DataFrame, product: DataFrame, days: int) -> DataFrame:
+    """Each product's ``work``: the lowest asin among the editions that show the same reviews.
+
+    A ring that posts on one day leaves equal reviews too. So they count as a sign of editions only if they could not
+    come from one campaign: their ratings differ, or their customers first came more than two windows apart.
+    """
+    content = "struct(customer_id, review_date, rating, votes, helpful) AS content"
+    shown = review.dropna(subset=["asin", "customer_id"]).selectExpr("asin", content)
+    copied = shown.groupBy("content").agg(F.min("asin").alias("dst"), F.max("asin").alias("last")).where("dst < last")
+    witnesses = (
+        spread_join(shown, materialize(copied), "content", by="asin")
+        .where("asin != dst")
+        .groupBy(F.expr("asin AS src"), "dst", "content.customer_id")
+        .agg(F.expr("min(struct(content.review_date, content.rating)) AS first"))
+    )
+    is_no_campaign = (
+        "min(first.rating) < max(first.rating) "
+        f"OR datediff(max(first.review_date), min(first.review_date)) > {2 * days}"
+    )
+    editions = witnesses.groupBy("src", "dst").agg(F.expr(f"{is_no_campaign} AS are_editions")).where("are_editions")
+    return connected_components(product.selectExpr("asin AS node"), editions).toDF("asin", "work")
+
+
 def _pushes(review: DataFrame, product: DataFrame, days: int) -> DataFrame:
     """Each push in both of the half-overlapping windows that hold its date."""
     extreme = review.where("customer_id IS NOT NULL AND (rating >= 5 OR rating <= 1)")
     return (
-        spread_join(extreme, product.select("asin"), "asin", "left_semi", by="review_id")
+        spread_join(extreme, materialize(_works(review, product, days)), "asin", by="review_id")
         .selectExpr("*", "if(rating >= 5, 'lift', 'sink') AS direction")
         .selectExpr("*", f"floor(unix_date(review_date) / {days}) AS slot")
         .selectExpr("*", "explode(array(slot - 1, slot)) AS window")
@@ -69,22 +93,31 @@ def _pushes(review: DataFrame, product: DataFrame, days: int) -> DataFrame:
             "direction",
             "concat_ws(' ', 'account', direction, customer_id) AS account",
             "concat_ws(' ', 'spree', direction, window, customer_id) AS spree",
-            "concat_ws(' ', 'target', direction, window, asin) AS target",
+            "concat_ws(' ', 'target', direction, window, work) AS target",
         )
     )
 
 
-def _in_sprees(pushes: DataFrame, review: DataFrame, min_size: int, min_focus: float) -> DataFrame:
-    # One review that shows under several editions of a work is the same in all of these, and is no spree.
-    content = "xxhash64(review_date, votes, helpful)"
-    sprees = (
-        pushes.groupBy("spree", "customer_id")
-        .agg(F.expr("count(*) AS n_pushes"), F.expr(f"min({content}) < max({content}) AS varied"))
-        .where(f"varied AND n_pushes >= {min_size}")
-        .join(review.groupBy("customer_id").count(), "customer_id")
-        .where(f"n_pushes >= {min_focus} * count")
-    )
-    return materialize(spread_join(pushes, materialize(sprees.select("spree")), "spree", "left_semi", by="review_id"))
+def _in_sprees(pushes: DataFrame, min_size: int) -> DataFrame:
+    """The pushes of sprees with enough targets, each with that number as ``breadth``."""
+    sprees = pushes.groupBy("spree").agg(F.expr("count(DISTINCT target) AS breadth")).where(f"breadth >= {min_size}")
+    return materialize(spread_join(pushes, materialize(sprees), "spree", by="review_id"))
+
+
+def _core(edges: DataFrame, min_size: int) -> DataFrame:
+    """The ``(spree, target)`` edges that remain when each end needs ``min_size`` of them."""
+    edges = materialize(edges)
+    core = k_core(edges.selectExpr("spree AS src", "target AS dst"), min_size)
+    for end, other in (("spree", "target"), ("target", "spree")):
+        edges = spread_join(edges, core.selectExpr(f"node AS {end}"), end, "left_semi", by=other)
+    return edges
+
+
+def _without_bystanders(edges: DataFrame, pushes: DataFrame) -> DataFrame:
+    broad = materialize(pushes.select("spree", "target", "breadth").join(edges, ["spree", "target"]).distinct())
+    medians = broad.groupBy("target").agg(F.expr("percentile_approx(breadth, 0.5) AS median"))
+    focused = spread_join(broad, medians, "target", by="spree").where(f"breadth < {BYSTANDER_BREADTH} * median")
+    return focused.select("spree", "target")
 
 
 def _effects(ring_reviews: DataFrame, review: DataFrame) -> DataFrame:

@@ -66,28 +66,59 @@ def test_tiles_give_each_pair_of_a_crowd_once(spark, monkeypatch):
     assert rows_of(pairs.co_reviewed_products(review)) == [(*pair, 6, 1.0) for pair in combinations("1234567", 2)]
 
 
-def test_rings_are_told_from_crowds_editions_and_busy_accounts(spark):
-    def acts(accounts, products, rating, days_apart):
-        return [
-            (asin, account, DAY + timedelta(days=days_apart * n), rating, 2, 2)
-            for account in accounts.split()
-            for n, asin in enumerate(products.split())
-        ]
+def test_as_many_shared_accounts_as_a_pair_needs_cause_no_comparisons(spark, monkeypatch):
+    meeting, n_compared = overlap.meeting, []
 
+    def counting(*arguments):
+        n_compared.append(meeting(*arguments).count())
+        return meeting(*arguments)
+
+    monkeypatch.setattr(overlap, "meeting", counting)
+    own = "transform(array('a', 'b', 'c'), letter -> concat(letter, greatest(id, 1)))"
+    review = spark.range(100_000).selectExpr(
+        "string(id) AS asin", f"explode(split('vwxyz', '') || {own}) AS customer_id"
+    )
+    assert rows_of(pairs.similar_audiences(review)) == [("0", "1", 8, 1.0)]
+    assert sum(n_compared) < 100
+
+
+def acts(accounts, products, rating, days_apart, votes=2, first_day=0):
+    return [
+        (asin, account, DAY + timedelta(days=first_day + days_apart * n), rating, votes, votes)
+        for account in accounts.split()
+        for n, asin in enumerate(products.split())
+    ]
+
+
+def rings_among(spark, reviews):
+    products = [(0, asin) for asin in {row[0] for row in reviews} - {"unknown", None}]
+    review = frame(spark, "review", [(n, *row) for n, row in enumerate(reviews)])
+    return review_rings(review, frame(spark, "product", products))
+
+
+def test_rings_are_told_from_crowds_editions_and_shared_accounts(spark):
     reviews = [
         *acts("fan1 fan2 fan3 shared", "up1 up2 up3", 5, 3),
         *acts("foe1 foe2 foe3", "down1 down2 down3 unknown", 1, 1),
         *acts("bystander", "up1 other1 other2", 5, 1),
         *acts("reader1 reader2 reader3", "hardback paperback audio", 5, 0),
+        *acts("reader4", "hardback paperback audio", 3, 0),
         *acts("slow1 slow2 slow3", "part1 part2 part3", 5, 40),
-        *acts("shared", " ".join(["other1"] * 40), 3, 1),
+        *acts("pair1 pair2 shared", "liked1 liked2 liked3", 5, 1),
+        *acts("shared", " ".join(f"any{n}" for n in range(40)), 5, 0, first_day=3),
         *[(asin, "critic", DAY, 2, 2, 0) for asin in ("up2", "up3")],
         (None, None, DAY, 5),
     ]
-    products = [(0, asin) for asin in {row[0] for row in reviews} - {"unknown", None}]
-    found = review_rings(
-        frame(spark, "review", [(n, *row) for n, row in enumerate(reviews)]), frame(spark, "product", products)
-    )
-    lifted = [("fan1", "lift", f"fan{n}", 3, DAY, DAY + timedelta(6), 3, 3, 0.6, 0.2) for n in (1, 2, 3)]
-    sunk = [("foe1", "sink", f"foe{n}", 3, DAY, DAY + timedelta(2), 3, 3, None, None) for n in (1, 2, 3)]
-    assert_same_rows(rows_of(found), lifted + sunk)
+    lifted = [("fan1", "lift", f"fan{n}", 3, DAY, DAY + timedelta(6), 3, 3, 0.6, 0.2, 1.0) for n in (1, 2, 3)]
+    sunk = [("foe1", "sink", f"foe{n}", 3, DAY, DAY + timedelta(2), 3, 3, None, None, 0.75) for n in (1, 2, 3)]
+    assert_same_rows(rows_of(rings_among(spark, reviews)), lifted + sunk)
+
+
+def test_a_one_day_ring_without_votes_and_a_ring_of_old_busy_accounts_are_found(spark):
+    reviews = acts("bot1 bot2 bot3", "a b c d", 5, 0, votes=0) + acts("old1 old2 old3", "e f g h", 1, 1)
+    for account in ("old1", "old2", "old3"):
+        reviews += acts(account, " ".join(f"{account}-{n}" for n in range(196)), 1, 1, first_day=-400)
+    found = rows_of(rings_among(spark, reviews), "ring", "customer_id", "n_products", "focus")
+    assert found == [
+        (f"{kind}1", f"{kind}{n}", 4, focus) for kind, focus in (("bot", 1), ("old", 0.02)) for n in (1, 2, 3)
+    ]
