@@ -11,6 +11,11 @@ HELPFUL_RATIO = f"if({IS_VOTED}, helpful / votes, NULL)"
 
 RATING_TOTALS = ("n_reviews", "n_low_reviews", "n_rated", "rating_sum")
 
+# The select list that combines rows of such totals and adds their mean.
+MERGED_RATING_TOTALS = ", ".join(
+    [*(f"sum({name}) AS {name}" for name in RATING_TOTALS), "try_divide(sum(rating_sum), sum(n_rated)) AS avg_rating"]
+)
+
 
 def rating_totals(weight: str = "1") -> list[Column]:
     """Aggregates of reviews that add up across groups, named as in ``RATING_TOTALS``.

@@ -2,7 +2,7 @@
 
 Adaptive execution splits a skewed partition only when both inputs are bare shuffles, which stops
 being true as soon as one of them is an aggregate. These joins salt the hot keys themselves. None of
-them forces a broadcast: that is left to Spark, which checks the size first.
+them forces the broadcast of a table: that is left to Spark, which checks the size first.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -11,6 +11,7 @@ from functools import lru_cache
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwork.operators.scratch import materialize
 
@@ -23,6 +24,9 @@ MAX_HOT_KEYS = 1000
 # The pieces of a hot key land in partitions by hash, so they must be small to even out.
 PIECES_PER_PARTITION = 32
 
+# 32 MiB of bits, which screen well for some twenty million keys.
+KEY_SCREEN_WORDS = 1 << 22
+
 Columns = str | Sequence[str]
 
 
@@ -90,10 +94,17 @@ def repeated_join(rows: DataFrame, on: Columns, *, by: Columns) -> Iterator[Call
 def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """A part of ``table`` that holds all rows matching ``keys``, to be joined with them afterwards.
 
-    Spark cannot broadcast the side that an outer or anti join preserves, so looking up a small batch
-    would shuffle the whole table. Filtering the table by the broadcast batch first avoids that.
+    Spark cannot broadcast the side that an outer or anti join preserves, so looking up a batch would shuffle
+    the whole table. Filtering the table first avoids that: by the keys themselves if they are few enough to
+    broadcast, and otherwise by a bit set of their hashes, which has at most ``KEY_SCREEN_WORDS`` rows.
     """
-    return table.join(keys, keys.columns, "left_semi").select(table.columns) if is_small(keys) else table
+    if is_small(keys):
+        return table.join(keys, keys.columns, "left_semi").select(table.columns)
+    typed_keys = ", ".join(f"cast({key} AS {kind})" for key, kind in table.select(keys.columns).dtypes)
+    word = f"pmod(xxhash64({typed_keys}), {KEY_SCREEN_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(xxhash64({typed_keys}) >> {shift} & 63))" for shift in (46, 52, 58))
+    screen = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return table.join(F.broadcast(screen), F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0"), "left_semi")
 
 
 def missing_from(rows: DataFrame, table: DataFrame, key: Columns) -> DataFrame:

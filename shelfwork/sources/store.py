@@ -5,6 +5,7 @@ small numbered file in ``_commits`` that lists the folders of every table. A job
 leaves the earlier version in force. Nothing is overwritten or removed.
 
 A table that no commit mentions is read from ``<name>.parquet``, so a plain folder of tables is a store too.
+A table that is kept as a log of changes has its ``fold`` in the commit: the SQL that gives its current rows.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ class Store:
     base: str | None = None
     tables: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    folds: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Store:
@@ -51,9 +53,13 @@ class Store:
         return cls(spark, folder, **json.loads(filesystem.read_text(context, f"{folder}/_commits/{commits[-1]}")))
 
     def __contains__(self, name: str) -> bool:
-        return name in self.tables or filesystem.exists(self.spark.sparkContext, self.paths(name)[0])
+        return name in {*self.tables, *self.folds} or filesystem.exists(self.spark.sparkContext, self.paths(name)[0])
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self.folds:
+            return self.spark.sql(self.folds[name], rows=self[change_log(name)])
+        if name not in {*self.tables, *SCHEMAS}:
+            raise FileNotFoundError(f"table {name} in {self.folder}")
         schema = self.tables[name]["schema"] if name in self.tables else SCHEMAS[name]
         return self.spark.read.schema(schema).parquet(*self.paths(name))
 
@@ -72,12 +78,12 @@ class Store:
         return [part if ":" in part else f"{self.folder}/{part}" for part in self._parts(name)]
 
     def superseded_paths(self) -> list[str]:
-        """Part folders that this version does not use, for a retention job to clear away."""
+        """Part folders of earlier versions that this one does not use, for a retention job to clear away."""
         return [
             f"{self.folder}/{name}/{part}"
             for name, table in self.tables.items()
             for part in filesystem.list_names(self.spark.sparkContext, f"{self.folder}/{name}")
-            if f"{name}/{part}" not in table["parts"]
+            if f"{name}/{part}" not in table["parts"] and part < f"{self.version + 1:08d}"
         ]
 
     def branch(self, folder: str) -> Store:
@@ -88,7 +94,7 @@ class Store:
 
     def emptied(self) -> Store:
         """A starting point for a next version that carries none of the written tables or notes over."""
-        return replace(self, tables={}, notes={})
+        return replace(self, tables={}, notes={}, folds={})
 
     def stage(
         self,
@@ -98,16 +104,18 @@ class Store:
     ) -> Store:
         """Write whole tables and additions to tables side by side, without publishing them.
 
-        The returned store reads the new content, so it can be checked before ``commit``.
+        The returned store reads the new content, so it can be checked before ``commit``. A table that was
+        laid out by ``partition_by`` keeps that layout.
         """
         appended = appended or {}
         frames = {**(replaced or {}), **appended}
         part = f"{self.version + 1:08d}-{uuid.uuid4().hex}"
 
         def write(name: str) -> dict[str, Any]:
-            writer = frames[name].write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by)
-            writer.parquet(f"{self.folder}/{name}/{part}")
+            layout = list(partition_by or self.tables.get(name, {}).get("partition_by", ()))
+            frames[name].write.options(**_PARQUET_OPTIONS).partitionBy(*layout).parquet(f"{self.folder}/{name}/{part}")
             return {
+                "partition_by": layout,
                 "schema": ", ".join(f"{column} {kind}" for column, kind in frames[name].dtypes),
                 "parts": [*(self._parts(name) if name in appended and name in self else []), f"{name}/{part}"],
             }
@@ -125,9 +133,14 @@ class Store:
         """Stage new values for some of the ``notes``."""
         return replace(self, notes={**self.notes, **notes})
 
+    def folding(self, **folds: str) -> Store:
+        """Stage tables that are read by applying SQL to the ``{rows}`` of their ``change_log``."""
+        return replace(self, folds={**self.folds, **folds})
+
     def commit(self) -> Store:
         """Publish everything staged. Raises ``FileExistsError`` if another job published in between."""
-        content = {"version": self.version + 1, "base": self.base, "tables": self.tables, "notes": self.notes}
+        content = {name: getattr(self, name) for name in ("base", "tables", "notes", "folds")}
+        content["version"] = self.version + 1
         path = f"{self.folder}/_commits/{content['version']:012d}.json"
         filesystem.create_file(self.spark.sparkContext, path, json.dumps(content, indent=1).encode())
         return replace(self, **content)
@@ -142,6 +155,11 @@ class Store:
         return [filesystem.qualify(self.spark.sparkContext, path) for path in self.paths(name)]
 
 
+def change_log(name: str) -> str:
+    """The private table that holds the changes behind a folded one."""
+    return f"_{name}_changes"
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """The named tables, all from the same published version of ``folder``."""
     store = Store.open(spark, folder)

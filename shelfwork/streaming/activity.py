@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwork.functions.reviews import IS_LOW, mean_rating, rating_totals, summed_rating_totals
+from shelfwork.functions.reviews import IS_LOW, MERGED_RATING_TOTALS, rating_totals
 from shelfwork.functions.time import as_instant, interval, periods_since_epoch
-from shelfwork.operators.joins import spread_join
+from shelfwork.operators.joins import rows_with_keys, spread_join
 from shelfwork.operators.scratch import materialize
 from shelfwork.sources.store import Store
 from shelfwork.streaming.live import LiveTable, maintain
@@ -21,16 +21,11 @@ from shelfwork.streaming.live import LiveTable, maintain
 LATENESS = timedelta(hours=24)
 SESSION_GAP = timedelta(minutes=30)
 
-
-def _daily_totals(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("group_name", "event_date").agg(*summed_rating_totals()).select("*", mean_rating())
-
-
 DAILY_GROUP_RATINGS = LiveTable(
     "daily_group_ratings",
     "group_name string, event_date date, n_reviews bigint, n_low_reviews bigint, n_rated bigint, rating_sum bigint, "
     "avg_rating double",
-    _daily_totals,
+    f"SELECT group_name, event_date, {MERGED_RATING_TOTALS} FROM {{rows}} GROUP BY group_name, event_date",
 )
 CLOSED_SESSIONS = LiveTable(
     "closed_session",
@@ -45,9 +40,10 @@ def keep_daily_group_ratings(
     """Keep ``DAILY_GROUP_RATINGS`` at the review events, low ratings and mean rating per group and day."""
 
     def update(batch: DataFrame, store: Store) -> Store:
-        grouped = spread_join(batch, product.select("asin", "group_name"), "asin", by="event_id")
+        groups = rows_with_keys(product.select("asin", "group_name"), batch.select("asin"))
+        grouped = spread_join(batch, groups, "asin", by="event_id")
         days = grouped.groupBy("group_name", F.expr("date(event_time) AS event_date")).agg(*rating_totals())
-        return store.stage(appended={DAILY_GROUP_RATINGS.name: _daily_totals(days)})
+        return store.stage(appended={DAILY_GROUP_RATINGS.log: DAILY_GROUP_RATINGS.folded(days)})
 
     return maintain(_timely_once(events, lateness), folder, update, [DAILY_GROUP_RATINGS], every)
 

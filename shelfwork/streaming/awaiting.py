@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwork.functions.time import interval
 from shelfwork.operators.asof import with_next_event
-from shelfwork.operators.joins import spread_join
+from shelfwork.operators.joins import rows_with_keys, spread_join
 from shelfwork.operators.ranking import union_all
 from shelfwork.operators.scratch import materialize
 from shelfwork.sources.store import Store
@@ -22,22 +22,17 @@ from shelfwork.streaming.live import LiveTable, maintain
 _REVIEW = ("event_id", "review_id", "asin", "event_time")
 _MATCH = ("product_time", "product_event_id", "group_name")
 
-
-def _best_matches(rows: DataFrame) -> DataFrame:
-    best = F.expr(f"min(struct({', '.join(_MATCH)})) FILTER (WHERE product_time IS NOT NULL) AS best")
-    return rows.groupBy(*_REVIEW).agg(best).select(*_REVIEW, "best.*")
-
-
 HELD_REVIEWS = LiveTable(
     "held_review",
     "event_id bigint, review_id bigint, asin string, event_time timestamp_ntz, "
     "product_time timestamp_ntz, product_event_id bigint, group_name string",
-    _best_matches,
+    f"SELECT {', '.join(_REVIEW)}, best.* FROM (SELECT {', '.join(_REVIEW)}, "
+    f"min(struct({', '.join(_MATCH)})) FILTER (WHERE product_time IS NOT NULL) AS best FROM {{rows}} GROUP BY ALL)",
 )
 _SIGHTINGS = LiveTable(
     "sighting",
     "asin string, product_time timestamp_ntz, product_event_id bigint, group_name string",
-    lambda rows: rows.distinct(),
+    "SELECT DISTINCT * FROM {rows}",
 )
 
 
@@ -59,9 +54,9 @@ def match_reviews_to_products(
     ).where("asin IS NOT NULL")
 
     def update(batch: DataFrame, store: Store) -> Store:
-        unstored = materialize(
-            spread_join(batch.distinct(), product.select("asin"), "asin", "left_anti", by="event_id", keys_like=batch)
-        )
+        stored = rows_with_keys(product.select("asin"), batch.select("asin"))
+        unstored = spread_join(batch.distinct(), stored, "asin", "left_anti", by="event_id", keys_like=batch)
+        unstored = materialize(unstored)
         sighted = unstored.where("NOT is_review").selectExpr(
             "asin", "event_time AS product_time", "event_id AS product_event_id", "group_name"
         )
@@ -78,7 +73,7 @@ def match_reviews_to_products(
             .where("is_new OR event.product_event_id IS DISTINCT FROM product_event_id")
             .select(*_REVIEW, *(f"event.{name}" for name in _MATCH))
         )
-        return store.stage(appended={HELD_REVIEWS.name: changed, _SIGHTINGS.name: sighted})
+        return store.stage(appended={HELD_REVIEWS.log: changed, _SIGHTINGS.log: sighted})
 
     return maintain(events, folder, update, [HELD_REVIEWS, _SIGHTINGS], every)
 

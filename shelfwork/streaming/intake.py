@@ -1,14 +1,13 @@
 """Taking in dump files and review events as they arrive, with a quarantine for what cannot be stored."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwork.ingest import audits, normalize
-from shelfwork.ingest.dump import RECORD_KEY, parse_dump
+from shelfwork.ingest.dump import parse_dump
 from shelfwork.maintenance.upserts import flag_unknown_products
 from shelfwork.operators.scratch import materialize
-from shelfwork.schema import MAX_KEY_LENGTH, PRODUCT_FIELDS, SCHEMAS
+from shelfwork.schema import MAX_KEY_LENGTH, SCHEMAS
 from shelfwork.sources.dump_files import DEFAULT_ENCODING, read_dump_files
 from shelfwork.sources.store import Store
 from shelfwork.streaming.live import LiveTable, maintain
@@ -20,21 +19,13 @@ _STATUS = f"""CASE
     ELSE 'accepted'
 END"""
 
-
-def _first_record_and_totals(records: DataFrame) -> DataFrame:
-    products = records.groupBy("asin").agg(
-        F.min(F.struct(*RECORD_KEY, *PRODUCT_FIELDS)).alias("first"),
-        F.expr("sum(n_records) AS n_records"),
-        F.expr("sum(n_reviews) AS n_reviews"),
-    )
-    return products.select("asin", "first.*", "n_records", "n_reviews")
-
-
 DUMP_PRODUCTS = LiveTable(
     "dump_product",
     "asin string, file_name string, record_no bigint, title string, group_name string, sales_rank int, "
     "n_records bigint, n_reviews bigint",
-    _first_record_and_totals,
+    "SELECT asin, first.*, n_records, n_reviews FROM ("
+    "SELECT asin, min(struct(file_name, record_no, title, group_name, sales_rank)) AS first, "
+    "sum(n_records) AS n_records, sum(n_reviews) AS n_reviews FROM {rows} GROUP BY asin)",
 )
 DUMP_REVIEWS = LiveTable("review", SCHEMAS["review"])
 DUMP_QUARANTINE = LiveTable(
@@ -59,8 +50,8 @@ def ingest_dump_files(
         last_review_id = store.notes.get("last_review_id", 0)
         staged = store.stage(
             appended={
-                DUMP_PRODUCTS.name: DUMP_PRODUCTS.fold(dump.sound_records.selectExpr("*", "1 AS n_records")),
-                DUMP_REVIEWS.name: normalize.reviews(dump, last_review_id),
+                DUMP_PRODUCTS.log: DUMP_PRODUCTS.folded(dump.sound_records.selectExpr("*", "1 AS n_records")),
+                DUMP_REVIEWS.name: normalize.reviews(dump, normalize.in_reading_order(dump), last_review_id),
                 DUMP_QUARANTINE.name: audits.quarantined_lines(dump),
             }
         )

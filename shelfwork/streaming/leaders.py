@@ -4,59 +4,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwork.operators.joins import spread_join
-from shelfwork.operators.ranking import last_per_key, top_k_per_group, union_all
+from shelfwork.operators.joins import rows_with_keys, spread_join
+from shelfwork.operators.ranking import top_k_per_group, union_all
 from shelfwork.operators.scratch import materialize, materialize_and_measure
 from shelfwork.reports.customers import most_active_first
 from shelfwork.reports.sellers import BEST_SELLING_FIRST
-from shelfwork.schema import EVENT_ORDER
 from shelfwork.sources.store import Store
-from shelfwork.streaming.live import LiveTable, maintain, seed
+from shelfwork.streaming.live import ID_RANGE, LiveTable, in_touched_ranges, maintain, seed
 
 _STANDING = ("group_name", "asin", "sales_rank")
 
-
-def _latest_sightings(sightings: DataFrame) -> DataFrame:
-    return last_per_key(sightings.select(*_STANDING, *EVENT_ORDER), ["asin"], EVENT_ORDER)
-
-
 TOP_REVIEWERS = LiveTable("top_reviewers", "group_name string, place int, customer_id string, n_reviews bigint")
 TOP_SELLERS = LiveTable("top_sellers", "group_name string, place int, asin string, sales_rank int")
 _SIGHTINGS = LiveTable(
     "sighting",
     "group_name string, asin string, sales_rank int, event_time timestamp_ntz, event_id bigint",
-    _latest_sightings,
+    "SELECT latest.group_name, asin, latest.sales_rank, latest.event_time, latest.event_id FROM ("
+    "SELECT asin, max(struct(event_time, event_id, group_name, sales_rank)) AS latest FROM {rows} GROUP BY asin)",
+)
+_SHORTLIST = LiveTable("shortlist", "group_name string, asin string, sales_rank int, place int, is_fence boolean")
+
+# As one struct, a group and a null customer make a key like any other.
+_REVIEWER = "reviewer struct<group_name: string, customer_id: string>"
+_COUNTED_REVIEWS = LiveTable("counted_review", f"id_range bigint, review_id bigint, {_REVIEWER}")
+_REVIEW_COUNTS = LiveTable(
+    "review_count", f"{_REVIEWER}, count bigint", "SELECT reviewer, sum(count) AS count FROM {rows} GROUP BY reviewer"
 )
 
 
 def keep_top_reviewers(
-    events: DataFrame,
-    product: DataFrame,
-    past_events: DataFrame,
-    folder: str,
-    every: str | None = None,
-    k: int = 10,
+    events: DataFrame, product: DataFrame, folder: str, every: str | None = None, k: int = 10
 ) -> StreamingQuery:
     """Keep ``TOP_REVIEWERS`` at the ``k`` customers with the most distinct fed reviews in each product group.
 
     Counts only grow, so a new leader is always among the old ones or among those that a batch counted up.
-    ``past_events`` only shows which products are hot enough to be spread out in the join.
+    Hot products are found anew in every batch.
     """
-    counts = (
-        spread_join(events, product.select("asin", "group_name"), "asin", by="event_id", keys_like=past_events)
-        .select("group_name", "customer_id", "review_id")
-        .dropDuplicates()
-        .groupBy("group_name", "customer_id")
-        .agg(F.expr("count(*) AS n_reviews"))
-    )
-
-    def update(counted_up: DataFrame, store: Store) -> Store:
-        contenders = union_all(counted_up, TOP_REVIEWERS.read(store)).groupBy("group_name", "customer_id")
-        contenders = contenders.agg(F.expr("max(n_reviews) AS n_reviews"))
+
+    def update(batch: DataFrame, store: Store) -> Store:
+        groups = rows_with_keys(product.select("asin", "group_name"), batch.select("asin"))
+        reviews = spread_join(batch, groups, "asin", by="event_id")
+        reviews = reviews.selectExpr(ID_RANGE, "review_id", "struct(group_name, customer_id) AS reviewer").distinct()
+        counted = _COUNTED_REVIEWS.read(store, batch.select("review_id"), in_touched_ranges(batch))
+        uncounted = materialize(reviews.join(counted, reviews.columns, "left_anti"))
+
+        added = uncounted.groupBy("reviewer").count()
+        totals = _REVIEW_COUNTS.folded(added.union(_REVIEW_COUNTS.read(store, uncounted.select("reviewer"))))
+        contenders = union_all(totals.selectExpr("reviewer.*", "count AS n_reviews"), TOP_REVIEWERS.read(store))
+        contenders = contenders.groupBy("group_name", "customer_id").agg(F.expr("max(n_reviews) AS n_reviews"))
         leaders = top_k_per_group(contenders, ["group_name"], most_active_first(), k)
-        return store.stage({TOP_REVIEWERS.name: leaders.select("group_name", "place", "customer_id", "n_reviews")})
+        return store.stage(
+            {TOP_REVIEWERS.name: leaders.select("group_name", "place", "customer_id", "n_reviews")},
+            appended={_COUNTED_REVIEWS.log: uncounted, _REVIEW_COUNTS.log: added},
+        )
 
-    return maintain(counts, folder, update, every=every)
+    return maintain(events, folder, update, [_COUNTED_REVIEWS, _REVIEW_COUNTS], every)
 
 
 def keep_top_sellers(
@@ -74,25 +76,25 @@ def keep_top_sellers(
         listed = top_k_per_group(standings.where("sales_rank > 0"), ["group_name"], order, length)
         return listed.selectExpr(*_STANDING, "place", f"is_fence OR place = {length} AS is_fence")
 
-    def tables(listed: DataFrame) -> dict[str, DataFrame]:
+    def tables(listed: DataFrame) -> dict[LiveTable, DataFrame]:
         leaders = listed.where(f"place <= {k}").select("group_name", "place", "asin", "sales_rank")
-        return {"shortlist": listed, TOP_SELLERS.name: leaders}
+        return {_SHORTLIST: listed, TOP_SELLERS: leaders}
 
     def update(moved: DataFrame, store: Store) -> Store:
-        unmoved = store["shortlist"].join(_standings(moved), ["asin", "is_fence"], "left_anti")
+        unmoved = _SHORTLIST.read(store).join(_standings(moved), ["asin", "is_fence"], "left_anti")
         runs_out = f"is_fence AND place <= {k}"
         listed, n_short = materialize_and_measure(
             shortlist(union_all(unmoved, _standings(moved))), f"count_if({runs_out})"
         )
         if n_short:
             groups = listed.where(runs_out).select("group_name")
-            current = _standings(_latest_sightings(union_all(moved, _SIGHTINGS.read(store), product)))
+            current = _standings(_SIGHTINGS.folded(union_all(moved, _SIGHTINGS.read(store), product)))
             refilled = shortlist(spread_join(current, groups, "group_name", "left_semi", by="asin"))
             listed = materialize(union_all(listed.join(groups, "group_name", "left_anti"), refilled))
-        return store.stage(tables(listed), appended={_SIGHTINGS.name: moved})
+        return store.stage({table.log: rows for table, rows in tables(listed).items()}, {_SIGHTINGS.log: moved})
 
     seed(folder, tables(shortlist(_standings(product))))
-    latest = _latest_sightings(events.where("asin IS NOT NULL AND group_name IS NOT NULL"))
+    latest = _SIGHTINGS.folded(events.where("asin IS NOT NULL AND group_name IS NOT NULL"))
     return maintain(latest, folder, update, [_SIGHTINGS], every)
 
 

@@ -1,34 +1,60 @@
 """Applying each batch of a stream to the tables of a store, exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwork.operators.joins import rows_with_keys
 from shelfwork.operators.scratch import materialize_and_measure, scratch_scope
-from shelfwork.sources.store import Store
+from shelfwork.sources.store import Store, change_log
 
 # Parts are merged this many at a time, so a table has few of them however long its stream runs.
 MERGE_FACTOR = 8
 
+# Tables that are looked up by review carry this column. A batch that touches more ranges than this reads them all.
+ID_RANGE = "review_id DIV 65536 AS id_range"
+MAX_LISTED_RANGES = 10_000
+
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table that a stream writes. A batch adds only what it changes, and ``fold`` combines the additions.
+    """A table that a stream writes. A batch adds only what it changes, to the table named ``log``.
 
-    ``fold`` must keep the columns and give the same result whether or not some rows were folded before.
+    Where additions have to be combined, the SQL in ``fold`` does so for some ``{rows}``, and the store applies it
+    for every reader of ``name``. It must keep the columns and not mind whether some rows were folded before.
     """
 
     name: str
     schema: str
-    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    fold: str | None = None
+
+    @property
+    def log(self) -> str:
+        return change_log(self.name) if self.fold else self.name
+
+    def folded(self, rows: DataFrame) -> DataFrame:
+        return rows.sparkSession.sql(self.fold, rows=rows) if self.fold else rows
+
+    def read(self, store: Store, keys: DataFrame | None = None, where: str = "true") -> DataFrame:
+        """The table's current rows; with ``keys`` or a condition on key columns, at least those that match."""
+        rows = store.get(self.log, self.schema).where(where)
+        return self.folded(rows if keys is None else rows_with_keys(rows, keys))
+
+
+def by_id_range(rows: DataFrame) -> DataFrame:
+    """Lay rows out so that a file, and a page within it, holds few values of ``ID_RANGE``."""
+    return rows.repartitionByRange("review_id").sortWithinPartitions("review_id")
 
-    def read(self, store: Store, keys: DataFrame | None = None) -> DataFrame:
-        """The table's current rows; with ``keys``, at least those that match them."""
-        rows = store.get(self.name, self.schema)
-        return self.fold(rows if keys is None else rows_with_keys(rows, keys))
+
+def in_touched_ranges(batch: DataFrame) -> str:
+    """A condition that lets the scan of a table laid out ``by_id_range`` skip what ``batch`` has no review in."""
+    touched = batch.selectExpr(ID_RANGE).dropna().distinct().take(MAX_LISTED_RANGES + 1)
+    if len(touched) > MAX_LISTED_RANGES:
+        return "true"
+    return f"id_range IN ({', '.join(str(row.id_range) for row in touched)})" if touched else "false"
 
 
 def maintain(
@@ -60,18 +86,23 @@ def maintain(
                 return
             n_updates = store.notes.get("n_updates", 0) + 1
             staged = _compacted(update(batch, store), growing, n_updates)
-            store = staged.noting(batch_id=batch_id, n_updates=n_updates).commit()
+            store = _published(staged, growing).noting(batch_id=batch_id, n_updates=n_updates).commit()
 
     writer = events.writeStream.outputMode("update").foreachBatch(apply)
     writer = writer.option("checkpointLocation", f"{folder}/_checkpoint")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def seed(folder: str, tables: Mapping[str, DataFrame]) -> None:
+def seed(folder: str, tables: Mapping[LiveTable, DataFrame]) -> Store:
     """Publish a job's starting tables, unless it has run in ``folder`` before."""
     store = Store.open(next(iter(tables.values())).sparkSession, folder)
-    if store.version == 0:
-        store.stage(tables).commit()
+    if store.version:
+        return store
+    return _published(store.stage({table.log: rows for table, rows in tables.items()}), tables).commit()
+
+
+def _published(store: Store, tables: Iterable[LiveTable]) -> Store:
+    return store.folding(**{table.name: table.fold for table in tables if table.fold})
 
 
 def _compacted(store: Store, tables: Sequence[LiveTable], n_updates: int) -> Store:
@@ -82,5 +113,9 @@ def _compacted(store: Store, tables: Sequence[LiveTable], n_updates: int) -> Sto
         n_parts += MERGE_FACTOR - 1
     if n_parts > 1:
         for table in tables:
-            store = store.merge_parts(table.name, n_parts, table.fold)
+            store = store.merge_parts(table.log, n_parts, partial(_merged, table))
     return store
+
+
+def _merged(table: LiveTable, rows: DataFrame) -> DataFrame:
+    return by_id_range(table.folded(rows)) if "id_range" in rows.columns else table.folded(rows)

@@ -1,57 +1,40 @@
 """Per-product rating figures that start from the stored reviews and follow the review feed.
 
-The stored ``review`` table must stay the same for the life of an output folder.
+The stored ``review`` table is read once, when an output folder is started. No batch reads it again.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwork.functions.numeric import truncated_mean
-from shelfwork.functions.reviews import RATING_TOTALS, mean_rating, rating_totals, summed_rating_totals
-from shelfwork.operators.joins import missing_from, rows_with_keys
-from shelfwork.operators.ranking import last_per_key, union_all
+from shelfwork.functions.reviews import MERGED_RATING_TOTALS, RATING_TOTALS, rating_totals
 from shelfwork.operators.scratch import materialize
-from shelfwork.schema import EVENT_ORDER
 from shelfwork.sources.store import Store
-from shelfwork.streaming.live import LiveTable, maintain, seed
+from shelfwork.streaming.live import ID_RANGE, LiveTable, by_id_range, in_touched_ranges, maintain, seed
 
 _PAIR = ["asin", "review_date", "rating"]
 
-
-def _net_totals(changes: DataFrame) -> DataFrame:
-    totals = changes.groupBy("asin").agg(*summed_rating_totals())
-    return totals.where(" OR ".join(f"{name} != 0" for name in RATING_TOTALS)).select("*", mean_rating())
-
-
-def _latest_versions(versions: DataFrame) -> DataFrame:
-    return last_per_key(versions.select("review_id", *EVENT_ORDER, "asin", "rating"), ["review_id"], EVENT_ORDER)
-
-
-def _trend_ends(parts: DataFrame) -> DataFrame:
-    totals = parts.groupBy("asin").agg(
-        F.expr("sum(n_pairs) AS n_pairs"),
-        F.expr("max(last_date) AS last_date"),
-        F.expr("sum(rating_sum) AS rating_sum"),
-    )
-    return totals.withColumn("running_avg", truncated_mean("rating_sum", "n_pairs"))
-
-
 PRODUCT_STATS = LiveTable(
     "product_stats",
     "asin string, n_reviews bigint, n_low_reviews bigint, n_rated bigint, rating_sum bigint, avg_rating double",
-    _net_totals,
+    f"SELECT * FROM (SELECT asin, {MERGED_RATING_TOTALS} FROM {{rows}} GROUP BY asin) "
+    f"WHERE {' OR '.join(f'{name} != 0' for name in RATING_TOTALS)}",
 )
 RATING_TREND = LiveTable(
     "rating_trend",
     "asin string, n_pairs bigint, last_date date, rating_sum bigint, running_avg decimal(12, 2)",
-    _trend_ends,
+    f"SELECT *, {truncated_mean('rating_sum', 'n_pairs')} AS running_avg FROM ("
+    "SELECT asin, sum(n_pairs) AS n_pairs, max(last_date) AS last_date, sum(rating_sum) AS rating_sum "
+    "FROM {rows} GROUP BY asin)",
 )
-_FED_VERSIONS = LiveTable(
-    "fed_version",
-    "review_id bigint, event_time timestamp_ntz, event_id bigint, asin string, rating int",
-    _latest_versions,
+# A stored review has no event time, and a null sorts before that of any event.
+_VERSIONS = LiveTable(
+    "review_version",
+    "id_range bigint, review_id bigint, event_time timestamp_ntz, event_id bigint, asin string, rating int",
+    "SELECT id_range, review_id, latest.* FROM ("
+    "SELECT id_range, review_id, max(struct(event_time, event_id, asin, rating)) AS latest FROM {rows} GROUP BY ALL)",
 )
+_STORED_PAIRS = LiveTable("stored_pair", "asin string, review_date date, rating int")
 
 
 def keep_product_stats(events: DataFrame, review: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -62,35 +45,37 @@ def keep_product_stats(events: DataFrame, review: DataFrame, folder: str, every:
     """
 
     def totals(weighted: DataFrame) -> DataFrame:
-        return _net_totals(weighted.where("asin IS NOT NULL").groupBy("asin").agg(*rating_totals("weight")))
+        changes = weighted.where("asin IS NOT NULL").groupBy("asin").agg(*rating_totals("weight"))
+        return PRODUCT_STATS.folded(changes)
 
     def update(batch: DataFrame, store: Store) -> Store:
-        keys = batch.select("review_id")
-        # A stored review has no event time, and a null sorts before that of any event.
-        current = _latest_versions(union_all(_FED_VERSIONS.read(store, keys), rows_with_keys(review, keys)))
+        current = _VERSIONS.read(store, batch.select("review_id"), in_touched_ranges(batch))
         newer = materialize(
-            _latest_versions(batch)
+            _VERSIONS.folded(batch.selectExpr("*", ID_RANGE))
             .join(current.selectExpr("review_id", "struct(*) AS old"), "review_id", "left")
             .where("(event_time, event_id) > (old.event_time, old.event_id)")
         )
         changes = newer.selectExpr("stack(2, asin, rating, 1, old.asin, old.rating, -1) AS (asin, rating, weight)")
-        return store.stage(appended={_FED_VERSIONS.name: newer.drop("old"), PRODUCT_STATS.name: totals(changes)})
+        return store.stage(appended={_VERSIONS.log: newer.drop("old"), PRODUCT_STATS.log: totals(changes)})
 
-    seed(folder, {PRODUCT_STATS.name: totals(review.selectExpr("*", "1 AS weight"))})
-    return maintain(events, folder, update, [_FED_VERSIONS, PRODUCT_STATS], every)
+    no_event = "cast(NULL AS timestamp_ntz) AS event_time", "bigint(NULL) AS event_id"
+    stored = by_id_range(review.selectExpr(ID_RANGE, "review_id", *no_event, "asin", "rating"))
+    seed(folder, {_VERSIONS: stored, PRODUCT_STATS: totals(review.selectExpr("*", "1 AS weight"))})
+    return maintain(events, folder, update, [_VERSIONS, PRODUCT_STATS], every)
 
 
 def keep_rating_trend(events: DataFrame, review: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep ``RATING_TREND`` at the last point of each product's trend: the mean of its distinct daily ratings.
 
-    A new version of a review adds its date and rating and withdraws none.
+    A new version of a review adds its date and rating and withdraws none. The stored pairs go through the same
+    state as the fed ones, with the first batch, so a later batch is checked against that state alone.
     """
 
-    def trend(pairs: DataFrame) -> DataFrame:
-        return _trend_ends(pairs.selectExpr("asin", "1 AS n_pairs", "review_date AS last_date", "rating AS rating_sum"))
-
-    def update(first_fed: DataFrame, store: Store) -> Store:
-        return store.stage(appended={RATING_TREND.name: trend(missing_from(first_fed, review, _PAIR))})
+    def update(new_pairs: DataFrame, store: Store) -> Store:
+        points = new_pairs.selectExpr("asin", "1 AS n_pairs", "review_date AS last_date", "rating AS rating_sum")
+        return store.stage(appended={RATING_TREND.log: RATING_TREND.folded(points)})
 
-    seed(folder, {RATING_TREND.name: trend(review.select(_PAIR).dropna().distinct())})
-    return maintain(events.select(_PAIR).dropna().dropDuplicates(_PAIR), folder, update, [RATING_TREND], every)
+    (stored_pairs,) = seed(folder, {_STORED_PAIRS: review.select(_PAIR).distinct()}).paths(_STORED_PAIRS.log)
+    stored = events.sparkSession.readStream.schema(_STORED_PAIRS.schema).parquet(stored_pairs)
+    pairs = stored.union(events.select(_PAIR))
+    return maintain(pairs.dropna().dropDuplicates(_PAIR), folder, update, [RATING_TREND], every)

@@ -1,7 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from importlib import import_module
 from io import StringIO
 from itertools import count
@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -123,6 +124,17 @@ def partition_sizes(rows: DataFrame) -> list[int]:
     return [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
 
 
+def rows_shuffled(spark: SparkSession, n_stages: int = 200) -> dict[int, int]:
+    """The rows that each of the latest stages wrote to a shuffle."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    written = {}
+    for stage in range(context.dagScheduler().nextStageId())[-n_stages:]:
+        with suppress(Py4JJavaError):
+            written[stage] = context.statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+    return written
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         rows.explain("formatted")

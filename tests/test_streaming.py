@@ -10,7 +10,7 @@ from shelfwork.sources.feeds import stream_feed
 from shelfwork.sources.store import Store
 from shelfwork.streaming import activity, awaiting, intake, leaders, live, ratings
 from tests.sample_dump import record, review_line, write_dump
-from tests.support import arrow_table, frame, rows_of, settings, stop_at_commit
+from tests.support import arrow_table, frame, rows_of, rows_shuffled, settings, stop_at_commit
 
 START, DAY = datetime(2025, 3, 8), date(2025, 3, 8)
 MINUTE, HOUR, WEEK = timedelta(minutes=1), timedelta(hours=1), timedelta(days=7)
@@ -71,7 +71,7 @@ def test_a_product_shows_its_first_record_by_file_name_whatever_arrives_first(sp
     write_dump(rig.folder / "dump", {"a.txt": record("A", review_line("c2"), title="Earlier")})
     store = rig.run(intake.ingest_dump_files, watch_dump_files(spark, inbox))
 
-    assert rows_of(intake.DUMP_PRODUCTS.read(store)) == [("A", "a.txt", 1, "Earlier", "Book", None, 3, 2)]
+    assert rows_of(store["dump_product"]) == [("A", "a.txt", 1, "Earlier", "Book", None, 3, 2)]
     assert rows_of(intake.DUMP_REVIEWS.read(store), "review_id", "customer_id") == [(1, "c1"), (2, "c2")]
     assert rows_of(intake.DUMP_QUARANTINE.read(store), "file_name", "record_no") == 5 * [("b[1].txt", 2)]
 
@@ -97,7 +97,7 @@ def test_a_new_version_moves_a_review_between_products(spark, rig):
         [event(12, review_id=1, asin="D"), moved],
         [event(13, review_id=7, asin=None), event(14, asin="E", rating=None)],
     )
-    stats = ratings.PRODUCT_STATS.read(rig.run_with_stops(ratings.keep_product_stats, events, review))
+    stats = rig.run_with_stops(ratings.keep_product_stats, events, review)["product_stats"]
     assert rows_of(stats, "asin", "n_reviews", "n_low_reviews", "avg_rating") == [("B", 3, 1, 3.0), ("E", 1, 0, None)]
 
 
@@ -106,8 +106,8 @@ def test_the_trend_counts_each_day_and_rating_once_and_its_parts_get_merged(spar
     batches = [[event(n, day=DAY - timedelta(n), rating=4), event(10 + n), event(20 + n, rating=1)] for n in range(5)]
     review = frame(spark, "review", [(1, "A", "c", DAY, 5), (2, "A", "c", DAY, 5)])
     store = rig.run(ratings.keep_rating_trend, rig.feed("review_feed", *batches), review)
-    assert rows_of(ratings.RATING_TREND.read(store)) == [("A", 7, DAY, 26, Decimal("3.71"))]
-    assert len(store.paths(ratings.RATING_TREND.name)) == 3
+    assert rows_of(store["rating_trend"]) == [("A", 7, DAY, 26, Decimal("3.71"))]
+    assert len(store.paths(ratings.RATING_TREND.log)) == 2
 
 
 def test_lateness_is_judged_by_the_event_and_not_by_the_batch(rig, product):
@@ -118,7 +118,7 @@ def test_lateness_is_judged_by_the_event_and_not_by_the_batch(rig, product):
         [event(3, at=START + 23 * HOUR, rating=2), from_fast_clock],
         [event(4, at=START + 12 * HOUR, delay=24 * HOUR), event(5, at=START + 12 * HOUR, delay=24 * HOUR + MINUTE)],
     )
-    days = activity.DAILY_GROUP_RATINGS.read(rig.run_with_stops(activity.keep_daily_group_ratings, events, product))
+    days = rig.run_with_stops(activity.keep_daily_group_ratings, events, product)["daily_group_ratings"]
     assert rows_of(days, "event_date", "n_reviews", "avg_rating") == [(DAY, 2, 3.5), (DAY + WEEK, 1, 5.0)]
 
 
@@ -137,14 +137,14 @@ def test_a_late_event_joins_two_sessions_and_old_sessions_close(rig):
     assert rows_of(activity.OPEN_SESSIONS.read(store)) == [("c", START + WEEK, START + WEEK, 1, 0)]
 
 
-def test_a_customer_returns_to_the_top_with_all_earlier_reviews(spark, rig, product):
+def test_a_customer_returns_to_the_top_with_all_earlier_reviews(rig, product):
     events = rig.feed(
         "review_feed",
         [event(1), event(2), event(3, customer=None)],
         [event(4, customer=None), event(5, review_id=1, asin="B")],
         [event(6, customer=None), event(7, asin="unknown")],
     )
-    store = rig.run_with_stops(leaders.keep_top_reviewers, events, product, frame(spark, "review_feed", []), k=1)
+    store = rig.run_with_stops(leaders.keep_top_reviewers, events, product, k=1)
     assert rows_of(leaders.TOP_REVIEWERS.read(store)) == [("Book", 1, None, 3)]
 
 
@@ -173,5 +173,35 @@ def test_a_held_review_takes_the_earliest_sighting_in_reach_however_late_it_come
         [sighting(4, "X", at=START - WEEK), sighting(3, "X", at=START - WEEK, group=None)],
     )
     store = rig.run_with_stops(awaiting.match_reviews_to_products, reviews, sightings, product)
-    matches = rows_of(awaiting.HELD_REVIEWS.read(store), "event_id", "product_event_id", "group_name")
+    matches = rows_of(store["held_review"], "event_id", "product_event_id", "group_name")
     assert matches == [(1, 3, None), (2, None, None), (5, 2, "Book")]
+
+
+def test_the_published_table_has_one_current_row_per_product_after_every_batch(spark, rig):
+    review = frame(spark, "review", [(1, "A", "c", DAY, 1), (1_000_000, "A", "c", DAY, 3)])
+    batches = [[], [event(1, asin="B")], [event(2, review_id=1_000_000, asin="B", rating=2)]]
+    for batch, expected in zip(batches, ([("A", 2, 2.0)], [("A", 1, 3.0), ("B", 1, 5.0)], [("B", 2, 3.5)])):
+        store = rig.run(ratings.keep_product_stats, rig.feed("review_feed", batch), review)
+        assert rows_of(store["product_stats"], "asin", "n_reviews", "avg_rating") == expected
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ratings.keep_product_stats,
+        ratings.keep_rating_trend,
+        intake.take_in_reviews,
+        activity.keep_daily_group_ratings,
+        leaders.keep_top_reviewers,
+        awaiting.match_reviews_to_products,
+    ],
+)
+def test_a_batch_does_not_shuffle_the_stored_table_even_without_broadcasts(cluster_like, rig, job):
+    stored = cluster_like.range(20_000).selectExpr(
+        "id AS review_id", "string(id) AS asin", "'Book' AS group_name", "curdate() AS review_date", "3 AS rating"
+    )
+    sightings = [rig.feed("product_feed")] if job is awaiting.match_reviews_to_products else []
+    rig.run(job, rig.feed("review_feed", [event(1, asin="1")]), *sightings, stored)
+    before = rows_shuffled(cluster_like)
+    rig.run(job, rig.feed("review_feed", [event(n, asin=str(n)) for n in range(2, 12)]), *sightings, stored)
+    assert 0 < sum(n_rows for stage, n_rows in rows_shuffled(cluster_like).items() if stage not in before) < 500
