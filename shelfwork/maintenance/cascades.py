@@ -10,32 +10,40 @@ from pyspark.sql import functions as F
 from shelfwork.operators.hierarchy import ancestry
 from shelfwork.operators.joins import rows_with_keys, spread_join
 from shelfwork.operators.scratch import materialize
+from shelfwork.schema import CATALOG_TABLES
 from shelfwork.sources.store import Store
 
-# The columns that name a product: the count they are reported as, and a column that varies within a product.
-_ASIN_COLUMNS = (
-    ("review", "asin", "n_reviews", "review_id"),
-    ("product_category", "asin", "n_links", "category_id"),
-    ("product_similar", "asin", "n_edges_out", "similar_asin"),
-    ("product_similar", "similar_asin", "n_edges_in", "asin"),
-)
+# The columns that name a product, in whatever table.
+_ASIN_COLUMNS = ("asin", "similar_asin")
+
+_REPORTED_COUNTS = {
+    "n_reviews": ("review", "asin"),
+    "n_links": ("product_category", "asin"),
+    "n_edges_out": ("product_similar", "asin"),
+    "n_edges_in": ("product_similar", "similar_asin"),
+}
 
 
 def delete_products(store: Store, requests: DataFrame) -> Store:
-    """Delete each requested ``asin`` with its reviews, its links and its edges in both directions.
+    """Delete each requested ``asin`` from every table: reviews, links, edges, waiting edges and derived rows.
 
-    ``deleted_products`` records how many rows of each kind went with each product.
+    Only ``deleted_products`` names them afterwards, with how many rows of each kind went with each product.
     """
     product = store["product"]
     doomed = materialize(product.join(_requested(requests, "asin"), "asin", "left_semi").select("asin", "product_id"))
 
-    remaining = {"product": product.join(doomed, "asin", "left_anti").select(product.columns)}
+    remaining = {}
+    for table in filter(store.__contains__, {*CATALOG_TABLES, "pending_similar", *store.tables}):
+        stored = store[table]
+        for column in set(_ASIN_COLUMNS) & set(stored.columns):
+            rows, keys = remaining.get(table, stored), doomed.selectExpr(f"asin AS {column}")
+            kept = spread_join(rows, keys, column, "left_anti", by=stored.columns[:2], keys_like=stored)
+            remaining[table] = kept.select(stored.columns)
+
     deleted = doomed
-    for table, column, count, varying in _ASIN_COLUMNS:
-        stored, keys = store[table], doomed.selectExpr(f"asin AS {column}")
-        kept = spread_join(remaining.get(table, stored), keys, column, "left_anti", by=varying, keys_like=stored)
-        remaining[table] = kept.select(stored.columns)
-        deleted = deleted.join(_mentions(stored, keys).toDF("asin", count), "asin", "left").fillna(0, [count])
+    for count, (table, column) in _REPORTED_COUNTS.items():
+        mentions = _mentions(store[table], doomed.selectExpr(f"asin AS {column}"))
+        deleted = deleted.join(mentions.toDF("asin", count), "asin", "left").fillna(0, [count])
     return store.stage({**remaining, "deleted_products": deleted}).commit()
 
 

@@ -10,16 +10,17 @@ from shelfwork.sources.store import Store
 
 
 def refresh_product_stats(store: Store) -> Store:
-    """Publish ``product_with_stats``: each product with statistics of its links and reviews as they are now.
+    """Publish ``product`` with the statistics of its links, as ``n_category_paths``, and reviews as they are now.
 
     The statistics that a load stores describe a product's first dump record and go stale after it.
     """
     product = store["product"].select("product_id", "asin", *PRODUCT_FIELDS)
-    links = store["product_category"].groupBy("asin").agg(F.expr("count(*) AS n_categories"))
+    links = store["product_category"].groupBy("asin").agg(F.expr("count(*) AS n_category_paths"))
     reviews = store["review"].groupBy("asin").agg(*rating_totals())
-    counts = ["n_categories", "n_reviews", "n_low_reviews"]
+    counts = ["n_category_paths", "n_reviews", "n_low_reviews"]
     joined = product.join(links, "asin", "left").join(reviews, "asin", "left").fillna(0, counts)
-    return store.stage({"product_with_stats": joined.select(*product.columns, *counts, mean_rating())}).commit()
+    refreshed = joined.select(*product.columns, *(F.col(name).cast("int") for name in counts), mean_rating())
+    return store.stage({"product": refreshed}).commit()
 
 
 def collapse_repeated_reviews(store: Store) -> Store:

@@ -5,9 +5,9 @@ Each job writes its tables to a scratch branch, so the folder itself does not ch
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwork.maintenance import cascades, constraints, derived, upserts
+from shelfwork.maintenance import cascades, constraints, derived, history, repair, upserts
 from shelfwork.operators.ranking import union_all
-from shelfwork.schema import CATALOG_TABLES, PRODUCT_FIELDS, PRODUCT_STATS
+from shelfwork.schema import CATALOG_TABLES, PRODUCT_STATS
 from shelfwork.sources.store import Store, scratch_branch
 
 
@@ -47,7 +47,20 @@ def cascade_delete_categories(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_product_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Every product's category and review statistics, recomputed from the stored tables."""
     refreshed = derived.refresh_product_stats(scratch_branch(spark, folder))
-    return refreshed["product_with_stats"].drop("product_id", *PRODUCT_FIELDS)
+    return refreshed["product"].selectExpr(
+        "asin", "bigint(n_category_paths) AS n_categories", "bigint(n_reviews)", "bigint(n_low_reviews)", "avg_rating"
+    )
+
+
+def repair_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that a repair sets aside, with the rule that each breaks."""
+    return repair.rows_set_aside(repair.repair_catalog(scratch_branch(spark, folder)))
+
+
+def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's versions of title, group and sales rank under the product feed, and when each held."""
+    store = scratch_branch(spark, folder)
+    return history.publish_product_history(store, store["product_feed"])["product_history"]
 
 
 def collapse_repeated_reviews(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,3 +88,46 @@ PUBLISH_REVIEWS_WITH_PRODUCT = """
 SELECT review.*, title, group_name, sales_rank, year(review_date)::INT AS review_year
 FROM review JOIN product USING (asin)
 """
+
+REPAIR_CATALOG = """
+WITH RECURSIVE lost(category_id) AS (
+    SELECT category_id FROM category WHERE parent_id NOT IN (SELECT category_id FROM category)
+    UNION SELECT category.category_id FROM category JOIN lost ON parent_id = lost.category_id),
+categories AS (SELECT category_id FROM category ANTI JOIN lost USING (category_id)),
+asins AS (SELECT asin FROM product WHERE len(asin) <= 20 AND len(group_name) <= 50),
+judged(table_name, rule_name, id, asin, similar_asin) AS (
+    SELECT 'product', CASE
+        WHEN len(asin) > 20 OR len(group_name) > 50 THEN 'max_length'
+        WHEN row_number() OVER (PARTITION BY asin, len(group_name) > 50 ORDER BY product_id) > 1 THEN 'primary_key'
+    END, product_id, asin, NULL::VARCHAR FROM product
+    UNION ALL SELECT 'category', 'foreign_key', category_id, NULL, NULL FROM lost
+    UNION ALL SELECT 'review', CASE
+        WHEN len(asin) > 20 OR len(customer_id) > 20 THEN 'max_length'
+        WHEN asin IS NOT NULL AND asin NOT IN (FROM asins) THEN 'foreign_key'
+    END, review_id, asin, NULL FROM review
+    UNION ALL SELECT 'product_category', CASE
+        WHEN len(asin) > 20 THEN 'max_length'
+        WHEN asin NOT IN (FROM asins) OR category_id NOT IN (FROM categories) THEN 'foreign_key'
+        WHEN row_number() OVER (PARTITION BY asin, category_id) > 1 THEN 'primary_key'
+    END, category_id, asin, NULL FROM product_category
+    UNION ALL SELECT 'product_similar', CASE
+        WHEN len(asin) > 20 OR len(similar_asin) > 20 THEN 'max_length'
+        WHEN asin = similar_asin THEN 'no_self_edge'
+        WHEN asin NOT IN (FROM asins) OR similar_asin NOT IN (FROM asins) THEN 'foreign_key'
+        WHEN row_number() OVER (PARTITION BY asin, similar_asin) > 1 THEN 'primary_key'
+    END, NULL, asin, similar_asin FROM product_similar)
+FROM judged WHERE rule_name IS NOT NULL
+"""
+
+PRODUCT_HISTORY = """
+WITH events AS (
+    SELECT DISTINCT ON (asin, event_time) asin, title, group_name, sales_rank, event_time AS valid_from
+    FROM product_feed WHERE title IS NOT NULL AND len(asin) <= 20 AND len(group_name) <= 50 ORDER BY event_id DESC),
+states AS (FROM events UNION ALL SELECT asin, title, group_name, sales_rank, NULL FROM product),
+versions AS (
+    FROM states QUALIFY (title, group_name, sales_rank) IS DISTINCT FROM
+        lag((title, group_name, sales_rank)) OVER (PARTITION BY asin ORDER BY valid_from NULLS FIRST))
+SELECT asin, row_number() OVER in_time AS version_no, title, group_name, sales_rank, valid_from,
+    lead(valid_from) OVER in_time AS valid_to
+FROM versions WINDOW in_time AS (PARTITION BY asin ORDER BY valid_from NULLS FIRST)
+"""

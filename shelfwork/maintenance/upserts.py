@@ -16,7 +16,8 @@ from shelfwork.operators.scratch import materialize
 from shelfwork.schema import EVENT_ORDER, MAX_GROUP_LENGTH, MAX_KEY_LENGTH, PRODUCT_FIELDS
 from shelfwork.sources.store import Store
 
-_PRODUCT_REASON = f"""CASE
+# Why a product event is invalid, or null.
+PRODUCT_REASON = f"""CASE
     WHEN asin IS NULL OR title IS NULL OR group_name IS NULL THEN 'missing_field'
     WHEN length(asin) > {MAX_KEY_LENGTH} OR length(group_name) > {MAX_GROUP_LENGTH} THEN 'too_long'
 END"""
@@ -31,7 +32,7 @@ END"""
 def upsert_products(store: Store, feed: DataFrame) -> Store:
     """Update or insert each fed product. An update keeps its id and statistics; new ids go by asin."""
     product = store["product"]
-    events = feed.selectExpr("*", f"{_PRODUCT_REASON} AS reason")
+    events = feed.selectExpr("*", f"{PRODUCT_REASON} AS reason")
     latest = materialize(_latest_valid(events, "asin").select("asin", *PRODUCT_FIELDS))
     stored = rows_with_keys(product.drop(*PRODUCT_FIELDS), latest.select("asin"))
     matched = materialize(latest.join(stored, "asin", "left"))
@@ -56,7 +57,8 @@ def upsert_reviews(store: Store, feed: DataFrame) -> Store:
 
 def flag_unknown_products(events: DataFrame, product: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
     """Add ``unknown_product`` to distinct events: they name an asin, and it is not in ``product``."""
-    known = product.selectExpr("asin", "true AS known")
+    named = (events if keys_like is None else keys_like).select("asin")
+    known = rows_with_keys(product.select("asin"), named).selectExpr("asin", "true AS known")
     joined = spread_join(events, known, "asin", "left", by="event_id", keys_like=keys_like)
     return joined.selectExpr(*events.columns, "asin IS NOT NULL AND known IS NULL AS unknown_product")
 

@@ -3,11 +3,13 @@ from pathlib import Path
 
 import pytest
 
-from shelfwork.maintenance import cascades, derived, upserts
+from shelfwork.maintenance import cascades, derived, history, repair, upserts
 from shelfwork.maintenance.constraints import check_constraints
+from shelfwork.plans.deliveries import load_deliveries
+from shelfwork.plans.load import load_catalog
 from shelfwork.schema import CATALOG_TABLES
 from shelfwork.sources.store import Store
-from tests.sample_dump import HANDBOOK, PLAYER, RIVERS, TABLES, UNRANKED
+from tests.sample_dump import HANDBOOK, PLAYER, RIVERS, TABLES, UNRANKED, record, review_line, write_dump
 from tests.support import frame, rows_of, stop_at_commit, write_tables
 
 EARLY, LATE, DAY = datetime(2025, 1, 1), datetime(2025, 1, 2), date(2025, 1, 1)
@@ -97,3 +99,62 @@ def test_collapsing_copies_twice_removes_nothing_more(spark, store):
 def test_published_reviews_lie_in_one_folder_per_year(store):
     (folder,) = derived.publish_reviews_with_product(store).paths("review_with_product")
     assert {path.name for path in Path(folder).glob("*=*")} == {f"review_year={year}" for year in range(2001, 2005)}
+
+
+def test_a_deleted_product_stays_gone_when_its_waiting_target_is_delivered(spark, tmp_path):
+    dump = write_dump(
+        tmp_path / "dump", {"1.txt": "".join(record(asin, "similar: 1 X", review_line("c")) for asin in "AB")}
+    )
+    store = derived.publish_reviews_with_product(load_catalog(spark, dump, str(tmp_path / "catalog")))
+    cascades.delete_products(derived.refresh_product_stats(store), frame(spark, "removal_request", [(1, "A")]))
+    store = load_deliveries(spark, write_dump(tmp_path / "dump", {"2.txt": record("X")}), store.folder)
+
+    assert violations(store) == [] and rows_of(store["product_similar"]) == [("B", "X")]
+    assert [name for name in store.tables if any("A" in row for row in rows_of(store[name]))] == ["deleted_products"]
+    assert Path(*store.paths("review_with_product"), "review_year=2020").is_dir()
+
+
+def test_a_refresh_updates_the_product_table_itself(spark, store):
+    added = frame(spark, "review", [(98, PLAYER, "C1", DAY, 2), (99, PLAYER, "C1", DAY, None)])
+    store = derived.refresh_product_stats(store.stage({"review": added}).commit())
+    assert store["product"].dtypes == frame(spark, "product", []).dtypes
+    stats = rows_of(store["product"].where("n_reviews > 0"), "asin", "n_reviews", "n_low_reviews", "avg_rating")
+    assert stats == [(PLAYER, 2, 1, 2.0)]
+
+
+def test_a_repair_sets_dependent_rows_aside_and_a_second_one_nothing(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        product=[(1, "A", "", "g" * 51), (2, "A", "", "Book"), (3, "A", "", "Book"), (4, "B", "", "g" * 51)],
+        category=[(1, "Orphan", 99), (2, "Below it", 1), (3, "Loop", 4), (4, "Loop", 3)],
+        product_category=[("A", 2), ("A", 3), ("A", 3)],
+        product_similar=[("A", "B"), ("X", "X")],
+        review=[(1, None, None, DAY), (2, "B", "c" * 21, DAY), (3, "B", "c", DAY)],
+    )
+    repaired = repair.repair_catalog(Store.open(spark, folder))
+    assert rows_of(repair.rows_set_aside(repaired)) == [
+        *[("category", "foreign_key", category_id, None, None) for category_id in (1, 2)],
+        ("product", "max_length", 1, "A", None),
+        ("product", "max_length", 4, "B", None),
+        ("product", "primary_key", 3, "A", None),
+        ("product_category", "foreign_key", 2, "A", None),
+        ("product_category", "primary_key", 3, "A", None),
+        ("product_similar", "foreign_key", None, "A", "B"),
+        ("product_similar", "no_self_edge", None, "X", "X"),
+        ("review", "foreign_key", 3, "B", None),
+        ("review", "max_length", 2, "B", None),
+    ]
+    assert violations(repaired) == rows_of(repair.rows_set_aside(repair.repair_catalog(repaired))) == []
+
+
+def test_a_return_to_earlier_values_is_a_new_version(spark, store):
+    stored, last = TABLES["product"][0][1:5], datetime(2025, 1, 3)
+    events = [
+        (1, EARLY, LATE, *stored),
+        (2, LATE, LATE, RIVERS, "Outvoted", "Book", 1),
+        (3, LATE, LATE, *stored[:3], None),
+    ]
+    feed = frame(spark, "product_feed", [*events, (4, last, last, *stored), (5, last, last, RIVERS, None, "Book", 1)])
+    versions = history.publish_product_history(store, feed)["product_history"].where(f"asin = '{RIVERS}'")
+    found = rows_of(versions, "version_no", "sales_rank", "valid_from", "valid_to")
+    assert found == [(1, 500, None, LATE), (2, None, LATE, last), (3, 500, last, None)]
