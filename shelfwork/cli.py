@@ -10,13 +10,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.maintenance import cascades, constraints, derived, upserts
+from shelfwork.maintenance.history import publish_product_history
+from shelfwork.maintenance.repair import repair_catalog, rows_set_aside
 from shelfwork.plans import deliveries
 from shelfwork.plans.export import dump_to_reports, export_reports
 from shelfwork.plans.load import LoadRefused, control_totals, load_catalog
 from shelfwork.reports.queries import DEFAULT_ASIN
 from shelfwork.schema import CATALOG_TABLES
 from shelfwork.session import build_session
-from shelfwork.sources.dump_files import DEFAULT_ENCODING, read_dump, watch_dump_files
+from shelfwork.sources.dump_files import DEFAULT_ENCODING, watch_dump_files
 from shelfwork.sources.feeds import read_feed, stream_feed
 from shelfwork.sources.store import Store
 from shelfwork.streaming import activity, awaiting, intake, leaders, ratings
@@ -39,7 +41,7 @@ STREAMS = {
     "rating-trend": (ratings.keep_rating_trend, "review_feed", "review"),
     "daily-ratings": (activity.keep_daily_group_ratings, "review_feed", "product"),
     "sessions": (activity.keep_sessions, "review_feed"),
-    "top-reviewers": (leaders.keep_top_reviewers, "review_feed", "product", "past_review_events"),
+    "top-reviewers": (leaders.keep_top_reviewers, "review_feed", "product"),
     "top-sellers": (leaders.keep_top_sellers, "product_feed", "product"),
     "awaiting-product": (awaiting.match_reviews_to_products, "review_feed", "product_feed", "product"),
 }
@@ -74,11 +76,8 @@ def run(spark: SparkSession, dump: str, catalog: str, output: str, asin: str, pa
 
 def deliver(spark: SparkSession, dump: str, catalog: str, quarantine: bool, parent_scope: str, encoding: str) -> None:
     """Add the dump files that the catalog does not have yet."""
-    if quarantine:
-        lines = read_dump(spark, dump, encoding)
-        store = deliveries.merge_deliveries(Store.open(spark, catalog), lines, parent_scope=parent_scope)
-    else:
-        store = deliveries.load_deliveries(spark, dump, catalog, parent_scope=parent_scope, encoding=encoding)
+    options = {"quarantine": quarantine, "parent_scope": parent_scope, "encoding": encoding}
+    store = deliveries.load_deliveries(spark, dump, catalog, **options)
     store["ledger"].orderBy(["run_no", "file_name"], ascending=[False, True]).show(truncate=False)
 
 
@@ -99,6 +98,17 @@ def rebuild(spark: SparkSession, result: str, catalog: str) -> None:
     print(f"published version {REBUILDS[result](Store.open(spark, catalog)).version}")
 
 
+def history(spark: SparkSession, feed: str, catalog: str) -> None:
+    """Publish the versions that the stored products go through under a feed of sightings."""
+    store = publish_product_history(Store.open(spark, catalog), read_feed(spark, feed, "product_feed"))
+    print(f"published {store['product_history'].count()} product versions")
+
+
+def repair(spark: SparkSession, catalog: str) -> None:
+    """Set aside the rows that break a constraint, with all that depends on them."""
+    rows_set_aside(repair_catalog(Store.open(spark, catalog))).groupBy("table_name", "rule_name").count().show()
+
+
 def check(spark: SparkSession, catalog: str) -> int:
     """Show the constraints that the catalog breaks, and fail if there are any."""
     store = Store.open(spark, catalog)
@@ -114,11 +124,18 @@ def query(spark: SparkSession, name: str, catalog: str, asin: str, save: str | N
     """Run one report, audit, graph job, estimate or model."""
     function = named_queries()[name]
     options = {"asin": asin} if "asin" in inspect.signature(function).parameters else {}
-    result = function(spark, catalog, **options)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show()
+    _present(function(spark, catalog, **options), save)
+
+
+def show(spark: SparkSession, stored: str, folder: str, save: str | None) -> None:
+    """Read the current rows of a table in a catalog or in a stream's output."""
+    _present(Store.open(spark, folder)[stored], save)
+
+
+def superseded(spark: SparkSession, folder: str) -> None:
+    """List the part folders that the current version no longer uses, for a retention job to clear away."""
+    for path in Store.open(spark, folder).superseded_paths():
+        print(path)
 
 
 def stream(
@@ -129,8 +146,6 @@ def stream(
     def source(name: str) -> DataFrame:
         if name == "dump_files":
             return watch_dump_files(spark, f"{inbox}/dump", batch_files)
-        if name == "past_review_events":
-            return read_feed(spark, f"{inbox}/review_feed", "review_feed")
         if name in CATALOG_TABLES:
             return Store.open(spark, catalog)[name]
         return stream_feed(spark, f"{inbox}/{name}", name, batch_files)
@@ -139,12 +154,18 @@ def stream(
     start(*map(source, inputs), output, every).awaitTermination()
 
 
+_WRITING_COMMANDS = (load, export, run, deliver, upsert, delete, rebuild, history, repair, stream)
+COMMANDS = (*_WRITING_COMMANDS, check, query, show, superseded)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     arguments = {
         "dump": {"help": "a dump file, or a folder or glob of them"},
         "catalog": {"help": "the catalog folder"},
         "output": {"help": "the folder to write to"},
+        "folder": {"help": "a catalog folder, or the output folder of a stream"},
+        "stored": {"metavar": "table", "help": "the name of a table in the folder"},
         "table": {"choices": UPSERTS},
         "feed": {"help": "a Parquet file or folder of events"},
         "kind": {"choices": DELETES},
@@ -167,7 +188,7 @@ def build_parser() -> argparse.ArgumentParser:
     }
     parser = argparse.ArgumentParser(prog="shelfwork", description="Product catalog and review analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for command in (load, export, run, deliver, upsert, delete, rebuild, check, query, stream):
+    for command in COMMANDS:
         subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters)[1:]:
@@ -184,8 +205,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except LoadRefused as refusal:
         print(f"load refused: {refusal}", file=sys.stderr)
         return 1
+    except FileNotFoundError as missing:
+        print(f"not found: {missing}", file=sys.stderr)
+        return 1
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         print(f"not found: {error.getMessageParameters()['path']}", file=sys.stderr)
         return 1
+
+
+def _present(rows: DataFrame, save: str | None) -> None:
+    if save:
+        rows.write.parquet(save)
+    else:
+        rows.show()

@@ -101,7 +101,8 @@ def nested_products(dump: Dump) -> DataFrame:
     This is the one shape in which a record must fit in a row; no load depends on it.
     """
     details = (
-        dump.lines.where("kind IN ('path', 'review')")
+        dump.lines_of(dump.sound_records)
+        .where("kind IN ('path', 'review')")
         .withColumns({"category_id": segment_ids("text"), "name": segment_names("text")})
         .selectExpr(
             *RECORD_KEY,

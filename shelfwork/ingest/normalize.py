@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from shelfwork.ingest import extract
 from shelfwork.ingest.dump import Dump
 from shelfwork.ingest.extract import ParentScope
+from shelfwork.operators.concurrent import side_by_side
 from shelfwork.operators.joins import spread_join
 from shelfwork.operators.numbering import running_totals
 from shelfwork.operators.ranking import first_per_key
@@ -17,49 +18,61 @@ from shelfwork.schema import PRODUCT_FIELDS, REVIEW_FIELDS
 
 
 def catalog_tables(dump: Dump, parent_scope: ParentScope = "record") -> dict[str, DataFrame]:
-    """All five tables by name, for a catalog that holds nothing but this dump."""
+    """The five tables of a catalog that holds nothing but this dump, and the edges that are left pending.
+
+    Each step that two of them start from is computed once.
+    """
+    steps = (in_reading_order(dump), extract.path_lines(dump), _checked_edges(dump))
+    records, paths, edges = side_by_side(dump.records.sparkSession, materialize, steps)
     return {
-        "product": products(dump),
-        "review": reviews(dump),
-        "category": categories(dump, parent_scope),
-        "product_category": category_links(dump),
-        "product_similar": similar_edges(dump),
+        "product": products(records),
+        "review": reviews(dump, records),
+        "category": categories(dump, parent_scope, paths),
+        "product_category": category_links(paths),
+        "product_similar": edges.where("resolves").drop("resolves"),
+        "pending_similar": edges.where("resolves IS NULL").drop("resolves"),
     }
 
 
-def numbered_products(dump: Dump, last_id: int = 0) -> DataFrame:
-    """Every sound record as a product row, with ids that count on from ``last_id`` in reading order."""
-    records = _in_reading_order(dump, n_earlier="1")
-    return extract.product_stats(records, f"{last_id} + n_earlier + 1 AS product_id", "asin", *PRODUCT_FIELDS)
+def in_reading_order(dump: Dump) -> DataFrame:
+    """The sound records, each with the number of such records and of their reviews that come before it."""
+    earlier = {"n_earlier_records": "1", "n_earlier_reviews": "n_reviews"}
+    return running_totals(dump.sound_records, ["file_name", "block"], ["record_no"], **earlier)
+
+
+def numbered_products(records: DataFrame, last_id: int = 0) -> DataFrame:
+    """Every record ``in_reading_order`` as a product row, with ids that count on from ``last_id``."""
+    return extract.product_stats(records, f"{last_id} + n_earlier_records + 1 AS product_id", "asin", *PRODUCT_FIELDS)
 
 
-def products(dump: Dump, last_id: int = 0) -> DataFrame:
-    """The first record of each asin. A repeated record uses up an id, so ids have gaps."""
-    return first_per_key(numbered_products(dump, last_id), ["asin"], ["product_id"])
+def products(records: DataFrame, last_id: int = 0) -> DataFrame:
+    """The first record ``in_reading_order`` of each asin. A repeated record uses up an id, so ids have gaps."""
+    return first_per_key(numbered_products(records, last_id), ["asin"], ["product_id"])
 
 
-def reviews(dump: Dump, last_id: int = 0) -> DataFrame:
-    """Every review line, also of repeated records, with gapless ids that count on from ``last_id``."""
-    lines = extract.review_lines(dump, _in_reading_order(dump, n_earlier="n_reviews"), "n_earlier")
-    return lines.selectExpr(f"{last_id} + n_earlier + review_no AS review_id", *REVIEW_FIELDS)
+def reviews(dump: Dump, records: DataFrame, last_id: int = 0) -> DataFrame:
+    """Every review line of the records ``in_reading_order``, with gapless ids that count on from ``last_id``."""
+    lines = extract.review_lines(dump, records, "n_earlier_reviews")
+    return lines.selectExpr(f"{last_id} + n_earlier_reviews + review_no AS review_id", *REVIEW_FIELDS)
 
 
-def categories(dump: Dump, parent_scope: ParentScope = "record") -> DataFrame:
+def categories(dump: Dump, parent_scope: ParentScope = "record", paths: DataFrame | None = None) -> DataFrame:
     """Each category with the name and parent of its first sighting, so no cycle can form."""
-    return first_sightings(dump, parent_scope).select("category_id", "name", "parent_id")
+    return first_sightings(dump, parent_scope, paths).select("category_id", "name", "parent_id")
 
 
-def first_sightings(dump: Dump, parent_scope: ParentScope = "record") -> DataFrame:
-    """The earliest path segment that names each category, with its parent."""
+def first_sightings(dump: Dump, parent_scope: ParentScope = "record", paths: DataFrame | None = None) -> DataFrame:
+    """The earliest path segment that names each category, with its parent. ``paths`` are the dump's path lines."""
+    paths = extract.path_lines(dump) if paths is None else paths
     # Products share few distinct paths, so only the first copy of each is cut into segments.
-    paths = first_per_key(extract.path_lines(dump).drop("asin"), ["text"], ["file_name", "path_seq"])
-    firsts = first_per_key(extract.path_segments(paths), ["category_id"], ["file_name", "path_seq", "depth"])
+    distinct = first_per_key(paths.drop("asin"), ["text"], ["file_name", "path_seq"])
+    firsts = first_per_key(extract.path_segments(distinct), ["category_id"], ["file_name", "path_seq", "depth"])
     return extract.with_parents(dump, materialize(firsts), parent_scope)
 
 
-def category_links(dump: Dump) -> DataFrame:
-    """The distinct links from products to the last category of their paths."""
-    return extract.leaf_categories(dump).select("asin", "category_id").distinct()
+def category_links(paths: DataFrame) -> DataFrame:
+    """The distinct links from products to the last category of their path lines."""
+    return paths.selectExpr("asin", "leaf_id AS category_id").distinct()
 
 
 def similar_edges(dump: Dump) -> DataFrame:
@@ -67,11 +80,6 @@ def similar_edges(dump: Dump) -> DataFrame:
     return resolvable_similar(listed_similar(dump), _asins(dump))
 
 
-def pending_edges(dump: Dump) -> DataFrame:
-    """The distinct similar-product edges that ``similar_edges`` leaves out."""
-    return dangling_similar(listed_similar(dump), _asins(dump))
-
-
 def listed_similar(dump: Dump) -> DataFrame:
     """The distinct similar-product edges that the dump states, whether or not their targets exist."""
     return extract.similar_mentions(dump).select("asin", "similar_asin").distinct()
@@ -96,5 +104,7 @@ def _by_target(edges: DataFrame, product: DataFrame, how: str) -> DataFrame:
     return spread_join(edges, targets, "similar_asin", how, by="asin").select(edges.columns)
 
 
-def _in_reading_order(dump: Dump, **weights: str) -> DataFrame:
-    return running_totals(dump.sound_records, ["file_name", "block"], ["record_no"], **weights)
+def _checked_edges(dump: Dump) -> DataFrame:
+    targets = _asins(dump).selectExpr("asin AS similar_asin", "true AS resolves")
+    checked = spread_join(listed_similar(dump), targets, "similar_asin", "left", by="asin")
+    return checked.select("asin", *targets.columns)

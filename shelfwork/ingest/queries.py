@@ -63,12 +63,13 @@ def parse_nested_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_products(spark: SparkSession, folder: str) -> DataFrame:
     """The product table that the dump amounts to."""
-    return normalize.products(_dump(spark, folder))
+    return normalize.products(normalize.in_reading_order(_dump(spark, folder)))
 
 
 def load_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The review table that the dump amounts to."""
-    return normalize.reviews(_dump(spark, folder))
+    dump = _dump(spark, folder)
+    return normalize.reviews(dump, normalize.in_reading_order(dump))
 
 
 def load_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,9 +77,14 @@ def load_categories(spark: SparkSession, folder: str) -> DataFrame:
     return normalize.categories(_dump(spark, folder))
 
 
+def load_categories_by_path(spark: SparkSession, folder: str) -> DataFrame:
+    """The category hierarchy if each path stands alone, so that its root has no parent."""
+    return normalize.categories(_dump(spark, folder), "path")
+
+
 def load_product_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The links between the dump's products and categories."""
-    return normalize.category_links(_dump(spark, folder))
+    return normalize.category_links(extract.path_lines(_dump(spark, folder)))
 
 
 def load_similar_products(spark: SparkSession, folder: str) -> DataFrame:

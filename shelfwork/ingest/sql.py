@@ -144,6 +144,8 @@ LOAD_REVIEWS = f"{_DUMP} SELECT * FROM loaded_review"
 
 LOAD_CATEGORIES = f"{_DUMP} SELECT * FROM loaded_category"
 
+LOAD_CATEGORIES_BY_PATH = f"{_DUMP} SELECT category_id, name, path_parent_id AS parent_id FROM segments WHERE is_first"
+
 LOAD_PRODUCT_CATEGORIES = f"{_DUMP} SELECT * FROM loaded_product_category"
 
 LOAD_SIMILAR_PRODUCTS = f"{_DUMP} SELECT * FROM loaded_product_similar"

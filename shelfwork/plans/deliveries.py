@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.ingest import audits, normalize
 from shelfwork.ingest.dump import Dump, parse_dump
-from shelfwork.ingest.extract import ParentScope
+from shelfwork.ingest.extract import ParentScope, path_lines
+from shelfwork.operators.concurrent import side_by_side
 from shelfwork.operators.joins import missing_from
 from shelfwork.operators.numbering import largest_id
 from shelfwork.operators.ranking import union_all
@@ -24,20 +25,25 @@ def load_deliveries(
     dump_path: str,
     catalog_folder: str,
     *,
+    quarantine: bool = False,
     parent_scope: ParentScope = "record",
     encoding: str = DEFAULT_ENCODING,
 ) -> Store:
     """Load the files at ``dump_path`` that are not in the ledger yet. One faulty record refuses its file.
 
-    If files arrive in the order of their names, the tables end up as one full load of them would be.
+    With ``quarantine`` it is set aside alone, and files that were refused before are taken up again. No other file
+    is read. If files arrive in the order of their names, the tables end up as one full load of them would be.
     """
     store = Store.open(spark, catalog_folder)
     listed = list_dump_files(spark, dump_path)
-    names = ledger.unhandled(store, listed)
+    names = ledger.unhandled(store, listed, retry_refused=quarantine)
     if not names and "ledger" in store:
         return store
 
-    dump = parse_dump(read_dump_files(spark, [listed[name] for name in names], encoding))
+    lines = read_dump_files(spark, [listed[name] for name in names], encoding)
+    if quarantine:
+        return merge_deliveries(store, lines, parent_scope=parent_scope)
+    dump = parse_dump(lines)
     refused = dump.faulty_records.selectExpr("file_name", "'refused' AS status").distinct()
     files = ledger.as_files(spark, names).join(refused, "file_name", "left").fillna("loaded", ["status"])
     # Repeated records at the end of the last run used up ids beyond the largest stored one.
@@ -76,12 +82,13 @@ def _append(store: Store, dump: Dump, files: DataFrame, last_product_id: int, pa
 
     run_no = store.notes.get("run_no", 0) + 1
     last_review_id = largest_id(store.get("review"), "review_id")
+    records, paths = side_by_side(store.spark, materialize, (normalize.in_reading_order(dump), path_lines(dump)))
     staged = store.stage(
         appended={
-            "product": unstored("product", normalize.products(dump, last_product_id), "asin"),
-            "review": normalize.reviews(dump, last_review_id),
-            "category": unstored("category", normalize.categories(dump, parent_scope), "category_id"),
-            "product_category": unstored("product_category", normalize.category_links(dump), "asin", "category_id"),
+            "product": unstored("product", normalize.products(records, last_product_id), "asin"),
+            "review": normalize.reviews(dump, records, last_review_id),
+            "category": unstored("category", normalize.categories(dump, parent_scope, paths), "category_id"),
+            "product_category": unstored("product_category", normalize.category_links(paths), "asin", "category_id"),
             "ledger": ledger.entries(files, audits.file_accounts(dump, store.get("product")), run_no, last_review_id),
         }
     )

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwork.sources.store import Store
 
 
-def unhandled(store: Store, file_names: Iterable[str]) -> list[str]:
-    """Those of the listed files that no run has loaded or refused yet."""
-    new_files = as_files(store.spark, file_names).join(store.get("ledger"), "file_name", "left_anti")
+def unhandled(store: Store, file_names: Iterable[str], retry_refused: bool = False) -> list[str]:
+    """Those of the listed files that no run has loaded yet, nor refused unless ``retry_refused``."""
+    handled = store.get("ledger").where("status = 'loaded'" if retry_refused else "true")
+    new_files = as_files(store.spark, file_names).join(handled, "file_name", "left_anti")
     return sorted(row.file_name for row in new_files.collect())
 
 

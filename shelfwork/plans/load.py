@@ -9,7 +9,7 @@ from shelfwork.maintenance.constraints import check_constraints
 from shelfwork.operators.ranking import union_all
 from shelfwork.plans import ledger
 from shelfwork.schema import CATALOG_TABLES
-from shelfwork.sources.dump_files import DEFAULT_ENCODING, list_dump_files, read_dump_files
+from shelfwork.sources.dump_files import DEFAULT_ENCODING, LoadRefused, list_dump_files, read_dump_files
 from shelfwork.sources.store import Store
 
 PROBLEMS_IN_MESSAGE = 10
@@ -23,10 +23,6 @@ _CHECK_FIGURES = {
 }
 
 
-class LoadRefused(Exception):
-    """The dump cannot be loaded. The catalog is as it was."""
-
-
 def load_catalog(
     spark: SparkSession,
     dump_path: str,
@@ -53,7 +49,7 @@ def load_catalog(
 
     files = ledger.as_files(spark, listed).selectExpr("file_name", "'loaded' AS status")
     accounts = audits.file_accounts(dump)
-    records_of_load = {"ledger": ledger.entries(files, accounts), "pending_similar": normalize.pending_edges(dump)}
+    records_of_load = {"ledger": ledger.entries(files, accounts)}
     if quarantine:
         records_of_load |= {"quarantine": audits.quarantined_lines(dump), "file_accounts": accounts}
     staged = store.stage(normalize.catalog_tables(dump, parent_scope) | records_of_load)

@@ -6,41 +6,63 @@ a table of lines. Lines may end in LF, CRLF or CR, and files may be compressed.
 
 import re
 from collections.abc import Iterable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.operators.numbering import in_blocks
+from shelfwork.operators.ranking import union_all
+from shelfwork.sources import filesystem
 from shelfwork.sources.feeds import arrival_options
 
 DEFAULT_ENCODING = "ISO-8859-1"
 
+# The n-th block of a gzip file has 2n - 1 times this many lines, so a small file spreads and a large one has few.
+FIRST_BLOCK_LINES = 1000
+
 # A file keeps its name, and with that its place in the reading order, when it is compressed.
 _COMPRESSION_SUFFIX = r"\.(gz|bz2)$"
 
+# What writers leave beside their files: commit markers, checksums and uploads in progress.
+_MARKER = re.compile(r"_SUCCESS|_(started|committed)_\d+|\..*\.crc|.*\._COPYING_")
+
+
+class LoadRefused(ValueError):
+    """The dump cannot be loaded. The catalog is as it was."""
+
 
 def list_dump_files(spark: SparkSession, path: str) -> dict[str, str]:
-    """The address of each file that a file name, folder or glob covers, by ``file_name``."""
+    """The address of each file that a file name, folder or glob covers, by ``file_name``.
+
+    Spark's readers pass over a name that starts with an underscore or a dot. Such a file raises ``LoadRefused``,
+    unless it is a writer's marker, so that no load goes through without it.
+    """
     files: dict[str, str] = {}
-    for address in map(unquote, spark.read.text(path).inputFiles()):
+    for address in filesystem.list_files(spark.sparkContext, path):
         name = re.sub(_COMPRESSION_SUFFIX, "", address.rpartition("/")[2])
+        if _MARKER.fullmatch(name):
+            continue
+        if name.startswith(("_", ".")):
+            raise LoadRefused(f"{address} would be skipped as a hidden file; rename it or move it away")
         if files.setdefault(name, address) != address:
-            raise ValueError(f"dump files are told apart by name, but {files[name]} and {address} share one")
+            raise LoadRefused(f"dump files are told apart by name, but {files[name]} and {address} share one")
     return files
 
 
 def read_dump(spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """The lines of a dump file, or of all files in a folder or glob."""
-    if not list_dump_files(spark, path):
-        return _no_lines(spark)
-    return _decoded(spark.read.text(path), encoding)
+    return read_dump_files(spark, list_dump_files(spark, path).values(), encoding)
 
 
 def read_dump_files(spark: SparkSession, addresses: Iterable[str], encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """The lines of the files at these addresses, which are taken literally and not as globs."""
     literal = [re.sub(r"([\\*?\[\]{}])", r"\\\1", address) for address in addresses]
-    return _decoded(spark.read.text(literal), encoding) if literal else _no_lines(spark)
+    parts = []
+    if splittable := [address for address in literal if not address.endswith(".gz")]:
+        parts.append(_decoded(spark.read.text(splittable), encoding))
+    if gzipped := [address for address in literal if address.endswith(".gz")]:
+        parts.append(_dealt_out(_decoded(spark.read.text(gzipped), encoding)))
+    return union_all(*parts) if parts else _no_lines(spark)
 
 
 def watch_dump_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,6 +70,7 @@ def watch_dump_files(spark: SparkSession, folder: str, files_per_batch: int | No
 
     Streaming the lines themselves is not safe. When one file of a batch has a bracket or brace in its name,
     Spark lists the others twice, and repeated lines cannot be told from real ones as repeated addresses can.
+    A file under a hidden name counts as still being written, and is taken once it has been renamed.
     """
     reader = spark.readStream.format("binaryFile").options(**arrival_options(files_per_batch))
     files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(folder)
@@ -69,5 +92,17 @@ def _decoded(text: DataFrame, encoding: str) -> DataFrame:
     )
 
 
+def _dealt_out(lines: DataFrame) -> DataFrame:
+    """Cut files that one task has to decompress into blocks, so that many tasks parse them."""
+    # The lower 33 bits of this id count the rows of a partition.
+    numbered = lines.withColumn("index", F.expr(f"monotonically_increasing_id() % {2**33}"))
+    return (
+        numbered.withColumn("block", F.expr(f"floor(sqrt(index / {FIRST_BLOCK_LINES}))"))
+        .repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_name", "block")
+        .sortWithinPartitions("file_name", "index")
+        .drop("index")
+    )
+
+
 def _no_lines(spark: SparkSession) -> DataFrame:
     return spark.range(0).selectExpr("'' AS file_name", "id AS block", "'' AS line")

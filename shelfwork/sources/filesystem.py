@@ -30,6 +30,16 @@ def list_names(context: SparkContext, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def list_files(context: SparkContext, pattern: str) -> list[str]:
+    """The address of each file that a path or glob names, or that lies directly in a folder that it names."""
+    system, location = _resolve(context, pattern)
+    matches = system.globStatus(location)
+    if not matches:
+        raise FileNotFoundError(pattern)
+    found = (status for match in matches for status in system.listStatus(match.getPath()))
+    return sorted(status.getPath().toString() for status in found if status.isFile())
+
+
 def read_text(context: SparkContext, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(context, path)

@@ -4,7 +4,6 @@ import pytest
 
 from shelfwork.cli import main
 from shelfwork.sources.store import Store
-from shelfwork.streaming.leaders import TOP_REVIEWERS
 from tests.sample_dump import PLAYER, RECORDS, RIVERS, TABLES, record, write_dump
 from tests.support import rows_of, write_tables
 
@@ -56,4 +55,6 @@ def test_a_query_sees_an_earlier_delete(spark, catalog, tmp_path):
 def test_a_stream_catches_up_with_its_inbox(spark, catalog, tmp_path):
     write_tables(tmp_path / "inbox" / "review_feed", review_feed=[(1, NOW, NOW, 9, RIVERS, "C1", date(2025, 1, 1))])
     assert main(["stream", "top-reviewers", str(tmp_path / "inbox"), catalog, str(tmp_path / "live")]) == 0
-    assert rows_of(TOP_REVIEWERS.read(Store.open(spark, str(tmp_path / "live")))) == [("Book", 1, "C1", 1)]
+    assert main(["show", "top_reviewers", str(tmp_path / "live"), "--save", str(tmp_path / "rows")]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "rows"))) == [("Book", 1, "C1", 1)]
+    assert main(["show", "no_such_table", str(tmp_path / "live")]) == 1

@@ -10,10 +10,11 @@ from shelfwork.ingest.normalize import categories
 from shelfwork.plans.deliveries import load_deliveries, merge_deliveries
 from shelfwork.plans.load import LoadRefused, control_totals, load_catalog
 from shelfwork.schema import CATALOG_TABLES
+from shelfwork.sources import dump_files
 from shelfwork.sources.dump_files import read_dump
 from shelfwork.sources.store import Store
 from tests.sample_dump import PREAMBLE, RECORDS, RIVERS, TABLES, record, review_line, write_dump
-from tests.support import rows_of, settings, stop_at_commit, write_tables
+from tests.support import partition_sizes, rows_of, settings, stop_at_commit, write_tables
 
 # All faulty dump text in this file is corrupted on purpose.
 FAULTY_RECORD = record("BAD", "  2001-2-30 customer: C9 rating: 5 votes: 1 helpful: 1")
@@ -33,8 +34,12 @@ def tables_of(store: Store) -> dict:
 def test_records_that_span_many_splits_load_whole_and_in_order(cluster_like, tmp_path, monkeypatch):
     monkeypatch.setattr(dump_module, "LINES_PER_STRETCH", 3)
     dump = write_dump(tmp_path / "dump", {"dump.txt": (PREAMBLE + RECORDS).replace("\n", "\r\n")})
+    # The tiny splits are fixed by caching, so that they apply to the text and not to every table written from it.
     with settings(cluster_like, {"spark.sql.files.maxPartitionBytes": "61"}):
-        load_catalog(cluster_like, dump, str(tmp_path / "catalog"))
+        lines = read_dump(cluster_like, dump).cache()
+        assert len(partition_sizes(lines)) > 20
+    monkeypatch.setattr("shelfwork.plans.load.read_dump_files", lambda *_: lines)
+    load_catalog(cluster_like, dump, str(tmp_path / "catalog"))
     assert tables_of(Store.open(cluster_like, str(tmp_path / "catalog"))) == TABLES
 
 
@@ -155,3 +160,29 @@ def test_a_merge_keeps_stored_rows_and_a_rerun_adds_nothing(spark, tmp_path):
         "product_similar": [(RIVERS, "NEW")],
     }
     assert rows_of(store["quarantine"], "record_no") == 5 * [(2,)]
+
+
+def test_one_gzip_file_is_parsed_by_many_tasks_with_the_same_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dump_files, "FIRST_BLOCK_LINES", 1)
+    dump = tmp_path / "dump.txt.gz"
+    dump.write_bytes(gzip.compress((PREAMBLE + RECORDS).encode("latin-1")))
+    assert len(partition_sizes(read_dump(spark, str(dump)))) > 3
+    assert tables_of(load_catalog(spark, str(dump), str(tmp_path / "catalog"))) == TABLES
+
+
+@pytest.mark.parametrize("name", ["_2.txt", ".2.txt"])
+def test_a_file_with_a_hidden_name_refuses_the_load_and_a_marker_does_not(spark, tmp_path, name):
+    dump = write_dump(tmp_path / "dump", {"1.txt": record("A"), "_SUCCESS": "", "3.txt._COPYING_": "Id: 1"})
+    assert list(dump_files.list_dump_files(spark, dump)) == ["1.txt"]
+    with pytest.raises(LoadRefused, match=name):
+        load_catalog(spark, write_dump(tmp_path / "dump", {name: record("B")}), str(tmp_path / "catalog"))
+
+
+def test_a_delivery_with_quarantine_reads_no_loaded_file(spark, tmp_path):
+    dump, catalog = write_dump(tmp_path / "dump", {"2.txt": DELIVERIES["2.txt"]}), str(tmp_path / "catalog")
+    (tmp_path / "dump" / "1.txt.gz").write_bytes(gzip.compress(record("A").encode()))
+    load_deliveries(spark, dump, catalog)
+    (tmp_path / "dump" / "1.txt.gz").write_bytes(b"reading this would fail")
+    store = load_deliveries(spark, dump, catalog, quarantine=True)
+    assert rows_of(store["product"], "asin") == [("A",), ("X",)]
+    assert load_deliveries(spark, dump, catalog, quarantine=True) == store
