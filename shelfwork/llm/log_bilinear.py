@@ -42,7 +42,8 @@ class LogBilinear:
         return model
 
     def copy(self) -> "LogBilinear":
-        return LogBilinear(self.prior, self.shapes, self.values.copy(), self.squares.copy())
+        """A model to train further. The cast matters: ``np.add.at`` is ten times slower on unpickled arrays."""
+        return LogBilinear(self.prior, self.shapes, self.values.astype(np.float32), self.squares.astype(np.float32))
 
     def train(self, contexts: np.ndarray, classes: np.ndarray, random: np.random.Generator) -> None:
         """One pass in random order over ``classes[j]`` following the inputs ``contexts[:, j]``."""
