@@ -3,15 +3,19 @@
 In each table a vector lives in one cell, and visits that cell and its closest neighbours. A visitor is compared with
 the residents of lower id. Cells are cut into tiles of bounded size, each verified by one matrix product, and a tile
 hands on only link counts and a spanning forest, never its pairs.
+
+The vectors within half the threshold angle of a crowd's centre are all linked with each other. Such a clique is counted
+without comparisons, so that very many near copies of one vector cost no more than their number.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.llm.bloom import BlockedBloomFilter
@@ -19,7 +23,7 @@ from shelfwork.llm.components import label_components, lowest_reachable
 from shelfwork.llm.lattice import LatticeHash
 from shelfwork.llm.tasks import Columns, lists, map_groups, map_partitions
 from shelfwork.operators.joins import spread_join
-from shelfwork.operators.scratch import materialize
+from shelfwork.operators.scratch import materialize, materialize_and_measure
 
 THRESHOLD = 0.98
 HASHING = LatticeHash()
@@ -28,6 +32,7 @@ HASHING = LatticeHash()
 TILE_SIDE = 512
 
 _VECTORS_PER_STEP = 1024
+_ROUNDING = 1e-9
 
 
 def group_similar_embeddings(
@@ -47,10 +52,13 @@ def group_similar_embeddings(
         F.min("vec_id").alias("node"), F.count("*").alias("n_copies")
     )
     nodes = materialize(_with_cells(distinct, hashing))
-    tiles = _tiles(nodes, hashing, tile_side).join(nodes.drop("digest"), "node")
+    visits = materialize(_visits(nodes, hashing))
+    cliques = materialize(_cliques(nodes, visits, threshold, tile_side))
+    visits = visits.join(cliques.selectExpr("src AS node", "dst AS clique"), "node", "left")
+    tiles = _tiles(visits, tile_side).join(nodes.drop("digest"), "node")
     keys = ["label", "n_dimensions", "table", "cell", "row", "column"]
     verify = partial(_verify, hashing=hashing, threshold=threshold)
-    found = materialize(map_groups(tiles, keys, verify, "src long, dst long, n_links long"))
+    found = materialize(map_groups(tiles, keys, verify, "src long, dst long, n_links long")).union(cliques)
 
     counts = found.groupBy(F.col("src").alias("node")).agg(F.sum("n_links").alias("n_links"))
     labels = label_components(found.where("src != dst")).toDF("node", "lowest")
@@ -94,41 +102,86 @@ def _with_cells(nodes: DataFrame, hashing: LatticeHash) -> DataFrame:
     return map_partitions(nodes, locate, f"{given}, cells array<long>")
 
 
-def _tiles(nodes: DataFrame, hashing: LatticeHash, side: int) -> DataFrame:
-    """Which nodes each tile needs. A resident belongs to a row of its cell's tiles, and a visitor to a column."""
+def _visits(nodes: DataFrame, hashing: LatticeHash) -> DataFrame:
+    """The cells that each node probes, but for most of those in which nobody lives."""
     visits = nodes.select("node", "label", F.posexplode("cells")).selectExpr(
         "node",
         f"int(pos DIV {hashing.n_probes}) AS table",
         "xxhash64(label, table, col) AS cell",
         f"pos % {hashing.n_probes} = 0 AS is_home",
     )
-    visits = materialize(BlockedBloomFilter.of(visits.where("is_home"), "cell").screen(visits, "cell"))
-    meeting_places = visits.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(is_home) / {side}) AS n_rows"),
-        F.expr(f"ceil(count(*) / {side}) AS n_columns"),
+    return BlockedBloomFilter.of(visits.where("is_home"), "cell").screen(visits, "cell")
+
+
+def _cliques(nodes: DataFrame, visits: DataFrame, threshold: float, side: int) -> DataFrame:
+    """Each member of a clique as ``src``, the clique's lowest node as ``dst``, and the member's ``n_links`` in it.
+
+    A crowd consists of the residents of cells that overfill a tile, where cells that share a resident count as one.
+    """
+    homes = visits.where("is_home")
+    cells = homes.groupBy("cell").agg(F.min("node").alias("leader"), F.count("*").alias("n_residents"))
+    crowded, n_crowded = materialize_and_measure(cells.where(f"n_residents > {side}"), "count(*)")
+    if not n_crowded:
+        return crowded.selectExpr("leader AS src", "leader AS dst", "0L AS n_links")
+    followers = materialize(homes.join(crowded, "cell").groupBy("node").agg(F.collect_set("leader").alias("leaders")))
+    ties = materialize(followers.selectExpr("explode(leaders) AS src", "array_min(leaders) AS dst").distinct())
+    crowds = followers.selectExpr("node", "array_min(leaders) AS leader")
+    crowds = materialize(
+        spread_join(crowds, label_components(ties).toDF("leader", "lowest"), "leader", "left", by="node")
+        .join(nodes, "node")
+        .selectExpr("node", "n_copies", "coalesce(lowest, leader) AS crowd", "cast(embedding AS array<double>) vector")
+        .withColumn("norm", F.sqrt(_dot("vector", "vector")))
+    )
+    centres = (
+        crowds.select("crowd", "norm", F.posexplode("vector"))
+        .groupBy("crowd", "pos")
+        .agg(F.expr("avg(try_divide(col, norm)) AS mean"))
+        .groupBy("crowd")
+        .agg(F.expr("sort_array(collect_list(struct(pos, mean))).mean AS centre"))
+    )
+    cosine = F.try_divide(_dot("vector", "centre"), F.col("norm") * F.sqrt(_dot("centre", "centre")))
+    is_central = cosine.between(sqrt((1 + threshold) / 2) + _ROUNDING, 1 + _ROUNDING)
+    members = spread_join(crowds, materialize(centres), "crowd", by="node").where(is_central)
+    members = materialize(members.select("crowd", "node", "n_copies"))
+    totals = members.groupBy("crowd").agg(F.min("node").alias("dst"), F.sum("n_copies").alias("n_vectors"))
+    joined = spread_join(members, materialize(totals), "crowd", by="node")
+    return joined.selectExpr("node AS src", "dst", "n_vectors - n_copies AS n_links")
+
+
+def _tiles(visits: DataFrame, side: int) -> DataFrame:
+    """Which nodes each tile needs. A resident belongs to a row of its cell's tiles, and a visitor to a column.
+
+    The members of cliques get the rows and columns below 0. Where a cell has only one clique, these never cross.
+    """
+    grids = visits.groupBy("cell").agg(
+        F.expr(f"ceil(count_if(is_home AND clique IS NULL) / {side}) AS row_end"),
+        F.expr(f"ceil(count_if(clique IS NULL) / {side}) AS column_end"),
+        F.expr(f"-ceil(count_if(is_home AND clique IS NOT NULL) / {side}) AS row_start"),
+        F.expr(f"-ceil(count(clique) / {side}) AS column_start"),
+        F.expr("if(min(clique) = max(clique), min(clique), NULL) AS only_clique"),
         F.expr("min(if(is_home, node, NULL)) < max(node) AS has_pair"),
     )
-    in_own_column = "transform(sequence(0, n_rows - 1), row -> struct(row, own_column AS column))"
-    in_own_row = "transform(sequence(0, n_columns - 1), column -> struct(own_row AS row, column))"
-    return (
-        visits.join(materialize(meeting_places.where("has_pair")), "cell")
-        .selectExpr("*", "pmod(xxhash64(node), n_rows) AS own_row", "pmod(xxhash64(node), n_columns) AS own_column")
-        .selectExpr("*", f"inline(array_union({in_own_column}, if(is_home, {in_own_row}, array()))) AS (row, column)")
-        .selectExpr(
-            *("node", "table", "cell", "row", "column"),
-            "is_home AND row = own_row AS resides",
-            "column = own_column AS visits",
-        )
+    placed = visits.join(materialize(grids.where("has_pair")), "cell")
+    for axis in ("row", "column"):
+        stripe = f"pmod(xxhash64(node), greatest(if(clique IS NULL, {axis}_end, -{axis}_start), 1))"
+        own = f"{stripe} + if(clique IS NULL, 0, {axis}_start)"
+        crossed = f"array_remove(sequence(if(clique = only_clique, 0, {axis}_start), {axis}_end), {axis}_end)"
+        placed = placed.selectExpr("*", f"{own} AS own_{axis}", f"{crossed} AS {axis}s")
+    visited = "transform(rows, row -> struct(row, own_column AS column))"
+    lived_in = "if(is_home, transform(columns, column -> struct(own_row AS row, column)), array())"
+    return placed.selectExpr("*", f"inline(array_union({visited}, {lived_in})) AS (row, column)").selectExpr(
+        *visits.columns, "row", "column", "is_home AND row = own_row AS resides", "column = own_column AS visits"
     )
 
 
 def _verify(tile: pa.Table, hashing: LatticeHash, threshold: float) -> Columns:
-    """Each linked node of a tile, the lowest that it reaches there, and its links that no earlier table has found."""
+    """Each linked node of a tile, the lowest that it reaches there, and its links that are counted nowhere else."""
     nodes, n_copies = tile["node"].to_numpy(), tile["n_copies"].to_numpy()
     units = _unit_vectors(tile["embedding"].combine_chunks())
     residents, visitors = np.flatnonzero(tile["resides"].to_numpy()), np.flatnonzero(tile["visits"].to_numpy())
     is_link = (units[residents] @ units[visitors].T >= threshold) & (nodes[residents, None] < nodes[visitors])
-    rows, columns = np.nonzero(is_link)
+    cliques = pc.coalesce(tile["clique"], tile["node"]).to_numpy()
+    rows, columns = np.nonzero(is_link & (cliques[residents, None] != cliques[visitors]))
     lower, higher = residents[rows], visitors[columns]
 
     cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), hashing.n_tables, hashing.n_probes)
@@ -145,3 +198,7 @@ def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
     vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _dot(left: str, right: str) -> Column:
+    return F.expr(f"aggregate(zip_with({left}, {right}, (x, y) -> x * y), 0D, (total, product) -> total + product)")

@@ -2,6 +2,7 @@ from math import inf, nan
 
 import numpy as np
 
+from shelfwork.llm import embedding_duplicates
 from shelfwork.llm.embedding_duplicates import group_similar_embeddings
 from shelfwork.llm.lattice import ROOTS, LatticeHash, nearest_points
 from tests.llm.corpus import lowest_connected, with_clashing_columns
@@ -39,9 +40,8 @@ def test_pairs_at_the_threshold_meet_and_unrelated_ones_do_not():
 def test_tiled_cells_count_every_link_once(cluster_like):
     random = np.random.default_rng(1)
     centres = random.normal(size=(60, 32))
-    vectors = np.vstack(
-        [centres[0] + random.normal(0, 0.13, (90, 32)), centres, centres[:9], 3 * centres[:2]]
-    ).astype(np.float32)
+    crowd = centres[0] + random.normal(0, np.linspace(0.01, 0.2, 90)[:, None], (90, 32))
+    vectors = random.permutation(np.vstack([crowd, centres, centres[:9], 3 * centres[:2]])).astype(np.float32)
     labels = (np.arange(len(vectors)) % 7 == 0).astype(int)
     units = unit(vectors.astype(float))
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
@@ -51,6 +51,20 @@ def test_tiled_cells_count_every_link_once(cluster_like):
     assert rows_of(grouped) == [(one, linked[one].sum() - 1, group, one == group) for one, group in groups.items()]
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_members(spark, monkeypatch):
+    tiles, n_placed = embedding_duplicates._tiles, []
+
+    def counting(*arguments):
+        n_placed.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(embedding_duplicates, "_tiles", counting)
+    vectors = 1 + np.random.default_rng(0).normal(0, 0.03, (4_000, 16))
+    rows = embeddings(spark, [(number, vector, 1) for number, vector in enumerate(vectors.tolist())])
+    assert set(rows_of(group_similar_embeddings(rows), "n_links", "component_id")) == {(3_999, 0)}
+    assert n_placed == [0]
+
+
 def test_odd_rows(spark):
     unusable = [(None, 1), ([], 1), ([0, 0], 1), ([1, None], 1), ([1, nan], 1), ([1, inf], 1), ([1, 0], None)] * 2
     rows = [(100 + number, *row) for number, row in enumerate(unusable)]
