@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from shelfwork.ingest import extract
 from shelfwork.ingest.dump import Dump
 from shelfwork.ingest.extract import ParentScope
-from shelfwork.operators.concurrent import side_by_side
 from shelfwork.operators.joins import spread_join
 from shelfwork.operators.numbering import running_totals
 from shelfwork.operators.ranking import first_per_key
@@ -17,27 +16,33 @@ from shelfwork.operators.scratch import materialize
 from shelfwork.schema import PRODUCT_FIELDS, REVIEW_FIELDS
 
 
-def catalog_tables(dump: Dump, parent_scope: ParentScope = "record") -> dict[str, DataFrame]:
-    """The five tables of a catalog that holds nothing but this dump, and the edges that are left pending.
+def record_tables(dump: Dump) -> dict[str, DataFrame]:
+    """``product`` and ``review`` for a catalog that holds nothing but this dump, from one numbering of its records."""
+    records = materialize(in_reading_order(dump))
+    return {"product": products(records), "review": reviews(dump, records)}
 
-    Each step that two of them start from is computed once.
-    """
-    steps = (in_reading_order(dump), extract.path_lines(dump), _checked_edges(dump))
-    records, paths, edges = side_by_side(dump.records.sparkSession, materialize, steps)
+
+def category_tables(dump: Dump, parent_scope: ParentScope = "record") -> dict[str, DataFrame]:
+    """That catalog's ``category`` and ``product_category``, from one pass over the path lines."""
+    paths = materialize(extract.path_lines(dump))
+    return {"category": categories(dump, parent_scope, paths), "product_category": category_links(paths)}
+
+
+def edge_tables(dump: Dump) -> dict[str, DataFrame]:
+    """That catalog's ``product_similar`` and ``pending_similar``, from one look-up of the targets."""
+    targets = _asins(dump).selectExpr("asin AS similar_asin", "true AS resolves")
+    edges = materialize(spread_join(listed_similar(dump), targets, "similar_asin", "left", by="asin"))
     return {
-        "product": products(records),
-        "review": reviews(dump, records),
-        "category": categories(dump, parent_scope, paths),
-        "product_category": category_links(paths),
-        "product_similar": edges.where("resolves").drop("resolves"),
-        "pending_similar": edges.where("resolves IS NULL").drop("resolves"),
+        "product_similar": edges.where("resolves").select("asin", "similar_asin"),
+        "pending_similar": edges.where("resolves IS NULL").select("asin", "similar_asin"),
     }
 
 
 def in_reading_order(dump: Dump) -> DataFrame:
     """The sound records, each with the number of such records and of their reviews that come before it."""
     earlier = {"n_earlier_records": "1", "n_earlier_reviews": "n_reviews"}
-    return running_totals(dump.sound_records, ["file_name", "block"], ["record_no"], **earlier)
+    records = dump.sound_records.drop("similar_asins", "similar_line", "path_count_line", "review_count_line")
+    return running_totals(records, ["file_name", "block"], ["record_no"], **earlier)
 
 
 def numbered_products(records: DataFrame, last_id: int = 0) -> DataFrame:
@@ -102,9 +107,3 @@ def _asins(dump: Dump) -> DataFrame:
 def _by_target(edges: DataFrame, product: DataFrame, how: str) -> DataFrame:
     targets = product.selectExpr("asin AS similar_asin")
     return spread_join(edges, targets, "similar_asin", how, by="asin").select(edges.columns)
-
-
-def _checked_edges(dump: Dump) -> DataFrame:
-    targets = _asins(dump).selectExpr("asin AS similar_asin", "true AS resolves")
-    checked = spread_join(listed_similar(dump), targets, "similar_asin", "left", by="asin")
-    return checked.select("asin", *targets.columns)

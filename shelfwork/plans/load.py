@@ -1,5 +1,7 @@
 """The full refresh: dump files in, five checked tables out, all or nothing."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.ingest import audits, normalize
@@ -47,13 +49,18 @@ def load_catalog(
     if not quarantine:
         _refuse_if_any(audits.record_faults(dump), "the dump holds faulty records")
 
-    files = ledger.as_files(spark, listed).selectExpr("file_name", "'loaded' AS status")
-    accounts = audits.file_accounts(dump)
-    records_of_load = {"ledger": ledger.entries(files, accounts)}
-    if quarantine:
-        records_of_load |= {"quarantine": audits.quarantined_lines(dump), "file_accounts": accounts}
-    staged = store.stage(normalize.catalog_tables(dump, parent_scope) | records_of_load)
+    def records_of_load() -> dict[str, DataFrame]:
+        files = ledger.as_files(spark, listed).selectExpr("file_name", "'loaded' AS status")
+        accounts = audits.file_accounts(dump)
+        set_aside = {"quarantine": audits.quarantined_lines(dump), "file_accounts": accounts} if quarantine else {}
+        return {"ledger": ledger.entries(files, accounts), **set_aside}
 
+    staged = store.stage_results(
+        partial(normalize.category_tables, dump, parent_scope),
+        partial(normalize.record_tables, dump),
+        partial(normalize.edge_tables, dump),
+        records_of_load,
+    )
     findings = check_constraints({name: staged[name] for name in CATALOG_TABLES})
     _refuse_if_any(findings.where("n_violations > 0"), "the tables break constraints")
     return staged.noting(run_no=1, last_product_id=dump.sound_records.count()).commit()

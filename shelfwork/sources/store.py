@@ -14,6 +14,8 @@ import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,6 +125,15 @@ class Store:
         written = list(side_by_side(self.spark, write, frames))
         return replace(self, tables={**self.tables, **dict(zip(frames, written))})
 
+    def stage_results(self, *jobs: Callable[[], Mapping[str, DataFrame]]) -> Store:
+        """Run independent jobs side by side, and stage the tables that each returns as soon as it does."""
+
+        def run(job: Callable[[], Mapping[str, DataFrame]]) -> dict[str, Any]:
+            frames = job()
+            return {name: table for name, table in self.stage(frames).tables.items() if name in frames}
+
+        return replace(self, tables=reduce(or_, side_by_side(self.spark, run, jobs), dict(self.tables)))
+
     def merge_parts(self, name: str, n_parts: int, combine: Callable[[DataFrame], DataFrame]) -> Store:
         """Stage the latest ``n_parts`` parts of a table as one, passed through ``combine``."""
         table = self.tables[name]
