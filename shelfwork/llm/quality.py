@@ -81,7 +81,7 @@ def train_quality_model(
         weights = _fit_scorer(group.sort_by("draw"), labellers, labels)
         return np.flatnonzero(weights), weights[weights != 0] * len(group) / n_drawn
 
-    n_drawn, last_draw = votes.orderBy("draw").limit(max_training_texts).agg(F.count("*"), F.max("draw")).first()
+    n_drawn, last_draw = _lowest_draws(votes, sum(count for _, count in tally), max_training_texts)
     drawn = texts.where(F.col("draw") <= F.lit(last_draw)).distinct()
     drawn = drawn.withColumn("task", F.pmod("draw", F.lit(n_drawn // TEXTS_PER_TASK or 1)))
     fitted = map_groups(drawn, ["task"], fit, "feature int, weight double")
@@ -91,6 +91,16 @@ def train_quality_model(
     return QualityModel(labels, weights)
 
 
+def _lowest_draws(votes: DataFrame, n_texts: int, n_wanted: int) -> tuple[int, int | None]:
+    """How many texts are drawn, and the highest draw among them.
+
+    Draws are uniform, so all but about twice the wanted number can be ruled out before the tasks' lists are merged.
+    """
+    share = (2 * n_wanted + 100) / max(n_texts, 1)
+    low = votes.where(F.col("draw") / 2.0**64 + 0.5 <= share)
+    return tuple(low.orderBy("draw").limit(n_wanted).agg(F.count("*"), F.max("draw")).first())
+
+
 def _quality(docs: DataFrame, model: QualityModel) -> Column:
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
