@@ -10,7 +10,7 @@ the others come from a join.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from math import log, log10
 
 import numpy as np
@@ -103,9 +103,7 @@ def train_language_model(docs: DataFrame, n_frequent: int = FREQUENT_TOKENS) ->
     counts = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
     totals = counts.selectExpr("coalesce(sum(count), 0)", "count(*)", "count_if(count = 1) + 1")
     n_tokens, n_distinct, unseen_mass = totals.first()
-    short = counts.where(F.length("token") <= FREQUENT_TOKEN_BYTES)
-    top = short.orderBy(F.desc("count"), "token").limit(min(n_frequent, FREQUENT_TOKENS)).toArrow()
-    frequent = Frequent(top["token"].combine_chunks().cast(pa.large_binary()), top["count"].to_numpy())
+    frequent = _most_frequent(counts, min(n_frequent, FREQUENT_TOKENS))
 
     masses = _class_masses(counts, frequent)
     masses[:SPELLING_CLASSES] += unseen_mass / SPELLING_CLASSES
@@ -190,11 +188,18 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield summed(held)
 
 
+def _most_frequent(counts: DataFrame, n_tokens: int) -> Frequent:
+    """As many whole levels of frequency as ``n_tokens`` allows. A top-k would send that many from every task."""
+    short = counts.where(F.length("token") <= FREQUENT_TOKEN_BYTES).withColumn("level", F.floor(8 * F.log2("count")))
+    levels = sorted(short.groupBy("level").count().collect(), reverse=True)
+    fitting = [level for (level, _), total in zip(levels, accumulate(size for _, size in levels)) if total <= n_tokens]
+    top = short.where(F.col("level").isin(fitting)).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    return Frequent(top["token"].combine_chunks().cast(pa.large_binary()), top["count"].to_numpy())
+
+
 def _class_masses(counts: DataFrame, frequent: Frequent) -> np.ndarray:
     """For each class, the sum of its tokens' counts plus one."""
-    own = Frequent(
-        frequent.tokens.take(np.arange(min(OWN_CLASSES, len(frequent.tokens)))), frequent.counts[:OWN_CLASSES]
-    )
+    own = Frequent(pa.concat_arrays([frequent.tokens[:OWN_CLASSES]]), frequent.counts[:OWN_CLASSES])
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
