@@ -122,4 +122,4 @@ class Encoder:
         return lists(np.searchsorted(offsets(self._token_bytes[ids]), edges), ids)
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
