@@ -52,10 +52,12 @@ def group_similar_embeddings(
         F.min("vec_id").alias("node"), F.count("*").alias("n_copies")
     )
     nodes = materialize(_with_cells(distinct, hashing))
-    visits = materialize(_visits(nodes, hashing))
-    cliques = materialize(_cliques(nodes, visits, threshold, tile_side))
-    visits = visits.join(cliques.selectExpr("src AS node", "dst AS clique"), "node", "left")
-    tiles = _tiles(visits, tile_side).join(nodes.drop("digest"), "node")
+    homes = _visits(nodes.select("node", "label", "cells"), hashing).where("is_home")
+    cliques = materialize(_cliques(nodes, homes, threshold, tile_side))
+    members = cliques.selectExpr("src AS node", "dst AS clique")
+    visits = _visits(nodes.select("node", "label", "cells").join(members, "node", "left"), hashing)
+    to_inhabited_cells = materialize(BlockedBloomFilter.of(homes, "cell").screen(visits, "cell"))
+    tiles = _tiles(to_inhabited_cells, tile_side).join(nodes.drop("digest"), "node")
     keys = ["label", "n_dimensions", "table", "cell", "row", "column"]
     verify = partial(_verify, hashing=hashing, threshold=threshold)
     found = materialize(map_groups(tiles, keys, verify, "src long, dst long, n_links long")).union(cliques)
@@ -103,22 +105,20 @@ def _with_cells(nodes: DataFrame, hashing: LatticeHash) -> DataFrame:
 
 
 def _visits(nodes: DataFrame, hashing: LatticeHash) -> DataFrame:
-    """The cells that each node probes, but for most of those in which nobody lives."""
-    visits = nodes.select("node", "label", F.posexplode("cells")).selectExpr(
-        "node",
+    """A row for each of a node's ``cells``, which only nodes of the same ``label`` share."""
+    return nodes.select("*", F.posexplode("cells")).selectExpr(
+        *nodes.drop("label", "cells").columns,
         f"int(pos DIV {hashing.n_probes}) AS table",
         "xxhash64(label, table, col) AS cell",
         f"pos % {hashing.n_probes} = 0 AS is_home",
     )
-    return BlockedBloomFilter.of(visits.where("is_home"), "cell").screen(visits, "cell")
 
 
-def _cliques(nodes: DataFrame, visits: DataFrame, threshold: float, side: int) -> DataFrame:
+def _cliques(nodes: DataFrame, homes: DataFrame, threshold: float, side: int) -> DataFrame:
     """Each member of a clique as ``src``, the clique's lowest node as ``dst``, and the member's ``n_links`` in it.
 
     A crowd consists of the residents of cells that overfill a tile, where cells that share a resident count as one.
     """
-    homes = visits.where("is_home")
     cells = homes.groupBy("cell").agg(F.min("node").alias("leader"), F.count("*").alias("n_residents"))
     crowded, n_crowded = materialize_and_measure(cells.where(f"n_residents > {side}"), "count(*)")
     if not n_crowded:
