@@ -4,6 +4,7 @@ import os
 from collections.abc import Iterator
 from itertools import chain, pairwise
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,6 @@ _WORDS_PER_CALL = 500
 
 # The last byte of every Unicode white space character in UTF-8.
 _WHITE_SPACE_ENDS = [*range(0x09, 0x0E), 0x20, *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
-_MAY_END_WHITE_SPACE = np.isin(np.arange(256), _WHITE_SPACE_ENDS)
 
 
 def cut_into_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None = None, end_id: int = 0) -> DataFrame:
@@ -60,8 +60,8 @@ def cut_into_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None =
 class Encoder:
     """Gives the ids that a tokenizer gives for whole texts, but hands it each different word only once.
 
-    A plain byte-level tokenizer never joins a space to a visible character before it, so texts can be cut there.
-    Any other kind of tokenizer is given whole texts.
+    A plain byte-level tokenizer never joins white space to a visible character before it, nor punctuation to a
+    letter before it, so texts can be cut there. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -70,24 +70,25 @@ class Encoder:
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+        self._cuts = _cut_table([token.content for token in self._tokenizer.get_added_tokens_decoder().values()])
         self._words, self._word_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the bounds of each text in it. Broken UTF-8 reads as replacement characters."""
-        if not self._can_cut_at_spaces():
+        if not self._can_cut():
             encoded = [self._ids(text.decode(errors="replace")) for text in texts]
             return np.fromiter(chain.from_iterable(encoded), "<u4"), offsets(list(map(len, encoded)))
         texts = [text if text.isascii() else text.decode(errors="replace").encode() for text in texts]
         data, text_edges = np.frombuffer(b"".join(texts), np.uint8), offsets(list(map(len, texts)))
-        spaces = np.flatnonzero(data == ord(" "))
         is_edge = np.zeros(len(data) + 1, np.bool_)
-        is_edge[text_edges] = is_edge[spaces[~_MAY_END_WHITE_SPACE[data[spaces - 1]]]] = True
+        is_edge[1:-1] = self._cuts[data[:-1], data[1:]]
+        is_edge[text_edges] = True
         edges = np.flatnonzero(is_edge)
         words = cut_bytes(data, edges).dictionary_encode()
         ids = self._recall(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(edges, text_edges)].astype(np.int64)
 
-    def _can_cut_at_spaces(self) -> bool:
+    def _can_cut(self) -> bool:
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
         return (
             isinstance(splitter, ByteLevel)
@@ -95,7 +96,7 @@ class Encoder:
             and not splitter.add_prefix_space
             and self._tokenizer.normalizer is None
             and not any(token.lstrip or token.rstrip for token in added)
-            and all(token.content.isascii() and " " not in token.content for token in added)
+            and all(token.content.isascii() for token in added)
         )
 
     def _recall(self, words: pa.Array) -> pa.Array:
@@ -113,9 +114,10 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Tokenize words in long strings, joined only where they would be cut, and part the ids by their bytes."""
-        joined, edges = b"".join(words.to_pylist()), offsets(pc.binary_length(words).to_numpy())
+        joined = pc.binary_join(lists(np.array([0, len(words)]), words), pa.scalar(b"", words.type))[0].as_py()
+        edges = offsets(pc.binary_length(words).to_numpy())
         data, starts = np.frombuffer(joined, np.uint8), edges[:-1]
-        begins_call = (data[starts] != ord(" ")) | _MAY_END_WHITE_SPACE[data[starts - 1]]
+        begins_call = ~self._cuts[data[starts - 1], data[starts]]
         begins_call[::_WORDS_PER_CALL] = True
         calls = pairwise([*starts[begins_call].tolist(), len(joined)])
         ids = np.fromiter(chain.from_iterable(self._ids(joined[start:end].decode()) for start, end in calls), "<u4")
@@ -123,3 +125,15 @@ class Encoder:
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _cut_table(added_tokens: list[str]) -> np.ndarray:
+    """For every two bytes, whether a text can be cut between them."""
+    cuts = np.zeros((256, 256), np.bool_)
+    cuts[:, list(b" \n")] = True
+    cuts[_WHITE_SPACE_ENDS] = False
+    cuts[np.ix_(list(ascii_letters.encode()), list(punctuation.encode()))] = True
+    for token in added_tokens:
+        for pair in pairwise(token.encode()):
+            cuts[pair] = False
+    return cuts

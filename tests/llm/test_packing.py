@@ -34,6 +34,7 @@ def count_sequences(plan, capacity):
 def test_remembered_words_give_the_ids_of_whole_texts(name):
     random, encoder, tokenizer = Random(0), Encoder(definition(name)), Tokenizer.from_str(definition(name))
     pieces = [" "] * 12 + ["it", "'s", "'", "A", "à", "12", "!", "😀", "中", "\0", "\u180e", "\ufeff", "<|endoftext|>"]
+    pieces += [".", ",", "\n", "\n", "'ll", "t|", "word"] * 3
     pieces += [character for character in map(chr, range(0x3001)) if character.isspace()]
     for n_texts in (1, 1_500, 1_500):
         texts = ["".join(random.choices(pieces, k=number % 25)) for number in range(n_texts)]
