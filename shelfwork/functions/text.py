@@ -12,6 +12,6 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITESPACE))
 
 
-def tokens(stripped: Column | str) -> Column:
-    """The words of an already stripped text, cut at runs of white space."""
-    return F.split(stripped, f"[{WHITESPACE}]+")
+def tokens(text: Column | str) -> Column:
+    """The words between runs of white space. ``split`` would compile its pattern anew for every row."""
+    return F.regexp_extract_all(text, F.lit(f"[^{WHITESPACE}]+"), 0)

@@ -146,8 +146,8 @@ def _after_label(line: str) -> Column:
 
 
 def _judged(headers: DataFrame) -> DataFrame:
-    found = ", ".join(f"if({condition}, '{fault}', NULL)" for fault, condition in FAULTS.items())
-    return headers.selectExpr("*", f"array_compact(array({found})) AS faults").selectExpr(
+    found = ", ".join(f"if({condition}, '{fault}', '')" for fault, condition in FAULTS.items())
+    return headers.selectExpr("*", f"array_remove(array({found}), '') AS faults").selectExpr(
         *RECORD_KEY,
         "CASE WHEN discontinued THEN 'discontinued' WHEN size(faults) > 0 THEN 'faulty' ELSE 'sound' END AS status",
         "faults",

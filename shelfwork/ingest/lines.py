@@ -77,9 +77,11 @@ def segment_names(path: str) -> Column:
 
 
 def _leaf_id(path: str) -> Column:
-    """Only a line with a number of ten digits needs all of its segments looked at."""
-    ids = segment_ids(path)
-    all_fit = ~F.rlike(path, F.lit(r"\[[0-9]{10}")) | (F.array_compact(ids) == ids)
+    """Only a line with a number of ten digits needs all of its segments looked at.
+
+    A fruitless search is null exactly if an id is. A lambda in its place would keep the scan from being compiled.
+    """
+    all_fit = ~F.rlike(path, F.lit(r"\[[0-9]{10}")) | F.array_contains(segment_ids(path), -1).isNotNull()
     return F.when(all_fit, F.regexp_extract(path, f"(?s)^.*{_SEGMENT}", 2).try_cast("bigint"))
 
 

@@ -1,7 +1,8 @@
 """The catalog's integrity rules. Parquet enforces none, so they are checked as a job."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,11 +66,16 @@ RULES = {
 
 def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per rule in ``RULES``, with ``n_violations``, the number of rows that break it."""
+    return union_all(*(check() for check in independent_checks(tables)))
+
+
+def independent_checks(tables: Mapping[str, DataFrame]) -> list[Callable[[], DataFrame]]:
+    """The parts of ``check_constraints``, which can be planned and run side by side."""
     targets = sorted({target for rules in RULES.values() for target in rules.foreign_keys.values()})
-    return union_all(
-        *(_within_table(name, tables[name]) for name in RULES),
-        *(_pointing_at(target, tables) for target in targets),
-    )
+    return [
+        *(partial(_within_table, name, tables[name]) for name in RULES),
+        *(partial(_pointing_at, target, tables) for target in targets),
+    ]
 
 
 def _within_table(name: str, rows: DataFrame) -> DataFrame:

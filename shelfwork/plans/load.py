@@ -1,13 +1,15 @@
 """The full refresh: dump files in, five checked tables out, all or nothing."""
 
 from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from shelfwork.ingest import audits, normalize
 from shelfwork.ingest.dump import parse_dump
 from shelfwork.ingest.extract import ParentScope
-from shelfwork.maintenance.constraints import check_constraints
+from shelfwork.maintenance.constraints import independent_checks
+from shelfwork.operators.concurrent import side_by_side
 from shelfwork.operators.ranking import union_all
 from shelfwork.plans import ledger
 from shelfwork.schema import CATALOG_TABLES
@@ -46,8 +48,10 @@ def load_catalog(
     if not listed:
         raise LoadRefused(f"there is no dump file at {dump_path}")
     dump = parse_dump(read_dump_files(spark, listed.values(), encoding), keep_raw_lines=quarantine)
-    if not quarantine:
-        _refuse_if_any(audits.record_faults(dump), "the dump holds faulty records")
+    n_sound, n_faulty = dump.records.selectExpr("count_if(status = 'sound')", "count_if(status = 'faulty')").first()
+    if n_faulty and not quarantine:
+        faults = audits.record_faults(dump)
+        _refuse_if_any(faults.orderBy(*faults.columns).take(PROBLEMS_IN_MESSAGE), "the dump holds faulty records")
 
     def records_of_load() -> dict[str, DataFrame]:
         files = ledger.as_files(spark, listed).selectExpr("file_name", "'loaded' AS status")
@@ -61,9 +65,10 @@ def load_catalog(
         partial(normalize.edge_tables, dump),
         records_of_load,
     )
-    findings = check_constraints({name: staged[name] for name in CATALOG_TABLES})
-    _refuse_if_any(findings.where("n_violations > 0"), "the tables break constraints")
-    return staged.noting(run_no=1, last_product_id=dump.sound_records.count()).commit()
+    checks = independent_checks({name: staged[name] for name in CATALOG_TABLES})
+    findings = chain.from_iterable(side_by_side(spark, lambda check: check().collect(), checks))
+    _refuse_if_any(sorted(rule for rule in findings if rule.n_violations), "the tables break constraints")
+    return staged.noting(run_no=1, last_product_id=n_sound).commit()
 
 
 def control_totals(store: Store) -> DataFrame:
@@ -80,7 +85,6 @@ def control_totals(store: Store) -> DataFrame:
     return union_all(*totals)
 
 
-def _refuse_if_any(problems: DataFrame, summary: str) -> None:
-    examples = problems.orderBy(*problems.columns).take(PROBLEMS_IN_MESSAGE)
-    if examples:
+def _refuse_if_any(problems: list[Row], summary: str) -> None:
+    if examples := problems[:PROBLEMS_IN_MESSAGE]:
         raise LoadRefused("\n  ".join([f"{summary}, among them:", *(str(row.asDict()) for row in examples)]))
