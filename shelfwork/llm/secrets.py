@@ -2,6 +2,8 @@
 
 Three patterns find secrets by their form. Others are found by their randomness: a window slides over every long run
 of one character class, and its Shannon entropy is updated from the counts of the entering and the leaving character.
+
+Prose has few long runs of such characters. One pass picks them out as candidates, and the searches look only at those.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,12 +16,17 @@ from pyspark.sql import functions as F
 
 
 class Form(NamedTuple):
-    """Matches of ``pattern`` are secrets if their ``group`` has at least ``min_length`` characters."""
+    """Matches of ``pattern`` are secrets if their ``group`` has at least ``min_length`` characters.
+
+    A form whose matches can reach beyond a candidate has a ``clue``: a cheap pattern that each of its secrets contains.
+    Texts that hold the clue are searched whole.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 0
+    clue: str | None = None
 
 
 class CharacterClass(NamedTuple):
@@ -37,14 +44,19 @@ FORMS = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=12,
+        clue=r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}""",
     ),
     Form("access", r"AKIA[A-Z0-9]{14,}"),
     Form("hex", r"[0-9a-f]{16,}"),
 )
 KINDS = (*(form.kind for form in FORMS), "entropy")
 
-# Hexadecimal, and Base64 in its standard and URL-safe spellings.
-CHARACTER_CLASSES = (CharacterClass(hexdigits, 24, 3.0), CharacterClass(ascii_letters + digits + "+/_-", 20, 3.8))
+# Base64 in its standard and URL-safe spellings.
+BASE64 = ascii_letters + digits + "+/_-"
+CHARACTER_CLASSES = (CharacterClass(hexdigits, 24, 3.0), CharacterClass(BASE64, 20, 3.8))
+
+# Every match of a form without a clue is a run of at least this many ``BASE64`` characters.
+SHORTEST_FORM = 16
 
 # Runs that look random but are no secrets: words and names, numbers, UUIDs, lower-case paths and slugs,
 # integrity checksums, placeholders, and spelled-out alphabets.
@@ -96,9 +108,15 @@ def redact_secrets(
 def secret_spans(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Column:
     """The array of spans that ``scan_secrets`` describes."""
     text = F.coalesce(text, F.lit(""))
-    found = [_form_spans(text, form) for form in FORMS] + [_entropy_spans(text, one, allow_list) for one in classes]
+    alphabet = BASE64 + "".join(one.alphabet for one in classes)
+    long_runs = _run_pattern(alphabet, min([SHORTEST_FORM, *(one.window for one in classes)]))
+
+    def search(candidates: Column) -> Column:
+        by_form = (_form_spans(text, candidates, form) for form in FORMS)
+        return F.concat(*by_form, *(_entropy_spans(text, candidates, one, allow_list) for one in classes))
+
     return F.transform(
-        F.sort_array(F.concat(*found)),
+        F.sort_array(_let(F.regexp_extract_all(text, F.lit(long_runs), 0), search)),
         lambda span: _struct(kind=F.lit(list(KINDS))[span.rank], start=span.start, end=span.end),
     ).transform(_without_repeats)
 
@@ -132,31 +150,36 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
     return log2(window) - least_total / window
 
 
-def _form_spans(text: Column, form: Form) -> Column:
+def _form_spans(text: Column, candidates: Column, form: Form) -> Column:
     def is_long_enough(match: Column) -> Column:
         return F.length(F.regexp_extract(match, form.pattern, form.group)) >= form.min_length
 
-    return _matching_spans(text, form.kind, form.pattern, is_long_enough)
+    if form.clue:
+        candidates = F.when(text.rlike(form.clue), F.array(text)).otherwise(F.array())
+    return _matching_spans(text, candidates, form.kind, form.pattern, is_long_enough)
 
 
-def _entropy_spans(text: Column, of: CharacterClass, allow_list: Sequence[str]) -> Column:
+def _entropy_spans(text: Column, candidates: Column, of: CharacterClass, allow_list: Sequence[str]) -> Column:
     def is_random(run: Column) -> Column:
         is_allowed = F.array_contains(F.array(F.lit(False), *(run.rlike(pattern) for pattern in allow_list)), True)
         return F.when(is_allowed, False).otherwise(peak_entropy(run, of.alphabet, of.window) >= of.min_bits)
 
-    members = _regex_class(of.alphabet)
-    return _matching_spans(text, "entropy", f"(?<!{members}){members}{{{of.window},}}", is_random)
+    return _matching_spans(text, candidates, "entropy", _run_pattern(of.alphabet, of.window), is_random)
 
 
-def _regex_class(alphabet: str) -> str:
-    """The characters as a class of ranges, which the regex engine tests much faster than a list."""
-    codes = set(map(ord, alphabet))
-    firsts, lasts = (sorted(code for code in codes if code + side not in codes) for side in (-1, 1))
-    return "[" + "".join(rf"\x{{{first:x}}}-\x{{{last:x}}}" for first, last in zip(firsts, lasts)) + "]"
+def _run_pattern(alphabet: str, min_length: int) -> str:
+    """Whole runs of the characters. Listed one by one, they are looked up in a table; ranges are tried in turn."""
+    members = "[" + "".join(rf"\x{{{ord(character):x}}}" for character in sorted(set(alphabet))) + "]"
+    return f"(?<!{members}){members}{{{min_length},}}"
 
 
-def _matching_spans(text: Column, kind: str, pattern: str, accept: Callable[[Column], Column]) -> Column:
-    """The leftmost non-overlapping matches that ``accept`` passes, located by the lengths of matches and gaps."""
+def _matching_spans(
+    text: Column, candidates: Column, kind: str, pattern: str, accept: Callable[[Column], Column]
+) -> Column:
+    """The leftmost non-overlapping matches that ``accept`` passes, located by the lengths of matches and gaps.
+
+    ``candidates`` are parts of ``text``, in order, that hold all its matches.
+    """
 
     def span(match: Column, end: Column) -> Column:
         return F.when(match.accepted, _struct(start=end - match.length, rank=F.lit(KINDS.index(kind)), end=end))
@@ -168,7 +191,7 @@ def _matching_spans(text: Column, kind: str, pattern: str, accept: Callable[[Col
         return F.when(F.array_contains(matches.accepted, True), spans).otherwise(F.array().cast(_SPANS))
 
     judged = F.transform(
-        F.regexp_extract_all(text, F.lit(pattern), 0),
+        F.flatten(F.transform(candidates, lambda part: F.regexp_extract_all(part, F.lit(pattern), 0))),
         lambda match: F.struct(F.length(match).cast("long").alias("length"), accept(match).alias("accepted")),
     )
     return _let(judged, locate)

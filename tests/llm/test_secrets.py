@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwork.llm.queries import read_table, secret_findings
-from shelfwork.llm.secrets import peak_entropy, redact_secrets, scan_secrets
+from shelfwork.llm.secrets import CharacterClass, peak_entropy, redact_secrets, scan_secrets
 from tests.llm.corpus import ODD_DOCS, documents
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
@@ -64,6 +64,19 @@ def test_forms_match_a_plain_regex_search_on_odd_rows(spark):
     assert_same_rows(by_form, [(doc_id, found_by_form(text)) for doc_id, text in docs])
 
 
+def test_the_shortest_secret_of_each_form_is_a_candidate(spark):
+    shortest = ["apikey'  =  'a.b=c.d=e.f=", "AKIA" + "M" * 14, "f" * 16]
+    docs = list(enumerate(f"é {secret[:end]} é" for secret in shortest for end in (None, -1)))
+    assert [len(found_by_form(text)) for _, text in docs] == [1, 0] * 3
+    assert spans_of(spark, docs, classes=[]) == [(doc_id, found_by_form(text)) for doc_id, text in docs]
+
+
+def test_a_class_with_other_characters_and_a_short_window_widens_the_candidates(spark):
+    docs = [(1, "say a!1?é2, then"), (2, "say aaa111, then")]
+    found = spans_of(spark, docs, classes=[CharacterClass("aé12!?", window=6, min_bits=2.5)])
+    assert found == [(1, [("entropy", 4, 10)]), (2, [])]
+
+
 def test_incremental_entropy_equals_counting_every_window(spark):
     def entropy(window):
         return -sum(count / 8 * log2(count / 8) for count in Counter(window).values())
