@@ -7,6 +7,7 @@ from shelfwork.ingest.audits import record_faults
 from shelfwork.ingest.dump import parse_dump
 from shelfwork.ingest.extract import record_index
 from shelfwork.ingest.normalize import categories
+from shelfwork.maintenance.constraints import RULES, TableRules
 from shelfwork.plans.deliveries import load_deliveries, merge_deliveries
 from shelfwork.plans.load import LoadRefused, control_totals, load_catalog
 from shelfwork.schema import CATALOG_TABLES
@@ -186,3 +187,11 @@ def test_a_delivery_with_quarantine_reads_no_loaded_file(spark, tmp_path):
     store = load_deliveries(spark, dump, catalog, quarantine=True)
     assert rows_of(store["product"], "asin") == [("A",), ("X",)]
     assert load_deliveries(spark, dump, catalog, quarantine=True) == store
+
+
+def test_tables_that_break_a_constraint_are_not_published(spark, tmp_path, monkeypatch):
+    (tmp_path / "dump.txt").write_text("Id: 1\nASIN: A\n  title: Rivers\n  group: Book\n")
+    monkeypatch.setitem(RULES, "product", TableRules(primary_key=("asin",), not_null=("sales_rank",)))
+    with pytest.raises(LoadRefused, match="'column_name': 'sales_rank', 'rule_name': 'not_null', 'n_violations': 1"):
+        load_catalog(spark, str(tmp_path / "dump.txt"), str(tmp_path / "catalog"))
+    assert "product" not in Store.open(spark, str(tmp_path / "catalog"))
