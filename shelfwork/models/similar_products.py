@@ -1,27 +1,41 @@
 """Suggesting similar products for those that list none.
 
-A product belongs to several clusters: its categories, the similar lists that name it, and one of products with like
-audiences. Each proposes its most listed products to all its members, however many those are. A regression on the
-products whose edges are visible learns what shared categories, reviewers and lists are worth, and then ranks the
-candidates of the others. No feature counts a product's own outgoing edges, so both kinds look alike to the model.
+A product's members are its categories, its reviewers, the similar lists that name it, and the catalog itself. A
+regression on the products whose edges are visible learns what shared members are worth, and each of the others gets
+the products of the whole catalog that score best. Those without any evidence score below zero, so they only fill short
+lists. No feature counts a product's own outgoing edges, so both kinds look alike to the model.
+
+The search is exact. All pairs that share a narrow member are scored. The products of a broad member are ranked, and an
+owner walks down the ranking until a bound on the remaining scores falls below its k-th best.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.audiences.overlap import PAIR, audiences, count_shared, filings
+from shelfwork.audiences.overlap import PAIR, audiences, count_shared, filings, linking_members
 from shelfwork.functions.numeric import SCORE_PLACES
-from shelfwork.models.clusters import best_in_clusters, co_cluster
+from shelfwork.models.clusters import RANKING_STRETCH
 from shelfwork.models.holdout import HELD_OUT
-from shelfwork.models.linear import fit_linear
-from shelfwork.models.lists import complete_lists
+from shelfwork.models.linear import fit_weights, weighted_sum
 from shelfwork.operators.concurrent import side_by_side
 from shelfwork.operators.joins import spread_join
-from shelfwork.operators.ranking import union_all
-from shelfwork.operators.scratch import materialize
+from shelfwork.operators.numbering import number_rows
+from shelfwork.operators.ranking import top_k_per_group, union_all
+from shelfwork.operators.scratch import materialize, materialize_and_measure
+
+# The regression learns to tell each visible edge from so many random pairs.
+CONTRASTS_PER_EDGE = 4
+
+# A member of up to so many products is narrow, and each pass walks so many times deeper. Neither changes the result.
+NARROW_BREADTH = 128
+WALK_GROWTH = 16
 
-_EVIDENCE = ("lists_it", "listed_together", "reviewed_together", "filed_together")
+_SHARED = ("listed_together", "reviewed_together", "filed_together")
+_EVIDENCE = ("lists_it", *_SHARED)
 _FEATURES = (*_EVIDENCE, "same_group", "log_popularity")
+_SHELF = ("member", "scope", *(f"{name}_left" for name in _SHARED))
 
 
 def suggest_similar_products(
@@ -45,53 +59,164 @@ def suggest_similar_products(
         .fillna(0)
     )
 
+    members = _members(edges, products, product_category, review)
+    examples = _described(_with_evidence(_examples(edges, products), edges, members), products)
+    intercept, fitted = fit_weights(materialize(examples), _FEATURES, "is_listed")
+    # Rounded, so that noise in the last digits cannot order products that tie.
+    weights = {name: round(fitted.get(name, 0.0), SCORE_PLACES) for name in _FEATURES}
+    estimate = weighted_sum(round(intercept, SCORE_PLACES), weights)
+    score = F.when(F.greatest(*_EVIDENCE) > 0, F.exp(estimate)).otherwise(-F.exp(-estimate))
+
+    def scored(pairs: DataFrame, uncounted: DataFrame = members) -> DataFrame:
+        described = _described(_with_evidence(pairs, edges, uncounted), products)
+        return described.select("owner", "asin", score.alias("score"))
+
+    narrow, broad = members.where(f"breadth <= {NARROW_BREADTH}"), members.where(f"breadth > {NARROW_BREADTH}")
+    best = _best(scored(_close_pairs(narrow, edges, products), broad), k)
+    shelves = _shelves(broad, products, weights)
+    best = _walk(_walks(shelves, weights), shelves, best, scored, score, k)
+    lists = best.select("owner", "place", "asin", F.round("score", SCORE_PLACES))
+    return lists.toDF("asin", "place", "similar_asin", "score")
+
+
+def _members(edges: DataFrame, products: DataFrame, product_category: DataFrame, review: DataFrame) -> DataFrame:
+    """The members that known products share, each with its ``breadth`` and the ``kind`` of evidence that it gives."""
     member_sets = {
         "listed_together": edges.selectExpr("asin", "owner AS member"),
         "reviewed_together": audiences(review),
         "filed_together": filings(product_category),
+        "catalog": products.selectExpr("asin", "'' AS member"),
     }
-    proposed = materialize(_proposed(edges, member_sets, products, k))
-    candidates = materialize(_described(_with_evidence(proposed, edges, member_sets), products))
-    fitted = fit_linear(candidates.where("n_listed > 0"), _FEATURES, "is_listed")
-    score = F.round(F.exp(fitted), SCORE_PLACES).alias("score")
-    scored = candidates.where("n_listed = 0").select("owner", "asin", score)
-    itself = products.where("n_listed = 0").selectExpr("asin AS owner", "asin")
-    lists = complete_lists(scored, itself, products.select("asin", "popularity"), k)
-    return lists.toDF("asin", "place", "similar_asin", "score")
+    named = (
+        rows.selectExpr("asin", f"concat('{number} ', member) AS member", f"'{kind}' AS kind")
+        for number, (kind, rows) in enumerate(member_sets.items())
+    )
+    return linking_members(spread_join(union_all(*named), products.select("asin", "n_listed"), "asin", by="member"))
 
 
-def _proposed(edges: DataFrame, member_sets: dict[str, DataFrame], products: DataFrame, k: int) -> DataFrame:
-    """For each ``owner``, the products that list it and the best ``k`` others of each of its clusters."""
-    memberships = union_all(
-        member_sets["listed_together"].selectExpr("asin", "concat('list ', member) AS cluster"),
-        member_sets["filed_together"].selectExpr("asin", "concat('category ', member) AS cluster"),
-        co_cluster(member_sets["reviewed_together"].toDF("asin", "owner")).products.selectExpr(
-            "asin", "concat('audience ', cluster) AS cluster"
-        ),
+def _examples(edges: DataFrame, products: DataFrame) -> DataFrame:
+    """Every visible edge, and for contrast its owner with products drawn evenly from the whole catalog."""
+    catalog = materialize(number_rows(products.select("asin"), [], ["asin"]))
+    draws = edges.selectExpr("*", f"explode(sequence(1, {CONTRASTS_PER_EDGE})) AS draw").selectExpr(
+        "owner", f"pmod(xxhash64(owner, asin, draw), {max(catalog.count(), 1)}) + 1 AS place"
     )
-    weights = products.selectExpr("asin", "popularity AS weight")
-    memberships = materialize(spread_join(memberships, weights, "asin", by="cluster"))
-    seekers = memberships.selectExpr("asin AS owner", "cluster", f"{k + 1}L AS depth")
-    leaders = best_in_clusters(seekers, memberships).select("owner", "asin")
-    return leaders.union(edges.select("asin", "owner")).where("owner != asin").distinct()
+    return edges.union(draws.join(catalog, "place").select("owner", "asin")).where("owner != asin").distinct()
+
+
+def _close_pairs(narrow: DataFrame, edges: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product that lists none with all that list it or share ``narrow`` members, and how many of each kind."""
+    seekers = narrow.where("n_listed = 0").selectExpr("asin AS owner", "member")
+    met = seekers.join(narrow, "member").where("owner != asin").select("owner", "asin", "kind")
+    listing = spread_join(edges, products.where("n_listed = 0").select("asin"), "asin", "left_semi", by="owner")
+    listing = listing.selectExpr("asin AS owner", "owner AS asin")
+    counts = (F.expr(f"count_if(kind = '{name}') AS {name}") for name in _SHARED)
+    return union_all(met, listing).groupBy("owner", "asin").agg(*counts)
+
+
+def _shelves(broad: DataFrame, products: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """The products of each ``broad`` member on shelves, in the order of what their popularity adds to a score.
+
+    Those of one shelf have equally many members of each kind left, counting the ones at least as broad as the shelf's.
+    A product stands in the ``scope`` of its group, and again in the empty scope, where other groups find it.
+    """
+    broadest_first = "OVER (PARTITION BY asin ORDER BY breadth DESC)"
+    left = (
+        broad.groupBy("asin", "breadth")
+        .agg(*(F.expr(f"count_if(kind = '{name}') AS {name}") for name in _SHARED))
+        .selectExpr("asin", "breadth", *(f"sum({name}) {broadest_first} AS {name}_left" for name in _SHARED))
+        .join(products.drop("n_listed"), "asin")
+    )
+    shelved = materialize(
+        spread_join(broad, left, ["asin", "breadth"], by="member")
+        .selectExpr("*", "explode(array_compact(array('', concat('group ', group_name)))) AS scope")
+        .selectExpr(*_SHELF, "kind", "asin", "n_listed", "log1p(popularity) AS log_popularity")
+    )
+    order = [(F.col("log_popularity") * weights["log_popularity"]).desc(), "asin"]
+    return materialize(number_rows(shelved, _SHELF, order, "position", size="size"))
+
+
+def _walks(shelves: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """Each product that lists none at the head of all its members' shelves, with the best features it can meet there.
+
+    A pair need only be found under the narrowest member that it shares, and from there on it can share no more than
+    either product has left.
+    """
+
+    def at_best(name: str) -> str:
+        count = f"least({name}_left, own.{name}_left)" if weights[name] > 0 else f"int(kind = '{name}')"
+        return f"log1p({count}) AS {name}"
+
+    own = F.struct(*(f"{name}_left" for name in _SHARED)).alias("own")
+    seekers = shelves.where("n_listed = 0").select(F.expr("asin AS owner"), "member", "scope", own)
+    return spread_join(seekers, shelves.where("position = 1"), ["member", "scope"], by="owner").selectExpr(
+        "owner",
+        *_SHELF,
+        "size",
+        "asin",
+        "0D AS lists_it",
+        *map(at_best, _SHARED),
+        "int(scope != '') AS same_group",
+        "log_popularity",
+    )
+
+
+def _walk(
+    walks: DataFrame,
+    shelves: DataFrame,
+    best: DataFrame,
+    scored: Callable[[DataFrame], DataFrame],
+    bound: Column,
+    k: int,
+) -> DataFrame:
+    """Improve the ``best`` lists until no walk stands at a product whose ``bound`` would get it into one."""
+
+    def promising(rows: DataFrame, lists: DataFrame) -> DataFrame:
+        last = lists.where(f"place = {k}").selectExpr("owner", "score AS last_score", "asin AS last_asin")
+        to_beat = F.col("last_score")
+        gets_in = to_beat.isNull() | (bound > to_beat) | ((bound == to_beat) & F.expr("asin < last_asin"))
+        return spread_join(rows, last, "owner", "left", by="asin").where(gets_in).select(rows.columns)
+
+    ranking = shelves.select(*_SHELF, "position", "asin", "log_popularity")
+    start, stop = 1, k + 2
+    while True:
+        walks, n_walks = materialize_and_measure(promising(walks, best).drop("asin", "log_popularity"), "count(*)")
+        if not n_walks:
+            return best
+        end = f"least({stop}L, size)"
+        steps = (
+            walks.selectExpr("*", f"explode(sequence({start}L, {end}, {RANKING_STRETCH}L)) AS first")
+            .repartition("owner", "member", "first")
+            .selectExpr("*", f"explode(sequence(first, least(first + {RANKING_STRETCH - 1}, {end}))) AS position")
+            .drop("first")
+        )
+        met = materialize(promising(spread_join(steps, ranking, [*_SHELF, "position"], by="owner"), best), walks)
+        pairs = met.where(f"position < {stop} AND owner != asin").select("owner", "asin").distinct()
+        best = _best(union_all(best.drop("place"), scored(pairs)).distinct(), k)
+        walks, start, stop = met.where(f"position = {stop}").drop("position"), stop, stop * WALK_GROWTH
+
+
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    return materialize(top_k_per_group(scored, ["owner"], [F.desc("score"), "asin"], k))
 
 
-def _with_evidence(proposed: DataFrame, edges: DataFrame, member_sets: dict[str, DataFrame]) -> DataFrame:
-    """The proposed pairs with all that they share, and whether each ``is_listed``."""
+def _with_evidence(proposed: DataFrame, edges: DataFrame, members: DataFrame) -> DataFrame:
+    """The proposed pairs with the ``members`` they share added to any counts they bring, and if each ``is_listed``."""
+    proposed = materialize(proposed)
 
     def shared(name: str) -> DataFrame:
-        return count_shared(proposed.toDF(*PAIR), member_sets[name]).toDF("owner", "asin", name)
+        of_kind = members.where(f"kind = '{name}'").select("asin", "member")
+        return count_shared(proposed.select("owner", "asin").toDF(*PAIR), of_kind).toDF("owner", "asin", name)
 
     findings = union_all(
-        proposed.selectExpr("owner", "asin", "true AS is_proposed"),
+        proposed.selectExpr("*", "true AS is_proposed"),
         edges.selectExpr("owner", "asin", "1 AS is_listed"),
         edges.selectExpr("asin AS owner", "owner AS asin", "1L AS lists_it"),
-        *side_by_side(edges.sparkSession, shared, member_sets),
+        *side_by_side(edges.sparkSession, shared, _SHARED),
     )
     pairs = findings.groupBy("owner", "asin").agg(
         F.expr("any(is_proposed) AS is_proposed"),
         F.expr("count(is_listed) AS is_listed"),
-        *(F.expr(f"log1p(coalesce(max({name}), 0)) AS {name}") for name in _EVIDENCE),
+        *(F.expr(f"log1p(coalesce(sum({name}), 0)) AS {name}") for name in _EVIDENCE),
     )
     return materialize(pairs.where("is_proposed").drop("is_proposed"))
 
@@ -103,6 +228,6 @@ def _described(candidates: DataFrame, products: DataFrame) -> DataFrame:
     return joined.selectExpr(
         *candidates.columns,
         "n_listed",
-        "int(group_name = own_group) AS same_group",
+        "int((group_name = own_group) IS TRUE) AS same_group",
         "log1p(popularity - is_listed) AS log_popularity",
     )

@@ -1,4 +1,6 @@
 from datetime import date
+from math import exp, log1p
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,3 +136,52 @@ def test_a_category_is_evidence_whatever_its_size(spark, category_size):
     links = frame(spark, "product_category", [(str(n), n % 7) for n in numbers])
     suggested = similar_products.suggest_similar_products(product, edges, links, frame(spark, "review", []))
     assert set(rows_of(suggested.selectExpr("int(asin) % 7 = int(similar_asin) % 7", "score > 0"))) == {(True, True)}
+
+
+def test_a_close_match_is_suggested_though_nobody_lists_it(spark):
+    hits = [f"hit{n}" for n in range(8)]
+    twins = [(f"left{n}", f"right{n}") for n in range(30)]
+    links = [(asin, 3 * n + step) for n, pair in enumerate(twins) for asin in pair for step in range(3)]
+    links += [(f"{hit}-{category}", category) for hit in hits for category in range(3)]
+    links += [(asin, 100) for pair in twins[1:] for asin in pair]
+    edges = [*twins[1:], *((f"fan{asin}", asin) for asin, _ in links if asin.startswith("hit"))]
+    asins = sorted({asin for asin, _ in [*links, *edges]})
+    suggested = similar_products.suggest_similar_products(
+        frame(spark, "product", [(1, asin, "", "Book") for asin in asins]),
+        frame(spark, "product_similar", edges),
+        frame(spark, "product_category", links),
+        frame(spark, "review", []),
+    )
+    assert rows_of(suggested.where("asin = 'left0' AND place = 1"), "similar_asin") == [("right0",)]
+
+
+@pytest.mark.parametrize("weights", [(0.3, 0.2, 0.11, 0.17, 0.07, 0.013), (-0.3, 0.2, -0.11, 0.17, -0.07, -0.013)])
+def test_suggestions_equal_scoring_every_pair(spark, monkeypatch, weights):
+    monkeypatch.setattr(similar_products, "fit_weights", lambda _, names, label: (0.0, dict(zip(names, weights))))
+    monkeypatch.setattr(similar_products, "NARROW_BREADTH", 3)
+    random, asins = Random(0), [f"p{n:03}" for n in range(250)]
+    groups = {asin: random.choice(["Book", "Book", "Toy", None]) for asin in asins}
+    edges = [(owner, asin) for owner in asins[::2] for asin in random.sample(asins[1::2], random.randint(1, 5))]
+    lists = {asin: {owner for owner, listed in edges if listed == asin} for asin in asins}
+    reviewers = {asin: {str(int(60 ** random.random())) for _ in range(random.randint(0, 3))} for asin in asins}
+    categories = {asin: set(random.sample(range(7), random.randint(0, 3))) for asin in asins}
+
+    def score(owner, asin):
+        shared = (len(sets[owner] & sets[asin]) for sets in (lists, reviewers, categories))
+        same_group = groups[owner] is not None and groups[owner] == groups[asin]
+        features = (*map(log1p, (asin in lists[owner], *shared)), same_group, log1p(len(lists[asin])))
+        estimate = sum(weight * feature for weight, feature in zip(weights, features))
+        return exp(estimate) if any(features[:4]) else -exp(-estimate)
+
+    expected = [
+        (owner, place, asin, pytest.approx(-loss, abs=1e-6))
+        for owner in asins[1::2]
+        for place, (loss, asin) in enumerate(sorted((-score(owner, one), one) for one in asins if one != owner)[:5], 1)
+    ]
+    suggested = similar_products.suggest_similar_products(
+        frame(spark, "product", [(1, asin, "", group) for asin, group in groups.items()]),
+        frame(spark, "product_similar", edges),
+        frame(spark, "product_category", [(asin, one) for asin in asins for one in categories[asin]]),
+        frame(spark, "review", [(0, asin, one) for asin in asins for one in reviewers[asin]]),
+    )
+    assert rows_of(suggested) == expected
