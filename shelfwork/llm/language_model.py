@@ -1,11 +1,12 @@
 """Scoring documents with a log-bilinear language model that is trained on the corpus itself.
 
 The network predicts a token's class from the tokens before it. The most frequent tokens are classes of their own, and
-the others fall into classes by their spelling. Within its class a token is as likely as its count plus one, and unseen
-tokens together weigh as much as those seen once. Every distribution thus sums to one over the whole vocabulary.
+the others fall into classes by their spelling. Within its class a token weighs its count plus one, and unseen tokens
+together as much as those seen once. The network also sorts contexts into situations, and each token's weight is lifted
+or lowered by how often it came in the present one. Every distribution sums to one over the whole vocabulary.
 
-The vocabulary is a table of any size. Tasks are given only a fixed number of its most frequent tokens; the counts of
-the others come from a join.
+The vocabulary is a table of any size. Tasks are given only a fixed number of its most frequent tokens; the counts and
+lifts of the others come from a join.
 """
 
 from collections.abc import Iterator
@@ -32,6 +33,10 @@ OWN_CLASSES, OWN_INPUTS, FREQUENT_TOKENS = 128, 2048, 1 << 18
 FREQUENT_TOKEN_BYTES = 64
 SPELLING_CLASSES = 128
 
+# A context's situation is the side on which its prediction lies in each of so many directions.
+SITUATION_BITS = 4
+SITUATIONS = 1 << SITUATION_BITS
+
 # Tasks train on their own documents and then average their models, after these sixteenths of the corpus.
 # The short first stretches settle what each dimension means, so that later averages combine like with like.
 AVERAGE_AFTER = (1, 4, 16)
@@ -81,9 +86,21 @@ class Frequent:
         return contexts, _own_or_spelling(ranks, spellings, OWN_CLASSES)[tokens.numbers]
 
 
+@dataclass(frozen=True)
+class Lifts:
+    """By situation, the log10 factor on the share in its class of each ``frequent`` token and of an ``unseen`` one."""
+
+    leanings: np.ndarray
+    frequent: np.ndarray
+    unseen: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has a row (token, count) for each of the ``n_distinct`` training tokens."""
+    """``counts`` has a row (token, count, lifts) for each of the ``n_distinct`` training tokens.
+
+    A token's lifts come on top of those of an unseen token of its class.
+    """
 
     counts: DataFrame
     n_tokens: int
@@ -91,10 +108,11 @@ class LanguageModel:
     unseen_mass: int
     frequent: Frequent
     network: LogBilinear
+    lifts: Lifts
 
 
 def train_language_model(docs: DataFrame, n_frequent: int = FREQUENT_TOKENS) -> LanguageModel:
-    """Count all tokens in the ``text`` of ``docs``, and train the network in one pass over all of them.
+    """Count all tokens in the ``text`` of ``docs``, then learn the network and the lifts in one pass each.
 
     The counts are exact. The network is repeatable for one partitioning of the input, and differs a little for another.
     """
@@ -112,42 +130,54 @@ def train_language_model(docs: DataFrame, n_frequent: int = FREQUENT_TOKENS) ->
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(AVERAGE_AFTER[-1]))
     for first, last in pairwise((0, *AVERAGE_AFTER)):
         network = _train_and_average(docs.where(draw.between(first, last - 1)).select(text_bytes()), frequent, network)
-    return LanguageModel(counts, n_tokens, n_distinct, unseen_mass, frequent, network)
+    counts, lifts = _learn_lifts(texts, frequent, network, unseen_mass)
+    return LanguageModel(counts, n_tokens, n_distinct, unseen_mass, frequent, network, lifts)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each of ``docs`` (doc_id, text): ``n_tokens``, the ``n_known`` seen in training, and three log10 scores.
 
-    ``score`` is the model's probability of the text, and ``context_gain`` the part of it that the network adds to the
+    ``score`` is the model's probability of the text, and ``context_gain`` the part of it that the context adds to the
     plain token frequencies. ``base_score`` is the probability under add-one smoothed frequencies, for comparison.
 
     A null or blank text is the end token alone. Every row gets its own result, also if it is repeated or its id is
     null, and in training a repeated row counts each time. Texts and words of any length are read whole. No rows give
     no rows, and a model trained on none knows no token.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.network))
+    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.network, model.lifts))
 
     def score(batch: pa.RecordBatch) -> Columns:
-        frequent, network = shared.value
+        frequent, network, lifts = shared.value
         tokens = Tokens.of(batch["text"])
         ranks = frequent.ranks(tokens.distinct)
         contexts, classes = frequent.examples(tokens, ranks)
         gains = (network.log_probabilities(contexts, classes) - np.log(network.prior[classes])) / log(10)
         log_counts = np.log10(np.append(frequent.counts, 0).take(ranks, mode="clip") + 1)[tokens.numbers]
-        rare = np.flatnonzero(ranks[tokens.numbers] == FREQUENT_TOKENS)
-        rare_tokens = lists(np.searchsorted(rare, tokens.bounds), tokens.distinct.take(tokens.numbers[rare]))
+        situations, token_ranks = _situations(lifts.leanings, contexts), ranks[tokens.numbers]
+        rare, listed = np.flatnonzero(token_ranks == FREQUENT_TOKENS), token_ranks < FREQUENT_TOKENS
+        gains += lifts.unseen[classes, situations]
+        gains[listed] += lifts.frequent[token_ranks[listed], situations[listed]]
+        of_rare = tokens.distinct.take(tokens.numbers[rare]), pa.array(situations[rare])
+        rare_lists = (lists(np.searchsorted(rare, tokens.bounds), values) for values in of_rare)
         totals = (sums(values, tokens.bounds) for values in (gains, log_counts))
-        return batch["key"], np.diff(tokens.bounds), *totals, rare_tokens
+        return batch["key"], np.diff(tokens.bounds), *totals, *rare_lists
 
     texts = docs.select(row_key(), text_bytes())
-    schema = f"key {texts.dtypes[0][1]}, n_tokens long, context_gain double, log_counts double, rare array<binary>"
+    schema = (
+        f"key {texts.dtypes[0][1]}, n_tokens long, context_gain double, log_counts double, "
+        "rare array<binary>, situations array<int>"
+    )
     scanned = map_texts(texts, score, schema, _SLICE_BYTES)
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
     rare_known = (
-        scanned.select("row", F.explode("rare").alias("token"))
+        scanned.selectExpr("row", "inline(arrays_zip(rare, situations)) AS (token, situation)")
         .join(model.counts, "token")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
+        .agg(
+            F.count("*").alias("n_rare_known"),
+            F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
+            F.expr("sum(lifts[situation]) AS rare_gain"),
+        )
     )
     n_tokens, n_unseen = F.col("n_tokens"), F.expr("n_rare - coalesce(n_rare_known, 0)")
     log_counts, seen_mass = F.expr("log_counts + coalesce(rare_log_counts, 0)"), model.n_tokens + model.n_distinct
@@ -159,6 +189,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return (
         scanned.withColumn("n_rare", F.size("rare"))
         .join(rare_known, "row", "left")
+        .withColumn("context_gain", F.expr("context_gain + coalesce(rare_gain, 0)"))
         .select(
             F.col("key.id").alias("doc_id"),
             n_tokens,
@@ -236,6 +267,72 @@ def _train_and_average(texts: DataFrame, frequent: Frequent, start: LogBilinear)
     return replace(start, values=averaged["values"].to_numpy(), squares=averaged["squares"].to_numpy())
 
 
+def _learn_lifts(
+    texts: DataFrame, frequent: Frequent, network: LogBilinear, unseen_mass: int
+) -> tuple[DataFrame, Lifts]:
+    """Every token with its count and lifts, and the part of that which tasks are given.
+
+    A lift is the token's share in a situation relative to its class's. One made-up sighting per situation, spread as
+    the class's are, keeps those of rare tokens near one.
+    """
+    leanings, n_classes = network.leanings(SITUATION_BITS), len(network.prior)
+    names = [f"n_{situation}" for situation in range(SITUATIONS)]
+    sightings = materialize(_count_by_situation(texts, frequent, leanings, names))
+    shares = _summed_by_class(sightings, names, np.ones((n_classes, SITUATIONS)))
+    shares /= shares.sum(axis=1, keepdims=True)
+
+    def lift(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            seen = np.stack([batch[name].to_numpy() for name in names], axis=1)
+            counts = seen.sum(axis=1)
+            lifts = np.log10((seen / shares[batch["class"].to_numpy()] + SITUATIONS) / (counts[:, None] + SITUATIONS))
+            bounds = np.arange(len(batch) + 1) * SITUATIONS
+            yield batch["token"], batch["class"], counts, lists(bounds, pa.array(lifts.astype(np.float32).ravel()))
+
+    lifted = map_partitions(sightings, lift, "token binary, class int, count long, lifts array<float>")
+    lifted = materialize(lifted, replacing=sightings)
+    weights = ["count + 1", *(f"(count + 1) * pow(10, lifts[{situation}])" for situation in range(SITUATIONS))]
+    masses = _summed_by_class(lifted, weights, np.zeros((n_classes, len(weights))))
+    masses[:SPELLING_CLASSES] += unseen_mass / SPELLING_CLASSES
+    masses[masses == 0] = 1
+
+    is_frequent = F.col("count") >= int(frequent.counts[-1]) if len(frequent.counts) else F.lit(False)
+    top = lifted.where(is_frequent & (F.length("token") <= FREQUENT_TOKEN_BYTES)).toArrow()
+    of_frequent = np.zeros((len(top), SITUATIONS), np.float32)
+    ranks = frequent.ranks(top["token"].combine_chunks().cast(pa.large_binary()))
+    of_frequent[ranks] = pc.list_flatten(top["lifts"]).to_numpy().reshape(-1, SITUATIONS)
+    return lifted.drop("class"), Lifts(leanings, of_frequent, np.log10(masses[:, :1] / masses[:, 1:]))
+
+
+def _count_by_situation(texts: DataFrame, frequent: Frequent, leanings: np.ndarray, names: list[str]) -> DataFrame:
+    """Each token with its class, and its count in each situation under these ``names``."""
+    shared = texts.sparkSession.sparkContext.broadcast((frequent, leanings))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        frequent, leanings = shared.value
+        for batch in text_slices(batches, _SLICE_BYTES):
+            tokens = Tokens.of(batch["text"])
+            ranks = frequent.ranks(tokens.distinct)
+            cells = _situations(leanings, frequent.examples(tokens, ranks)[0]) * len(ranks) + tokens.numbers
+            seen = np.bincount(cells, minlength=SITUATIONS * len(ranks)).reshape(SITUATIONS, -1)
+            yield tokens.distinct, _own_or_spelling(ranks, _spellings(tokens.distinct), OWN_CLASSES), *seen
+
+    partial = map_partitions(texts, count, ", ".join(["token binary, class int", *(f"{name} long" for name in names)]))
+    return partial.groupBy("token", "class").agg(*(F.sum(name).alias(name) for name in names))
+
+
+def _summed_by_class(tokens: DataFrame, values: list[str], totals: np.ndarray) -> np.ndarray:
+    """``totals`` with each class's sums of the SQL ``values`` added to its row."""
+    for number, *summed in tokens.groupBy("class").agg(*(F.sum(F.expr(value)) for value in values)).collect():
+        totals[number] += summed
+    return totals
+
+
+def _situations(leanings: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    sides = sum(table.take(inputs, axis=0) for table, inputs in zip(leanings, contexts)) > 0
+    return sides @ (1 << np.arange(SITUATION_BITS, dtype=np.int32))
+
+
 def _own_or_spelling(ranks: np.ndarray, spellings: np.ndarray, n_own: int) -> np.ndarray:
     return np.where(ranks < n_own, SPELLING_CLASSES + ranks, spellings)
 

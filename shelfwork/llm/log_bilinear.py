@@ -91,6 +91,13 @@ class LogBilinear:
             shares[part] = scores[np.arange(len(scores)), classes[part]] / (scores @ masses)
         return np.log(shares * masses[classes])
 
+    def leanings(self, n_directions: int) -> np.ndarray:
+        """How far each input at each position moves a prediction along the directions in which classes differ most."""
+        inputs, weights, outputs, _ = self._parts(self.values)
+        spread = (outputs - self.prior @ outputs) * np.sqrt(self.prior)[:, None]
+        directions = np.linalg.svd(spread, full_matrices=False)[2][:n_directions]
+        return ((inputs * weights[:, None]) @ directions.T).astype(np.float32)
+
     def _parts(self, vector: np.ndarray) -> list[np.ndarray]:
         """Views of the input embeddings, position weights, class embeddings and class biases."""
         parts = np.split(vector, np.cumsum([prod(shape) for shape in self.shapes[:-1]]))
