@@ -8,7 +8,7 @@ Prose has few long runs of such characters. One pass picks them out as candidate
 
 from collections.abc import Callable, Sequence
 from math import log2
-from string import ascii_letters, digits, hexdigits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, hexdigits
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -53,7 +53,15 @@ KINDS = (*(form.kind for form in FORMS), "entropy")
 
 # Base64 in its standard and URL-safe spellings.
 BASE64 = ascii_letters + digits + "+/_-"
-CHARACTER_CLASSES = (CharacterClass(hexdigits, 24, 3.0), CharacterClass(BASE64, 20, 3.8))
+
+# Random keys from a smaller alphabet repeat more characters. The classes of one letter case include base32 in either
+# spelling, so their threshold is one that suits its 32 characters.
+CHARACTER_CLASSES = (
+    CharacterClass(hexdigits, 24, 3.0),
+    CharacterClass(ascii_lowercase + digits, 20, 3.2),
+    CharacterClass(ascii_uppercase + digits, 20, 3.2),
+    CharacterClass(BASE64, 20, 3.8),
+)
 
 # Every match of a form without a clue is a run of at least this many ``BASE64`` characters.
 SHORTEST_FORM = 16

@@ -3,7 +3,7 @@ from collections import Counter
 from hashlib import sha256
 from math import log2
 from random import Random
-from string import hexdigits
+from string import ascii_lowercase, digits, hexdigits
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,6 +110,18 @@ def test_random_runs_are_found_even_in_padding_and_allowed_ones_are_not(spark):
     ]
 
 
+@pytest.mark.parametrize("alphabet", [ascii_lowercase + digits, ascii_lowercase + "234567"])
+def test_keys_in_one_letter_case_are_redacted(spark, alphabet):
+    # The keys are made up for the test.
+    random = Random(0)
+    keys = ["".join(random.choices(alphabet, k=length)) for length in (20, 24, 32) for _ in range(200)]
+    keys += [key.upper() for key in keys]
+    harmless = "donaudampfschifffahrtsgesellschaft UNCHARACTERISTICALLY " + "xy12" * 8
+    redacted = redact_secrets(documents(spark, enumerate([*keys, harmless])), "#")
+    texts = Counter(text for (text,) in rows_of(redacted, "text"))
+    assert texts["#"] >= 0.98 * len(keys) and texts[harmless] == 1
+
+
 def test_the_allow_list_never_hides_a_form(spark):
     docs = [(1, f"token={RANDOM_KEY}")]
     assert spans_of(spark, docs, allow_list=[]) == [(1, [("assign", 0, 30), ("entropy", 6, 30)])]
