@@ -17,13 +17,9 @@ LINKS_PER_TASK = 1_000_000
 def label_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For written ``(src, dst)`` links, each ``node`` that reaches a lower one, with the lowest as its ``label``.
 
-    Tasks first replace the links that they hold by stars. That settles a graph that fits one task; the stars of
-    a larger one go on to distributed contraction.
+    Tasks first replace the links that they hold by stars, which go on to distributed contraction.
     """
-    links = links.select("src", "dst")
-    if links.count() <= links_per_task:
-        return materialize(_as_stars(links.repartition(1), links_per_task).toDF("node", "label"))
-    stars = materialize(_as_stars(links, links_per_task))
+    stars = materialize(_as_stars(links.select("src", "dst"), links_per_task))
     nodes = stars.selectExpr("explode(array(src, dst)) AS node").distinct()
     return materialize(connected_components(nodes, stars).where("node != label"))
 

@@ -1,15 +1,18 @@
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfwork.llm import components
 from shelfwork.llm.bloom import BlockedBloomFilter
 from shelfwork.llm.components import label_components
 from shelfwork.llm.tasks import text_slices
 from shelfwork.llm.words import split_words
 from tests.llm.corpus import spaced_words
-from tests.support import frame, rows_of
+from tests.support import frame, partition_sizes, rows_of
 
 
 @settings(deadline=None, database=None)
@@ -38,3 +41,10 @@ def test_components_do_not_depend_on_how_many_links_fit_a_task(spark, links_per_
     chain = np.random.default_rng(0).permutation(30).tolist()
     links = frame(spark, "src long, dst long", [*zip(chain, chain[1:]), (41, 40), (40, 41), (50, 50)])
     assert rows_of(label_components(links, links_per_task)) == [*((node, 0) for node in range(1, 30)), (41, 40)]
+
+
+def test_no_task_contracts_the_whole_of_a_small_graph(spark):
+    links = spark.range(0, 40, numPartitions=4).selectExpr("id AS src", "id + 1 AS dst")
+    with patch.object(components, "map_partitions", wraps=components.map_partitions) as mapped:
+        assert rows_of(label_components(links)) == [(node, 0) for node in range(1, 41)]
+    assert partition_sizes(mapped.call_args.args[0]) == [10] * 4
