@@ -36,17 +36,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(context, shared_folder)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+def materialize(rows: DataFrame, replacing: DataFrame | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result.
 
     ``replacing`` names an earlier result that nothing will read again, as in a loop, and frees its files.
+    ``compression`` names a Parquet codec other than the session's.
     """
     if rows in _written:
         return rows
     scope = _scope.get()
     spark = scope.spark if scope else rows.sparkSession
     path = f"{scope.folder}/{uuid.uuid4().hex}" if scope else scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     stored = spark.read.schema(rows.schema).parquet(path)
     _written[stored] = path
     if replacing is not None and replacing in _written:
