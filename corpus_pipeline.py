@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.llm.decontamination import drop_contaminated
+from shelfwork.llm.encoders import read_tokenizer
 from shelfwork.llm.near_duplicates import drop_near_duplicates
 from shelfwork.llm.packing import assemble_sequences, pack_documents
 from shelfwork.llm.quality import drop_low_quality
 from shelfwork.llm.queries import read_table
 from shelfwork.llm.secrets import redact_secrets
+from shelfwork.llm.tokens import DEFAULT_TOKENIZER
 from shelfwork.operators.scratch import materialize
 from shelfwork.session import build_session
 
@@ -54,7 +56,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result as Parquet for the next one to read."""
+    """Apply the stages to the folder's ``documents``, writing each result as Parquet for the next one to read.
+
+    A missing tokenizer or benchmark is reported before the first stage starts.
+    """
+    read_tokenizer(None, DEFAULT_TOKENIZER)
+    read_table(spark, sf_dir, "benchmark")
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), replacing=docs)

@@ -29,15 +29,17 @@ def pack_documents(
     Without ``with_ids`` the result is only the plan, and the ids are neither stored nor shuffled.
 
     A null or empty text takes one token. Every row is packed, also if it is repeated or its id is null, and pieces of
-    equal length are placed in the order of their ids. Only texts beyond ``capacity`` are cut. No rows give no rows.
+    equal length are placed in the order of their ids. Only texts beyond ``capacity`` are cut. No rows give no rows,
+    and other columns are ignored whatever their names.
     """
     pieces = cut_into_pieces(docs, capacity, tokenizer_path).withColumn("ids_crc32", F.crc32("ids"))
     order = ["doc_id", "piece", "ids_crc32"]
     if not with_ids:
         return pack_pieces(pieces.drop("ids"), order, capacity)
-    # The plan is made from the narrow columns, so the ids are stored once and shuffled once.
+    # The plan is made from the narrow columns. The ids only stream past it, and are never sorted or held.
     stored = materialize(pieces.withColumn("row", F.monotonically_increasing_id()))
-    return pack_pieces(stored.drop("ids"), order, capacity).join(stored.select("row", "ids"), "row").drop("row")
+    plan = pack_pieces(stored.drop("ids"), order, capacity)
+    return plan.hint("shuffle_hash").join(stored.select("row", "ids"), "row").drop("row")
 
 
 def pack_pieces(pieces: DataFrame, order: list[str], capacity: int = CAPACITY, depth: int = PATTERN_DEPTH) -> DataFrame:
@@ -64,7 +66,11 @@ def pack_pieces(pieces: DataFrame, order: list[str], capacity: int = CAPACITY, d
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of ``pack_documents``: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """One row per sequence of ``pack_documents``: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces.
+
+    A null id stays null in ``doc_ids``, and a repeated document appears once for each time it was packed. The capacity
+    bounds every group, no pieces give no sequences, and other columns are ignored whatever their names.
+    """
     in_order = F.expr("sort_array(collect_list(struct(offset, doc_id, length, ids))) AS pieces")
     return (
         packed.groupBy("sequence_id")

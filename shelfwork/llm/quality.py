@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.llm.labellers import LABELLERS, Labeller, LabelModel, Traits, logit, sigmoid
-from shelfwork.llm.tasks import Columns, lists, map_groups, map_texts, ship_library, text_bytes, text_slices
+from shelfwork.llm.tasks import Columns, lists, map_groups, map_texts, prepare_workers, text_bytes, text_slices
 from shelfwork.llm.words import mix, sums
 from shelfwork.operators.scratch import materialize
 
@@ -48,7 +48,7 @@ def classify_quality(docs: DataFrame, model: QualityModel | None = None, thresho
 
     Without a ``model``, one is trained on ``docs``. A null or blank text scores 0, and a score equal to ``threshold``
     is kept. Rows are scored one by one, so null ids and repeated rows pass through, and no rows give no rows. Texts of
-    any length are read whole.
+    any length are read whole, and other columns are ignored whatever their names.
     """
     quality = _quality(docs, model or train_quality_model(docs))
     return docs.select("doc_id", quality.alias("quality")).withColumn("kept", F.col("quality") >= threshold)
@@ -64,7 +64,9 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit the label model to the votes on all different texts, and the scorer to ``max_training_texts`` of them.
 
-    Copies count once, so that no much-copied text can outvote the corpus.
+    Copies and repeated rows count once, so that no much-copied text can outvote the corpus. A null or blank text gets
+    no votes, texts of any length are read whole, and no rows give a model that scores every text with words 0.5.
+    Only ``text`` is read, so other columns may have any name.
     """
     texts = docs.select(text_bytes(), F.xxhash64(text_bytes()).alias("draw"))
 
@@ -102,7 +104,7 @@ def _lowest_draws(votes: DataFrame, n_texts: int, n_wanted: int) -> tuple[int, i
 
 
 def _quality(docs: DataFrame, model: QualityModel) -> Column:
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

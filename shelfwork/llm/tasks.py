@@ -1,5 +1,6 @@
 """Running numpy code in Spark tasks, on Arrow batches of bounded size."""
 
+import ctypes
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from io import BytesIO
@@ -22,6 +23,10 @@ from shelfwork.sources import filesystem
 # The arrays made from this much text stay in the processor's cache.
 SLICE_BYTES = 1 << 19
 
+# Rows reach Python in batches of this size, unless the session has chosen another. Spark's default is sixteen times
+# as much, and both the executor and its Python workers keep the buffers of their largest batch.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 _shipped: WeakSet[SparkContext] = WeakSet()
@@ -37,8 +42,10 @@ def row_key(id_column: str = "doc_id", content: str = "text") -> Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_bytes(content)).alias("content")).alias("key")
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the executors' Python workers, present and future."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in the executors' Python workers, present and future, and bound their batches."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
     context = spark.sparkContext
     package = Path(__file__).parents[1]
     if context in _shipped or not package.is_dir():
@@ -56,10 +63,18 @@ def ship_library(spark: SparkSession) -> None:
 def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Pass each partition's batches to ``function``, which yields lists of columns in the order of ``schema``."""
-    ship_library(rows.sparkSession)
+    """Pass each partition's batches to ``function``, which yields lists of columns in the order of ``schema``.
+
+    Workers are reused by later stages, so each task ends by giving back the memory that it has freed.
+    """
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (_batch(columns, fields) for columns in function(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(columns, fields) for columns in function(batches))
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_texts(
@@ -71,7 +86,7 @@ def map_texts(
 
 def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply ``function`` to each whole group. The caller sees to it that groups are bounded."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(group: pa.Table) -> pa.Table:
@@ -80,10 +95,12 @@ def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Tabl
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a slice holds less than ``slice_bytes`` of text before its last row."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that a slice holds less than ``slice_bytes`` in ``column`` before its last row."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
+        sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64)
         slice_numbers = (np.cumsum(sizes) - sizes) // slice_bytes
         for start, end in pairwise([*np.flatnonzero(np.diff(slice_numbers, prepend=-1)), len(batch)]):
             yield batch.slice(start, end - start)
@@ -94,6 +111,13 @@ def lists(bounds: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def release_memory() -> None:
+    """Return to the system the free pages that Arrow's allocator and the C library's would otherwise hold on to."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)

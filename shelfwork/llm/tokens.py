@@ -1,31 +1,18 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
-import os
 from collections.abc import Iterator
-from itertools import chain, pairwise
-from pathlib import Path
-from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-from shelfwork.llm.tasks import Columns, lists, map_partitions, text_bytes, text_slices
-from shelfwork.llm.words import cut_bytes, offsets, ranges
+from shelfwork.llm.encoders import Encoder, read_tokenizer
+from shelfwork.llm.tasks import Columns, map_partitions, text_bytes, text_slices
+from shelfwork.llm.words import byte_strings, cut_bytes, offsets, ranges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A task remembers the ids of this many different words, of at most so many bytes each.
-REMEMBERED_WORDS, REMEMBERED_WORD_BYTES = 1_000_000, 40
-
-_SLICE_BYTES = 4 << 20
-_WORDS_PER_CALL = 500
-
-# The last byte of every Unicode white space character in UTF-8.
-_WHITE_SPACE_ENDS = [*range(0x09, 0x0E), 0x20, *range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]
+_SLICE_BYTES = 1 << 20
 
 
 def cut_into_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None = None, end_id: int = 0) -> DataFrame:
@@ -38,14 +25,13 @@ def cut_into_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None =
     A null or empty text is one piece that holds ``end_id``. Rows are cut one by one, so null ids and repeated rows
     pass through, and no rows give no pieces. Texts of any length are tokenized whole.
     """
-    path = Path(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path, DEFAULT_TOKENIZER))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder = None
         for batch in text_slices(batches, _SLICE_BYTES):
-            encoder = encoder or Encoder(definition.value)
-            ids, bounds = encoder.encode(batch["text"].to_pylist())
+            encoder = encoder or Encoder(definition.value.decode())
+            ids, bounds = encoder.encode(byte_strings(batch["text"]))
             ids, n_ids = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             n_pieces = -(-n_ids // capacity)
             owners, pieces = np.repeat(np.arange(len(batch)), n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
@@ -55,85 +41,3 @@ def cut_into_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None =
 
     texts = docs.select("doc_id", text_bytes())
     return map_partitions(texts, cut, f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary")
-
-
-class Encoder:
-    """Gives the ids that a tokenizer gives for whole texts, but hands it each different word only once.
-
-    A plain byte-level tokenizer never joins white space to a visible character before it, nor punctuation to a
-    letter before it, so texts can be cut there. Any other kind of tokenizer is given whole texts.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
-        self._cuts = _cut_table([token.content for token in self._tokenizer.get_added_tokens_decoder().values()])
-        self._words, self._word_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
-
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in one array, and the bounds of each text in it. Broken UTF-8 reads as replacement characters."""
-        if not self._can_cut():
-            encoded = [self._ids(text.decode(errors="replace")) for text in texts]
-            return np.fromiter(chain.from_iterable(encoded), "<u4"), offsets(list(map(len, encoded)))
-        texts = [text if text.isascii() else text.decode(errors="replace").encode() for text in texts]
-        data, text_edges = np.frombuffer(b"".join(texts), np.uint8), offsets(list(map(len, texts)))
-        is_edge = np.zeros(len(data) + 1, np.bool_)
-        is_edge[1:-1] = self._cuts[data[:-1], data[1:]]
-        is_edge[text_edges] = True
-        edges = np.flatnonzero(is_edge)
-        words = cut_bytes(data, edges).dictionary_encode()
-        ids = self._recall(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(edges, text_edges)].astype(np.int64)
-
-    def _can_cut(self) -> bool:
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        return (
-            isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and self._tokenizer.normalizer is None
-            and not any(token.lstrip or token.rstrip for token in added)
-            and all(token.content.isascii() for token in added)
-        )
-
-    def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of each of some distinct words, from memory where possible."""
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new_words = words.filter(places < 0)
-        new_ids = self._encode_words(new_words)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        found = pa.concat_arrays([self._word_ids, new_ids]).take(places)
-        worth_keeping = np.flatnonzero(pc.binary_length(new_words).to_numpy() <= REMEMBERED_WORD_BYTES)
-        worth_keeping = worth_keeping[: REMEMBERED_WORDS - len(self._words)]
-        self._words = pa.concat_arrays([self._words, new_words.take(worth_keeping)])
-        self._word_ids = pa.concat_arrays([self._word_ids, new_ids.take(worth_keeping)])
-        return found
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Tokenize words in long strings, joined only where they would be cut, and part the ids by their bytes."""
-        joined = pc.binary_join(lists(np.array([0, len(words)]), words), pa.scalar(b"", words.type))[0].as_py()
-        edges = offsets(pc.binary_length(words).to_numpy())
-        data, starts = np.frombuffer(joined, np.uint8), edges[:-1]
-        begins_call = ~self._cuts[data[starts - 1], data[starts]]
-        begins_call[::_WORDS_PER_CALL] = True
-        calls = pairwise([*starts[begins_call].tolist(), len(joined)])
-        ids = np.fromiter(chain.from_iterable(self._ids(joined[start:end].decode()) for start, end in calls), "<u4")
-        return lists(np.searchsorted(offsets(self._token_bytes[ids]), edges), ids)
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-
-def _cut_table(added_tokens: list[str]) -> np.ndarray:
-    """For every two bytes, whether a text can be cut between them."""
-    cuts = np.zeros((256, 256), np.bool_)
-    cuts[:, list(b" \n")] = True
-    cuts[_WHITE_SPACE_ENDS] = False
-    cuts[np.ix_(list(ascii_letters.encode()), list(punctuation.encode()))] = True
-    for token in added_tokens:
-        for pair in pairwise(token.encode()):
-            cuts[pair] = False
-    return cuts

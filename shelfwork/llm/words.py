@@ -68,6 +68,18 @@ def cut_bytes(data: bytes | np.ndarray, edges: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
 
 
+def joined_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of ``cut_bytes``: all bytes of a binary column without nulls, and the edges between its values."""
+    _, edges, data = column.cast(pa.large_binary()).buffers()
+    edges = np.frombuffer(edges, np.int64)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(data, np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
+
+def byte_strings(column: pa.Array) -> list[bytes]:
+    """The values of a binary column, many times faster than ``to_pylist`` gives them."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def gram_hashes(hashes: np.ndarray, k: int) -> np.ndarray:
     """A hash of every ``k`` consecutive word hashes, by starting position."""
     grams = np.full(max(len(hashes) - k + 1, 0), k, np.uint64)

@@ -9,10 +9,12 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from shelfwork.llm import encoders
+from shelfwork.llm.encoders import Encoder
 from shelfwork.llm.packing import assemble_sequences, pack_documents, pack_pieces
 from shelfwork.llm.patterns import non_negative_least_squares, pack_best_fit, plan_layouts
 from shelfwork.llm.queries import packing_plan
-from shelfwork.llm.tokens import DEFAULT_TOKENIZER, Encoder
+from shelfwork.llm.tokens import DEFAULT_TOKENIZER
 from tests.llm.corpus import ODD_DOCS, documents, prose
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -43,6 +45,15 @@ def test_remembered_words_give_the_ids_of_whole_texts(name):
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_a_full_memory_stops_growing_and_changes_no_id(monkeypatch):
+    texts = [prose(seed, 2_000).encode() for seed in (0, 1, 0)]
+    expected = Encoder(definition()).encode(texts)[0].tolist()
+    monkeypatch.setattr(encoders, "MEMORY_BYTES", 10_000)
+    encoder = Encoder(definition())
+    assert [number for text in texts for number in encoder.encode([text])[0].tolist()] == expected
+    assert 0 < len(encoder._memory) <= 10_000 / encoders.BYTES_PER_ENTRY
+
+
 def test_the_least_squares_solution_is_optimal():
     random = np.random.default_rng(0)
     matrix, target = random.random((30, 200)), random.random(30)
@@ -100,6 +111,7 @@ def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark, data
 
 
 def test_no_documents_and_impossible_lengths(spark):
-    assert rows_of(pack_documents(documents(spark, []))) == []
+    packed = pack_documents(documents(spark, []))
+    assert rows_of(packed) == rows_of(assemble_sequences(packed)) == []
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(frame(spark, "length long", [(9,), (None,), (8,)]), [], 8)

@@ -38,3 +38,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fold
 def test_an_empty_corpus_runs_through(spark, folder):
     pq.write_table(arrow_table("doc_id long, text string, n_chars long", []), folder / "documents.parquet")
     assert rows_of(corpus_pipeline.run(spark, str(folder))) == []
+
+
+def test_a_missing_tokenizer_is_reported_before_any_document_is_read(spark, folder, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(FileNotFoundError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, str(folder))
