@@ -1,20 +1,26 @@
 """Each corpus operator on a folder of tables, with its production parameters."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwork.llm.alignment import align_tokens, count_links, link_support
 from shelfwork.llm.decontamination import find_contamination
 from shelfwork.llm.embedding_duplicates import group_similar_embeddings
 from shelfwork.llm.language_model import score_documents, train_language_model
+from shelfwork.llm.mixing import mix_sources, weights_in_turn
 from shelfwork.llm.near_duplicates import group_near_duplicates
 from shelfwork.llm.packing import pack_documents
 from shelfwork.llm.quality import classify_quality
 from shelfwork.llm.secrets import FORMS, scan_secrets
 from shelfwork.llm.sharding import assign_shards
 from shelfwork.llm.urls import judge_urls
+from shelfwork.llm.vector_codes import compress_vectors
 from shelfwork.llm.warc_reader import list_captures, read_archives
 from shelfwork.llm.warc_writer import write_archives
-from shelfwork.operators.scratch import scratch_path
+from shelfwork.operators.joins import spread_join
+from shelfwork.operators.scratch import materialize, scratch_path
 
 # The crawl policy, as (verdict, host, path).
 URL_RULES = (
@@ -124,3 +130,31 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = scratch_path(spark, "archives")
     write_archives(read_table(spark, folder, "pages"), archives)
     return list_captures(read_archives(spark, archives))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens line up under two tokenizers, and how usual its links are in the whole corpus."""
+    aligned = align_tokens(read_table(spark, folder, "documents"))
+    digested = aligned.withColumn("groups_sha256", F.expr("if(n_groups > 0, sha2(groups, 256), '')")).drop("groups")
+    alignments = materialize(digested, compression="zstd")
+    return link_support(alignments, count_links(alignments)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector as eight codebook indexes, with what that loses for it and for all vectors of its label."""
+    compressed = compress_vectors(read_table(spark, folder, "embeddings"), keep=["label"])
+    codes = compressed.codes.withColumn("label", F.struct("label"))
+    by_label = materialize(codes.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    digest = sha256(",".join(map(str, compressed.codebooks.flat)).encode()).hexdigest()
+    return spread_join(codes, by_label, "label", by="vec_id").selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words taken of each document for one and a half times the corpus, with sources weighing 5, 2, 1 in turn."""
+    docs = read_table(spark, folder, "documents")
+    mix = mix_sources(docs, weights_in_turn(docs, (5, 2, 1)), budgets=[1.5], max_epochs=2)
+    return mix.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")

@@ -12,6 +12,7 @@ from tests.support import frame
 
 # Names that the operators use for columns of their own.
 CLASHING = ("key", "row", "node", "count", "size", "kept", "quality", "spans", "shard", "length", "host", "_block")
+CLASHING += ("steps", "groups", "code", "error", "bounds", "draw", "weight", "target", "copies", "threshold", "symbols")
 
 # Null, empty and blank texts, a null id, and a row that comes twice.
 ODD_DOCS = [(9001, None), (9002, ""), (9003, " \t\n"), (None, "A text without an id."), *[(9004, "Said twice.")] * 2]
