@@ -70,7 +70,8 @@ def cut_bytes(data: bytes | np.ndarray, edges: np.ndarray) -> pa.Array:
 
 def joined_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The reverse of ``cut_bytes``: all bytes of a binary column without nulls, and the edges between its values."""
-    _, edges, data = column.cast(pa.large_binary()).buffers()
+    column = column.cast(pa.large_binary())
+    _, edges, data = column.buffers()
     edges = np.frombuffer(edges, np.int64)[column.offset : column.offset + len(column) + 1]
     return np.frombuffer(data, np.uint8)[edges[0] : edges[-1]], edges - edges[0]
 

@@ -103,7 +103,7 @@ def awkward_docs():
     pieces = [" "] * 10 + ["it", "'s", "A", "à", "12", "!", "😀", "中", "\0", "﻿", "<|endoftext|>", "<s>", "<0x41>"]
     pieces += [".", "\n", "\r\n", "\t", "\xa0", "　", "word", "ﬁ", "�"] * 2
     docs = [(number, "".join(random.choices(pieces, k=number % 25))) for number in range(600)]
-    return [*docs, (600, "a space mark ▁ comes back as a space"), (601, prose(0, 30_000)), *ODD_DOCS]
+    return [*docs, (600, "a space mark ▁ comes back as a space"), (601, prose(0, 130_000)), *ODD_DOCS]
 
 
 @settings(deadline=None, database=None)

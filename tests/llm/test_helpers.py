@@ -1,3 +1,4 @@
+from collections import Counter
 from unittest.mock import patch
 
 import numpy as np
@@ -6,11 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfwork.llm import components
+from shelfwork.llm import components, tallies
 from shelfwork.llm.bloom import BlockedBloomFilter
 from shelfwork.llm.components import label_components
 from shelfwork.llm.tasks import text_slices
-from shelfwork.llm.words import split_words
+from shelfwork.llm.words import joined_bytes, split_words
 from tests.llm.corpus import spaced_words
 from tests.support import frame, partition_sizes, rows_of
 
@@ -30,6 +31,21 @@ def test_slices_keep_every_row_and_never_cut_one():
     assert [len(part) for part in text_slices([batch, batch.slice(0, 0)], 10)] == [4, 1, 1]
 
 
+@pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
+def test_a_slice_of_a_column_gives_only_its_own_bytes(kind):
+    data, edges = joined_bytes(pa.array([b"a", b"bc", b"", b"def", b"g"], kind).slice(1, 3))
+    assert (data.tobytes(), edges.tolist()) == (b"bcdef", [0, 2, 2, 5])
+
+
+def test_counts_that_overflow_a_task_are_handed_on_in_full(monkeypatch):
+    monkeypatch.setattr(tallies, "COUNTS_PER_TASK", 20)
+    values, totals = np.random.default_rng(0).zipf(1.5, (50, 4)), Counter()
+    for distinct, counts in tallies.summed_in_task((row, np.ones_like(row)) for row in values):
+        assert len(distinct) < 24
+        totals.update(dict(zip(distinct.to_pylist(), counts.to_pylist())))
+    assert totals == Counter(values.ravel().tolist())
+
+
 def test_a_bloom_filter_passes_all_its_keys_and_few_others(spark):
     passed = rows_of(BlockedBloomFilter.of(spark.range(5_000), "id").screen(spark.range(105_000), "id"))
     assert passed[:5_000] == [(number,) for number in range(5_000)]
