@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from shelfwork.sources import filesystem
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class _Scope(NamedTuple):
     spark: SparkSession
@@ -76,6 +78,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.remove_folder(spark.sparkContext, scope.folder)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """In this block, Spark frees an action's shuffle files when it ends, and not at some later garbage collection."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if earlier != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 @cache
 def _run_folder(context: SparkContext, shared_folder: str | None) -> str:
     if shared_folder is None:
