@@ -1,7 +1,8 @@
 """Shards of nearly equal size, by way of fixed virtual slots.
 
-A document's slot follows from a hash and never changes. A small map, stored in numbered versions, says which shard
-holds each slot. Rebalancing edits that map, so only the documents of the reassigned slots have to move.
+A document's slot follows from the hash of its text. A small map, stored in numbered versions, says which shard holds
+each slot. Rebalancing edits that map, so only the documents of the reassigned slots have to move. Where the copies of
+one text keep their shard overfull, the map also names that text, and its copies take their slots by id.
 """
 
 import json
@@ -21,14 +22,17 @@ N_SLOTS = 8192
 # What a record takes besides its text: a length prefix.
 FRAME_BYTES = 8
 
+# A shard is overfull if it exceeds the mean by this share, and a text is heavy if its copies weigh that much.
+TOLERANCE = 0.02
+
 
 @dataclass(frozen=True)
 class ShardMap:
-    """``shards[slot]`` holds that slot. Documents that hash to one of ``spread_slots`` go by their id instead."""
+    """``shards[slot]`` holds that slot. The copies of the texts with a hash in ``spread_texts`` go by their id."""
 
     version: int
     shards: list[int]
-    spread_slots: list[int]
+    spread_texts: list[int]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> "ShardMap | None":
@@ -46,8 +50,8 @@ class ShardMap:
 
     def slot_of(self, doc_id: Column, text_hash: Column) -> Column:
         """A document's virtual slot."""
-        by_text, by_id = (F.pmod(value, F.lit(len(self.shards))) for value in (text_hash, F.xxhash64(doc_id)))
-        return F.when(by_text.isin(self.spread_slots), by_id).otherwise(by_text).cast("int")
+        drawn = F.when(text_hash.isin(self.spread_texts), F.xxhash64(doc_id)).otherwise(text_hash)
+        return F.pmod(drawn, F.lit(len(self.shards))).cast("int")
 
     def shard_of(self, slot: Column) -> Column:
         """The shard that holds a virtual slot."""
@@ -58,11 +62,13 @@ def assign_shards(docs: DataFrame, map_folder: str, n_shards: int, n_slots: int
     """Balance ``docs`` (doc_id, text) over ``n_shards``, store the next version of the map and return the manifest.
 
     The manifest has each document's ``size`` in bytes, ``text_crc32``, ``virtual_slot``, ``shard``, its ``position``
-    there from 0, and the ``map_version``. Equal texts share a slot and so a shard, unless that slot outweighed a whole
-    shard when the first version was made. That version also fixes ``n_slots``; later ones only reassign slots.
+    there from 0, and the ``map_version``. The first version fixes ``n_slots``. Equal texts share a slot and so a shard,
+    but for the heaviest text of a shard that no moving of slots can relieve. Its copies are spread for as long as it
+    stays heavy, so a map names at most ``n_shards / TOLERANCE`` texts.
 
     A null text counts as empty. Every row gets a position of its own, also if it is repeated or its id is null; ties
-    go by id and content. A text is never split, however long. No rows give an empty manifest and a usable map.
+    go by id and content. A text is never cut, however long. No rows give an empty manifest and a usable map, and other
+    columns are ignored whatever their names.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
@@ -87,11 +93,13 @@ def assign_shards(docs: DataFrame, map_folder: str, n_shards: int, n_slots: int
 def write_shards(docs: DataFrame, shard_map: ShardMap, path: str, since: ShardMap | None = None) -> None:
     """Write each row of ``docs`` as a ``document`` struct into the new Parquet folder ``path/shard=N``.
 
-    With ``since``, only the rows that this earlier version had in another shard are written.
+    With ``since``, only the rows that this earlier version had in another shard are written. Rows are written as they
+    are, with nulls, repeats, texts of any length and columns of any name. No rows give a folder without shards.
     """
-    slot = shard_map.slot_of(F.col("doc_id"), F.xxhash64(text_bytes()))
+    identity = F.col("doc_id"), F.xxhash64(text_bytes())
+    slot = shard_map.slot_of(*identity)
     if since is not None:
-        docs = docs.where(since.shard_of(slot) != shard_map.shard_of(slot))
+        docs = docs.where(since.shard_of(since.slot_of(*identity)) != shard_map.shard_of(slot))
     placed = docs.select(shard_map.shard_of(slot), slot, F.struct("*")).toDF("shard", "virtual_slot", "document")
     ordered = placed.hint("rebalance", "shard").sortWithinPartitions("shard", "virtual_slot")
     ordered.write.partitionBy("shard").parquet(path)
@@ -117,13 +125,29 @@ def rebalanced(shards: list[int], slot_bytes: np.ndarray, n_shards: int) -> list
 
 
 def _next_version(records: DataFrame, latest: ShardMap | None, n_shards: int, n_slots: int) -> ShardMap:
-    current = latest or ShardMap(0, [slot % n_shards for slot in range(n_slots)], [])
-    slot_bytes = _bytes_per_slot(records, current)
-    overweight = np.flatnonzero(slot_bytes > slot_bytes.sum() / n_shards).tolist()
-    if latest is None and overweight:
-        current = replace(current, spread_slots=overweight)
-        slot_bytes = _bytes_per_slot(records, current)
-    return replace(current, version=current.version + 1, shards=rebalanced(current.shards, slot_bytes, n_shards))
+    latest = latest or ShardMap(0, [slot % n_shards for slot in range(n_slots)], [])
+    mean_load = (records.agg(F.sum("size")).first()[0] or 0) / n_shards
+    heavy = _heavy_texts(records, TOLERANCE * mean_load)
+    spread = set(latest.spread_texts).intersection(heavy)
+    while True:
+        edited = replace(latest, version=latest.version + 1, spread_texts=sorted(spread))
+        slot_bytes = _bytes_per_slot(records, edited)
+        shards = rebalanced(latest.shards, slot_bytes, n_shards)
+        is_overfull = np.bincount(shards, slot_bytes) > (1 + TOLERANCE) * mean_load
+        heaviest = {shards[text % len(shards)]: text for text in heavy if text not in spread}
+        culprits = {text for shard, text in heaviest.items() if is_overfull[shard]}
+        if not culprits:
+            return replace(edited, shards=shards)
+        spread |= culprits
+
+
+def _heavy_texts(records: DataFrame, least_bytes: float) -> list[int]:
+    """The hashes of the texts whose copies have several ids and more than ``least_bytes``, the heaviest last."""
+    texts = records.groupBy("text_hash").agg(
+        F.sum("size").alias("size"), F.expr("min(xxhash64(doc_id)) < max(xxhash64(doc_id)) AS can_spread")
+    )
+    heavy = texts.where(F.col("can_spread") & (F.col("size") > least_bytes)).select("size", "text_hash")
+    return [text for _, text in sorted(heavy.collect())]
 
 
 def _bytes_per_slot(records: DataFrame, shard_map: ShardMap) -> np.ndarray:

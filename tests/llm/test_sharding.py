@@ -1,9 +1,11 @@
+from collections import Counter
 from zlib import crc32
 
 import pytest
+from xxhash import xxh64_digest
 
 from shelfwork.llm.queries import shard_manifest
-from shelfwork.llm.sharding import ShardMap, assign_shards, write_shards
+from shelfwork.llm.sharding import N_SLOTS, TOLERANCE, ShardMap, assign_shards, write_shards
 from tests.llm.corpus import ODD_DOCS, documents
 from tests.support import assert_same_rows, rows_of
 
@@ -19,6 +21,45 @@ def checked(manifest, n_shards, position="position"):
     return table
 
 
+def hashed(value):
+    """What Spark's ``xxhash64`` gives for a text or a 64-bit number."""
+    data = value.encode() if isinstance(value, str) else value.to_bytes(8, "little")
+    return int.from_bytes(xxh64_digest(data, seed=42), "big", signed=True)
+
+
+def plain_slot(doc_id, text, spread, n_slots):
+    return hashed(doc_id if text in spread else text) % n_slots
+
+
+def plain_version(docs, earlier_shards, earlier_spread, n_shards):
+    """The slot-to-shard list and the spread texts of the next map, for as many shards as before."""
+    weights, n_copies = Counter(), Counter(text for _, text in docs)
+    for _, text in docs:
+        weights[text] += len(text) + 8
+    mean = weights.total() / n_shards
+    heavy = {text for text, weight in weights.items() if weight > TOLERANCE * mean and n_copies[text] > 1}
+    spread = earlier_spread & heavy
+    while True:
+        shards, sizes, loads = list(earlier_shards), Counter(), [0] * n_shards
+        for doc_id, text in docs:
+            slot = plain_slot(doc_id, text, spread, len(shards))
+            sizes[slot] += len(text) + 8
+            loads[shards[slot]] += len(text) + 8
+        while True:
+            lightest = loads.index(min(loads))
+            loss, slot = min((size * (loads[lightest] + size - loads[shards[one]]), one) for one, size in sizes.items())
+            if loss >= 0:
+                break
+            loads[shards[slot]] -= sizes[slot]
+            loads[lightest] += sizes[slot]
+            shards[slot] = lightest
+        held = [[text for text in heavy - spread if shards[hashed(text) % len(shards)] == one] for one in range(n_shards)]
+        culprits = {max(own, key=weights.get) for own, load in zip(held, loads) if own and load > (1 + TOLERANCE) * mean}
+        if not culprits:
+            return shards, spread
+        spread |= culprits
+
+
 def test_sample_shards_are_even_and_keep_equal_texts_together(spark, data_dir):
     table = checked(shard_manifest(spark, str(data_dir / "sf0.1")), 24, "slot")
     assert len(table) == 10_000 and table.groupby(["text_crc32", "size"])["shard"].nunique().max() == 1
@@ -29,6 +70,35 @@ def test_a_text_that_outweighs_a_shard_is_spread(cluster_like, tmp_path):
     checked(assign_shards(documents(cluster_like, DOCS + copies), str(tmp_path), 8), 8)
 
 
+def test_a_hot_text_that_comes_and_goes_is_spread_alone_and_only_meanwhile(spark, tmp_path):
+    hot, maps = "copy " * 25, str(tmp_path / "maps")
+    neighbour = next(text for number in range(10**6) if (hashed(text := str(number)) - hashed(hot)) % N_SLOTS == 0)
+    calm = DOCS + [(5_000 + number, text) for number, text in enumerate([neighbour] * 9 + ["warm " * 20] * 99 + [hot] * 2)]
+    rush = calm + [(10_000 + number, hot) for number in range(3_000)]
+
+    shards, spread, manifests = [slot % 8 for slot in range(N_SLOTS)], set(), []
+    for docs, expected_spread in ((calm, set()), (rush, {hot}), (rush, {hot}), (calm, set())):
+        manifests.append(checked(assign_shards(documents(spark, docs), maps, 8), 8))
+        shards, spread = plain_version(docs, shards, spread, 8)
+        assert spread == expected_spread
+        assert ShardMap.load(spark, maps) == ShardMap(len(manifests), shards, list(map(hashed, spread)))
+        slots = [plain_slot(*doc, spread, N_SLOTS) for doc in docs]
+        assert manifests[-1][["virtual_slot", "shard"]].values.tolist() == [[slot, shards[slot]] for slot in slots]
+    assert manifests[1]["shard"].equals(manifests[2]["shard"])
+
+    first, second = (ShardMap.load(spark, maps, version) for version in (1, 2))
+    write_shards(documents(spark, calm), second, str(tmp_path / "moved"), since=first)
+    before, after = manifests[0]["shard"], manifests[1]["shard"][manifests[0].index]
+    written = spark.read.parquet(str(tmp_path / "moved")).select("document.doc_id", "shard")
+    assert rows_of(written) == list(after[after != before].items())
+
+
+def test_texts_that_each_fit_a_shard_but_not_evenly_are_spread_only_as_far_as_needed(spark, tmp_path):
+    docs = [(number, f"text {number % 5}") for number in range(20_000)]
+    checked(assign_shards(documents(spark, docs), str(tmp_path), 4), 4)
+    assert len(ShardMap.load(spark, str(tmp_path)).spread_texts) == 1
+
+
 def test_rebalancing_stores_a_new_version_and_moves_little(spark, tmp_path):
     docs, maps = documents(spark, DOCS), str(tmp_path / "maps")
     first, grown, shrunk = (checked(assign_shards(docs, maps, n_shards), n_shards) for n_shards in (8, 9, 7))
@@ -53,3 +123,11 @@ def test_odd_rows_and_no_rows(spark, tmp_path, docs):
     )
     assert len(set(rows_of(manifest, "shard", "position"))) == len(docs)
     assert set(ShardMap.load(spark, str(tmp_path)).shards) == {0, 1, 2}
+
+
+@pytest.mark.parametrize("docs", [[], [*ODD_DOCS, (1, "ü" * 2_000_000)]])
+def test_odd_rows_and_no_rows_are_written_as_they_are(spark, tmp_path, docs):
+    rows, path = documents(spark, docs), str(tmp_path / "shards")
+    write_shards(rows, ShardMap(1, [0, 1, 2], []), path)
+    written = spark.read.schema(f"document {rows.schema.simpleString()}").parquet(path)
+    assert rows_of(written.select("document.*")) == rows_of(rows)
