@@ -2,18 +2,21 @@
 
 Three patterns find secrets by their form. Others are found by their randomness: a window slides over every long run
 of one character class, and its Shannon entropy is updated from the counts of the entering and the leaving character.
+Runs on the allow list, and those that read as words (see ``gibberish``), are left alone.
 
 Prose has few long runs of such characters. One pass picks them out as candidates, and the searches look only at those.
 """
 
 from collections.abc import Callable, Sequence
-from math import log2
+from math import inf, log2
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, hexdigits
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.llm.gibberish import is_gibberish
+
 
 class Form(NamedTuple):
     """Matches of ``pattern`` are secrets if their ``group`` has at least ``min_length`` characters.
@@ -60,7 +63,7 @@ CHARACTER_CLASSES = (
     CharacterClass(hexdigits, 24, 3.0),
     CharacterClass(ascii_lowercase + digits, 20, 3.2),
     CharacterClass(ascii_uppercase + digits, 20, 3.2),
-    CharacterClass(BASE64, 20, 3.8),
+    CharacterClass(BASE64, 20, 3.5),
 )
 
 # Every match of a form without a clue is a run of at least this many ``BASE64`` characters.
@@ -89,11 +92,11 @@ def scan_secrets(
     """The ``doc_id`` of each of ``docs`` with the ``spans`` (kind, start, end) of the secrets in its ``text``.
 
     Positions count code points from 0, and the end is exclusive. Spans are ordered by start and then as ``KINDS``
-    are; those of different kinds may overlap. A run that matches a pattern of ``allow_list`` gives no entropy span,
-    but what the ``FORMS`` find always stays.
+    are; those of different kinds may overlap. A run that matches a pattern of ``allow_list`` or reads as words gives
+    no entropy span, but what the ``FORMS`` find always stays.
 
     Rows are judged one by one, so null ids and repeated rows pass through, and no rows give no rows. A null or
-    empty text has no spans. Texts of any length are scanned whole.
+    empty text has no spans. Texts of any length are scanned whole, and other columns are ignored whatever their names.
     """
     return docs.select("doc_id", secret_spans(F.col("text"), classes, allow_list).alias("spans"))
 
@@ -129,11 +132,12 @@ def secret_spans(text: Column, classes: Sequence[CharacterClass], allow_list: Se
     ).transform(_without_repeats)
 
 
-def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
+def peak_entropy(run: Column, alphabet: str, window: int, enough: float = inf) -> Column:
     """The highest entropy, in bits per character, of any ``window`` characters of a run at least that long.
 
     With S the sum of n * log2(n) over the window's character counts, the entropy is log2(window) - S / window.
-    A step changes two counts by one each, and so S by two values from a table.
+    A step changes two counts by one each, and so S by two values from a table. The counting stops after the first
+    window that has ``enough``.
     """
     terms = [n * log2(max(n, 1)) for n in range(window + 1)]
     growth = F.lit([larger - smaller for smaller, larger in zip(terms, terms[1:])])
@@ -146,7 +150,7 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
         lost = F.when(is_full, growth[now.counts[leaving] - 1]).otherwise(0.0)
         total = now.total + growth[now.counts[entering]] - lost
         moved = _struct(counts=counts, total=total, least=F.least(now.least, F.when(is_full, now.total)))
-        return F.when(entering == leaving, now).otherwise(moved)
+        return F.when((log2(window) - now.least / window >= enough) | (entering == leaving), now).otherwise(moved)
 
     def steps(codes: Column) -> Column:
         delayed = F.slice(F.concat(F.array_repeat(F.lit(-1), window), codes), 1, F.size(codes))
@@ -170,7 +174,8 @@ def _form_spans(text: Column, candidates: Column, form: Form) -> Column:
 def _entropy_spans(text: Column, candidates: Column, of: CharacterClass, allow_list: Sequence[str]) -> Column:
     def is_random(run: Column) -> Column:
         is_allowed = F.array_contains(F.array(F.lit(False), *(run.rlike(pattern) for pattern in allow_list)), True)
-        return F.when(is_allowed, False).otherwise(peak_entropy(run, of.alphabet, of.window) >= of.min_bits)
+        is_varied = peak_entropy(run, of.alphabet, of.window, of.min_bits) >= of.min_bits
+        return F.when(is_allowed, False).otherwise(is_varied & is_gibberish(run))
 
     return _matching_spans(text, candidates, "entropy", _run_pattern(of.alphabet, of.window), is_random)
 

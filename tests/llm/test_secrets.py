@@ -1,15 +1,28 @@
 import re
 from collections import Counter
 from hashlib import sha256
+from itertools import accumulate, combinations, pairwise
 from math import log2
+from pathlib import Path
+from pydoc_data.topics import topics
 from random import Random
-from string import ascii_lowercase, digits, hexdigits
+from string import ascii_letters, ascii_lowercase, digits, hexdigits
+from zipfile import ZipFile
 
+import pyspark
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwork.llm.gibberish import COMMON_PAIRS, CUT_EVIDENCE, KEY_EVIDENCE
 from shelfwork.llm.queries import read_table, secret_findings
-from shelfwork.llm.secrets import CharacterClass, peak_entropy, redact_secrets, scan_secrets
+from shelfwork.llm.secrets import (
+    ALLOW_LIST,
+    CHARACTER_CLASSES,
+    CharacterClass,
+    peak_entropy,
+    redact_secrets,
+    scan_secrets,
+)
 from tests.llm.corpus import ODD_DOCS, documents
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
@@ -33,6 +46,51 @@ def found_by_form(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def entropy(window):
+    return -sum(count / len(window) * log2(count / len(window)) for count in Counter(window).values())
+
+
+def reads_as_key(run):
+    def evidence(one, other):
+        if {one, other} & set("+/_-") or (one + other).isdigit():
+            return -1
+        if one.isdigit() or other.isdigit():
+            return 3
+        return -2 if (one + other).lower() in COMMON_PAIRS and not (one.islower() and other.isupper()) else 2
+
+    totals = [0, *accumulate(evidence(*pair) for pair in pairwise(run))]
+    return any(
+        totals[end] - totals[start] >= KEY_EVIDENCE + CUT_EVIDENCE * ((start > 0) + (end < len(run) - 1))
+        for start, end in combinations(range(len(run)), 2)
+    )
+
+
+def found_plainly(text):
+    by_entropy = {
+        ("entropy", *match.span())
+        for alphabet, window, min_bits in CHARACTER_CLASSES
+        for match in re.finditer(f"[{re.escape(alphabet)}]{{{window},}}", text or "")
+        if not any(re.search(pattern, match[0]) for pattern in ALLOW_LIST) and reads_as_key(match[0])
+        if max(entropy(match[0][start : start + window]) for start in range(len(match[0]) - window + 1)) >= min_bits
+    }
+    return sorted([*found_by_form(text), *sorted(by_entropy)], key=lambda span: span[1])
+
+
+def harmless_strings(n_of_each):
+    """By kind: English words with a number, in four spellings, and the paths of Spark's own classes."""
+    random, words = Random(0), sorted(set(re.findall(r"\b[a-z]{3,12}\b", " ".join(topics.values()))))
+    phrases = [random.sample([*random.sample(words, 4), str(random.randint(1, 2030))], 5) for _ in range(n_of_each)]
+    jars = sorted(Path(pyspark.__file__).with_name("jars").glob("spark-*.jar"))
+    paths = sorted({name.partition("$")[0] for jar in jars for name in ZipFile(jar).namelist()})
+    return {
+        "tags": ["#" + "".join(phrase) for phrase in phrases],
+        "names": ["".join(map(str.title, phrase)) for phrase in phrases],
+        "constants": ["_".join(phrase).upper() for phrase in phrases],
+        "slugs": ["https://wiki.test/wiki/" + "_".join(phrase).title() for phrase in phrases],
+        "paths": random.choices([path for path in paths if re.search(r"\d", path)], k=n_of_each),
+    }
+
+
 def spans_of(spark, docs, **options):
     return [
         (i, [tuple(span.values()) for span in spans])
@@ -78,9 +136,6 @@ def test_a_class_with_other_characters_and_a_short_window_widens_the_candidates(
 
 
 def test_incremental_entropy_equals_counting_every_window(spark):
-    def entropy(window):
-        return -sum(count / 8 * log2(count / 8) for count in Counter(window).values())
-
     random = Random(0)
     runs = ["".join(random.choices(hexdigits[: 1 + number % 22], k=8 + number % 30)) for number in range(200)]
     peaks = frame(spark, "run string", zip(runs)).select("run", peak_entropy(F.col("run"), hexdigits, 8).alias("peak"))
@@ -122,6 +177,34 @@ def test_keys_in_one_letter_case_are_redacted(spark, alphabet):
     assert texts["#"] >= 0.98 * len(keys) and texts[harmless] == 1
 
 
+def test_words_paths_and_slugs_are_left_alone_and_keys_are_not(spark):
+    # The keys are made up for the test.
+    random, texts = Random(0), harmless_strings(1_000)
+    texts["chosen"] = [
+        "annualfinancialreport2023",
+        "#blackfridayshopping2024",
+        "https://wiki.test/wiki/2016_Summer_Olympics_medal_table",
+        "org/apache/spark/sql/execution/datasources/v2/FileScan",
+    ]
+    texts["keys"] = ["".join(random.choices(ascii_letters + digits, k=20 + number % 21)) for number in range(1_000)]
+    texts["keys in paths"] = [f"https://hooks.test/services/Incoming_Messages/{key}" for key in texts["keys"]]
+    kinds = [kind for kind, own in texts.items() for _ in own]
+    found = spans_of(spark, enumerate(text for own in texts.values() for text in own))
+    flagged = Counter(kinds[number] for number, spans in found if spans)
+    assert flagged.pop("keys") >= 980 and flagged.pop("keys in paths") >= 980
+    assert flagged["chosen"] == 0 and all(count < 10 for count in flagged.values()), flagged
+
+
+def test_all_spans_equal_a_plain_scan(spark):
+    random = Random(1)
+    pieces = [text for own in harmless_strings(20).values() for text in own] + [" ", "é", "/", "token="] * 20
+    pieces += ["".join(random.choices(one.alphabet, k=length)) for one in CHARACTER_CLASSES for length in range(4, 34)]
+    docs = [*((number, "".join(random.choices(pieces, k=8))) for number in range(500)), *ODD_DOCS]
+    expected = [(doc_id, found_plainly(text)) for doc_id, text in docs]
+    assert_same_rows(spans_of(spark, docs), expected)
+    assert sum(kind == "entropy" for _, spans in expected for kind, _, _ in spans) > 500
+
+
 def test_the_allow_list_never_hides_a_form(spark):
     docs = [(1, f"token={RANDOM_KEY}")]
     assert spans_of(spark, docs, allow_list=[]) == [(1, [("assign", 0, 30), ("entropy", 6, 30)])]
@@ -156,5 +239,6 @@ def test_the_sample_is_scanned_without_python_or_a_shuffle(spark, data_dir):
     for doc_id, text in rows_of(read_table(spark, folder, "documents"), "doc_id", "text"):
         spans = found_by_form(text)
         counts, listed = Counter(kind for kind, _, _ in spans), ",".join("%s:%d:%d" % span for span in spans)
-        expected.append((doc_id, *(counts[kind] for kind in PLAIN_FORMS), sha256(listed.encode()).hexdigest()))
-    assert rows_of(findings.drop("spans")) == expected
+        digest, all_listed = sha256(listed.encode()).hexdigest(), ",".join("%s:%d:%d" % s for s in found_plainly(text))
+        expected.append((doc_id, *(counts[kind] for kind in PLAIN_FORMS), digest, all_listed))
+    assert rows_of(findings) == expected
