@@ -25,6 +25,9 @@ from shelfwork.operators.scratch import materialize
 # Each side of a tile holds about this many shingles, where a set counts as so many at least.
 TILE_SHINGLES, LEAST_SET_WEIGHT = 250_000, 250
 
+# An arena that fills few tiles is cut finer, so that it spreads too: n stripes hold at most this times n squared sets.
+SETS_PER_SQUARE = 12
+
 _SHINGLES_PER_PRODUCT = 2048
 
 Numbers = TypeVar("Numbers", Column, np.ndarray)
@@ -87,10 +90,13 @@ def contenders(entries: DataFrame, labels: DataFrame) -> DataFrame:
 
 def links_in_arenas(contenders: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Enough ``(src, dst)`` links to connect every outsider with all similar sets on the other side of its arena."""
-    weight = f"greatest(size, {LEAST_SET_WEIGHT}) / {TILE_SHINGLES}"
+
+    def n_stripes(is_on_side: str) -> Column:
+        weight = f"if({is_on_side}, least(greatest(size, {LEAST_SET_WEIGHT}) / {TILE_SHINGLES}, 1), 0)"
+        return F.expr(f"ceil(greatest(sum({weight}), sqrt(count_if({is_on_side}) / {SETS_PER_SQUARE})))")
+
     grids = contenders.groupBy("arena").agg(
-        F.expr(f"ceil(sum(if(is_outsider, least({weight}, 1), 0))) AS n_rows"),
-        F.expr(f"ceil(sum(if(is_outsider, 0, least({weight}, 1)))) AS n_columns"),
+        n_stripes("is_outsider").alias("n_rows"), n_stripes("NOT is_outsider").alias("n_columns")
     )
     places = (
         spread_join(contenders, materialize(grids.where("n_rows * n_columns > 0")), "arena", by="node")

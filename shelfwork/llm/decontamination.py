@@ -45,7 +45,8 @@ def find_contamination(
 
     Every row gets its own result, also if it is repeated or its id is null. A null or empty text has no words, and
     such an item matches nothing. Items that share an id are listed once; one without an id hits but is not listed.
-    Texts of any length are read whole. No documents give no rows, and no items give no hits.
+    Texts of any length are read whole. No documents give no rows, and no items give no hits. Other columns are ignored
+    whatever their names.
     """
     return _judged(docs, benchmark, window, gram, percent).select(F.col("key.id").alias("doc_id"), "*").drop("key")
 

@@ -45,7 +45,8 @@ def group_near_duplicates(
 
     A null or blank text has an empty set and is linked with nothing. So is a row without an id, which is kept and
     has no group. Repeated rows repeat their result. Different texts under one id are versions of one document, and
-    a link to one of them may carry the other along. Texts of any length are read whole; no rows give no rows.
+    a link to one of them may carry the other along. Texts of any length are read whole, no rows give no rows, and
+    other columns are ignored whatever their names.
     """
     grouped = _grouped(docs, threshold, width, miss_rate)
     return grouped.select(F.col("key.id").alias("doc_id"), "n_shingles", "component_id", "kept")
