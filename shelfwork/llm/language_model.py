@@ -1,346 +1,165 @@
 """Scoring documents with a log-bilinear language model that is trained on the corpus itself.
 
-The network predicts a token's class from the tokens before it. The most frequent tokens are classes of their own, and
-the others fall into classes by their spelling. Within its class a token weighs its count plus one, and unseen tokens
-together as much as those seen once. The network also sorts contexts into situations, and each token's weight is lifted
-or lowered by how often it came in the present one. Every distribution sums to one over the whole vocabulary.
+From the tokens before it, the network predicts a token's symbol (see ``vocabulary``), and if that is a class, the word
+within the class (see ``rare_words``). Both factors are trained by noise-contrastive estimation and normalised exactly.
+Every training token has an output embedding of its own. As context, a rare token acts through that of its class.
 
-The vocabulary is a table of any size. Tasks are given only a fixed number of its most frequent tokens; the counts and
-lifts of the others come from a join.
+The factor over symbols is small enough to copy. Groups of documents, formed by hash and so alike for any partitioning,
+each train a copy. After every round, each embedding becomes the mean of its copies, weighted by how often they saw it.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from itertools import accumulate, pairwise
-from math import log, log10
+from dataclasses import dataclass
+from itertools import pairwise
+from math import ceil, log10
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.llm.log_bilinear import LogBilinear
-from shelfwork.llm.tasks import Columns, lists, map_partitions, map_texts, row_key, text_bytes, text_slices
-from shelfwork.llm.words import mix, offsets, ranges, split_words, sums
-from shelfwork.operators.scratch import materialize
+from shelfwork.llm.log_bilinear import LogBilinear, Predictor
+from shelfwork.llm.rare_words import DISCOUNT, SCORE_SUMS, score_rare_words, train_rare_words
+from shelfwork.llm.tasks import Columns, map_partitions, stream_groups, text_bytes, text_slices
+from shelfwork.llm.vocabulary import CONTEXT_TOKENS, FREQUENT_TOKENS, Symbols, Vocabulary, count_vocabulary, encode_texts
+from shelfwork.llm.word_trees import Forest
+from shelfwork.llm.words import sums
+from shelfwork.operators.ranking import union_all
+from shelfwork.operators.scratch import freeing_shuffles, materialize
 
-CONTEXT_TOKENS, DIMENSIONS = 3, 16
+DIMENSIONS = 8
 
-# So many of the most frequent tokens have a class, an input embedding, and a count in every task, of their own.
-OWN_CLASSES, OWN_INPUTS, FREQUENT_TOKENS = 128, 2048, 1 << 18
-FREQUENT_TOKEN_BYTES = 64
-SPELLING_CLASSES = 128
+# The first round takes at most so many tokens, and each round multiplies those taken so far by this much.
+# The short first rounds settle what each dimension means, so that later averages combine like with like.
+FIRST_ROUND_TOKENS, ROUND_GROWTH = 1 << 16, 8
 
-# A context's situation is the side on which its prediction lies in each of so many directions.
-SITUATION_BITS = 4
-SITUATIONS = 1 << SITUATION_BITS
+# A round has a group for every so many tokens, and at least so many groups.
+GROUP_TOKENS, MIN_GROUPS = 1 << 22, 4
 
-# Tasks train on their own documents and then average their models, after these sixteenths of the corpus.
-# The short first stretches settle what each dimension means, so that later averages combine like with like.
-AVERAGE_AFTER = (1, 4, 16)
-
-# No word is empty, so this can stand for the end of a text.
-END = b""
-
-_SLICE_BYTES = 4 << 20
-_COUNTED_TOKENS_PER_TASK = 1_000_000
-
-
-@dataclass(frozen=True)
-class Tokens:
-    """Token ``j`` of a batch is ``distinct[numbers[j]]``, and the texts lie between consecutive ``bounds``."""
-
-    distinct: pa.Array
-    numbers: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Tokens":
-        """The words between ASCII white space, with A to Z folded, and one ``END`` after each text."""
-        words = split_words(texts)
-        encoded = words.strings().dictionary_encode()
-        distinct = pa.concat_arrays([encoded.dictionary, pa.array([END], pa.large_binary())])
-        numbers = np.insert(encoded.indices.to_numpy(), words.bounds[1:], len(distinct) - 1)
-        return cls(distinct, numbers, offsets(words.counts + 1))
-
-
-@dataclass(frozen=True)
-class Frequent:
-    """The most frequent ``tokens`` in descending order of their ``counts``."""
-
-    tokens: pa.Array
-    counts: np.ndarray
-
-    def ranks(self, tokens: pa.Array) -> np.ndarray:
-        """Each token's place in this list, or ``FREQUENT_TOKENS`` if it has none."""
-        return pc.index_in(tokens, self.tokens).fill_null(FREQUENT_TOKENS).to_numpy()
-
-    def examples(self, tokens: Tokens, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The inputs before each token, where 0 stands for the start of the text, and the token's class."""
-        spellings = _spellings(tokens.distinct)
-        inputs = 1 + _own_or_spelling(ranks, spellings, OWN_INPUTS)[tokens.numbers]
-        places = ranges(np.zeros(len(tokens.bounds) - 1, np.int64), np.diff(tokens.bounds))
-        contexts = np.stack([np.roll(inputs, back) * (places >= back) for back in range(1, CONTEXT_TOKENS + 1)])
-        return contexts, _own_or_spelling(ranks, spellings, OWN_CLASSES)[tokens.numbers]
-
-
-@dataclass(frozen=True)
-class Lifts:
-    """By situation, the log10 factor on the share in its class of each ``frequent`` token and of an ``unseen`` one."""
-
-    leanings: np.ndarray
-    frequent: np.ndarray
-    unseen: np.ndarray
+_SLICE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has a row (token, count, lifts) for each of the ``n_distinct`` training tokens.
+    """The ``network`` over the symbols of a ``vocabulary``, and the table of ``rare_words`` within their classes."""
 
-    A token's lifts come on top of those of an unseen token of its class.
-    """
-
-    counts: DataFrame
-    n_tokens: int
-    n_distinct: int
-    unseen_mass: int
-    frequent: Frequent
+    vocabulary: Vocabulary
     network: LogBilinear
-    lifts: Lifts
+    rare_words: DataFrame
 
 
-def train_language_model(docs: DataFrame, n_frequent: int = FREQUENT_TOKENS) -> LanguageModel:
-    """Count all tokens in the ``text`` of ``docs``, then learn the network and the lifts in one pass each.
+def train_language_model(
+    docs: DataFrame, n_frequent: int = FREQUENT_TOKENS, dimensions: int = DIMENSIONS
+) -> LanguageModel:
+    """Count all tokens of ``docs`` (doc_id, text) exactly, and train on every one of them once.
 
-    The counts are exact. The network is repeatable for one partitioning of the input, and differs a little for another.
+    A null or blank text is the end token alone, a repeated row counts each time, and a null id is like any other.
+    Texts and words of any length are read whole. No rows give a model that knows no token, and other columns are
+    ignored whatever their names. Another partitioning of the input changes only the order in which rare words are met.
     """
-    texts = docs.select(text_bytes())
-    partial_counts = map_partitions(texts, _count_tokens, "token binary, count long")
-    counts = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
-    totals = counts.selectExpr("coalesce(sum(count), 0)", "count(*)", "count_if(count = 1) + 1")
-    n_tokens, n_distinct, unseen_mass = totals.first()
-    frequent = _most_frequent(counts, min(n_frequent, FREQUENT_TOKENS))
-
-    masses = _class_masses(counts, frequent)
-    masses[:SPELLING_CLASSES] += unseen_mass / SPELLING_CLASSES
-    n_inputs = 1 + SPELLING_CLASSES + OWN_INPUTS
-    network = LogBilinear.untrained(masses / masses.sum(), n_inputs, CONTEXT_TOKENS, DIMENSIONS)
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(AVERAGE_AFTER[-1]))
-    for first, last in pairwise((0, *AVERAGE_AFTER)):
-        network = _train_and_average(docs.where(draw.between(first, last - 1)).select(text_bytes()), frequent, network)
-    counts, lifts = _learn_lifts(texts, frequent, network, unseen_mass)
-    return LanguageModel(counts, n_tokens, n_distinct, unseen_mass, frequent, network, lifts)
+    with freeing_shuffles(docs.sparkSession):
+        vocabulary = count_vocabulary(docs, n_frequent)
+        return _trained(_encoded(docs, vocabulary.symbols, F.lit(True)), vocabulary, dimensions)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each of ``docs`` (doc_id, text): ``n_tokens``, the ``n_known`` seen in training, and three log10 scores.
 
-    ``score`` is the model's probability of the text, and ``context_gain`` the part of it that the context adds to the
-    plain token frequencies. ``base_score`` is the probability under add-one smoothed frequencies, for comparison.
+    ``score`` is the model's probability of the text, and ``context_gain`` the part of it that the network adds to the
+    token frequencies. ``base_score`` is the probability under add-one smoothed frequencies, for comparison.
 
     A null or blank text is the end token alone. Every row gets its own result, also if it is repeated or its id is
-    null, and in training a repeated row counts each time. Texts and words of any length are read whole. No rows give
-    no rows, and a model trained on none knows no token.
+    null. Texts and words of any length are read whole, and a word that training never met is scored as the unseen word
+    of its class. No rows give no rows, and other columns are ignored whatever their names.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.network, model.lifts))
-
-    def score(batch: pa.RecordBatch) -> Columns:
-        frequent, network, lifts = shared.value
-        tokens = Tokens.of(batch["text"])
-        ranks = frequent.ranks(tokens.distinct)
-        contexts, classes = frequent.examples(tokens, ranks)
-        gains = (network.log_probabilities(contexts, classes) - np.log(network.prior[classes])) / log(10)
-        log_counts = np.log10(np.append(frequent.counts, 0).take(ranks, mode="clip") + 1)[tokens.numbers]
-        situations, token_ranks = _situations(lifts.leanings, contexts), ranks[tokens.numbers]
-        rare, listed = np.flatnonzero(token_ranks == FREQUENT_TOKENS), token_ranks < FREQUENT_TOKENS
-        gains += lifts.unseen[classes, situations]
-        gains[listed] += lifts.frequent[token_ranks[listed], situations[listed]]
-        of_rare = tokens.distinct.take(tokens.numbers[rare]), pa.array(situations[rare])
-        rare_lists = (lists(np.searchsorted(rare, tokens.bounds), values) for values in of_rare)
-        totals = (sums(values, tokens.bounds) for values in (gains, log_counts))
-        return batch["key"], np.diff(tokens.bounds), *totals, *rare_lists
-
-    texts = docs.select(row_key(), text_bytes())
-    schema = (
-        f"key {texts.dtypes[0][1]}, n_tokens long, context_gain double, log_counts double, "
-        "rare array<binary>, situations array<int>"
-    )
-    scanned = map_texts(texts, score, schema, _SLICE_BYTES)
-    scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
-    rare_known = (
-        scanned.selectExpr("row", "inline(arrays_zip(rare, situations)) AS (token, situation)")
-        .join(model.counts, "token")
+    return _scored(_encoded(docs, model.vocabulary.symbols, F.lit(False)), model)
+
+
+def train_and_score(
+    docs: DataFrame, is_training: Column, n_frequent: int = FREQUENT_TOKENS, dimensions: int = DIMENSIONS
+) -> tuple[LanguageModel, DataFrame]:
+    """Train on the ``docs`` that meet a condition and score them all, with one pass less over their texts."""
+    with freeing_shuffles(docs.sparkSession):
+        vocabulary = count_vocabulary(docs.where(is_training), n_frequent)
+        encoded = _encoded(docs, vocabulary.symbols, is_training)
+        model = _trained(encoded, vocabulary, dimensions)
+    return model, _scored(encoded, model)
+
+
+def _encoded(docs: DataFrame, symbols: Symbols, is_training: Column) -> DataFrame:
+    """The written symbols of each text, with a ``row`` number, and with a ``draw`` if it is to be learned from."""
+    draw = F.when(is_training, F.xxhash64("doc_id", text_bytes()))
+    encoded = encode_texts(docs.select(F.struct("doc_id", draw.alias("draw")).alias("key"), text_bytes()), symbols)
+    return materialize(encoded.select("key.*", "*", F.monotonically_increasing_id().alias("row")).drop("key"))
+
+
+def _trained(encoded: DataFrame, vocabulary: Vocabulary, dimensions: int) -> LanguageModel:
+    symbols, training = vocabulary.symbols, encoded.where("draw IS NOT NULL")
+    predictor = Predictor.untrained(symbols.start + 1, CONTEXT_TOKENS, dimensions)
+    network = LogBilinear.untrained(predictor, Forest.of([symbols.counts + DISCOUNT]))
+
+    shares, place = [1.0], F.shiftrightunsigned("draw", 32) / 2**32
+    while shares[0] * vocabulary.n_tokens > FIRST_ROUND_TOKENS:
+        shares.insert(0, shares[0] / ROUND_GROWTH)
+    for number, (first, last) in enumerate(pairwise([0.0, *shares])):
+        n_groups = max(ceil((last - first) * vocabulary.n_tokens / GROUP_TOKENS), MIN_GROUPS)
+        network = _one_round(training.where((first <= place) & (place < last)), number, n_groups, symbols, network)
+    return LanguageModel(vocabulary, network, materialize(train_rare_words(training, vocabulary, network.predictor)))
+
+
+def _one_round(encoded: DataFrame, number: int, n_groups: int, symbols: Symbols, start: LogBilinear) -> LogBilinear:
+    shared = encoded.sparkSession.sparkContext.broadcast((symbols, start))
+
+    def train(group: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        symbols, network, random = shared.value[0], shared.value[1].copy(), np.random.default_rng([number, group])
+        for batch in text_slices(batches, _SLICE_BYTES, "symbols"):
+            contexts, found, _ = symbols.read(batch)
+            network.train(contexts, found, random)
+        for place, table in enumerate(network.tables):
+            rows = np.flatnonzero(table.n_seen)
+            yield np.full(len(rows), place), rows, table.n_seen[rows], table.squares[rows], *table.values[rows].T
+
+    names = ["squares", *(f"value_{dimension}" for dimension in range(start.outputs.values.shape[1]))]
+    schema = ", ".join(["table int, row int, n_seen long", *(f"{name} float" for name in names)])
+    groups = encoded.select(F.pmod("draw", F.lit(n_groups)).cast("int").alias("group"), "draw", "symbols")
+    means = (F.expr(f"float(sum(double({name}) * n_seen) / sum(n_seen)) AS {name}") for name in names)
+    averaged = stream_groups(groups, "group", n_groups, ["draw"], train, schema).groupBy("table", "row").agg(*means)
+    places, rows, squares, *values = (column.to_numpy() for column in averaged.toArrow().columns)
+    shared.destroy()
+
+    network, values = start.copy(), np.column_stack(values)
+    for place, table in enumerate(network.tables):
+        own = places == place
+        table.squares[rows[own]], table.values[rows[own]] = squares[own], values[own]
+    return network
+
+
+def _scored(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    vocabulary = model.vocabulary
+    shared = encoded.sparkSession.sparkContext.broadcast((vocabulary.symbols, model.network))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        symbols, network = shared.value
+        log_counts = np.log10(symbols.counts + 1) * (np.arange(symbols.start) >= symbols.n_classes)
+        for batch in text_slices(batches, _SLICE_BYTES, "symbols"):
+            contexts, found, bounds = symbols.read(batch)
+            terms = found >= symbols.n_classes, log_counts[found], *network.log_probabilities(contexts, found)
+            yield batch["row"], batch["doc_id"], np.diff(bounds), *(sums(values, bounds) for values in terms)
+
+    texts = encoded.select("row", "doc_id", "symbols")
+    of_symbols = map_partitions(texts, score, f"row long, doc_id {texts.dtypes[1][1]}, n_tokens long, {SCORE_SUMS}")
+    of_words = score_rare_words(encoded, model.rare_words, vocabulary.symbols, model.network.predictor)
+    log_total = log10(vocabulary.n_tokens + vocabulary.n_distinct + 1)
+    return (
+        union_all(of_symbols, of_words)
         .groupBy("row")
         .agg(
-            F.count("*").alias("n_rare_known"),
-            F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
-            F.expr("sum(lifts[situation]) AS rare_gain"),
+            F.max("doc_id").alias("doc_id"),
+            F.sum("n_tokens").alias("n_tokens"),
+            F.sum("n_known").alias("n_known"),
+            (F.sum("log_counts") - F.sum("n_tokens") * log_total).alias("base_score"),
+            F.sum("score").alias("score"),
+            (F.sum("score") - F.sum("prior_score")).alias("context_gain"),
         )
+        .drop("row")
     )
-    n_tokens, n_unseen = F.col("n_tokens"), F.expr("n_rare - coalesce(n_rare_known, 0)")
-    log_counts, seen_mass = F.expr("log_counts + coalesce(rare_log_counts, 0)"), model.n_tokens + model.n_distinct
-    frequency_score = (
-        log_counts
-        + n_unseen * log10(model.unseen_mass / SPELLING_CLASSES)
-        - n_tokens * log10(seen_mass + model.unseen_mass)
-    )
-    return (
-        scanned.withColumn("n_rare", F.size("rare"))
-        .join(rare_known, "row", "left")
-        .withColumn("context_gain", F.expr("context_gain + coalesce(rare_gain, 0)"))
-        .select(
-            F.col("key.id").alias("doc_id"),
-            n_tokens,
-            (n_tokens - n_unseen).alias("n_known"),
-            (log_counts - n_tokens * log10(seen_mass + 1)).alias("base_score"),
-            (frequency_score + F.col("context_gain")).alias("score"),
-            "context_gain",
-        )
-    )
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Token counts, summed within the task as far as a bounded table allows."""
-
-    def summed(tables: list[pa.Table]) -> Columns:
-        totals = pa.concat_tables(tables).group_by("token", use_threads=False).aggregate([("count", "sum")])
-        return totals["token"].combine_chunks(), totals["count_sum"].combine_chunks()
-
-    held = []
-    for batch in text_slices(batches, _SLICE_BYTES):
-        tokens = Tokens.of(batch["text"])
-        held.append(pa.table({"token": tokens.distinct.cast(pa.binary()), "count": np.bincount(tokens.numbers)}))
-        if sum(map(len, held)) >= _COUNTED_TOKENS_PER_TASK:
-            yield summed(held)
-            held = []
-    if held:
-        yield summed(held)
-
-
-def _most_frequent(counts: DataFrame, n_tokens: int) -> Frequent:
-    """As many whole levels of frequency as ``n_tokens`` allows. A top-k would send that many from every task."""
-    short = counts.where(F.length("token") <= FREQUENT_TOKEN_BYTES).withColumn("level", F.floor(8 * F.log2("count")))
-    levels = sorted(short.groupBy("level").count().collect(), reverse=True)
-    fitting = [level for (level, _), total in zip(levels, accumulate(size for _, size in levels)) if total <= n_tokens]
-    top = short.where(F.col("level").isin(fitting)).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
-    return Frequent(top["token"].combine_chunks().cast(pa.large_binary()), top["count"].to_numpy())
-
-
-def _class_masses(counts: DataFrame, frequent: Frequent) -> np.ndarray:
-    """For each class, the sum of its tokens' counts plus one."""
-    own = Frequent(pa.concat_arrays([frequent.tokens[:OWN_CLASSES]]), frequent.counts[:OWN_CLASSES])
-
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            tokens = batch["token"].cast(pa.large_binary())
-            yield _own_or_spelling(own.ranks(tokens), _spellings(tokens), OWN_CLASSES), batch["count"]
-
-    masses = np.zeros(SPELLING_CLASSES + OWN_CLASSES)
-    classified = map_partitions(counts, classify, "class int, count long")
-    for number, mass in classified.groupBy("class").agg(F.expr("sum(count + 1)")).collect():
-        masses[number] = mass
-    return masses
-
-
-def _train_and_average(texts: DataFrame, frequent: Frequent, start: LogBilinear) -> LogBilinear:
-    """Train a copy of ``start`` in every task, and average the copies by the number of tokens that each saw."""
-    shared = texts.sparkSession.sparkContext.broadcast((frequent, start))
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        frequent, network = shared.value
-        network, n_seen, random = network.copy(), 0, np.random.default_rng(TaskContext.get().partitionId())
-        for batch in text_slices(batches, _SLICE_BYTES):
-            tokens = Tokens.of(batch["text"])
-            network.train(*frequent.examples(tokens, frequent.ranks(tokens.distinct)), random)
-            n_seen += len(tokens.numbers)
-        if n_seen:
-            yield np.arange(len(network.values)), network.values, network.squares, np.full(len(network.values), n_seen)
-
-    copies = map_partitions(texts, train, "parameter int, values float, squares float, n_seen long")
-    means = (F.expr(f"float(sum(double({name}) * n_seen) / sum(n_seen)) AS {name}") for name in ("values", "squares"))
-    averaged = copies.groupBy("parameter").agg(*means).toArrow().sort_by("parameter")
-    shared.unpersist()
-    if not len(averaged):
-        return start
-    return replace(start, values=averaged["values"].to_numpy(), squares=averaged["squares"].to_numpy())
-
-
-def _learn_lifts(
-    texts: DataFrame, frequent: Frequent, network: LogBilinear, unseen_mass: int
-) -> tuple[DataFrame, Lifts]:
-    """Every token with its count and lifts, and the part of that which tasks are given.
-
-    A lift is the token's share in a situation relative to its class's. One made-up sighting per situation, spread as
-    the class's are, keeps those of rare tokens near one.
-    """
-    leanings, n_classes = network.leanings(SITUATION_BITS), len(network.prior)
-    names = [f"n_{situation}" for situation in range(SITUATIONS)]
-    sightings = materialize(_count_by_situation(texts, frequent, leanings, names))
-    shares = _summed_by_class(sightings, names, np.ones((n_classes, SITUATIONS)))
-    shares /= shares.sum(axis=1, keepdims=True)
-
-    def lift(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            seen = np.stack([batch[name].to_numpy() for name in names], axis=1)
-            counts = seen.sum(axis=1)
-            lifts = np.log10((seen / shares[batch["class"].to_numpy()] + SITUATIONS) / (counts[:, None] + SITUATIONS))
-            bounds = np.arange(len(batch) + 1) * SITUATIONS
-            yield batch["token"], batch["class"], counts, lists(bounds, pa.array(lifts.astype(np.float32).ravel()))
-
-    lifted = map_partitions(sightings, lift, "token binary, class int, count long, lifts array<float>")
-    lifted = materialize(lifted, replacing=sightings)
-    weights = ["count + 1", *(f"(count + 1) * pow(10, lifts[{situation}])" for situation in range(SITUATIONS))]
-    masses = _summed_by_class(lifted, weights, np.zeros((n_classes, len(weights))))
-    masses[:SPELLING_CLASSES] += unseen_mass / SPELLING_CLASSES
-    masses[masses == 0] = 1
-
-    is_frequent = F.col("count") >= int(frequent.counts[-1]) if len(frequent.counts) else F.lit(False)
-    top = lifted.where(is_frequent & (F.length("token") <= FREQUENT_TOKEN_BYTES)).toArrow()
-    of_frequent = np.zeros((len(top), SITUATIONS), np.float32)
-    ranks = frequent.ranks(top["token"].combine_chunks().cast(pa.large_binary()))
-    of_frequent[ranks] = pc.list_flatten(top["lifts"]).to_numpy().reshape(-1, SITUATIONS)
-    return lifted.drop("class"), Lifts(leanings, of_frequent, np.log10(masses[:, :1] / masses[:, 1:]))
-
-
-def _count_by_situation(texts: DataFrame, frequent: Frequent, leanings: np.ndarray, names: list[str]) -> DataFrame:
-    """Each token with its class, and its count in each situation under these ``names``."""
-    shared = texts.sparkSession.sparkContext.broadcast((frequent, leanings))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        frequent, leanings = shared.value
-        for batch in text_slices(batches, _SLICE_BYTES):
-            tokens = Tokens.of(batch["text"])
-            ranks = frequent.ranks(tokens.distinct)
-            cells = _situations(leanings, frequent.examples(tokens, ranks)[0]) * len(ranks) + tokens.numbers
-            seen = np.bincount(cells, minlength=SITUATIONS * len(ranks)).reshape(SITUATIONS, -1)
-            yield tokens.distinct, _own_or_spelling(ranks, _spellings(tokens.distinct), OWN_CLASSES), *seen
-
-    partial = map_partitions(texts, count, ", ".join(["token binary, class int", *(f"{name} long" for name in names)]))
-    return partial.groupBy("token", "class").agg(*(F.sum(name).alias(name) for name in names))
-
-
-def _summed_by_class(tokens: DataFrame, values: list[str], totals: np.ndarray) -> np.ndarray:
-    """``totals`` with each class's sums of the SQL ``values`` added to its row."""
-    for number, *summed in tokens.groupBy("class").agg(*(F.sum(F.expr(value)) for value in values)).collect():
-        totals[number] += summed
-    return totals
-
-
-def _situations(leanings: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    sides = sum(table.take(inputs, axis=0) for table, inputs in zip(leanings, contexts)) > 0
-    return sides @ (1 << np.arange(SITUATION_BITS, dtype=np.int32))
-
-
-def _own_or_spelling(ranks: np.ndarray, spellings: np.ndarray, n_own: int) -> np.ndarray:
-    return np.where(ranks < n_own, SPELLING_CLASSES + ranks, spellings)
-
-
-def _spellings(tokens: pa.Array) -> np.ndarray:
-    """A class for each token, from its first two bytes and its last one."""
-    data = np.frombuffer(b"".join([tokens.buffers()[2], bytes(2)]), np.uint8).astype(np.uint64)
-    edges = np.frombuffer(tokens.buffers()[1], np.int64)[tokens.offset : tokens.offset + len(tokens) + 1]
-    starts, lengths = edges[:-1], np.diff(edges)
-    outline = (data[starts] << 16 | data[edges[1:] - 1]) * (lengths > 0) | (data[starts + 1] << 8) * (lengths > 1)
-    return (mix(outline) % SPELLING_CLASSES).astype(np.int32)

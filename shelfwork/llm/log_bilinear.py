@@ -1,110 +1,205 @@
-"""A log-bilinear model with diagonal context weights, trained by noise-contrastive estimation (Mnih and Teh, 2012).
+"""A hierarchical log-bilinear model (Mnih and Hinton, 2009), trained by noise-contrastive estimation.
 
-The embeddings of the preceding tokens are weighted by position and summed. A class is as likely as its prior, times
-the exponential of its bias plus the product of its own embedding with that sum.
+The embeddings of the preceding tokens are weighted by position and summed to a *prediction*. Every seat of a
+``Forest`` has an output embedding. Among its family, a seat is as likely as its prior times the exponential of that
+embedding's product with the prediction, and a word is as likely as all the seats on its way.
+
+The first dimension of a prediction is always 1, which makes that of an output embedding its bias.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log, prod
+from math import log
 
 import numpy as np
 
 from shelfwork.llm.labellers import sigmoid
+from shelfwork.llm.word_trees import BRANCHING, Forest
+from shelfwork.llm.words import offsets, ranges
 
 NOISE_SAMPLES = 8
-TOKENS_PER_STEP = 2048
-LEARNING_RATE = 0.15
+LEARNING_RATE = 0.2
 
-# So many tokens share their noise samples, which turns the noise terms into small matrix products.
-_TOKENS_PER_NOISE = 32
+# A bundle is so many choices within one family. They share their noise samples and one matrix product.
+BUNDLE_CHOICES = 32
 
-# The normalisers of so many tokens are one product that stays in the processor's cache.
-_TOKENS_PER_PRODUCT = 512
+# A step takes so many bundles, or fewer where a pass would otherwise have too few steps to learn from.
+BUNDLES_PER_STEP, STEPS_PER_PASS = 128, 48
 
 
 @dataclass(frozen=True)
-class LogBilinear:
-    """All parameters lie in the one vector ``values``; ``squares`` sums their squared gradients for AdaGrad."""
+class Embeddings:
+    """Rows of ``values`` that AdaGrad trains. Each has the sum of the ``squares`` of its gradients, and ``n_seen``."""
 
-    prior: np.ndarray
-    shapes: tuple[tuple[int, ...], ...]
     values: np.ndarray
     squares: np.ndarray
+    n_seen: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray, squares: np.ndarray | None = None) -> "Embeddings":
+        """A copy to train, in which no row has been seen yet."""
+        squares = np.ones(len(values)) if squares is None else squares
+        return cls(values.astype(np.float32), squares.astype(np.float32), np.zeros(len(values), np.int64))
+
+    def ascend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+        """One step along ``gradients``, where those of a repeated row add up."""
+        distinct, numbers = _numbered(rows.ravel(), len(self.values))
+        totals = np.zeros((len(distinct), self.values.shape[1]), np.float32)
+        # Numpy adds at repeated places quickly only in one dimension, and complex numbers halve the passes.
+        for column, values in zip(totals.view(np.complex64).T, gradients.reshape(rows.size, -1).view(np.complex64).T):
+            np.add.at(column, numbers, values)
+        squares = self.squares[distinct] + np.einsum("rd,rd->r", totals, totals) / totals.shape[1]
+        moved = self.values.take(distinct, axis=0) + (LEARNING_RATE / np.sqrt(squares))[:, None] * totals
+        whole_row = np.dtype((np.void, moved.strides[0]))
+        self.values.view(whole_row).put(distinct, moved.view(whole_row))
+        self.squares[distinct] = squares
+        self.n_seen[distinct] += np.bincount(numbers)
+
+
+@dataclass(frozen=True)
+class Predictor:
+    """The embeddings of the ``inputs``, and the ``weights`` of their positions."""
+
+    inputs: Embeddings
+    weights: Embeddings
 
     @classmethod
-    def untrained(cls, prior: np.ndarray, n_inputs: int, context: int, dimensions: int) -> "LogBilinear":
-        """A model that predicts ``prior`` in every context."""
-        shapes = (n_inputs, dimensions), (context, dimensions), (len(prior), dimensions), (len(prior),)
-        size = sum(map(prod, shapes))
-        model = cls(prior, shapes, np.zeros(size, np.float32), np.ones(size, np.float32))
-        inputs, weights, _, _ = model._parts(model.values)
-        inputs[:], weights[:] = np.random.default_rng(0).normal(0, 0.05, inputs.shape), 1
-        return model
+    def untrained(cls, n_inputs: int, context: int, dimensions: int) -> "Predictor":
+        if dimensions < 2 or dimensions % 2:
+            raise ValueError("the number of dimensions must be even and positive")
+        inputs = np.random.default_rng(0).normal(0, 0.05, (n_inputs, dimensions))
+        return cls(Embeddings.of(inputs), Embeddings.of(np.ones((context, dimensions))))
+
+    def predict(self, contexts: np.ndarray) -> np.ndarray:
+        """The prediction after each column of inputs."""
+        predictions = np.einsum("p...d,pd->...d", self.inputs.values.take(contexts, axis=0), self.weights.values)
+        predictions[..., 0] = 1
+        return predictions
+
+    def gradients(self, contexts: np.ndarray, by_prediction: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From the gradients of the predictions, those of the inputs in ``contexts`` and those of the weights."""
+        by_sum = by_prediction.reshape(contexts[0].size, -1).copy()
+        by_sum[:, 0] = 0
+        seen = self.inputs.values.take(contexts.reshape(len(contexts), -1), axis=0)
+        return by_sum * self.weights.values[:, None], np.einsum("ptd,td->pd", seen, by_sum)
+
+    def ascend(self, contexts: np.ndarray, by_prediction: np.ndarray) -> None:
+        by_input, by_weight = self.gradients(contexts, by_prediction)
+        self.inputs.ascend(contexts, by_input)
+        self.weights.ascend(np.arange(len(contexts)), by_weight)
+
+
+@dataclass(frozen=True)
+class LogBilinear:
+    """A ``predictor`` with the ``outputs`` of a ``forest``. Several forests can share one predictor."""
+
+    predictor: Predictor
+    forest: Forest
+    outputs: Embeddings
+
+    @classmethod
+    def untrained(cls, predictor: Predictor, forest: Forest) -> "LogBilinear":
+        """A model that gives the priors in every context."""
+        outputs = np.zeros((forest.priors.size, predictor.inputs.values.shape[1]), np.float32)
+        return cls(predictor, forest, Embeddings.of(outputs))
+
+    @property
+    def tables(self) -> tuple[Embeddings, Embeddings, Embeddings]:
+        """All that is learned."""
+        return self.predictor.inputs, self.predictor.weights, self.outputs
 
     def copy(self) -> "LogBilinear":
-        """A model to train further. The cast matters: ``np.add.at`` is ten times slower on unpickled arrays."""
-        return LogBilinear(self.prior, self.shapes, self.values.astype(np.float32), self.squares.astype(np.float32))
-
-    def train(self, contexts: np.ndarray, classes: np.ndarray, random: np.random.Generator) -> None:
-        """One pass in random order over ``classes[j]`` following the inputs ``contexts[:, j]``."""
-        order, cumulative = random.permutation(len(classes)), np.cumsum(self.prior)[:-1]
-        for first in range(0, len(order), TOKENS_PER_STEP):
-            chosen = order[first : first + TOKENS_PER_STEP]
-            n_groups = -(-len(chosen) // _TOKENS_PER_NOISE)
-            chosen = np.resize(chosen, n_groups * _TOKENS_PER_NOISE)
-            noise = np.searchsorted(cumulative, random.random((n_groups, NOISE_SAMPLES)), "right")
-            gradient = self.gradient(contexts.take(chosen, axis=1), classes[chosen], noise)
-            self.squares[:] += gradient * gradient
-            self.values[:] += LEARNING_RATE * gradient / np.sqrt(self.squares)
-
-    def gradient(self, contexts: np.ndarray, classes: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """Of the log-likelihood of telling ``classes`` from ``noise``, whose rows serve equally many tokens each."""
-        inputs, weights, outputs, biases = self._parts(self.values)
-        seen, true, false = inputs.take(contexts, axis=0), outputs.take(classes, axis=0), outputs.take(noise, axis=0)
-        predicted = np.einsum("ptd,pd->td", seen, weights)
-        grouped = predicted.reshape(len(noise), -1, predicted.shape[1])
-        # The noise comes from the prior, which therefore cancels out of the odds.
-        odds = biases - log(noise.shape[1])
-        pull = sigmoid(-np.einsum("td,td->t", predicted, true) - odds[classes])
-        push = -sigmoid(grouped @ false.transpose(0, 2, 1) + odds[noise][:, None])
-        by_predicted = pull[:, None] * true + (push @ false).reshape(predicted.shape)
-
-        gradient = np.zeros_like(self.values)
-        by_input, by_weight, by_output, by_bias = self._parts(gradient)
-        _add_rows(by_input, contexts, by_predicted * weights[:, None])
-        by_weight[:] = np.diagonal(seen.transpose(0, 2, 1) @ by_predicted, axis1=1, axis2=2)
-        _add_rows(by_output, classes, pull[:, None] * predicted)
-        _add_rows(by_output, noise, push.transpose(0, 2, 1) @ grouped)
-        np.add.at(by_bias, np.append(classes, noise), np.append(pull, push.sum(axis=1)))
-        return gradient
-
-    def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each class's probability in its context, normalised over all classes."""
-        inputs, weights, outputs, biases = self._parts(self.values)
-        masses, columns = (self.prior * np.exp(biases)).astype(np.float32), np.ascontiguousarray(outputs.T)
-        shares, buffer = np.empty(len(classes)), np.empty((_TOKENS_PER_PRODUCT, len(masses)), np.float32)
-        for first in range(0, len(classes), _TOKENS_PER_PRODUCT):
-            part = slice(first, first + _TOKENS_PER_PRODUCT)
-            predicted = np.einsum("ptd,pd->td", inputs.take(contexts[:, part], axis=0), weights)
-            scores = np.matmul(predicted, columns, out=buffer[: len(predicted)])
-            np.exp(scores, out=scores)
-            shares[part] = scores[np.arange(len(scores)), classes[part]] / (scores @ masses)
-        return np.log(shares * masses[classes])
-
-    def leanings(self, n_directions: int) -> np.ndarray:
-        """How far each input at each position moves a prediction along the directions in which classes differ most."""
-        inputs, weights, outputs, _ = self._parts(self.values)
-        spread = (outputs - self.prior @ outputs) * np.sqrt(self.prior)[:, None]
-        directions = np.linalg.svd(spread, full_matrices=False)[2][:n_directions]
-        return ((inputs * weights[:, None]) @ directions.T).astype(np.float32)
-
-    def _parts(self, vector: np.ndarray) -> list[np.ndarray]:
-        """Views of the input embeddings, position weights, class embeddings and class biases."""
-        parts = np.split(vector, np.cumsum([prod(shape) for shape in self.shapes[:-1]]))
-        return [part.reshape(shape) for part, shape in zip(parts, self.shapes)]
-
-
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``table[rows] += values`` with repeated rows adding up; numpy does this fast only in one dimension."""
-    cells = rows.reshape(-1, 1) * table.shape[1] + np.arange(table.shape[1])
-    np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
+        """A model to train further."""
+        inputs, weights, outputs = (Embeddings.of(table.values, table.squares) for table in self.tables)
+        return LogBilinear(Predictor(inputs, weights), self.forest, outputs)
+
+    def train(self, contexts: np.ndarray, words: np.ndarray, random: np.random.Generator) -> None:
+        """One pass over ``words[j]`` following the inputs ``contexts[:, j]``, with the bundles in random order.
+
+        The outputs learn from all choices, and the predictor from each word's first.
+        """
+        positions, seats = self.forest.choices(words)
+        for chosen, bundled in _steps(positions[: len(words)], seats[: len(words)], random):
+            before = contexts.take(chosen, axis=1).astype(np.intp)
+            self.predictor.ascend(before, self._step(self.predictor.predict(before), bundled, chosen >= 0, random))
+        predictions = self.predictor.predict(contexts)
+        for chosen, bundled in _steps(positions[len(words) :], seats[len(words) :], random):
+            self._step(predictions.take(chosen, axis=0), bundled, chosen >= 0, random)
+
+    def train_outputs(
+        self, contexts: np.ndarray, words: np.ndarray, weights: np.ndarray, random: np.random.Generator
+    ) -> None:
+        """As ``train``, for examples of the given ``weights`` and with the predictor held fixed."""
+        predictions, weights = self.predictor.predict(contexts), np.append(weights, 0).astype(np.float32)
+        for chosen, bundled in _steps(*self.forest.choices(words), random):
+            self._step(predictions.take(chosen, axis=0), bundled, weights.take(chosen), random)
+
+    def gradients(
+        self, predictions: np.ndarray, seats: np.ndarray, noise: np.ndarray, weights: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Of the weighted log-likelihood of telling each bundle's ``seats`` from its ``noise``.
+
+        Returns those of the outputs, for the seats followed by the noise, and those of the predictions.
+        """
+        true, false = self.outputs.values.take(seats, axis=0), self.outputs.values.take(noise, axis=0)
+        # The noise comes from the priors, which therefore cancel out of the odds.
+        handicap = log(noise.shape[1])
+        pull = (sigmoid(handicap - np.einsum("bcd,bcd->bc", predictions, true)) * weights)[:, :, None]
+        push = -sigmoid(false @ predictions.transpose(0, 2, 1) - handicap) * weights[:, None]
+        return np.hstack([pull * predictions, push @ predictions]), pull * true + push.transpose(0, 2, 1) @ false
+
+    def log_probabilities(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log10 probability of each word in its context, normalised over its tree, and that under the priors."""
+        positions, seats = self.forest.choices(words)
+        predictions, outputs = self.predictor.predict(contexts), self.outputs.values
+        priors = np.bincount(positions, np.log10(self.forest.priors.take(seats)), len(words))
+        scores = np.append(priors, 0.0)
+        for chosen, bundled in _steps(positions, seats):
+            families, places = bundled[:, 0] // BRANCHING, bundled[:, None] % BRANCHING
+            siblings = outputs.reshape(-1, BRANCHING, outputs.shape[1]).take(families, axis=0)
+            odds = siblings @ predictions.take(chosen, axis=0).transpose(0, 2, 1)
+            np.exp(odds, out=odds)
+            factors = np.take_along_axis(odds, places, 1) / (self.forest.priors[families, None] @ odds)
+            np.add.at(scores, chosen.ravel(), np.log10(factors).astype(np.float64).ravel())
+        return scores[:-1], priors
+
+    def _step(
+        self, predictions: np.ndarray, seats: np.ndarray, weights: np.ndarray, random: np.random.Generator
+    ) -> np.ndarray:
+        """Draw noise from each bundle's family and move the outputs. Returns the gradients of the predictions."""
+        families = seats[:, :1] // BRANCHING
+        cumulative = np.cumsum(self.forest.priors[families], axis=2)
+        # One draw from each equal stretch of the priors is as fair as independent draws, and far steadier.
+        draws = random.random((len(seats), NOISE_SAMPLES), np.float32) + np.arange(NOISE_SAMPLES, dtype=np.float32)
+        reached = draws[:, :, None] / NOISE_SAMPLES * cumulative[:, :, -1:] <= cumulative
+        noise = families * BRANCHING + reached.argmax(axis=2)
+        by_output, by_prediction = self.gradients(predictions, seats, noise, weights)
+        self.outputs.ascend(np.hstack([seats, noise]), by_output)
+        return by_prediction
+
+
+def _steps(
+    positions: np.ndarray, seats: np.ndarray, random: np.random.Generator | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Choices as the positions and seats of each step's bundles. Position -1 fills up a family's last bundle."""
+    sizes = np.bincount(seats // BRANCHING)
+    by_family = np.argsort((seats // BRANCHING).astype(np.min_scalar_type(len(sizes))), kind="stable")
+    n_places = -(-sizes // BUNDLE_CHOICES) * BUNDLE_CHOICES
+    places, bundled = ranges(offsets(n_places)[:-1], sizes), np.repeat(np.arange(len(sizes)) * BRANCHING, n_places)
+    chosen = np.full(len(bundled), -1)
+    chosen[places], bundled[places] = positions[by_family], seats[by_family]
+    chosen, bundled = chosen.reshape(-1, BUNDLE_CHOICES), bundled.reshape(-1, BUNDLE_CHOICES)
+    order = random.permutation(len(chosen)) if random else np.arange(len(chosen))
+    n_bundles = min(len(order) // STEPS_PER_PASS + 1, BUNDLES_PER_STEP)
+    for first in range(0, len(order), n_bundles):
+        step = order[first : first + n_bundles]
+        yield chosen[step], bundled[step]
+
+
+def _numbered(rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and the number of each row among them, without sorting."""
+    numbers, places = np.empty(n_rows, np.intp), np.arange(len(rows))
+    numbers[rows] = places
+    distinct = rows.compress(numbers.take(rows) == places)
+    numbers[distinct] = places[: len(distinct)]
+    return distinct, numbers.take(rows)

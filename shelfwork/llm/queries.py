@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwork.llm.alignment import align_tokens, count_links, link_support
 from shelfwork.llm.decontamination import find_contamination
 from shelfwork.llm.embedding_duplicates import group_similar_embeddings
-from shelfwork.llm.language_model import score_documents, train_language_model
+from shelfwork.llm.language_model import train_and_score
 from shelfwork.llm.mixing import mix_sources, weights_in_turn
 from shelfwork.llm.near_duplicates import group_near_duplicates
 from shelfwork.llm.packing import pack_documents
@@ -110,15 +110,14 @@ def packing_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under a model that learned from six sevenths of them."""
-    docs = read_table(spark, folder, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
-    model = train_language_model(docs.where(~held_out))
-    return score_documents(docs, model).select(
+    model, scores = train_and_score(read_table(spark, folder, "documents"), ~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
         "context_gain",

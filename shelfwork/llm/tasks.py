@@ -4,7 +4,7 @@ import ctypes
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from io import BytesIO
-from itertools import pairwise
+from itertools import groupby, pairwise
 from pathlib import Path
 from weakref import WeakSet
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfwork.llm.words import run_bounds
 from shelfwork.operators.scratch import scratch_path
 from shelfwork.sources import filesystem
 
@@ -95,15 +96,52 @@ def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Tabl
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
+def stream_groups(
+    rows: DataFrame,
+    key: str,
+    n_groups: int,
+    order: Sequence[str],
+    function: Callable[[int, Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Pass each ``key``, a number below ``n_groups``, and its batches in ``order`` to ``function``.
+
+    Groups are dealt out to the tasks in turn, and none is ever held whole.
+    """
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for number, group in runs(batches, key):
+            yield from function(number, group)
+
+    n_tasks = min(n_groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return map_partitions(rows.repartitionById(n_tasks, key).sortWithinPartitions(key, *order), visit, schema)
+
+
+def runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """As ``itertools.groupby`` does for rows: each value of a sorted column, with the batches that hold it."""
+    pieces = (piece for batch in batches for piece in _cut(batch, batch[column].to_numpy(zero_copy_only=False)))
+    return groupby(pieces, lambda piece: piece[column][0].as_py())
+
+
+def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join small batches until each but the last has ``n_bytes``."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(one.nbytes for one in held) >= n_bytes:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a slice holds less than ``slice_bytes`` in ``column`` before its last row."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64)
-        slice_numbers = (np.cumsum(sizes) - sizes) // slice_bytes
-        for start, end in pairwise([*np.flatnonzero(np.diff(slice_numbers, prepend=-1)), len(batch)]):
-            yield batch.slice(start, end - start)
+        yield from _cut(batch, (np.cumsum(sizes) - sizes) // slice_bytes)
 
 
 def lists(bounds: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
@@ -118,6 +156,10 @@ def release_memory() -> None:
         trim(0)
 
 
+def _cut(batch: pa.RecordBatch, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, end - start) for start, end in pairwise(run_bounds(labels)))
+
+
 def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)

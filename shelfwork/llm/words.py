@@ -105,6 +105,13 @@ def offsets(counts: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, followed by where the last one ends."""
+    is_bound = np.ones(len(values) + 1, np.bool_)
+    is_bound[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
+
+
 def ranges(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``counts[i]`` consecutive numbers from each ``firsts[i]``, in one array."""
     bounds = offsets(counts)
