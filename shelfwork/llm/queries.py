@@ -56,8 +56,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """
     rules = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     rules = spark.range(1, numPartitions=1).select(F.inline(rules)).toDF("verdict", "host", "path")
-    pages = read_table(spark, folder, "pages")
-    return judge_urls(pages, rules, blocked_urls=judge_urls(pages, rules).where("verdict = 'block'")).drop("url")
+    return judge_urls(read_table(spark, folder, "pages"), rules, block_respellings=True).drop("url")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

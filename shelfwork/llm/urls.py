@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfwork.llm.bloom import BITS_PER_KEY, BlockedBloomFilter
 from shelfwork.llm.tasks import row_key
 from shelfwork.operators.joins import is_small, spread_join
+from shelfwork.operators.ranking import union_all
 from shelfwork.operators.scratch import materialize
 
 # Host, path and query, after the first "://".
@@ -26,6 +27,7 @@ def judge_urls(
     pages: DataFrame,
     rules: DataFrame,
     blocked_urls: DataFrame | None = None,
+    block_respellings: bool = False,
     default: str = "allow",
     bits_per_key: float = BITS_PER_KEY,
 ) -> DataFrame:
@@ -33,26 +35,33 @@ def judge_urls(
 
     One of ``rules`` (host, path, verdict) fits its host and all subdomains if the URL's path starts with its own.
     The longest wins; on a tie the longer host does, and then "block". Where none fits, the verdict is "block" if the
-    ``canonical_url`` is that of one of ``blocked_urls`` (url), and otherwise ``default``.
+    ``canonical_url`` is that of one of ``blocked_urls`` (url), and otherwise ``default``. ``block_respellings`` adds the
+    pages that a rule blocks to that list, so that none slips past with a port or a user name.
 
     Every row gets its own result, also if it is repeated or its id is null. A URL that is null or has no "://" has
     an empty host and path and fits nothing. A rule without host or verdict is ignored, and one without path fits
-    every path. However long a URL is, it is looked up only at the depths that rules have. Empty tables are fine.
+    every path. However long a URL is, it is looked up only at the depths that rules have. Empty tables are fine, and
+    other columns are ignored whatever their names.
     """
     urls = pages.select(row_key("page_id", "url"), "url", _host("url").alias("host"), _part("url", 2).alias("path"))
-    findings = _fitting_rules(urls, rules, bits_per_key)
-    if blocked_urls is not None:
-        listed = materialize(blocked_urls.select(canonical_url("url").alias("canonical")).dropna().distinct())
-        probes = urls.select("key", canonical_url("url").alias("canonical"))
-        blocked = _look_up(probes, listed, ["canonical"], bits_per_key).selectExpr("key", "'block' AS verdict")
-        findings = findings.unionByName(blocked, allowMissingColumns=True)
     strongest = "max(struct(length(rule), length(host), verdict = 'block', rule, verdict)) AS strongest"
-    return urls.join(findings.groupBy("key").agg(F.expr(strongest)), "key", "left").select(
+    rulings = _fitting_rules(urls, rules, bits_per_key).groupBy("key").agg(F.expr(strongest))
+    rulings = materialize(rulings.select("key", "strongest.rule", "strongest.verdict"))
+
+    block_lists = [] if blocked_urls is None else [blocked_urls.select("url")]
+    if block_respellings:
+        block_lists.append(urls.join(rulings.where("verdict = 'block'"), "key", "semi").select("url"))
+    if block_lists:
+        canonical = canonical_url("url").alias("canonical")
+        listed = materialize(union_all(*block_lists).select(canonical).dropna().distinct())
+        hits = _look_up(urls.select("key", canonical), listed, ["canonical"], bits_per_key).join(rulings, "key", "anti")
+        rulings = materialize(union_all(rulings, hits.selectExpr("key", "'block' AS verdict").distinct()))
+    return urls.join(rulings, "key", "left").select(
         F.col("key.id").alias("page_id"),
         "host",
         "path",
-        "strongest.rule",
-        F.coalesce("strongest.verdict", F.lit(default)).alias("verdict"),
+        "rule",
+        F.coalesce("verdict", F.lit(default)).alias("verdict"),
         "url",
     )
 

@@ -1,7 +1,11 @@
+from math import prod
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfwork.llm.labellers import LabelModel
+from shelfwork.llm import quality
+from shelfwork.llm.labellers import LABELLERS, PRIOR_ACCURACY, PRIOR_VOTES, LabelModel, Traits
 from shelfwork.llm.quality import classify_quality, drop_low_quality, train_quality_model
 from shelfwork.llm.queries import read_table
 from tests.llm.corpus import ODD_DOCS, documents, prose
@@ -29,6 +33,42 @@ def test_accuracies_are_recovered_from_votes_alone():
     ) and fitted.good_share == pytest.approx(0.7, abs=0.02)
 
 
+def test_scores_equal_fitting_both_models_text_by_text_on_one_machine(spark, data_dir):
+    docs = read_table(spark, str(data_dir / "sf0.001"), "documents")
+    traits = {text: Traits(pa.array([text.encode()])) for (text,) in rows_of(docs, "text")}
+    ballots = [one.votes(LABELLERS)[0].tolist() for one in traits.values()]
+
+    def chance_of_good(votes):
+        good, junk = (
+            prod(right if vote == truth else 1 - right for vote, right in zip(votes, accuracies) if vote)
+            for truth in (1, -1)
+        )
+        return share * good / (share * good + (1 - share) * junk)
+
+    share, accuracies = 0.5, [PRIOR_ACCURACY] * len(LABELLERS)
+    for _ in range(100):
+        chances = list(map(chance_of_good, ballots))
+        right = [[p if vote > 0 else 1 - p for vote, p in zip(own, chances) if vote] for own in zip(*ballots)]
+        accuracies = [(sum(own) + PRIOR_ACCURACY * PRIOR_VOTES) / (len(own) + PRIOR_VOTES) for own in right]
+        share = (sum(chances) + 1) / (len(chances) + 2)
+
+    features = [quality._features(one) for one in traits.values()]
+    used = np.unique(np.hstack(features))
+    matrix = np.array([np.bincount(used.searchsorted(own.ravel()), minlength=len(used)) for own in features])
+    matrix = matrix / [[own.shape[1] + quality._DAMPING_WORDS] for own in features]
+    targets, (weights, velocity) = list(map(chance_of_good, ballots)), np.zeros((2, len(used)))
+    for _ in range(quality._ITERATIONS + 1):
+        scores = 1 / (1 + (1 - share) / share * np.exp(-matrix @ weights))
+        gradient = (scores - targets) @ matrix / len(matrix) + quality._PENALTY * weights
+        velocity = quality._MOMENTUM * velocity - quality._STEP * gradient
+        weights = weights + velocity
+
+    expected = {text: score * bool(text.split()) for text, score in zip(traits, scores)}
+    assert rows_of(classify_quality(docs.repartition(5)), "doc_id", "quality") == [
+        (doc_id, pytest.approx(expected[text], abs=1e-5)) for doc_id, text in rows_of(docs, "doc_id", "text")
+    ]
+
+
 def test_held_out_documents_get_their_true_labels(sample, model):
     docs, labels = sample
     judged = classify_quality(docs, model).drop("quality").join(labels, "doc_id")
@@ -55,3 +95,8 @@ def test_a_clean_corpus_stays_whole_and_copies_do_not_outvote_it(spark):
 @pytest.mark.parametrize("docs", [[], [(1, None)]])
 def test_nothing_to_learn_from(spark, docs):
     assert rows_of(classify_quality(documents(spark, docs))) == [(1, 0.0, False)] * len(docs)
+
+
+def test_a_model_trained_on_nothing_is_undecided(spark):
+    untrained = train_quality_model(documents(spark, []))
+    assert untrained.score(pa.array([b"Any text.", b""])).tolist() == [0.5, 0]

@@ -1,3 +1,6 @@
+import re
+from random import Random
+
 import pyarrow.parquet as pq
 
 from shelfwork.llm.queries import URL_RULES, url_verdicts
@@ -63,6 +66,37 @@ def test_the_exact_join_removes_the_false_positives_of_an_overfull_filter(cluste
     assert rows_of(judged.where("verdict = 'block'"), "page_id") == expected
 
 
+def test_random_addresses_get_the_verdict_of_trying_every_rule_and_listed_url(cluster_like):
+    random = Random(0)
+
+    def address():
+        host = ".".join(random.choices(["a", "b", "ab"], k=random.randint(1, 3)))
+        return host, "".join(random.choices(["/", "/a", "/b", "/A"], k=random.randint(0, 3)))
+
+    rules = [(random.choice(["allow", "block"]), host, path) for host, path in (address() for _ in range(60)) if path]
+    listed = {host + path.rstrip("/") for host, path in (address() for _ in range(200))}
+    spellings = ["http://{}{}", "https://WWW.{}{}#top", "http://me@{}:80{}?utm_medium=x", "http://{}{}?page=2"]
+    pages, ruled = [], []
+    for number in range(3_000):
+        (name, path), spelling = address(), random.choice(spellings)
+        pages.append((number, spelling.format(name, path)))
+        host = re.split("[/?#]", pages[-1][1])[2].lower()
+        fitting = [
+            (len(domain + prefix), len(domain), verdict, domain + prefix)
+            for verdict, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        canonical = name + path.rstrip("/") + "?page=2" * spelling.endswith("2")
+        ruled.append((number, host, path, canonical, *max(fitting, default=(0, 0, None, None))[2:]))
+    blocked = listed | {canonical for *_, canonical, verdict, _ in ruled if verdict == "block"}
+
+    blocked_urls = frame(cluster_like, "url string", [(f"ftp://{url}/",) for url in listed])
+    assert rows_of(judge(cluster_like, pages, rules, blocked_urls=blocked_urls, block_respellings=True)) == [
+        (number, host, path, rule, verdict or ("block" if canonical in blocked else "allow"))
+        for number, host, path, canonical, verdict, rule in ruled
+    ]
+
+
 def test_a_blocked_page_is_blocked_under_another_spelling_too(spark, tmp_path):
     urls = ["http://example.com/de/1", "https://me@example.com:443/de/1/?utm_source=x", "https://example.com:443/de/2"]
     pq.write_table(arrow_table("page_id long, url string", enumerate([*urls, None])), tmp_path / "pages.parquet")
