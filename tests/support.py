@@ -135,6 +135,18 @@ def rows_shuffled(spark: SparkSession, n_stages: int = 200) -> dict[int, int]:
     return written
 
 
+@contextmanager
+def bytes_shuffled(spark: SparkSession):
+    """A list that gets, when the block ends, the bytes that each of its stages wrote to a shuffle."""
+    context = spark.sparkContext._jsc.sc()
+    first, written = context.dagScheduler().nextStageId(), []
+    yield written
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        with suppress(Py4JJavaError):
+            written.append(context.statusStore().lastStageAttempt(stage).shuffleWriteBytes())
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         rows.explain("formatted")
