@@ -1,42 +1,45 @@
 """Grouping near-duplicate embeddings by multi-probe E8 lattice hashing.
 
-In each table a vector lives in one cell, and visits that cell and its closest neighbours. A visitor is compared with
-the residents of lower id. Cells are cut into tiles of bounded size, each verified by one matrix product, and a tile
-hands on only link counts and a spanning forest, never its pairs.
-
-The vectors within half the threshold angle of a crowd's centre are all linked with each other. Such a clique is counted
-without comparisons, so that very many near copies of one vector cost no more than their number.
+In each table a vector lives in one cell, and visits that cell and its closest neighbour. The more vectors a label has,
+the longer its hashes are, so that unrelated ones stay apart at every size. A visit carries only a 64-bit signature.
+Embeddings are fetched, and their cosine is verified, for the pairs that meet and have alike signatures. Vectors in
+crowded cells are never paired up: ``embedding_crowds`` finds their links.
 """
 
 from collections.abc import Iterator
-from functools import partial
-from math import sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.llm.bloom import BlockedBloomFilter
-from shelfwork.llm.components import label_components, lowest_reachable
-from shelfwork.llm.lattice import LatticeHash
-from shelfwork.llm.tasks import Columns, lists, map_groups, map_partitions
-from shelfwork.operators.joins import spread_join
-from shelfwork.operators.scratch import materialize, materialize_and_measure
+from shelfwork.llm.components import label_components
+from shelfwork.llm.embedding_crowds import TILE_SIDE, links_in_crowds, unit_vectors, visits
+from shelfwork.llm.lattice import LatticeHash, signature_tolerance, signatures, thinning_per_block
+from shelfwork.llm.tasks import Columns, lists, map_partitions
+from shelfwork.operators.joins import rows_with_keys, spread_join
+from shelfwork.operators.ranking import top_k_per_group
+from shelfwork.operators.scratch import freeing_shuffles, materialize, materialize_and_measure
 
 THRESHOLD = 0.98
-HASHING = LatticeHash()
 
-# About this many residents and as many visitors make a tile.
-TILE_SIDE = 512
+# The chance that a pair exactly at the threshold is not found. It falls steeply above the threshold.
+MISS_RATE = 1e-3
+
+# This share of the misses is left to the signatures, and the rest to the tables.
+SIGNATURE_MISSES = 0.1
+
+MIN_BLOCKS = 3
+
+# A cell with more visits than this is crowded.
+SMALL_CELL = 16
 
 _VECTORS_PER_STEP = 1024
-_ROUNDING = 1e-9
 
 
 def group_similar_embeddings(
-    embeddings: DataFrame, threshold: float = THRESHOLD, hashing: LatticeHash = HASHING, tile_side: int = TILE_SIDE
+    embeddings: DataFrame, threshold: float = THRESHOLD, miss_rate: float = MISS_RATE, tile_side: int = TILE_SIDE
 ) -> DataFrame:
     """For each of ``embeddings`` (vec_id, embedding, label): ``n_links``, ``component_id`` and ``kept``.
 
@@ -44,23 +47,18 @@ def group_similar_embeddings(
     precision, is at least ``threshold``. A group is named after the lowest id that links reach, which is the one kept.
 
     A row links with nothing if its label or id is null, or its vector is null, empty, zero or holds a null or
-    non-finite value; without an id it also has no group. Equal vectors are always linked. Repeated rows repeat their
-    result and count as one vector; of different vectors under one id, the least stands for all. No rows give no rows.
+    non-finite value; without an id it also has no group. Equal vectors are always linked, and those of any length are
+    compared whole. Repeated rows repeat their result and count as one vector; of different vectors under one id, one
+    chosen by hash stands for all. No rows give no rows, and other columns are ignored whatever their names.
     """
-    vectors = materialize(_usable(embeddings))
-    distinct = vectors.groupBy("digest", "label", "embedding").agg(
-        F.min("vec_id").alias("node"), F.count("*").alias("n_copies")
-    )
-    nodes = materialize(_with_cells(distinct, hashing))
-    homes = _visits(nodes.select("node", "label", "cells"), hashing).where("is_home")
-    cliques = materialize(_cliques(nodes, homes, threshold, tile_side))
-    members = cliques.selectExpr("src AS node", "dst AS clique")
-    visits = _visits(nodes.select("node", "label", "cells").join(members, "node", "left"), hashing)
-    to_inhabited_cells = materialize(BlockedBloomFilter.of(homes, "cell").screen(visits, "cell"))
-    tiles = _tiles(to_inhabited_cells, tile_side).join(nodes.drop("digest"), "node")
-    keys = ["label", "n_dimensions", "table", "cell", "row", "column"]
-    verify = partial(_verify, hashing=hashing, threshold=threshold)
-    found = materialize(map_groups(tiles, keys, verify, "src long, dst long, n_links long")).union(cliques)
+    if not 0 < threshold <= 1 or not 0 < miss_rate < 1:
+        raise ValueError("the threshold must be above 0 and at most 1, and the miss rate between 0 and 1")
+    with freeing_shuffles(embeddings.sparkSession):
+        vectors = _usable(embeddings)
+        chosen = vectors.groupBy("vec_id").agg(F.min(F.struct("digest", "label")).alias("one"))
+        ids = materialize(chosen.select("vec_id", "one.*"))
+        nodes = materialize(_nodes(vectors, ids, threshold, (1 - SIGNATURE_MISSES) * miss_rate))
+        found = _links(nodes.drop("digest"), threshold, SIGNATURE_MISSES * miss_rate, tile_side)
 
     counts = found.groupBy(F.col("src").alias("node")).agg(F.sum("n_links").alias("n_links"))
     labels = label_components(found.where("src != dst")).toDF("node", "lowest")
@@ -68,7 +66,7 @@ def group_similar_embeddings(
     groups = groups.selectExpr(
         "digest", "coalesce(n_links, 0) + n_copies - 1 AS n_links", "coalesce(lowest, node) AS lowest"
     )
-    results = spread_join(vectors.select("vec_id", "digest"), groups, "digest", by="vec_id")
+    results = spread_join(ids.select("vec_id", "digest"), groups, "digest", by="vec_id")
     return (
         embeddings.select("vec_id")
         .join(results, "vec_id", "left")
@@ -78,127 +76,100 @@ def group_similar_embeddings(
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    """One vector per id that can be linked, with a 128-bit ``digest`` that its copies share."""
+    """The vectors that can be linked, each with a 128-bit ``digest`` that its copies share."""
     is_finite = "forall(embedding, x -> abs(x) < double('infinity'))"
     return (
         embeddings.select(F.col("vec_id").cast("long"), "embedding", "label")
         .where(f"vec_id IS NOT NULL AND label IS NOT NULL AND {is_finite} AND exists(embedding, x -> x != 0)")
-        .groupBy("vec_id")
-        .agg(F.min(F.struct("label", "embedding")).alias("least"))
-        .selectExpr("vec_id", "least.*", "struct(xxhash64(1, least), xxhash64(2, least)) AS digest")
+        .withColumn("digest", F.expr("struct(xxhash64(1, label, embedding), xxhash64(2, label, embedding))"))
     )
 
 
-def _with_cells(nodes: DataFrame, hashing: LatticeHash) -> DataFrame:
+def _nodes(vectors: DataFrame, ids: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    """Each different vector under its lowest id as ``node``, with its ``n_copies``, ``signature`` and ``cells``."""
+    copies = ids.groupBy("digest", "label").agg(F.min("vec_id").alias("node"), F.count("*").alias("n_copies"))
+    n_blocks = F.greatest(F.ceil(F.log(thinning_per_block(threshold), F.count("*"))), F.lit(MIN_BLOCKS))
+    lengths = materialize(copies.groupBy("label").agg(n_blocks.alias("n_blocks")))
+    in_use = lengths.select("n_blocks").distinct().collect()
+    hashings = {length: LatticeHash.finding(threshold, miss_rate, length) for (length,) in in_use}
+
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for n_dimensions in batch["n_dimensions"].unique():
-                alike = batch.filter(pc.equal(batch["n_dimensions"], n_dimensions))
-                for first in range(0, len(alike), _VECTORS_PER_STEP):
-                    part = alike.slice(first, _VECTORS_PER_STEP)
-                    cells = hashing.cells(_unit_vectors(part["embedding"]))
-                    yield *part.columns, lists(cells[0].size * np.arange(len(part) + 1), cells.ravel())
+        for part in _in_steps(_alike(batches, "n_blocks")):
+            units = unit_vectors(part["embedding"])
+            cells = hashings[part["n_blocks"][0].as_py()].cells(units)
+            yield *part.columns, signatures(units), lists(cells[0].size * np.arange(len(part) + 1), cells.ravel())
 
+    distinct = vectors.groupBy("digest").agg(F.first("embedding").alias("embedding"))
+    nodes = spread_join(copies, lengths, "label", by="node", keys_like=ids).join(distinct, "digest")
     nodes = nodes.withColumn("n_dimensions", F.size("embedding"))
     given = ", ".join(f"{name} {kind}" for name, kind in nodes.dtypes)
-    return map_partitions(nodes, locate, f"{given}, cells array<long>")
+    return map_partitions(nodes, locate, f"{given}, signature long, cells array<long>").drop("n_blocks")
+
+
+def _links(nodes: DataFrame, threshold: float, signature_miss_rate: float, tile_side: int) -> DataFrame:
+    """Written rows that connect all linked nodes as ``(src, dst)``, and add up to each src's ``n_links``."""
+    is_crowded = f"size(guests) > {SMALL_CELL}"
+    cells, n_crowded = materialize_and_measure(_shared_cells(nodes), f"count_if({is_crowded})")
+    tolerance = signature_tolerance(threshold, signature_miss_rate)
+    pairs = (
+        _meetings(cells.where(f"NOT {is_crowded}"))
+        .where(f"bit_count(one.signature ^ other.signature) <= {tolerance}")
+        .selectExpr("one.node AS src", "other.node AS dst")
+        .distinct()
+    )
+    if not n_crowded:
+        return _verified(materialize(pairs), nodes, threshold)
 
+    crowded_cells = materialize(cells.where(is_crowded).select("cell"))
+    possible = rows_with_keys(visits(nodes.select("node", "label", "cells")), crowded_cells)
+    crowded = materialize(possible.join(crowded_cells, "cell", "semi").select("node").distinct())
+    in_crowds = pairs.join(crowded.toDF("src"), "src").join(crowded.toDF("dst"), "dst")
+    found = _verified(materialize(pairs.join(in_crowds, ["src", "dst"], "anti")), nodes, threshold)
+    return found.union(links_in_crowds(_fetched(nodes, crowded), threshold, tile_side))
 
-def _visits(nodes: DataFrame, hashing: LatticeHash) -> DataFrame:
-    """A row for each of a node's ``cells``, which only nodes of the same ``label`` share."""
-    return nodes.select("*", F.posexplode("cells")).selectExpr(
-        *nodes.drop("label", "cells").columns,
-        f"int(pos DIV {hashing.n_probes}) AS table",
-        "xxhash64(label, table, col) AS cell",
-        f"pos % {hashing.n_probes} = 0 AS is_home",
-    )
 
+def _shared_cells(nodes: DataFrame) -> DataFrame:
+    """The cells with several visits, and these as ``guests``. The map tasks cut a crowded cell to one too many."""
+    visited = visits(nodes.select("node", "signature", "label", "cells"))
+    guests = F.collect_list(F.struct("node", "signature", "is_home")).alias("guests")
+    seen = top_k_per_group(visited, ["cell"], ["node"], SMALL_CELL + 1)
+    return seen.groupBy("cell").agg(guests).where("size(guests) > 1")
 
-def _cliques(nodes: DataFrame, homes: DataFrame, threshold: float, side: int) -> DataFrame:
-    """Each member of a clique as ``src``, the clique's lowest node as ``dst``, and the member's ``n_links`` in it.
 
-    A crowd consists of the residents of cells that overfill a tile, where cells that share a resident count as one.
-    """
-    cells = homes.groupBy("cell").agg(F.min("node").alias("leader"), F.count("*").alias("n_residents"))
-    crowded, n_crowded = materialize_and_measure(cells.where(f"n_residents > {side}"), "count(*)")
-    if not n_crowded:
-        return crowded.selectExpr("leader AS src", "leader AS dst", "0L AS n_links")
-    followers = materialize(homes.join(crowded, "cell").groupBy("node").agg(F.collect_set("leader").alias("leaders")))
-    ties = materialize(followers.selectExpr("explode(leaders) AS src", "array_min(leaders) AS dst").distinct())
-    crowds = followers.selectExpr("node", "array_min(leaders) AS leader")
-    crowds = materialize(
-        spread_join(crowds, label_components(ties).toDF("leader", "lowest"), "leader", "left", by="node")
-        .join(nodes, "node")
-        .selectExpr("node", "n_copies", "coalesce(lowest, leader) AS crowd", "cast(embedding AS array<double>) vector")
-        .withColumn("norm", F.sqrt(_dot("vector", "vector")))
-    )
-    centres = (
-        crowds.select("crowd", "norm", F.posexplode("vector"))
-        .groupBy("crowd", "pos")
-        .agg(F.expr("avg(try_divide(col, norm)) AS mean"))
-        .groupBy("crowd")
-        .agg(F.expr("sort_array(collect_list(struct(pos, mean))).mean AS centre"))
+def _meetings(small_cells: DataFrame) -> DataFrame:
+    return (
+        small_cells.select("guests", F.explode("guests").alias("one"))
+        .select("one", F.explode("guests").alias("other"))
+        .where("one.node > other.node AND (one.is_home OR other.is_home)")
     )
-    cosine = F.try_divide(_dot("vector", "centre"), F.col("norm") * F.sqrt(_dot("centre", "centre")))
-    is_central = cosine.between(sqrt((1 + threshold) / 2) + _ROUNDING, 1 + _ROUNDING)
-    members = spread_join(crowds, materialize(centres), "crowd", by="node").where(is_central)
-    members = materialize(members.select("crowd", "node", "n_copies"))
-    totals = members.groupBy("crowd").agg(F.min("node").alias("dst"), F.sum("n_copies").alias("n_vectors"))
-    joined = spread_join(members, materialize(totals), "crowd", by="node")
-    return joined.selectExpr("node AS src", "dst", "n_vectors - n_copies AS n_links")
 
 
-def _tiles(visits: DataFrame, side: int) -> DataFrame:
-    """Which nodes each tile needs. A resident belongs to a row of its cell's tiles, and a visitor to a column.
+def _verified(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in _in_steps(batches):
+            cosines = np.einsum("vc,vc->v", unit_vectors(part["src_embedding"]), unit_vectors(part["dst_embedding"]))
+            links = part.select(["src", "dst", "src_copies", "dst_copies"]).filter(cosines >= threshold)
+            yield links["src"], links["dst"], links["dst_copies"]
+            yield links["dst"], links["dst"], links["src_copies"]
 
-    The members of cliques get the rows and columns below 0. Where a cell has only one clique, these never cross.
-    """
-    grids = visits.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(is_home AND clique IS NULL) / {side}) AS row_end"),
-        F.expr(f"ceil(count_if(clique IS NULL) / {side}) AS column_end"),
-        F.expr(f"-ceil(count_if(is_home AND clique IS NOT NULL) / {side}) AS row_start"),
-        F.expr(f"-ceil(count(clique) / {side}) AS column_start"),
-        F.expr("if(min(clique) = max(clique), min(clique), NULL) AS only_clique"),
-        F.expr("min(if(is_home, node, NULL)) < max(node) AS has_pair"),
-    )
-    placed = visits.join(materialize(grids.where("has_pair")), "cell")
-    for axis in ("row", "column"):
-        stripe = f"pmod(xxhash64(node), greatest(if(clique IS NULL, {axis}_end, -{axis}_start), 1))"
-        own = f"{stripe} + if(clique IS NULL, 0, {axis}_start)"
-        crossed = f"array_remove(sequence(if(clique = only_clique, 0, {axis}_start), {axis}_end), {axis}_end)"
-        placed = placed.selectExpr("*", f"{own} AS own_{axis}", f"{crossed} AS {axis}s")
-    visited = "transform(rows, row -> struct(row, own_column AS column))"
-    lived_in = "if(is_home, transform(columns, column -> struct(own_row AS row, column)), array())"
-    return placed.selectExpr("*", f"inline(array_union({visited}, {lived_in})) AS (row, column)").selectExpr(
-        *visits.columns, "row", "column", "is_home AND row = own_row AS resides", "column = own_column AS visits"
+    ends = _fetched(nodes.drop("cells"), materialize(pairs.selectExpr("explode(array(src, dst)) AS node").distinct()))
+    higher, lower = (
+        ends.selectExpr(f"node {end}", "label", "n_dimensions", f"n_copies {end}_copies", f"embedding {end}_embedding")
+        for end in ("src", "dst")
     )
+    both = pairs.join(higher, "src").join(lower, ["dst", "label", "n_dimensions"])
+    return materialize(map_partitions(both, verify, "src long, dst long, n_links long"))
 
 
-def _verify(tile: pa.Table, hashing: LatticeHash, threshold: float) -> Columns:
-    """Each linked node of a tile, the lowest that it reaches there, and its links that are counted nowhere else."""
-    nodes, n_copies = tile["node"].to_numpy(), tile["n_copies"].to_numpy()
-    units = _unit_vectors(tile["embedding"].combine_chunks())
-    residents, visitors = np.flatnonzero(tile["resides"].to_numpy()), np.flatnonzero(tile["visits"].to_numpy())
-    is_link = (units[residents] @ units[visitors].T >= threshold) & (nodes[residents, None] < nodes[visitors])
-    cliques = pc.coalesce(tile["clique"], tile["node"]).to_numpy()
-    rows, columns = np.nonzero(is_link & (cliques[residents, None] != cliques[visitors]))
-    lower, higher = residents[rows], visitors[columns]
-
-    cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(tile), hashing.n_tables, hashing.n_probes)
-    for earlier in range(tile["table"][0].as_py()):
-        is_new = (cells[lower, earlier, :1] != cells[higher, earlier]).all(axis=1)
-        lower, higher = lower[is_new], higher[is_new]
-
-    n_links = np.bincount(np.append(lower, higher), n_copies[np.append(higher, lower)], len(tile)).astype(np.int64)
-    lowest = nodes[lowest_reachable(len(tile), lower, higher)]
-    return nodes[n_links > 0], lowest[n_links > 0], n_links[n_links > 0]
+def _fetched(nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    return materialize(rows_with_keys(nodes, wanted).join(wanted, "node", "semi"))
 
 
-def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
-    vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def _alike(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    return (batch.filter(pc.equal(batch[column], value)) for batch in batches for value in batch[column].unique())
 
 
-def _dot(left: str, right: str) -> Column:
-    return F.expr(f"aggregate(zip_with({left}, {right}, (x, y) -> x * y), 0D, (total, product) -> total + product)")
+def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of a few equally long vectors."""
+    for alike in _alike(batches, "n_dimensions"):
+        yield from (alike.slice(first, _VECTORS_PER_STEP) for first in range(0, len(alike), _VECTORS_PER_STEP))

@@ -1,22 +1,34 @@
 """Locality-sensitive hashing with the E8 lattice, whose cells are the roundest known in eight dimensions."""
 
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import product
+from itertools import accumulate, product
+from math import acos, ceil, comb, log, pi, sqrt
 
 import numpy as np
 
 # The 240 shortest lattice vectors, which lead to the cells that share a face with a given one.
 ROOTS = np.array(
     [root for root in product((-1, 0, 1), repeat=8) if root.count(0) == 6]
-    + [root for root in product((-0.5, 0.5), repeat=8) if sum(root) % 2 == 0]
+    + [root for root in product((-0.5, 0.5), repeat=8) if sum(root) % 2 == 0],
+    np.float32,
 )
 
+# Every probe is a shuffled row. For a given recall, one neighbour per table takes fewer than none or several do.
+N_PROBES = 2
+
+# Cells are so many times as wide as the distance to be found. A further block then takes under half more tables.
+WIDTH_PER_DISTANCE = 14
+
+# Embeddings of unrelated things are seldom at right angles. Hashes are long enough for them to be this alike.
+UNRELATED_COSINE = 0.35
+
+_N_TRIALS = 10_000
+
 
 def nearest_points(points: np.ndarray) -> np.ndarray:
     """The closest E8 point to each 8-vector: the better of D8 and D8 shifted by a half (Conway and Sloane, 1982)."""
     whole, half = _nearest_with_even_sum(points), _nearest_with_even_sum(points - 0.5) + 0.5
-    is_whole = ((points - whole) ** 2).sum(axis=-1) <= ((points - half) ** 2).sum(axis=-1)
+    is_whole = np.einsum("...c,...c->...", half - whole, 2 * points - whole - half) <= 0
     return np.where(is_whole[..., None], whole, half)
 
 
@@ -24,36 +36,86 @@ def nearest_points(points: np.ndarray) -> np.ndarray:
 class LatticeHash:
     """Each table projects a unit vector to ``n_blocks`` times eight random coordinates, in units of ``width``.
 
-    The defaults find about 999 in 1,000 pairs at a cosine of 0.98, and more above it. For a lower threshold,
-    raise ``width`` in proportion to the distance. More blocks keep more unrelated vectors apart, and need more tables.
+    Two vectors *meet* in a table if either probes the other's own cell.
     """
 
-    n_tables: int = 12
-    n_blocks: int = 2
-    n_probes: int = 8
-    width: float = 1.45
-    seed: int = 0
+    n_tables: int
+    n_blocks: int
+    width: float
+
+    @classmethod
+    def finding(cls, threshold: float, miss_rate: float, n_blocks: int) -> "LatticeHash":
+        """With so many tables that only ``miss_rate`` of the pairs at a cosine of ``threshold`` meet in none."""
+        own, other = _trial_cells(n_blocks, 1 / WIDTH_PER_DISTANCE)
+        n_tables = log(miss_rate) / log(1 - _share(meet(own, other)))
+        return cls(ceil(n_tables), n_blocks, _width(threshold))
 
     def cells(self, units: np.ndarray) -> np.ndarray:
         """Keys by vector, table and probe: first the vector's own cell, then the closest neighbouring ones."""
-        keys = np.empty((len(units), self.n_tables, self.n_probes), np.int64)
+        keys = np.empty((len(units), self.n_tables, N_PROBES), np.int64)
         for table in range(self.n_tables):
-            projection, shift, multipliers = self._randomness(table, units.shape[1])
-            points = (units @ projection / self.width + shift).reshape(len(units), self.n_blocks, 8)
-            centres = nearest_points(points)
-            closeness = ((points - centres).reshape(-1, 8) @ ROOTS.T).reshape(len(units), self.n_blocks * len(ROOTS))
-            neighbours = np.argpartition(-closeness, self.n_probes - 1, axis=1)[:, : self.n_probes - 1]
-            # Keys are linear in the coordinates, so a neighbour's key is a known step away.
-            own = ((2 * centres).astype(np.int64) * multipliers).sum(axis=(1, 2))[:, None]
-            steps = (multipliers @ (2 * ROOTS.T).astype(np.int64)).ravel()
-            keys[:, table] = np.hstack([own, own + steps[neighbours]])
+            random, n_coordinates = np.random.default_rng([table, units.shape[1]]), 8 * self.n_blocks
+            points = units.astype(np.float32) @ random.standard_normal((units.shape[1], n_coordinates), np.float32)
+            keys[:, table] = _probed_cells(points / self.width + 2 * random.random(n_coordinates, np.float32))
         return keys
 
-    @lru_cache(maxsize=256)
-    def _randomness(self, table: int, n_dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        random = np.random.default_rng([self.seed, table, n_dimensions])
-        projection = random.standard_normal((n_dimensions, 8 * self.n_blocks))
-        return projection, random.uniform(0, 2, 8 * self.n_blocks), random.integers(1 << 62, size=(self.n_blocks, 8))
+
+def thinning_per_block(threshold: float) -> float:
+    """How many times fewer unrelated vectors share a cell with every further block: about 17 at a cosine of 0.98."""
+    own, other = _trial_cells(1, _distance(UNRELATED_COSINE) / _width(threshold))
+    return 1 / _share(own[:, 0] == other[:, 0])
+
+
+def meet(cells: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether two vectors meet, from their keys with the probes along the last axis."""
+    return ((cells[..., :1] == others) | (cells == others[..., :1])).any(axis=-1)
+
+
+def signatures(units: np.ndarray) -> np.ndarray:
+    """For each vector, the sides on which it lies of 64 random planes."""
+    planes = np.random.default_rng(units.shape[1]).standard_normal((units.shape[1], 64))
+    return np.packbits(units @ planes > 0).view(np.int64)
+
+
+def signature_tolerance(threshold: float, miss_rate: float) -> int:
+    """The number of differing bits that only ``miss_rate`` of the pairs at a cosine of ``threshold`` exceed."""
+    flip = acos(threshold) / pi
+    within = accumulate(comb(64, n_bits) * flip**n_bits * (1 - flip) ** (64 - n_bits) for n_bits in range(64))
+    return sum(chance < 1 - miss_rate for chance in within)
+
+
+def _probed_cells(coordinates: np.ndarray) -> np.ndarray:
+    points = coordinates.reshape(len(coordinates), -1, 8)
+    centres = nearest_points(points)
+    closeness = ((points - centres).reshape(-1, 8) @ ROOTS.T).reshape(len(points), -1)
+    # Keys are linear in the coordinates, so a neighbour's key is a known step away.
+    multipliers = np.random.default_rng(0).integers(1 << 62, size=points.shape[1:])
+    steps = (multipliers @ (2 * ROOTS.T).astype(np.int64)).ravel()
+    keys = [(2 * centres).astype(np.int64).reshape(len(points), -1) @ multipliers.ravel()]
+    for _ in range(N_PROBES - 1):
+        neighbours = closeness.argmax(axis=1)
+        closeness[np.arange(len(points)), neighbours] = -np.inf
+        keys.append(keys[0] + steps[neighbours])
+    return np.column_stack(keys)
+
+
+def _trial_cells(n_blocks: int, distance: float) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of many random projections of two vectors that are ``distance`` cell widths apart."""
+    random, shape = np.random.default_rng(0), (_N_TRIALS, 8 * n_blocks)
+    points = 2 * random.random(shape, np.float32)
+    return _probed_cells(points), _probed_cells(points + distance * random.standard_normal(shape, np.float32))
+
+
+def _share(outcomes: np.ndarray) -> float:
+    return float(outcomes.sum() + 1) / (len(outcomes) + 2)
+
+
+def _width(threshold: float) -> float:
+    return WIDTH_PER_DISTANCE * max(_distance(threshold), 1e-3)
+
+
+def _distance(cosine: float) -> float:
+    return sqrt(2 - 2 * cosine)
 
 
 def _nearest_with_even_sum(points: np.ndarray) -> np.ndarray:
@@ -61,4 +123,4 @@ def _nearest_with_even_sum(points: np.ndarray) -> np.ndarray:
     rounded = np.rint(points)
     errors = points - rounded
     is_worst = np.arange(8) == np.abs(errors).argmax(axis=-1)[..., None]
-    return rounded + is_worst * np.copysign(rounded.sum(axis=-1, keepdims=True) % 2, errors)
+    return rounded + is_worst * np.copysign(np.einsum("...c->...", rounded)[..., None] % 2, errors)

@@ -1,12 +1,15 @@
 from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 
-from shelfwork.llm import embedding_duplicates
+from shelfwork.llm import embedding_crowds, embedding_duplicates
 from shelfwork.llm.embedding_duplicates import group_similar_embeddings
-from shelfwork.llm.lattice import ROOTS, LatticeHash, nearest_points
+from shelfwork.llm.lattice import ROOTS, LatticeHash, meet, nearest_points
 from tests.llm.corpus import lowest_connected, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import bytes_shuffled, frame, rows_of
 
 
 def embeddings(spark, rows):
@@ -17,6 +20,11 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def at_cosine(units, cosine, random):
+    others = random.normal(size=units.shape)
+    return cosine * units + np.sqrt(1 - cosine**2) * unit(others - (others * units).sum(axis=1, keepdims=True) * units)
+
+
 def test_decoding_gives_the_nearest_lattice_point():
     points = np.random.default_rng(0).normal(0, 3, (2_000, 8))
     nearest = nearest_points(points)
@@ -24,17 +32,40 @@ def test_decoding_gives_the_nearest_lattice_point():
     assert ((points - nearest) @ ROOTS.T).max() <= 1
 
 
-def test_pairs_at_the_threshold_meet_and_unrelated_ones_do_not():
-    random = np.random.default_rng(0)
+@pytest.mark.parametrize("n_blocks", [3, 7])
+def test_pairs_at_the_threshold_meet_and_unrelated_ones_do_not(n_blocks):
+    random, hashing = np.random.default_rng(0), LatticeHash.finding(0.98, 0.001, n_blocks)
     first, unrelated = unit(random.normal(size=(3_000, 64))), unit(random.normal(size=(3_000, 64)))
-    sideways = unit(unrelated - (unrelated * first).sum(axis=1, keepdims=True) * first)
 
-    def share_met(others, hashing):
-        return (hashing.cells(first)[:, :, :1] == hashing.cells(others)).any(axis=(1, 2)).mean()
+    def share_met(others, n_probes=2):
+        return meet(hashing.cells(first)[..., :n_probes], hashing.cells(others)[..., :n_probes]).any(axis=1).mean()
+
+    near = at_cosine(first, 0.98, random)
+    assert share_met(near) >= 0.995 > share_met(near, n_probes=1)
+    assert share_met(unrelated) <= 0.001
+
+
+def test_ten_times_the_vectors_take_under_twice_the_work_each_and_lose_no_recall(cluster_like, monkeypatch, tmp_path):
+    meetings, n_compared, n_bytes = embedding_duplicates._meetings, [], []
+
+    def counting(cells):
+        n_compared.append(meetings(cells).count() / len(vectors))
+        return meetings(cells)
 
-    near = 0.98 * first + np.sqrt(1 - 0.98**2) * sideways
-    assert share_met(near, LatticeHash()) >= 0.995 > share_met(near, LatticeHash(n_probes=1))
-    assert share_met(unrelated, LatticeHash()) <= 0.001
+    monkeypatch.setattr(embedding_duplicates, "_meetings", counting)
+    for n_vectors in (4_000, 40_000):
+        random, n_pairs = np.random.default_rng(n_vectors), n_vectors // 20
+        vectors = unit(random.normal(size=(n_vectors, 64)))
+        vectors[-2 * n_pairs : -n_pairs] = at_cosine(vectors[n_pairs : 2 * n_pairs], 0.9799, random)
+        vectors[-n_pairs:] = at_cosine(vectors[:n_pairs], 0.9801, random)
+        columns = {"vec_id": range(n_vectors), "embedding": list(np.float32(vectors)), "label": [1] * n_vectors}
+        pq.write_table(pa.table(columns), tmp_path / str(n_vectors))
+        rows = cluster_like.read.parquet(str(tmp_path / str(n_vectors)))
+        with bytes_shuffled(cluster_like) as written:
+            dropped = rows_of(group_similar_embeddings(rows).where("NOT kept"), "vec_id", "component_id")
+        n_bytes.append(sum(written) / n_vectors)
+        assert {one - other for one, other in dropped} == {n_vectors - n_pairs} and len(dropped) >= 0.99 * n_pairs
+    assert n_compared[1] < 2 * n_compared[0] < 20 and 0 < n_bytes[1] < 1.5 * n_bytes[0]
 
 
 def test_tiled_cells_count_every_link_once(cluster_like):
@@ -47,18 +78,18 @@ def test_tiled_cells_count_every_link_once(cluster_like):
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
     groups = lowest_connected(list(range(len(vectors))), lambda one, other: linked[one, other])
     rows = embeddings(cluster_like, zip(groups, vectors.tolist(), labels.tolist()))
-    grouped = group_similar_embeddings(rows, hashing=LatticeHash(n_tables=24), tile_side=16)
+    grouped = group_similar_embeddings(rows, miss_rate=1e-6, tile_side=16)
     assert rows_of(grouped) == [(one, linked[one].sum() - 1, group, one == group) for one, group in groups.items()]
 
 
 def test_a_tight_crowd_is_counted_without_comparing_its_members(spark, monkeypatch):
-    tiles, n_placed = embedding_duplicates._tiles, []
+    tiles, n_placed = embedding_crowds._tiles, []
 
     def counting(*arguments):
         n_placed.append(tiles(*arguments).count())
         return tiles(*arguments)
 
-    monkeypatch.setattr(embedding_duplicates, "_tiles", counting)
+    monkeypatch.setattr(embedding_crowds, "_tiles", counting)
     vectors = 1 + np.random.default_rng(0).normal(0, 0.03, (4_000, 16))
     rows = embeddings(spark, [(number, vector, 1) for number, vector in enumerate(vectors.tolist())])
     assert set(rows_of(group_similar_embeddings(rows), "n_links", "component_id")) == {(3_999, 0)}
