@@ -77,12 +77,19 @@ def move_file(context: SparkContext, source: str, path: str) -> None:
     files.rename(system.makeQualified(hadoop.Path(source)), system.makeQualified(location), options)
 
 
-def make_temporary_folder(context: SparkContext, path: str) -> str:
-    """Create a new folder that is removed when the application ends, and return its address."""
+def make_folder(context: SparkContext, path: str) -> str:
+    """Create a new folder, and return its address as an escaped URI."""
     system, location = _resolve(context, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
+    return system.resolvePath(location).toUri().toString()
+
+
+def make_temporary_folder(context: SparkContext, path: str) -> str:
+    """Create a new folder that is removed when the application ends, and return its address."""
+    make_folder(context, path)
+    system, location = _resolve(context, path)
     system.deleteOnExit(location)
     return system.makeQualified(location).toString()
 
