@@ -127,7 +127,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as WARC archives, and list what reading them back finds."""
     archives = scratch_path(spark, "archives")
     write_archives(read_table(spark, folder, "pages"), archives)
-    return list_captures(read_archives(spark, archives))
+    return list_captures(read_archives(spark, archives, with_payloads=False))
 
 
 def token_alignments(spark: SparkSession, folder: str) -> DataFrame:

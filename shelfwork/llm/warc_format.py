@@ -4,10 +4,15 @@ import re
 import zlib
 from base64 import b32encode
 from collections.abc import Iterator, Mapping
-from gzip import GzipFile
+from gzip import BadGzipFile, GzipFile
 from hashlib import sha1
-from io import BytesIO
+from io import BufferedReader
+from typing import BinaryIO
 
+# Headers that run on for this long are taken for something else than a record.
+MAX_HEADER_BYTES = 16 << 20
+
+_READ_BYTES = 1 << 20
 _GZIP_MAGIC = b"\x1f\x8b"
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _IS_CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*\bchunked[ \t\r]*$")
@@ -29,23 +34,23 @@ def record_bytes(headers: Mapping[str, object], block: bytes) -> bytes:
     return b"WARC/1.1\r\n%sContent-Length: %d\r\n\r\n%s\r\n\r\n" % (fields.encode(), len(block), block)
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The headers, with lower-case names, and the block of each record of a plain or gzipped archive."""
-    stream = GzipFile(fileobj=BytesIO(archive)) if archive.startswith(_GZIP_MAGIC) else BytesIO(archive)
+def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The headers, with lower-case names, and the block of each record in a plain or gzipped stream.
+
+    Only one record is held at a time. A failure of the stream itself is not taken for damage, and is raised as it is.
+    """
+    stream = BufferedReader(archive, _READ_BYTES)
+    if stream.peek().startswith(_GZIP_MAGIC):
+        stream = GzipFile(fileobj=stream)
     try:
-        for version in filter(bytes.strip, stream):
+        while version := stream.readline(MAX_HEADER_BYTES):
+            if version.isspace():
+                continue
             if not version.startswith(b"WARC/"):
                 raise FormatError("not a WARC record")
-            lines = []
-            while (line := stream.readline()).strip():
-                lines.append(lines.pop().rstrip() + line if lines and line[:1] in b" \t" else line)
-            fields = (line.decode(errors="replace").partition(":") for line in lines)
-            headers = {name.lower(): value.strip(" \t\r\n") for name, _, value in fields}
-            length = headers.get("content-length", "")
-            if not length.isdecimal() or len(block := stream.read(min(int(length), 1 << 31))) < int(length):
-                raise FormatError("truncated record")
-            yield headers, block
-    except (OSError, EOFError, zlib.error) as error:
+            headers = _read_headers(stream)
+            yield headers, _read_block(stream, headers.get("content-length", ""))
+    except (BadGzipFile, EOFError, zlib.error) as error:
         raise FormatError("broken compression") from error
 
 
@@ -75,3 +80,25 @@ def http_payload(response: bytes) -> bytes:
         chunks.append(response[size_line.end() : end])
         position = end + 2
     raise FormatError("broken chunk framing")
+
+
+def _read_headers(stream: BinaryIO) -> dict[str, str]:
+    lines, room = [], MAX_HEADER_BYTES
+    while (line := stream.readline(room)).strip():
+        lines.append(lines.pop().rstrip() + line if lines and line[:1] in b" \t" else line)
+        room -= len(line)
+    if not room:
+        raise FormatError("not a WARC record")
+    fields = (line.decode(errors="replace").partition(":") for line in lines)
+    return {name.lower(): value.strip(" \t\r\n") for name, _, value in fields}
+
+
+def _read_block(stream: BinaryIO, length: str) -> bytes:
+    """In pieces, so that a false length takes no more memory than the stream has left."""
+    pieces, missing = [], int(length) if length.isdecimal() else -1
+    while missing > 0 and (piece := stream.read(min(missing, _READ_BYTES))):
+        pieces.append(piece)
+        missing -= len(piece)
+    if missing:
+        raise FormatError("truncated record")
+    return b"".join(pieces)

@@ -1,39 +1,48 @@
 """Reading WARC archives, with segmented records put together again wherever their segments lie."""
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwork.llm.task_files import open_file
 from shelfwork.llm.tasks import SLICE_BYTES, Columns, map_partitions, map_texts
 from shelfwork.llm.warc_format import FormatError, digest, http_payload, parse_records
 from shelfwork.operators.joins import spread_join
 from shelfwork.operators.scratch import materialize
 
-_RECORD = "archive string, headers map<string, string>, payload binary, payload_digest string, fault string"
+_RECORD = (
+    "archive string, headers map<string, string>, payload binary, payload_bytes long, payload_digest string, fault string"
+)
 
+# What a row is taken to hold besides its block.
+_ROW_BYTES = 512
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per logical record in the plain or gzipped archives at ``path``, each of which a task holds whole.
 
-    Returns the ``archive``, the ``headers`` by lower-case name, the ``payload`` and the ``payload_digest`` computed
-    from it. An HTTP message's payload is its body without chunked framing, and a revisit has none of its own.
+def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
+    """One row per logical record in the plain or gzipped archives at ``path``, each read once as a stream.
+
+    Returns the ``archive``, the ``headers`` by lower-case name, the ``payload``, and the ``payload_bytes`` and
+    ``payload_digest`` computed from it. An HTTP message's payload is its body without chunked framing, and a revisit
+    has none of its own. Without ``with_payloads`` they are checked and measured alike, but not stored or returned.
+    Archives may have any size, as a task holds only a few records at a time. Only segments are shuffled.
 
     Damage is reported in ``fault``, with a null payload: missing or conflicting segments, a wrong total length, broken
     framing or a wrong digest. An archive that breaks off gives its sound records and one faulty row. Segments may be
-    in any order and archive, and one that is delivered twice counts once.
+    in any order and archive, and one that is delivered twice counts once. No archives give no rows.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    # Reading twice keeps the records that are whole, nearly all, out of any shuffle or intermediate table.
-    whole = map_partitions(files, lambda batches: _scan(batches, segmented=False), _RECORD)
-    segments = map_partitions(files, lambda batches: _scan(batches, segmented=True), _RECORD)
+    dropped = [] if with_payloads else ["payload"]
+    files = spark.read.format("binaryFile").load(path).select("path")
+    scanned = materialize(map_partitions(files, _scan, f"{_RECORD}, block binary").drop(*dropped))
 
     def decode(batch: pa.RecordBatch) -> Columns:
         rows = zip(*(column.to_pylist() for column in batch.columns))
         return list(zip(*(_decoded(archive, dict(headers), block, fault) for archive, headers, block, fault in rows)))
 
-    return whole.union(map_texts(_reassembled(segments), decode, _RECORD))
+    joined = map_texts(_reassembled(scanned.where("block IS NOT NULL")), decode, _RECORD)
+    return scanned.where("block IS NULL").drop("block").union(joined.drop(*dropped))
 
 
 def list_captures(records: DataFrame) -> DataFrame:
@@ -45,7 +54,7 @@ def list_captures(records: DataFrame) -> DataFrame:
     index = materialize(
         records.selectExpr(
             "try_cast(headers['page-id'] AS long) AS page_id",
-            "struct(bigint(length(payload)) AS payload_bytes, substr(payload_digest, 6) AS payload_digest) AS own",
+            "struct(payload_bytes, substr(payload_digest, 6) AS payload_digest) AS own",
             "headers['warc-type'] AS record_type",
             "headers['warc-record-id'] AS record_id",
             "headers['warc-refers-to'] AS referred_id",
@@ -64,24 +73,25 @@ def list_captures(records: DataFrame) -> DataFrame:
     )
 
 
-def _scan(files: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[Columns]:
-    """The whole records, decoded, or else the segments as they are, in batches of bounded size."""
-    for batch in files:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            rows, n_bytes = [], 0
-            try:
-                for headers, block in parse_records(content.as_py()):
-                    if ("warc-segment-number" in headers) == segmented:
-                        rows.append((path, headers, block, None, None) if segmented else _decoded(path, headers, block))
-                        n_bytes += len(block)
+def _scan(files: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Whole records decoded, and segments with their ``block`` as it is, in batches of bounded size."""
+    for path in (path for batch in files for path in batch["path"].to_pylist()):
+        rows, n_bytes = [], 0
+        try:
+            with open_file(quote(path, "/:@")) as archive:
+                for headers, block in parse_records(archive):
+                    if "warc-segment-number" in headers:
+                        rows.append((*_bare(path, headers), block))
+                    else:
+                        rows.append((*_decoded(path, headers, block), None))
+                    n_bytes += _ROW_BYTES + len(block)
                     if n_bytes >= SLICE_BYTES:
                         yield list(zip(*rows))
                         rows, n_bytes = [], 0
-            except FormatError as error:
-                if not segmented:
-                    rows.append(_decoded(path, {}, b"", str(error)))
-            if rows:
-                yield list(zip(*rows))
+        except FormatError as error:
+            rows.append((*_bare(path, {}, str(error)), None))
+        if rows:
+            yield list(zip(*rows))
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:
@@ -90,7 +100,7 @@ def _reassembled(segments: DataFrame) -> DataFrame:
         "coalesce(headers['warc-segment-origin-id'], headers['warc-record-id']) AS origin",
         "try_cast(headers['warc-segment-number'] AS int) AS number",
         "try_cast(headers['warc-segment-total-length'] AS long) AS total_length",
-        "payload AS block",
+        "block",
         "struct(archive, headers) AS source",
     )
     records = parts.groupBy("origin").agg(
@@ -112,12 +122,16 @@ def _reassembled(segments: DataFrame) -> DataFrame:
 
 def _decoded(archive: str, headers: dict[str, str], block: bytes, fault: str | None = None) -> tuple:
     if fault or headers.get("warc-type") == "revisit":
-        return archive, headers, None, None, fault
+        return _bare(archive, headers, fault)
     try:
         payload = http_payload(block) if headers.get("content-type", "").startswith("application/http") else block
     except FormatError as error:
-        return archive, headers, None, None, str(error)
+        return _bare(archive, headers, str(error))
     found, declared = digest(payload), headers.get("warc-payload-digest", "")
     if declared.startswith("sha1:") and len(declared) == len(found) and declared.upper() != found.upper():
-        return archive, headers, None, None, "wrong digest"
-    return archive, headers, payload, found, None
+        return _bare(archive, headers, "wrong digest")
+    return archive, headers, payload, len(payload), found, None
+
+
+def _bare(archive: str, headers: dict[str, str], fault: str | None = None) -> tuple:
+    return archive, headers, None, None, None, fault

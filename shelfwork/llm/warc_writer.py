@@ -4,17 +4,21 @@ import gzip
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import chain, groupby
+from operator import itemgetter
 from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.llm.task_files import finished_file
 from shelfwork.llm.tasks import Columns, map_partitions, text_bytes, text_slices
 from shelfwork.llm.warc_format import digest, http_response, record_bytes
 from shelfwork.operators.joins import spread_join
-from shelfwork.operators.scratch import materialize, materialize_and_measure
+from shelfwork.operators.scratch import freeing_shuffles, materialize, materialize_and_measure
 from shelfwork.sources import filesystem
 
 SEGMENT_BYTES, CHUNK_BYTES = 16 << 10, 4 << 10
@@ -33,17 +37,21 @@ def write_archives(
     chunk_bytes: int = CHUNK_BYTES,
     archive_bytes: int = ARCHIVE_BYTES,
     captured_at: datetime | None = None,
-) -> None:
+) -> DataFrame:
     """Write ``pages`` (page_id, url, html) as ``.warc.gz`` files, gzipped record by record, into a new ``folder``.
 
     Of pages with equal payloads, the one with the largest id is the response and the others revisit it. A response
     beyond ``segment_bytes`` goes on in continuation records. The page's id is kept in a ``Page-ID`` header.
 
+    Each task streams and names its own archive, and an empty ``_SUCCESS`` file marks the folder as complete. Returns
+    the name of each ``archive`` with its ``n_records`` and ``n_bytes``.
+
     Null html is an empty payload, a null url is "about:blank", and characters that a URI cannot hold are escaped.
     A null id counts as the smallest. Rows equal in id and html are written once, under their least url. Pages of any
-    length are written whole, and no pages give an archive without records.
+    length are written whole, no pages give no archive, and other columns are ignored whatever their names.
     """
     context = pages.sparkSession.sparkContext
+    folder_uri = filesystem.make_folder(context, folder)
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     key = F.struct("page_id", F.unhex(F.sha2(text_bytes("html"), 256)).alias("content")).alias("key")
     captures = pages.select(key, text_bytes("url"), text_bytes("html").alias("text"))
@@ -55,21 +63,21 @@ def write_archives(
         .sortWithinPartitions("key", "url")
     )
 
-    def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        previous = None
-        for batch in text_slices(batches):
-            members = []
-            for page in batch.to_pylist():
-                if page["key"] != previous:
-                    members += map(_gzip_line, _records(page, date, segment_bytes, chunk_bytes))
-                previous = page["key"]
-            yield [members]
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rows = (page for batch in text_slices(batches) for page in batch.to_pylist())
+        distinct = (next(repeats) for _, repeats in groupby(rows, itemgetter("key")))
+        records = (record for page in distinct for record in _records(page, date, segment_bytes, chunk_bytes))
+        if first := next(records, None):
+            name, n_records, n_bytes = f"part-{TaskContext.get().partitionId():07d}.warc.gz", 0, 0
+            with finished_file(f"{folder_uri}/{name}") as archive:
+                for n_records, record in enumerate(chain([first], records), 1):
+                    n_bytes += archive.write(gzip.compress(record, compresslevel=1, mtime=0))
+            yield [name], [n_records], [n_bytes]
 
-    lines = map_partitions(placed, serialize, "member binary").select(F.col("member").cast("string"))
-    lines.write.text(folder, compression="none", lineSep="\0")
-    for name in filesystem.list_names(context, folder):
-        if name.endswith(".txt"):
-            filesystem.move_file(context, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    with freeing_shuffles(pages.sparkSession):
+        manifest = materialize(map_partitions(placed, write, "archive string, n_records long, n_bytes long"))
+    filesystem.create_file(context, f"{folder}/_SUCCESS", b"")
+    return manifest
 
 
 def _revisits(keys: DataFrame) -> DataFrame:
@@ -115,13 +123,3 @@ def _records(page: dict, date: str, segment_bytes: int, chunk_bytes: int) -> Ite
 def _record_id(page_id: int | None, content: bytes, segment: int = 1) -> str:
     """An id that a repeated task, and the task that writes a revisit, arrive at too."""
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}/{content.hex()}/{segment}').urn}>"
-
-
-def _gzip_line(record: bytes) -> bytes:
-    """A gzip member without its final zero byte, which the text writer adds back as the line separator.
-
-    That lets Spark's own writer, with its file systems and its handling of failed tasks, produce binary archives.
-    The last byte is the highest of the length. Where it is not zero, an empty member is added to supply one.
-    """
-    member = gzip.compress(record, compresslevel=1, mtime=0)
-    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]

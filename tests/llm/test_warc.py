@@ -1,14 +1,18 @@
 import gzip
+import tracemalloc
 import zlib
 from base64 import b32encode
 from hashlib import sha1
+from random import Random
 
+import pyarrow as pa
 import pytest
 
 from shelfwork.llm.queries import archived_pages, read_table
+from shelfwork.llm.task_files import finished_file
 from shelfwork.llm.warc_format import FormatError, http_payload, http_response, record_bytes
-from shelfwork.llm.warc_reader import list_captures, read_archives
-from shelfwork.llm.warc_writer import _gzip_line, write_archives
+from shelfwork.llm.warc_reader import _scan, list_captures, read_archives
+from shelfwork.llm.warc_writer import write_archives
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -44,9 +48,34 @@ def test_broken_chunks_are_refused(body):
         http_payload(CHUNKED + body)
 
 
-@pytest.mark.parametrize("size", [5, 1 << 24])
-def test_the_line_separator_completes_a_gzip_member(size):
-    assert gzip.decompress(_gzip_line(b"x" * size) + b"\0") == b"x" * size
+def test_a_failed_attempt_leaves_no_archive_and_a_repeated_one_leaves_one(tmp_path):
+    uri = (tmp_path / "part.warc").as_uri()
+    with pytest.raises(RuntimeError), finished_file(uri) as archive:
+        archive.write(b"half")
+        raise RuntimeError("stopped by the test")
+    assert not list(tmp_path.glob("[!.]*"))
+    for _ in range(2):
+        with finished_file(uri) as archive:
+            archive.write(b"whole")
+    assert [path.read_bytes() for path in tmp_path.glob("[!.]*")] == [b"whole"]
+
+
+def test_a_large_archive_survives_the_round_trip_and_is_read_in_little_memory(spark, tmp_path):
+    html = Random(0).randbytes(8_000).hex()
+    pages = spark.range(3_000).selectExpr("id AS page_id", "'http://a.test/' AS url", f"concat(id, '{html}') AS html")
+    folder = tmp_path / "one archive, é & 100%"
+    ((name, n_records, n_bytes),) = rows_of(write_archives(pages, str(folder), archive_bytes=1 << 30))
+    assert n_records == 3_000 and n_bytes == (folder / name).stat().st_size > 25e6
+    found = rows_of(list_captures(read_archives(spark, str(folder), with_payloads=False)), "page_id", "payload_digest")
+    assert found == [(number, b32encode(sha1(f"{number}{html}".encode()).digest()).decode()) for number in range(3_000)]
+
+    tracemalloc.start()
+    n_rows = sum(len(columns[0]) for columns in _scan([pa.record_batch({"path": [f"file:{folder}/{name}"]})]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_rows == 3_000 and peak < 5e6
+    with pytest.raises(FileExistsError):
+        write_archives(pages, str(folder))
 
 
 def test_odd_pages_survive_the_round_trip(cluster_like, tmp_path):
