@@ -1,4 +1,4 @@
-"""Tokenizers that give the ids of whole texts, but work on each different word only once."""
+"""Tokenizers that give the ids of whole texts, but seldom work on a word twice."""
 
 import os
 from abc import ABC, abstractmethod
@@ -11,10 +11,9 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from shelfwork.llm.words import byte_strings, cut_bytes, joined_bytes, offsets
-
-# An encoder remembers words and their ids up to this many bytes, counting so many more for Python's objects.
-MEMORY_BYTES, BYTES_PER_ENTRY = 32 << 20, 120
+from shelfwork.llm.tasks import release_memory
+from shelfwork.llm.word_memory import WordMemory, packed_words
+from shelfwork.llm.words import byte_strings, cut_bytes, joined_bytes, offsets, ranges
 
 ID_TYPE = np.dtype("<u4")
 
@@ -31,41 +30,41 @@ def read_tokenizer(path: str | None, default_name: str) -> bytes:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], default_name)).read_bytes()
 
 
+def flattened(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids as one array, and the bounds of each in it."""
+    return np.fromiter(chain.from_iterable(encoded), ID_TYPE), offsets(list(map(len, encoded)))
+
+
 class WordEncoder(ABC):
-    """Cuts texts into words between any two bytes for which ``cuts`` is true, and remembers the ids of the first."""
+    """Cuts texts into words between any two bytes for which ``cuts`` is true, and remembers the ids of words."""
 
     def __init__(self, cuts: np.ndarray):
-        self._cuts, self._memory, self._room = cuts, {}, MEMORY_BYTES
+        self._cuts, self._memory = cuts, WordMemory()
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the bounds of each text in it. Broken UTF-8 reads as replacement characters."""
         texts = [text if text.isascii() else text.decode(errors="replace").encode() for text in texts]
         data, text_edges = np.frombuffer(b"".join(texts), np.uint8), offsets(list(map(len, texts)))
         is_edge = np.zeros(len(data) + 1, np.bool_)
-        is_edge[1:-1] = self._cuts[data[:-1], data[1:]]
+        is_edge[1:-1] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         # The last byte stays with the word before it, because some tokenizers take a lone space for no text.
         is_edge[text_edges - 1] = False
         is_edge[text_edges] = True
         edges = np.flatnonzero(is_edge)
-        words = cut_bytes(data, edges).dictionary_encode()
-        recalled = pa.array(self._recall(byte_strings(words.dictionary)), pa.large_binary())
-        ids, id_edges = joined_bytes(recalled.take(words.indices))
-        return ids.view(ID_TYPE), id_edges[np.searchsorted(edges, text_edges)] // ID_TYPE.itemsize
 
-    @abstractmethod
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word, as the bytes of an array of ``ID_TYPE``."""
+        is_known, n_ids, recalled = self._memory.recall(packed_words(data, edges))
+        unknown = np.flatnonzero(~is_known)
+        new_words = cut_bytes(data, edges).take(unknown).dictionary_encode()
+        new_ids, new_bounds = self._encode_words(new_words.dictionary)
+        self._memory.remember(packed_words(*joined_bytes(new_words.dictionary)), new_ids, new_bounds)
+
+        firsts, numbers = np.arange(0, recalled.size, recalled.shape[1]), new_words.indices.to_numpy()
+        firsts[unknown], n_ids[unknown] = recalled.size + new_bounds[numbers], np.diff(new_bounds)[numbers]
+        return np.append(recalled, new_ids).take(ranges(firsts, n_ids)), offsets(n_ids)[edges.searchsorted(text_edges)]
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._memory.get, words))
-        places = [place for place, ids in enumerate(found) if ids is None]
-        new_words = [words[place] for place in places]
-        for place, word, ids in zip(places, new_words, self._encode_words(new_words)):
-            found[place] = ids
-            if (size := len(word) + len(ids) + BYTES_PER_ENTRY) <= self._room:
-                self._memory[word] = ids
-                self._room -= size
-        return found
+    @abstractmethod
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in one array, and the bounds of each word in it."""
 
 
 class Encoder(WordEncoder):
@@ -82,6 +81,10 @@ class Encoder(WordEncoder):
         self._token_lengths = np.array([len(entry) for entry in self._entries()])
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         super().__init__(_byte_level_cuts(added) & self._can_cut())
+        # The library's own cache would see each word only once, and its threads keep it after the tokenizer is gone.
+        if self._can_cut() and hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
+        release_memory()
 
     def _entries(self) -> list[str]:
         return [self._tokenizer.id_to_token(number) or "" for number in range(self._tokenizer.get_vocab_size())]
@@ -97,18 +100,17 @@ class Encoder(WordEncoder):
             and all(token.content.isascii() for token in added)
         )
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokenize words in long strings, joined only where they would be cut, and part the ids by their bytes."""
         if not self._can_cut():
-            return [np.array(self._ids(word), ID_TYPE).tobytes() for word in words]
-        joined, edges = b"".join(words), offsets(list(map(len, words)))
-        data, starts = np.frombuffer(joined, np.uint8), edges[:-1]
+            return flattened(list(map(self._ids, byte_strings(words))))
+        data, edges = joined_bytes(words)
+        starts = edges[:-1]
         begins_call = ~self._cuts[data[starts - 1], data[starts]]
         begins_call[::_WORDS_PER_CALL] = True
-        calls = pairwise([*starts[begins_call].tolist(), len(joined)])
-        ids = np.fromiter(chain.from_iterable(self._ids(joined[start:end]) for start, end in calls), ID_TYPE)
-        id_edges = np.searchsorted(offsets(self._token_lengths[ids]), edges)
-        return byte_strings(cut_bytes(ids, ID_TYPE.itemsize * id_edges))
+        calls = cut_bytes(data, np.append(starts[begins_call], len(data)))
+        ids, _ = flattened(list(map(self._ids, byte_strings(calls))))
+        return ids, np.searchsorted(offsets(self._token_lengths[ids]), edges)
 
     def _ids(self, text: bytes) -> list[int]:
         return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids

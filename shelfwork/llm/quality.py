@@ -124,24 +124,22 @@ def _features(traits: Traits) -> np.ndarray:
 
 def _fit_scorer(texts: pa.Table, labellers: tuple[Labeller, ...], labels: LabelModel) -> np.ndarray:
     """Logistic regression on the posterior labels, by gradient descent with momentum from the prior."""
-    targets, sizes, features, values = [], [], [], []
+    examples = []
     for batch in text_slices(texts.to_batches()):
         traits = Traits(batch["text"])
         n_words = np.diff(traits.bounds)
         owners = np.repeat(np.arange(len(batch)), n_words)
         cells, counts = np.unique(owners << FEATURE_BITS | _features(traits), return_counts=True)
-        owners, numbers = np.divmod(cells, 1 << FEATURE_BITS)
-        targets.append(labels.posterior(traits.votes(labellers)))
-        sizes.append(np.bincount(owners, minlength=len(batch)))
-        features.append(numbers)
-        values.append(counts / (n_words[owners] + _DAMPING_WORDS))
-    targets, sizes, features, values = map(np.concatenate, (targets, sizes, features, values))
-
-    bounds = np.append(0, np.cumsum(sizes))
+        owners, features = np.divmod(cells, 1 << FEATURE_BITS)
+        bounds, values = owners.searchsorted(np.arange(len(batch) + 1)), counts / (n_words[owners] + _DAMPING_WORDS)
+        examples.append((labels.posterior(traits.votes(labellers)), bounds, features, values))
+
     weights, velocity = np.zeros((2, 1 << FEATURE_BITS))
     for _ in range(_ITERATIONS):
-        errors = sigmoid(logit(labels.good_share) + sums(weights[features] * values, bounds)) - targets
-        gradient = np.bincount(features, np.repeat(errors / len(errors), sizes) * values, len(weights))
-        velocity = _MOMENTUM * velocity - _STEP * (gradient + _PENALTY * weights)
-        weights = weights + velocity
+        gradient = _PENALTY * weights
+        for targets, bounds, features, values in examples:
+            errors = sigmoid(logit(labels.good_share) + sums(weights[features] * values, bounds)) - targets
+            np.add.at(gradient, features, np.repeat(errors / len(texts), np.diff(bounds)) * values)
+        velocity = _MOMENTUM * velocity - _STEP * gradient
+        weights += velocity
     return weights

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from shelfwork.llm.encoders import ID_TYPE, Encoder, WordEncoder
-from shelfwork.llm.words import byte_strings, cut_bytes
+from shelfwork.llm.encoders import Encoder, WordEncoder, flattened
+from shelfwork.llm.words import byte_strings
 
 # The character that SentencePiece writes for a space.
 _SPACE_MARK = "▁"
@@ -44,7 +44,5 @@ class PieceSpeller(WordEncoder):
         piece = self._model.id_to_piece(number)
         return bytes.fromhex(piece[3:5]) if self._model.is_byte(number) else piece.replace(_SPACE_MARK, " ").encode()
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoded = self._model.encode([word[1:].decode() for word in words], num_threads=1)
-        ids = pa.array(encoded, pa.large_list(pa.from_numpy_dtype(ID_TYPE)))
-        return byte_strings(cut_bytes(ids.values.to_numpy(), ID_TYPE.itemsize * ids.offsets.to_numpy()))
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return flattened(self._model.encode([word[1:].decode() for word in byte_strings(words)], num_threads=1))

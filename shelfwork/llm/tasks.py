@@ -24,9 +24,9 @@ from shelfwork.sources import filesystem
 # The arrays made from this much text stay in the processor's cache.
 SLICE_BYTES = 1 << 19
 
-# Rows reach Python in batches of this size, unless the session has chosen another. Spark's default is sixteen times
+# Rows reach Python in batches of this size, unless the session has chosen another. Spark's default is twenty times
 # as much, and both the executor and its Python workers keep the buffers of their largest batch.
-_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 

@@ -13,7 +13,8 @@ NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-_LOW_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
+# The masks for 0 to 8 bytes of a little-endian number.
+LOW_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class Words:
         lengths = self.ends - self.starts
 
         def hashed(starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-            return mix((eights[starts] & _LOW_BYTES[np.minimum(remaining, 8)]) ^ (remaining.view(np.uint64) * _GOLDEN))
+            return mix((eights[starts] & LOW_BYTES[np.minimum(remaining, 8)]) ^ (remaining.view(np.uint64) * _GOLDEN))
 
         hashes = hashed(self.starts, lengths)
         long = np.flatnonzero(lengths > 8)

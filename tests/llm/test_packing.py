@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from shelfwork.llm import encoders
+from shelfwork.llm import word_memory
 from shelfwork.llm.encoders import Encoder
 from shelfwork.llm.packing import assemble_sequences, pack_documents, pack_pieces
 from shelfwork.llm.patterns import non_negative_least_squares, pack_best_fit, plan_layouts
@@ -45,13 +45,14 @@ def test_remembered_words_give_the_ids_of_whole_texts(name):
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
-def test_a_full_memory_stops_growing_and_changes_no_id(monkeypatch):
-    texts = [prose(seed, 2_000).encode() for seed in (0, 1, 0)]
-    expected = Encoder(definition()).encode(texts)[0].tolist()
-    monkeypatch.setattr(encoders, "MEMORY_BYTES", 10_000)
-    encoder = Encoder(definition())
-    assert [number for text in texts for number in encoder.encode([text])[0].tolist()] == expected
-    assert 0 < len(encoder._memory) <= 10_000 / encoders.BYTES_PER_ENTRY
+@pytest.mark.parametrize("n_slots", [1, 7, 10_000])
+def test_words_that_share_a_slot_or_their_first_bytes_keep_their_own_ids(monkeypatch, n_slots):
+    monkeypatch.setattr(word_memory, "N_SLOTS", n_slots)
+    encoder, tokenizer = Encoder(definition()), Tokenizer.from_str(definition())
+    alike = [" !" + "\0" * length for length in range(12)] + [" 😀" + "😀" * length for length in range(8)]
+    alike += [" internationalcooperations"[:length] + end for length in range(20, 27) for end in ("", "a", "b")]
+    for text in [prose(0, 500), prose(0, 500), *(f"{word} end" for word in alike * 2)]:
+        assert encoder.encode([text.encode()])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_the_least_squares_solution_is_optimal():
