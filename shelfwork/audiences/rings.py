@@ -2,13 +2,15 @@
 
 A *push* is a top or bottom rating. A *spree* is one account's pushes in one direction and time window, and a
 *target* is one work, with all its editions, in that direction and window. Sprees and targets form a graph. What is
-left of it when every spree needs several targets and every target several sprees is lockstep behaviour, and its
-connected parts are the rings. No two accounts are ever compared, so a popular product costs no more than its reviews.
+left of it when every spree needs several targets and every target several sprees is lockstep behaviour, unless
+``chance`` explains it. Its connected parts are the rings. No two accounts are ever compared, so a popular product costs
+no more than its reviews.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.audiences.chance import overlap_chances
 from shelfwork.functions.reviews import HELPFUL_RATIO
 from shelfwork.graph.algorithms import connected_components, k_core
 from shelfwork.operators.joins import rows_with_keys, spread_join
@@ -17,35 +19,43 @@ from shelfwork.operators.scratch import materialize
 # Measures that a ring distorts, by the name under which their shift is reported.
 _MEASURES = {"rating": "rating", "helpful": HELPFUL_RATIO}
 
-# A spree this many times as broad as the median one on a target is there by chance, as a shared account's is.
-BYSTANDER_BREADTH = 10
+# An overlap with a group that is likelier than this is put down to chance.
+MAX_CHANCE = 1e-5
 
 
-def review_rings(review: DataFrame, product: DataFrame, min_size: int = 3, days: int = 7) -> DataFrame:
+def review_rings(
+    review: DataFrame, product: DataFrame, min_size: int = 3, days: int = 7, max_chance: float = MAX_CHANCE
+) -> DataFrame:
     """One row per account and ``direction`` in which it takes part in a ring.
 
-    A ring has at least ``min_size`` accounts and as many works. One that acts within ``days`` is seen whatever its
-    accounts did at other times. ``focus`` is the share of an account's reviews that belong to the ring.
+    A ring has at least ``min_size`` accounts and as many works. One that acts within ``days`` is seen whatever else
+    its accounts do, then or at other times. ``focus`` is the share of an account's reviews that belong to the ring, and
+    ``chance`` says how likely its part in it is to be a coincidence; an account beyond ``max_chance`` is cleared.
 
     ``ring`` is the ring's first account. ``n_reviews`` and the two dates describe the account's part in it.
     ``rating_shift`` and ``helpful_shift`` say how far the ring moved the mean rating and helpful ratio of its
     ``n_products`` on average; they are null if nobody else reviewed any of them.
     """
-    pushes = _in_sprees(_pushes(review, product, days), min_size)
-    edges = _core(pushes.select("spree", "target").distinct(), min_size)
-    edges = _core(_without_bystanders(edges, pushes), min_size)
-    lockstep = materialize(pushes.join(edges, ["spree", "target"], "left_semi").drop("breadth"))
+    counts = materialize(review.groupBy("asin").agg(F.expr("count(*) AS n_reviews")))
+    works = materialize(_works(review, product, counts, min_size, days))
+    pushes = _in_sprees(_pushes(review, works, days), min_size)
+    edges = _core(pushes.groupBy("spree", "target", "breadth", "work").agg(F.expr("count(*) AS n_pushes")), min_size)
+    popularity = materialize(counts.join(works, "asin").groupBy("work").agg(F.expr("sum(n_reviews) AS n_reviews")))
+    edges = _core(overlap_chances(materialize(edges), popularity).where(F.col("chance") <= max_chance), min_size)
+    lockstep = materialize(pushes.join(edges, ["spree", "target"]).drop("breadth"))
 
     # The sprees of one account in different windows belong together, so accounts now stand in for them.
     accounts = lockstep.selectExpr("account AS node").distinct()
     labels = connected_components(accounts, lockstep.selectExpr("account AS src", "target AS dst"))
     labelled = spread_join(lockstep, labels.toDF("account", "label"), "account", by="review_id")
-    ring_reviews = materialize(labelled.drop("account", "spree", "target").distinct())
+    by_review = labelled.groupBy("label", "direction", *review.columns)
+    ring_reviews = materialize(by_review.agg(F.expr("min(chance) AS chance")))
 
     members = ring_reviews.groupBy("label", "direction", "customer_id").agg(
         F.expr("count(*) AS n_reviews"),
         F.expr("min(review_date) AS first_date"),
         F.expr("max(review_date) AS last_date"),
+        F.expr("min(chance) AS chance"),
     )
     sizes = members.groupBy("label").agg(F.expr("min(customer_id) AS ring"), F.expr("count(*) AS ring_size"))
     effects = _effects(ring_reviews, review)
@@ -57,11 +67,11 @@ def review_rings(review: DataFrame, product: DataFrame, min_size: int = 3, days:
     )
 
 
-def _works(review: DataFrame, product: DataFrame, days: int) -> DataFrame:
+def _works(review: DataFrame, product: DataFrame, counts: DataFrame, min_size: int, days: int) -> DataFrame:
     """Each product's ``work``: the lowest asin among the editions that show the same reviews.
 
-    A ring that posts on one day leaves equal reviews too. So they count as a sign of editions only if they could not
-    come from one campaign: their ratings differ, or their customers first came more than two windows apart.
+    A ring that posts on one day leaves equal reviews too, so those of the busiest window prove nothing. Outside it,
+    editions need equal reviews from ``min_size`` customers, or for half of all that one of the two has there.
     """
     content = "struct(customer_id, review_date, rating, votes, helpful) AS content"
     shown = review.dropna(subset=["asin", "customer_id"]).selectExpr("asin", content)
@@ -70,27 +80,34 @@ def _works(review: DataFrame, product: DataFrame, days: int) -> DataFrame:
         spread_join(shown, materialize(copied), "content", by="asin")
         .where("asin != dst")
         .groupBy(F.expr("asin AS src"), "dst", "content.customer_id")
-        .agg(F.expr("min(struct(content.review_date, content.rating)) AS first"))
+        .agg(F.expr("min(content.review_date) AS review_date"))
     )
-    is_no_campaign = (
-        "min(first.rating) < max(first.rating) "
-        f"OR datediff(max(first.review_date), min(first.review_date)) > {2 * days}"
+    by_window = _in_windows(witnesses, days).groupBy("src", "dst", "window").count()
+    pairs = by_window.groupBy("src", "dst").agg(
+        F.expr("max(count) AS n_inside"), F.expr("sum(count) DIV 2 - max(count) AS n_outside")
     )
-    editions = witnesses.groupBy("src", "dst").agg(F.expr(f"{is_no_campaign} AS are_editions")).where("are_editions")
+    pairs = materialize(pairs.where("n_outside > 0"))
+    for end, other in (("src", "dst"), ("dst", "src")):
+        pairs = spread_join(pairs, counts.toDF(end, f"n_{end}"), end, by=other)
+    editions = pairs.where(f"n_outside >= least({min_size}, (least(n_src, n_dst) - n_inside) / 2)")
     return connected_components(product.selectExpr("asin AS node"), editions).toDF("asin", "work")
 
 
-def _pushes(review: DataFrame, product: DataFrame, days: int) -> DataFrame:
-    """Each push in both of the half-overlapping windows that hold its date."""
+def _in_windows(rows: DataFrame, days: int) -> DataFrame:
+    """Each row in both of the half-overlapping windows that hold its date."""
+    slotted = rows.selectExpr("*", f"floor(unix_date(review_date) / {days}) AS slot")
+    return slotted.selectExpr("*", "explode(array(slot - 1, slot)) AS window")
+
+
+def _pushes(review: DataFrame, works: DataFrame, days: int) -> DataFrame:
     extreme = review.where("customer_id IS NOT NULL AND (rating >= 5 OR rating <= 1)")
     return (
-        spread_join(extreme, materialize(_works(review, product, days)), "asin", by="review_id")
+        _in_windows(spread_join(extreme, works, "asin", by="review_id"), days)
         .selectExpr("*", "if(rating >= 5, 'lift', 'sink') AS direction")
-        .selectExpr("*", f"floor(unix_date(review_date) / {days}) AS slot")
-        .selectExpr("*", "explode(array(slot - 1, slot)) AS window")
         .selectExpr(
             *review.columns,
             "direction",
+            "work",
             "concat_ws(' ', 'account', direction, customer_id) AS account",
             "concat_ws(' ', 'spree', direction, window, customer_id) AS spree",
             "concat_ws(' ', 'target', direction, window, work) AS target",
@@ -113,13 +130,6 @@ def _core(edges: DataFrame, min_size: int) -> DataFrame:
     return edges
 
 
-def _without_bystanders(edges: DataFrame, pushes: DataFrame) -> DataFrame:
-    broad = materialize(pushes.select("spree", "target", "breadth").join(edges, ["spree", "target"]).distinct())
-    medians = broad.groupBy("target").agg(F.expr("percentile_approx(breadth, 0.5) AS median"))
-    focused = spread_join(broad, medians, "target", by="spree").where(f"breadth < {BYSTANDER_BREADTH} * median")
-    return focused.select("spree", "target")
-
-
 def _effects(ring_reviews: DataFrame, review: DataFrame) -> DataFrame:
     """Per ring, its number of products and how their means differ from what they would be without it."""
 

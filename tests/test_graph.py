@@ -102,7 +102,7 @@ def test_rings_are_told_from_crowds_editions_and_shared_accounts(spark):
         *acts("foe1 foe2 foe3", "down1 down2 down3 unknown", 1, 1),
         *acts("bystander", "up1 other1 other2", 5, 1),
         *acts("reader1 reader2 reader3", "hardback paperback audio", 5, 0),
-        *acts("reader4", "hardback paperback audio", 3, 0),
+        *acts("reader4", "hardback paperback audio", 3, 0, first_day=60),
         *acts("slow1 slow2 slow3", "part1 part2 part3", 5, 40),
         *acts("pair1 pair2 shared", "liked1 liked2 liked3", 5, 1),
         *acts("shared", " ".join(f"any{n}" for n in range(40)), 5, 0, first_day=3),
@@ -111,7 +111,7 @@ def test_rings_are_told_from_crowds_editions_and_shared_accounts(spark):
     ]
     lifted = [("fan1", "lift", f"fan{n}", 3, DAY, DAY + timedelta(6), 3, 3, 0.6, 0.2, 1.0) for n in (1, 2, 3)]
     sunk = [("foe1", "sink", f"foe{n}", 3, DAY, DAY + timedelta(2), 3, 3, None, None, 0.75) for n in (1, 2, 3)]
-    assert_same_rows(rows_of(rings_among(spark, reviews)), lifted + sunk)
+    assert_same_rows(rows_of(rings_among(spark, reviews).drop("chance")), lifted + sunk)
 
 
 def test_a_one_day_ring_without_votes_and_a_ring_of_old_busy_accounts_are_found(spark):
@@ -122,3 +122,25 @@ def test_a_one_day_ring_without_votes_and_a_ring_of_old_busy_accounts_are_found(
     assert found == [
         (f"{kind}1", f"{kind}{n}", 4, focus) for kind, focus in (("bot", 1), ("old", 0.02)) for n in (1, 2, 3)
     ]
+
+
+def test_decoys_and_busy_members_hide_no_ring_and_best_sellers_make_none(cluster_like):
+    def named(stem, count):
+        return " ".join(f"{stem}{n}" for n in range(count))
+
+    reviews = [row for ring in "abcd" for row in acts(named(ring, 6), named(ring.upper(), 5), 5, 0)]
+    reviews += acts("decoy", named("A", 5), 4, 0)
+    reviews += acts("late-decoy", named("B", 5), 4, 0, first_day=90)
+    reviews += [row for n in range(5) for row in acts(named(f"reader{n}-", 3), f"B{n}", 3, 0, first_day=200)]
+    reviews += acts("c0", named("X", 45), 5, 0) + acts("c1", named("Y", 45), 5, 0) + acts("d0 d1", named("Z", 45), 5, 0)
+    # The shared account meets every ring on some of its products, and three strangers like the same best sellers.
+    reviews += acts("shared", f"A0 A1 B0 C0 C1 C2 D0 {named('W', 300)}", 5, 0, votes=1)
+    reviews += acts(named("stranger", 3), named("HIT", 3), 5, 1)
+    reviews += [row for n in range(3) for row in acts(named(f"buyer{n}-", 40), f"HIT{n}", 4, 0, first_day=300)]
+
+    found = rings_among(cluster_like, reviews).toArrow()
+    assert rows_of(found, "ring", "customer_id", "ring_size", "n_products") == [
+        (f"{ring}0", f"{ring}{n}", 6, 5) for ring in "abcd" for n in range(6)
+    ]
+    chances = dict(rows_of(found, "customer_id", "chance"))
+    assert chances["c2"] < 1e-4 * chances["c0"] and chances["c0"] == pytest.approx(chances["c1"])
