@@ -72,9 +72,14 @@ def shared_members(pairs: DataFrame, probes: DataFrame, members: DataFrame) -> D
 
 
 def count_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """``n_shared`` for the pairs that share any member. A pair costs as much as its smaller set is large."""
+    """``n_shared`` for the pairs that share any member."""
+    return common_members(pairs, members).groupBy(*PAIR).agg(F.expr("count(*) AS n_shared"))
+
+
+def common_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Each pair with every member that its two products share. A pair costs as much as its smaller set is large."""
     pairs, sizes = pairs.select(*PAIR), members.groupBy("asin").count()
     sized = spread_join(pairs, sizes.toDF("asin_a", "size_a"), "asin_a", by="asin_b")
     sized = spread_join(sized, sizes.toDF("asin_b", "size_b"), "asin_b", by="asin_a", keys_like=pairs)
     from_smaller = materialize(sized.selectExpr(*PAIR, "if(size_a <= size_b, asin_a, asin_b) AS asin"))
-    return shared_members(from_smaller, members, members).groupBy(*PAIR).agg(F.expr("count(*) AS n_shared"))
+    return shared_members(from_smaller, members, members)

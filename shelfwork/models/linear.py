@@ -13,18 +13,9 @@ RIDGE_PENALTY = 1e-4
 
 def fit_linear(examples: DataFrame, features: Sequence[str], label: str) -> Column:
     """The least-squares estimate of ``label`` from the ``features`` columns, or 0 without any example."""
-    return weighted_sum(*fit_weights(examples, features, label))
-
-
-def fit_weights(examples: DataFrame, features: Sequence[str], label: str) -> tuple[float, dict[str, float]]:
-    """The intercept of that estimate, and the weight of each feature in it."""
     if examples.isEmpty():
-        return 0.0, {}
+        return F.lit(0.0)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     model = LinearRegression(labelCol=label, regParam=RIDGE_PENALTY, solver="normal").fit(vectors)
-    return model.intercept, dict(zip(features, map(float, model.coefficients)))
-
-
-def weighted_sum(intercept: float, weights: dict[str, float]) -> Column:
-    """``intercept`` plus each named column times its weight."""
-    return F.expr(" + ".join([f"{intercept}D", *(f"{weight}D * {name}" for name, weight in weights.items())]))
+    terms = (f"{float(weight)}D * {name}" for name, weight in zip(features, model.coefficients))
+    return F.expr(" + ".join([f"{model.intercept}D", *terms]))

@@ -1,41 +1,36 @@
 """Suggesting similar products for those that list none.
 
-A product's members are its categories, its reviewers, the similar lists that name it, and the catalog itself. A
-regression on the products whose edges are visible learns what shared members are worth, and each of the others gets
-the products of the whole catalog that score best. Those without any evidence score below zero, so they only fill short
-lists. No feature counts a product's own outgoing edges, so both kinds look alike to the model.
-
-The search is exact. All pairs that share a narrow member are scored. The products of a broad member are ranked, and an
-owner walks down the ranking until a bound on the remaining scores falls below its k-th best.
+A product's *members* are its categories, its reviewers, the similar lists that name it, its group and the catalog. The
+model has a product fill its list in two ways: it lists back a product that lists it, or it picks one of its members and
+then another product of that member, by popularity. Expectation-maximisation learns from the visible edges how often
+each way is taken, for members by their *band*: their kind and the doubling that their number of products lies in.
+
+A score is the expected number of such picks, through listing back and all narrow members together, or through the one
+broad member that gives more. So each broad member need only offer its most popular products, and the exact best of the
+whole catalog take work in proportion to the number of memberships.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.audiences.overlap import PAIR, audiences, count_shared, filings, linking_members
-from shelfwork.functions.numeric import SCORE_PLACES
-from shelfwork.models.clusters import RANKING_STRETCH
+from shelfwork.audiences.overlap import PAIR, common_members
 from shelfwork.models.holdout import HELD_OUT
-from shelfwork.models.linear import fit_weights, weighted_sum
-from shelfwork.operators.concurrent import side_by_side
 from shelfwork.operators.joins import spread_join
-from shelfwork.operators.numbering import number_rows
 from shelfwork.operators.ranking import top_k_per_group, union_all
-from shelfwork.operators.scratch import materialize, materialize_and_measure
+from shelfwork.operators.scratch import materialize
+
+# A product is as popular as the number of visible lists that name it, plus this.
+BASE_POPULARITY = 4
+
+# A member of up to so many products is narrow.
+NARROW_BREADTH = 32
 
-# The regression learns to tell each visible edge from so many random pairs.
-CONTRASTS_PER_EDGE = 4
+# Before any evidence, a way counts as taken this often on one occasion.
+PRIOR_RATE = 0.1
 
-# A member of up to so many products is narrow, and each pass walks so many times deeper. Neither changes the result.
-NARROW_BREADTH = 128
-WALK_GROWTH = 16
+ITERATIONS = 3
 
-_SHARED = ("listed_together", "reviewed_together", "filed_together")
-_EVIDENCE = ("lists_it", *_SHARED)
-_FEATURES = (*_EVIDENCE, "same_group", "log_popularity")
-_SHELF = ("member", "scope", *(f"{name}_left" for name in _SHARED))
+_LISTING_BACK = "back"
 
 
 def suggest_similar_products(
@@ -54,180 +49,92 @@ def suggest_similar_products(
     edges = materialize(edges.select("owner", "asin").distinct())
     products = materialize(
         product.select("asin", "group_name")
-        .join(edges.groupBy("asin").agg(F.expr("count(*) AS popularity")), "asin", "left")
-        .join(edges.groupBy(F.expr("owner AS asin")).agg(F.expr("count(*) AS n_listed")), "asin", "left")
-        .fillna(0)
+        .join(edges.groupBy("asin").count(), "asin", "left")
+        .join(edges.selectExpr("owner AS asin", "true AS lists").distinct(), "asin", "left")
+        .selectExpr("asin", "group_name", f"coalesce(count, 0) + {BASE_POPULARITY} popularity", "lists IS TRUE lists")
     )
-
     members = _members(edges, products, product_category, review)
-    examples = _described(_with_evidence(_examples(edges, products), edges, members), products)
-    intercept, fitted = fit_weights(materialize(examples), _FEATURES, "is_listed")
-    # Rounded, so that noise in the last digits cannot order products that tie.
-    weights = {name: round(fitted.get(name, 0.0), SCORE_PLACES) for name in _FEATURES}
-    estimate = weighted_sum(round(intercept, SCORE_PLACES), weights)
-    score = F.when(F.greatest(*_EVIDENCE) > 0, F.exp(estimate)).otherwise(-F.exp(-estimate))
-
-    def scored(pairs: DataFrame, uncounted: DataFrame = members) -> DataFrame:
-        described = _described(_with_evidence(pairs, edges, uncounted), products)
-        return described.select("owner", "asin", score.alias("score"))
+    edges = _with_ends(edges, products)
 
-    narrow, broad = members.where(f"breadth <= {NARROW_BREADTH}"), members.where(f"breadth > {NARROW_BREADTH}")
-    best = _best(scored(_close_pairs(narrow, edges, products), broad), k)
-    shelves = _shelves(broad, products, weights)
-    best = _walk(_walks(shelves, weights), shelves, best, scored, score, k)
-    lists = best.select("owner", "place", "asin", F.round("score", SCORE_PLACES))
-    return lists.toDF("asin", "place", "similar_asin", "score")
+    scores = _picks(members, edges, _learn_rates(edges, members), k).groupBy("owner", "asin")
+    # Decimals add up alike in any order, so noise in the last digits cannot order products that tie.
+    together = "double(sum(if(is_narrow, cast(picks AS decimal(27, 15)), NULL)))"
+    scores = scores.agg(F.expr(f"greatest({together}, max(if(is_narrow, NULL, picks))) AS score"))
+    best = top_k_per_group(scores, ["owner"], [F.desc("score"), "asin"], k)
+    return best.selectExpr("owner AS asin", "place", "asin AS similar_asin", "score")
 
 
 def _members(edges: DataFrame, products: DataFrame, product_category: DataFrame, review: DataFrame) -> DataFrame:
-    """The members that known products share, each with its ``breadth`` and the ``kind`` of evidence that it gives."""
-    member_sets = {
-        "listed_together": edges.selectExpr("asin", "owner AS member"),
-        "reviewed_together": audiences(review),
-        "filed_together": filings(product_category),
-        "catalog": products.selectExpr("asin", "'' AS member"),
+    """The members that known products share, each with its ``breadth``, ``band`` and ``mass`` of popularity."""
+    by_kind = {
+        "list": edges.select("asin", "owner"),
+        "reviewer": review.select("asin", "customer_id"),
+        "category": product_category.select("asin", "category_id"),
+        "group": products.select("asin", "group_name"),
+        "catalog": products.select("asin", F.lit("")),
     }
     named = (
-        rows.selectExpr("asin", f"concat('{number} ', member) AS member", f"'{kind}' AS kind")
-        for number, (kind, rows) in enumerate(member_sets.items())
-    )
-    return linking_members(spread_join(union_all(*named), products.select("asin", "n_listed"), "asin", by="member"))
-
-
-def _examples(edges: DataFrame, products: DataFrame) -> DataFrame:
-    """Every visible edge, and for contrast its owner with products drawn evenly from the whole catalog."""
-    catalog = materialize(number_rows(products.select("asin"), [], ["asin"]))
-    draws = edges.selectExpr("*", f"explode(sequence(1, {CONTRASTS_PER_EDGE})) AS draw").selectExpr(
-        "owner", f"pmod(xxhash64(owner, asin, draw), {max(catalog.count(), 1)}) + 1 AS place"
-    )
-    return edges.union(draws.join(catalog, "place").select("owner", "asin")).where("owner != asin").distinct()
-
-
-def _close_pairs(narrow: DataFrame, edges: DataFrame, products: DataFrame) -> DataFrame:
-    """Each product that lists none with all that list it or share ``narrow`` members, and how many of each kind."""
-    seekers = narrow.where("n_listed = 0").selectExpr("asin AS owner", "member")
-    met = seekers.join(narrow, "member").where("owner != asin").select("owner", "asin", "kind")
-    listing = spread_join(edges, products.where("n_listed = 0").select("asin"), "asin", "left_semi", by="owner")
-    listing = listing.selectExpr("asin AS owner", "owner AS asin")
-    counts = (F.expr(f"count_if(kind = '{name}') AS {name}") for name in _SHARED)
-    return union_all(met, listing).groupBy("owner", "asin").agg(*counts)
-
-
-def _shelves(broad: DataFrame, products: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """The products of each ``broad`` member on shelves, in the order of what their popularity adds to a score.
-
-    Those of one shelf have equally many members of each kind left, counting the ones at least as broad as the shelf's.
-    A product stands in the ``scope`` of its group, and again in the empty scope, where other groups find it.
-    """
-    broadest_first = "OVER (PARTITION BY asin ORDER BY breadth DESC)"
-    left = (
-        broad.groupBy("asin", "breadth")
-        .agg(*(F.expr(f"count_if(kind = '{name}') AS {name}") for name in _SHARED))
-        .selectExpr("asin", "breadth", *(f"sum({name}) {broadest_first} AS {name}_left" for name in _SHARED))
-        .join(products.drop("n_listed"), "asin")
-    )
-    shelved = materialize(
-        spread_join(broad, left, ["asin", "breadth"], by="member")
-        .selectExpr("*", "explode(array_compact(array('', concat('group ', group_name)))) AS scope")
-        .selectExpr(*_SHELF, "kind", "asin", "n_listed", "log1p(popularity) AS log_popularity")
-    )
-    order = [(F.col("log_popularity") * weights["log_popularity"]).desc(), "asin"]
-    return materialize(number_rows(shelved, _SHELF, order, "position", size="size"))
-
-
-def _walks(shelves: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """Each product that lists none at the head of all its members' shelves, with the best features it can meet there.
-
-    A pair need only be found under the narrowest member that it shares, and from there on it can share no more than
-    either product has left.
-    """
-
-    def at_best(name: str) -> str:
-        count = f"least({name}_left, own.{name}_left)" if weights[name] > 0 else f"int(kind = '{name}')"
-        return f"log1p({count}) AS {name}"
-
-    own = F.struct(*(f"{name}_left" for name in _SHARED)).alias("own")
-    seekers = shelves.where("n_listed = 0").select(F.expr("asin AS owner"), "member", "scope", own)
-    return spread_join(seekers, shelves.where("position = 1"), ["member", "scope"], by="owner").selectExpr(
-        "owner",
-        *_SHELF,
-        "size",
-        "asin",
-        "0D AS lists_it",
-        *map(at_best, _SHARED),
-        "int(scope != '') AS same_group",
-        "log_popularity",
-    )
-
-
-def _walk(
-    walks: DataFrame,
-    shelves: DataFrame,
-    best: DataFrame,
-    scored: Callable[[DataFrame], DataFrame],
-    bound: Column,
-    k: int,
-) -> DataFrame:
-    """Improve the ``best`` lists until no walk stands at a product whose ``bound`` would get it into one."""
-
-    def promising(rows: DataFrame, lists: DataFrame) -> DataFrame:
-        last = lists.where(f"place = {k}").selectExpr("owner", "score AS last_score", "asin AS last_asin")
-        to_beat = F.col("last_score")
-        gets_in = to_beat.isNull() | (bound > to_beat) | ((bound == to_beat) & F.expr("asin < last_asin"))
-        return spread_join(rows, last, "owner", "left", by="asin").where(gets_in).select(rows.columns)
-
-    ranking = shelves.select(*_SHELF, "position", "asin", "log_popularity")
-    start, stop = 1, k + 2
-    while True:
-        walks, n_walks = materialize_and_measure(promising(walks, best).drop("asin", "log_popularity"), "count(*)")
-        if not n_walks:
-            return best
-        end = f"least({stop}L, size)"
-        steps = (
-            walks.selectExpr("*", f"explode(sequence({start}L, {end}, {RANKING_STRETCH}L)) AS first")
-            .repartition("owner", "member", "first")
-            .selectExpr("*", f"explode(sequence(first, least(first + {RANKING_STRETCH - 1}, {end}))) AS position")
-            .drop("first")
-        )
-        met = materialize(promising(spread_join(steps, ranking, [*_SHELF, "position"], by="owner"), best), walks)
-        pairs = met.where(f"position < {stop} AND owner != asin").select("owner", "asin").distinct()
-        best = _best(union_all(best.drop("place"), scored(pairs)).distinct(), k)
-        walks, start, stop = met.where(f"position = {stop}").drop("position"), stop, stop * WALK_GROWTH
-
-
-def _best(scored: DataFrame, k: int) -> DataFrame:
-    return materialize(top_k_per_group(scored, ["owner"], [F.desc("score"), "asin"], k))
-
-
-def _with_evidence(proposed: DataFrame, edges: DataFrame, members: DataFrame) -> DataFrame:
-    """The proposed pairs with the ``members`` they share added to any counts they bring, and if each ``is_listed``."""
-    proposed = materialize(proposed)
-
-    def shared(name: str) -> DataFrame:
-        of_kind = members.where(f"kind = '{name}'").select("asin", "member")
-        return count_shared(proposed.select("owner", "asin").toDF(*PAIR), of_kind).toDF("owner", "asin", name)
-
-    findings = union_all(
-        proposed.selectExpr("*", "true AS is_proposed"),
-        edges.selectExpr("owner", "asin", "1 AS is_listed"),
-        edges.selectExpr("asin AS owner", "owner AS asin", "1L AS lists_it"),
-        *side_by_side(edges.sparkSession, shared, _SHARED),
+        rows.toDF("asin", "name").selectExpr("asin", f"concat('{kind} ', name) AS member")
+        for kind, rows in by_kind.items()
     )
-    pairs = findings.groupBy("owner", "asin").agg(
-        F.expr("any(is_proposed) AS is_proposed"),
-        F.expr("count(is_listed) AS is_listed"),
-        *(F.expr(f"log1p(coalesce(sum({name}), 0)) AS {name}") for name in _EVIDENCE),
+    held = materialize(union_all(*named).dropna().distinct())
+    held = materialize(spread_join(held, products.drop("group_name"), "asin", by="member"), replacing=held)
+    totals = held.groupBy("member").agg(F.expr("count(*) AS breadth"), F.expr("sum(popularity) AS mass"))
+    band = "concat(substring_index(member, ' ', 1), ' ', length(bin(breadth))) AS band"
+    totals = materialize(totals.where("breadth > 1").selectExpr("*", band))
+    return materialize(spread_join(held, totals, "member", by="asin"), replacing=held)
+
+
+def _with_ends(edges: DataFrame, products: DataFrame) -> DataFrame:
+    """Each edge with its ``owner_popularity``, and with its target's ``popularity`` and whether that ``lists`` any."""
+    joined = spread_join(edges, products.selectExpr("asin owner", "popularity owner_popularity"), "owner", by="asin")
+    return materialize(spread_join(joined, products.drop("group_name"), "asin", by="owner", keys_like=edges))
+
+
+def _learn_rates(edges: DataFrame, members: DataFrame) -> Column:
+    """A map from each band, and ``_LISTING_BACK``, to the edges that a listing product makes per such occasion."""
+    occasions = members.select("band", "lists").union(edges.select(F.lit(_LISTING_BACK), "lists"))
+    n_occasions = {_LISTING_BACK: 0} | dict(occasions.groupBy("band").agg(F.count_if("lists")).collect())
+
+    def as_rates(credits: dict[str, float]) -> Column:
+        # Rounded, so that the order of summing does not show in the scores.
+        rates = [(round(credits.get(band, 0), 3) + PRIOR_RATE) / (count + 1) for band, count in n_occasions.items()]
+        return F.map_from_arrays(F.lit(list(n_occasions)), F.lit(rates))
+
+    explained = materialize(_ways(edges, members))
+    rates = as_rates(dict(explained.select(F.inline("ways")).groupBy("band").count().collect()))
+    for _ in range(ITERATIONS):
+        total = F.aggregate("ways", F.lit(0.0), lambda total, way: total + rates[way.band] * way.share)
+        ways = explained.withColumn("total", total).select("total", F.inline("ways"))
+        credit = rates[F.col("band")] * F.col("share") / F.col("total")
+        rates = as_rates(dict(ways.groupBy("band").agg(F.sum(credit)).collect()))
+    return rates
+
+
+def _ways(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """Per edge, the ``ways`` (band, share) in which it can have come about. It does not count towards popularity."""
+    shared = common_members(edges.select("owner", "asin").toDF(*PAIR), members.select("asin", "member", "band", "mass"))
+    shared = materialize(shared.selectExpr("asin_a AS owner", "asin_b AS asin", "member", "band", "mass"))
+    through_members = (
+        spread_join(shared, edges, ["owner", "asin"], by="member")
+        .groupBy("owner", "asin", "band")
+        .agg(F.expr("sum((popularity - 1) / (mass - 1 - owner_popularity)) AS share"))
     )
-    return materialize(pairs.where("is_proposed").drop("is_proposed"))
-
-
-def _described(candidates: DataFrame, products: DataFrame) -> DataFrame:
-    owners = products.selectExpr("asin AS owner", "group_name AS own_group", "n_listed")
-    joined = spread_join(candidates, owners, "owner", by="asin")
-    joined = spread_join(joined, products.drop("n_listed"), "asin", by="owner", keys_like=candidates)
-    return joined.selectExpr(
-        *candidates.columns,
-        "n_listed",
-        "int((group_name = own_group) IS TRUE) AS same_group",
-        "log1p(popularity - is_listed) AS log_popularity",
+    mutual = edges.join(edges.selectExpr("asin AS owner", "owner AS asin"), ["owner", "asin"], "left_semi")
+    ways = through_members.union(mutual.select("owner", "asin", F.lit(_LISTING_BACK), F.lit(1.0)))
+    return ways.groupBy("owner", "asin").agg(F.expr("collect_list(struct(band, share)) AS ways")).select("ways")
+
+
+def _picks(members: DataFrame, edges: DataFrame, rates: Column, k: int) -> DataFrame:
+    """For each product that lists none, its expected ``picks`` of every product that can be among its best ``k``."""
+    ranked = top_k_per_group(members, ["member"], [F.desc("popularity"), "asin"], max(NARROW_BREADTH, k + 1))
+    offers = ranked.where(f"breadth <= {NARROW_BREADTH} OR place <= {k + 1}").select("member", "asin", "popularity")
+    seekers = members.where("NOT lists").select(
+        F.col("asin").alias("owner"),
+        "member",
+        (F.col("breadth") <= NARROW_BREADTH).alias("is_narrow"),
+        (rates[F.col("band")] / F.expr("mass - popularity")).alias("rate"),
     )
+    met = spread_join(seekers, materialize(offers), "member", by="owner").where("owner != asin")
+    listing_back = edges.where("NOT lists").select("asin", "owner", F.lit(True), rates[_LISTING_BACK])
+    return met.selectExpr("owner", "asin", "is_narrow", "rate * popularity AS picks").union(listing_back)

@@ -1,5 +1,5 @@
+from collections import Counter, defaultdict
 from datetime import date
-from math import exp, log1p
 from random import Random
 
 import pytest
@@ -155,33 +155,73 @@ def test_a_close_match_is_suggested_though_nobody_lists_it(spark):
     assert rows_of(suggested.where("asin = 'left0' AND place = 1"), "similar_asin") == [("right0",)]
 
 
-@pytest.mark.parametrize("weights", [(0.3, 0.2, 0.11, 0.17, 0.07, 0.013), (-0.3, 0.2, -0.11, 0.17, -0.07, -0.013)])
-def test_suggestions_equal_scoring_every_pair(spark, monkeypatch, weights):
-    monkeypatch.setattr(similar_products, "fit_weights", lambda _, names, label: (0.0, dict(zip(names, weights))))
-    monkeypatch.setattr(similar_products, "NARROW_BREADTH", 3)
+def test_suggestions_equal_learning_and_scoring_pair_by_pair(cluster_like, monkeypatch):
+    monkeypatch.setattr(similar_products, "NARROW_BREADTH", 8)
     random, asins = Random(0), [f"p{n:03}" for n in range(250)]
     groups = {asin: random.choice(["Book", "Book", "Toy", None]) for asin in asins}
-    edges = [(owner, asin) for owner in asins[::2] for asin in random.sample(asins[1::2], random.randint(1, 5))]
-    lists = {asin: {owner for owner, listed in edges if listed == asin} for asin in asins}
-    reviewers = {asin: {str(int(60 ** random.random())) for _ in range(random.randint(0, 3))} for asin in asins}
-    categories = {asin: set(random.sample(range(7), random.randint(0, 3))) for asin in asins}
+    edges = {(owner, asin) for owner in asins[::2] for asin in random.sample(asins[:90], 4) if asin != owner}
+    reviews = [(asin, str(int(60 ** random.random()))) for asin in asins for _ in range(random.randint(0, 3))]
+    links = [(asin, one) for asin in asins for one in random.sample(range(7), random.randint(0, 3))]
+
+    members, popularity = defaultdict(set), Counter([*asins * 4, *(asin for _, asin in edges)])
+    for kind, rows in enumerate((map(reversed, edges), reviews, links, groups.items(), ((one, 0) for one in asins))):
+        for asin, name in rows:
+            members[kind, name if name is not None else asin].add(asin)
+    bands = [((kind, len(held).bit_length()), held) for (kind, _), held in members.items() if len(held) > 1]
+
+    def ways(owner, asin, own_edges):
+        shared = [(band, len(held), sum(map(popularity.get, held))) for band, held in bands if {owner, asin} <= held]
+        return [("back", 0, 1)] * ((asin, owner) in edges) + [
+            (band, size, (popularity[asin] - own_edges) / (mass - own_edges - popularity[owner]))
+            for band, size, mass in shared
+        ]
+
+    occasions = Counter(band for band, held in bands for asin in held if asin in asins[::2])
+    occasions["back"] = sum(asin in asins[::2] for _, asin in edges)
+    credits = Counter(band for edge in edges for band in {band for band, _, _ in ways(*edge, 1)})
+    for _ in range(similar_products.ITERATIONS + 1):
+        rates = {band: (round(credits[band], 3) + 0.1) / (occasions[band] + 1) for band in ["back", *dict(bands)]}
+        credits = Counter()
+        for own in (ways(*edge, 1) for edge in edges):
+            for band, _, share in own:
+                credits[band] += rates[band] * share / sum(rates[one] * part for one, _, part in own)
 
     def score(owner, asin):
-        shared = (len(sets[owner] & sets[asin]) for sets in (lists, reviewers, categories))
-        same_group = groups[owner] is not None and groups[owner] == groups[asin]
-        features = (*map(log1p, (asin in lists[owner], *shared)), same_group, log1p(len(lists[asin])))
-        estimate = sum(weight * feature for weight, feature in zip(weights, features))
-        return exp(estimate) if any(features[:4]) else -exp(-estimate)
+        picks = [(size, rates[band] * share) for band, size, share in ways(owner, asin, 0)]
+        return round(max(sum(one for size, one in picks if size <= 8), *(one for _, one in picks)), 13)
 
     expected = [
-        (owner, place, asin, pytest.approx(-loss, abs=1e-6))
+        (owner, place, asin, pytest.approx(-loss))
         for owner in asins[1::2]
         for place, (loss, asin) in enumerate(sorted((-score(owner, one), one) for one in asins if one != owner)[:5], 1)
     ]
     suggested = similar_products.suggest_similar_products(
-        frame(spark, "product", [(1, asin, "", group) for asin, group in groups.items()]),
-        frame(spark, "product_similar", edges),
-        frame(spark, "product_category", [(asin, one) for asin in asins for one in categories[asin]]),
-        frame(spark, "review", [(0, asin, one) for asin in asins for one in reviewers[asin]]),
+        frame(cluster_like, "product", [(1, asin, "", group) for asin, group in groups.items()]),
+        frame(cluster_like, "product_similar", edges),
+        frame(cluster_like, "product_category", links),
+        frame(cluster_like, "review", [(0, *row) for row in reviews]),
     )
     assert rows_of(suggested) == expected
+
+
+def test_products_in_several_large_categories_each_are_scored_against_only_a_few_others(spark, monkeypatch):
+    picks, n_scored = similar_products._picks, []
+
+    def counting(*arguments):
+        n_scored.append(picks(*arguments).count())
+        return picks(*arguments)
+
+    # The categories are the rows, columns and diagonals of a square, so no two products share more than one.
+    monkeypatch.setattr(similar_products, "_picks", counting)
+    square = spark.range(150 * 150).selectExpr("id", "string(id) AS asin", "id DIV 150 AS x", "id % 150 AS y")
+    suggested = similar_products.suggest_similar_products(
+        square.selectExpr("id AS product_id", "asin", "'Book' AS group_name"),
+        square.selectExpr("asin", "string(150 * x + pmod(hash(id), 150)) AS similar_asin"),
+        square.selectExpr("asin", "explode(array(x, 150 + y, 300 + (x + y) % 150)) AS category_id"),
+        frame(spark, "review", []),
+    )
+    n_seekers, n_members, n_offered = suggested.count() / 5, 5, 6
+    assert 4_500 <= n_seekers and n_scored[0] <= n_seekers * (n_members * n_offered + 1)
+    for ends in rows_of(suggested, "asin", "similar_asin"):
+        (x, y), (other_x, other_y) = (divmod(int(asin), 150) for asin in ends)
+        assert x == other_x or y == other_y or (x + y - other_x - other_y) % 150 == 0
