@@ -16,7 +16,7 @@ from shelfwork.functions.time import as_instant, interval, periods_since_epoch
 from shelfwork.operators.joins import rows_with_keys, spread_join
 from shelfwork.operators.scratch import materialize
 from shelfwork.sources.store import Store
-from shelfwork.streaming.live import LiveTable, maintain
+from shelfwork.streaming.live import LiveTable, Lookup, current, maintain
 
 LATENESS = timedelta(hours=24)
 SESSION_GAP = timedelta(minutes=30)
@@ -35,12 +35,12 @@ OPEN_SESSIONS = LiveTable("open_session", CLOSED_SESSIONS.schema)
 
 
 def keep_daily_group_ratings(
-    events: DataFrame, product: DataFrame, folder: str, every: str | None = None, lateness: timedelta = LATENESS
+    events: DataFrame, product: Lookup, folder: str, every: str | None = None, lateness: timedelta = LATENESS
 ) -> StreamingQuery:
     """Keep ``DAILY_GROUP_RATINGS`` at the review events, low ratings and mean rating per group and day."""
 
     def update(batch: DataFrame, store: Store) -> Store:
-        groups = rows_with_keys(product.select("asin", "group_name"), batch.select("asin"))
+        groups = rows_with_keys(current(product).select("asin", "group_name"), batch.select("asin"))
         grouped = spread_join(batch, groups, "asin", by="event_id")
         days = grouped.groupBy("group_name", F.expr("date(event_time) AS event_date")).agg(*rating_totals())
         return store.stage(appended={DAILY_GROUP_RATINGS.log: DAILY_GROUP_RATINGS.folded(days)})

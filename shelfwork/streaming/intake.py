@@ -10,7 +10,7 @@ from shelfwork.operators.scratch import materialize
 from shelfwork.schema import MAX_KEY_LENGTH, SCHEMAS
 from shelfwork.sources.dump_files import DEFAULT_ENCODING, read_dump_files
 from shelfwork.sources.store import Store
-from shelfwork.streaming.live import LiveTable, maintain
+from shelfwork.streaming.live import LiveTable, Lookup, current, maintain
 
 _STATUS = f"""CASE
     WHEN review_date IS NULL THEN 'no_date'
@@ -60,14 +60,15 @@ def ingest_dump_files(
     return maintain(files, folder, update, [DUMP_PRODUCTS, DUMP_REVIEWS, DUMP_QUARANTINE], every)
 
 
-def take_in_reviews(events: DataFrame, product: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def take_in_reviews(events: DataFrame, product: Lookup, folder: str, every: str | None = None) -> StreamingQuery:
     """Route each review event once, to ``ACCEPTED_REVIEWS`` or with its ``status`` to ``REJECTED_REVIEWS``.
 
     An event may be redelivered at any time, so the state store keeps every event id.
     """
 
     def update(batch: DataFrame, store: Store) -> Store:
-        checked = materialize(flag_unknown_products(batch, product).selectExpr(*batch.columns, f"{_STATUS} AS status"))
+        flagged = flag_unknown_products(batch, current(product))
+        checked = materialize(flagged.selectExpr(*batch.columns, f"{_STATUS} AS status"))
         return store.stage(
             appended={
                 ACCEPTED_REVIEWS.name: checked.where("status = 'accepted'"),

@@ -10,7 +10,7 @@ from shelfwork.operators.scratch import materialize, materialize_and_measure
 from shelfwork.reports.customers import most_active_first
 from shelfwork.reports.sellers import BEST_SELLING_FIRST
 from shelfwork.sources.store import Store
-from shelfwork.streaming.live import ID_RANGE, LiveTable, in_touched_ranges, maintain, seed
+from shelfwork.streaming.live import ID_RANGE, LiveTable, Lookup, current, in_touched_ranges, maintain, seed
 
 _STANDING = ("group_name", "asin", "sales_rank")
 
@@ -33,7 +33,7 @@ _REVIEW_COUNTS = LiveTable(
 
 
 def keep_top_reviewers(
-    events: DataFrame, product: DataFrame, folder: str, every: str | None = None, k: int = 10
+    events: DataFrame, product: Lookup, folder: str, every: str | None = None, k: int = 10
 ) -> StreamingQuery:
     """Keep ``TOP_REVIEWERS`` at the ``k`` customers with the most distinct fed reviews in each product group.
 
@@ -42,7 +42,7 @@ def keep_top_reviewers(
     """
 
     def update(batch: DataFrame, store: Store) -> Store:
-        groups = rows_with_keys(product.select("asin", "group_name"), batch.select("asin"))
+        groups = rows_with_keys(current(product).select("asin", "group_name"), batch.select("asin"))
         reviews = spread_join(batch, groups, "asin", by="event_id")
         reviews = reviews.selectExpr(ID_RANGE, "review_id", "struct(group_name, customer_id) AS reviewer").distinct()
         counted = _COUNTED_REVIEWS.read(store, batch.select("review_id"), in_touched_ranges(batch))

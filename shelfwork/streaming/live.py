@@ -18,6 +18,9 @@ MERGE_FACTOR = 8
 ID_RANGE = "review_id DIV 65536 AS id_range"
 MAX_LISTED_RANGES = 10_000
 
+# A table in which batches look rows up: a fixed version, or a function that opens the latest one.
+Lookup = DataFrame | Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -44,6 +47,11 @@ class LiveTable:
         return self.folded(rows if keys is None else rows_with_keys(rows, keys))
 
 
+def current(table: Lookup) -> DataFrame:
+    """The version of ``table`` that the batch at hand is to see."""
+    return table if isinstance(table, DataFrame) else table()
+
+
 def by_id_range(rows: DataFrame) -> DataFrame:
     """Lay rows out so that a file, and a page within it, holds few values of ``ID_RANGE``."""
     return rows.repartitionByRange("review_id").sortWithinPartitions("review_id")
