@@ -13,15 +13,17 @@ from shelfwork.maintenance import cascades, constraints, derived, upserts
 from shelfwork.maintenance.history import publish_product_history
 from shelfwork.maintenance.repair import repair_catalog, rows_set_aside
 from shelfwork.plans import deliveries
+from shelfwork.plans.dump_export import export_dump
 from shelfwork.plans.export import dump_to_reports, export_reports
 from shelfwork.plans.load import LoadRefused, control_totals, load_catalog
 from shelfwork.reports.queries import DEFAULT_ASIN
 from shelfwork.schema import CATALOG_TABLES
 from shelfwork.session import build_session
-from shelfwork.sources.dump_files import DEFAULT_ENCODING, watch_dump_files
+from shelfwork.sources.dump_files import DEFAULT_ENCODING, EXPORTED_DUMP, watch_dump_files
 from shelfwork.sources.feeds import read_feed, stream_feed
 from shelfwork.sources.store import Store
 from shelfwork.streaming import activity, awaiting, intake, leaders, ratings
+from shelfwork.streaming.live import Lookup
 
 QUERY_PACKAGES = ("reports", "ingest", "maintenance", "plans", "graph", "audiences", "sketches", "models")
 
@@ -33,15 +35,15 @@ REBUILDS = {
     "reviews-by-year": derived.publish_reviews_with_product,
 }
 
-# Each stream job and the inputs that it takes, in order.
+# Each stream job and the inputs that it takes, in order. A table is read as it is at the start, or as the latest.
 STREAMS = {
     "dump-ingest": (intake.ingest_dump_files, "dump_files"),
-    "review-intake": (intake.take_in_reviews, "review_feed", "product"),
+    "review-intake": (intake.take_in_reviews, "review_feed", "latest_product"),
     "product-stats": (ratings.keep_product_stats, "review_feed", "review"),
     "rating-trend": (ratings.keep_rating_trend, "review_feed", "review"),
-    "daily-ratings": (activity.keep_daily_group_ratings, "review_feed", "product"),
+    "daily-ratings": (activity.keep_daily_group_ratings, "review_feed", "latest_product"),
     "sessions": (activity.keep_sessions, "review_feed"),
-    "top-reviewers": (leaders.keep_top_reviewers, "review_feed", "product"),
+    "top-reviewers": (leaders.keep_top_reviewers, "review_feed", "latest_product"),
     "top-sellers": (leaders.keep_top_sellers, "product_feed", "product"),
     "awaiting-product": (awaiting.match_reviews_to_products, "review_feed", "product_feed", "product"),
 }
@@ -69,6 +71,15 @@ def export(spark: SparkSession, catalog: str, output: str, asin: str) -> None:
     print(*export_reports(spark, catalog, asin, output), sep="\n")
 
 
+def unload(spark: SparkSession, catalog: str, output: str) -> None:
+    """Write the catalog as a dump that can be loaded again."""
+    store = export_dump(spark, catalog, output)
+    for name in sorted(store.tables.keys() - {EXPORTED_DUMP}):
+        for reason, count in sorted(store[name].groupBy("reason").count().collect()):
+            print(f"left out {count} rows of {name.removesuffix('_quarantine')}: {reason}")
+    print(*store.paths(EXPORTED_DUMP))
+
+
 def run(spark: SparkSession, dump: str, catalog: str, output: str, asin: str, parent_scope: str, encoding: str) -> None:
     """Load a dump and then export the reports."""
     print(*dump_to_reports(spark, dump, asin, catalog, output, parent_scope=parent_scope, encoding=encoding), sep="\n")
@@ -143,7 +154,9 @@ def stream(
 ) -> None:
     """Keep a table current from the files that arrive in an inbox."""
 
-    def source(name: str) -> DataFrame:
+    def source(name: str) -> Lookup:
+        if name == "latest_product":
+            return lambda: Store.open(spark, catalog)["product"]
         if name == "dump_files":
             return watch_dump_files(spark, f"{inbox}/dump", batch_files)
         if name in CATALOG_TABLES:
@@ -154,7 +167,7 @@ def stream(
     start(*map(source, inputs), output, every).awaitTermination()
 
 
-_WRITING_COMMANDS = (load, export, run, deliver, upsert, delete, rebuild, history, repair, stream)
+_WRITING_COMMANDS = (load, export, unload, run, deliver, upsert, delete, rebuild, history, repair, stream)
 COMMANDS = (*_WRITING_COMMANDS, check, query, show, superseded)
 
 

@@ -1,9 +1,9 @@
-"""Trial runs of the export and the merge on a catalog folder, with their output in the scratch folder."""
+"""Trial runs of the exports and the merge on a catalog folder, with their output in the scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.operators.scratch import scratch_path
-from shelfwork.plans import deliveries, export
+from shelfwork.plans import deliveries, dump_export, export
 from shelfwork.reports.queries import DEFAULT_ASIN
 from shelfwork.sources.dump_files import dump_from_table
 from shelfwork.sources.store import scratch_branch
@@ -14,6 +14,12 @@ def export_reports(spark: SparkSession, folder: str, asin: str = DEFAULT_ASIN) -
     return export.exported_lines(spark, export.export_reports(spark, folder, asin, scratch_path(spark, "reports")))
 
 
+def export_catalog_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of each product's record in the catalog's dump, as read back from its files."""
+    exported = dump_export.export_dump(spark, folder, scratch_path(spark, "dump"))
+    return dump_export.record_lines(spark, exported.folder)
+
+
 def merge_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that merging the folder's ``delivery_line`` table inserts into its catalog."""
     store = scratch_branch(spark, folder)

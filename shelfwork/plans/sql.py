@@ -1,4 +1,4 @@
-"""The export and the merge stated in plain DuckDB SQL, which the tests compare the Spark jobs with."""
+"""The exports and the merge stated in plain DuckDB SQL, which the tests compare the Spark jobs with."""
 
 from shelfwork.ingest.sql import parsed
 from shelfwork.reports import sql as reports
@@ -33,6 +33,35 @@ def _csv_lines(number: int, report: str, header: str) -> str:
 
 EXPORT_REPORTS = "UNION ALL".join(_csv_lines(number, *export) for number, export in enumerate(_EXPORTS, start=1))
 
+_VISIBLE = r"[\x00-\x08\x0E-\x1B\x21-\x84\x86-\x9F\xA1-\xFF]"
+_STRIPPED_TEXT = rf"{_VISIBLE}([\x00-\x09\x0B\x0C\x0E-\xFF]*{_VISIBLE})?"
+
+EXPORT_CATALOG_DUMP = f"""{reports.HIERARCHY},
+written AS (
+    SELECT * FROM product
+    WHERE regexp_full_match(asin, '{_VISIBLE}{{1,20}}') AND coalesce(sales_rank, 0) >= 0 AND length(group_name) <= 50
+        AND regexp_full_match(title, '({_STRIPPED_TEXT})?') AND regexp_full_match(group_name, '({_STRIPPED_TEXT})?')),
+listed AS (
+    SELECT asin, list_sort(list(DISTINCT similar_asin)) AS targets FROM product_similar
+    WHERE similar_asin != asin AND similar_asin IN (SELECT asin FROM written) GROUP BY asin),
+unwritable AS (
+    SELECT linked_id AS category_id FROM above
+    WHERE NOT regexp_full_match(name, '{_STRIPPED_TEXT}') OR '|' IN name OR category_id NOT BETWEEN 0 AND 2147483647),
+lines AS (
+    SELECT asin, 0 AS part, unnest(range(6)) AS place, trim(unnest([
+        'Id: ' || product_id, 'ASIN: ' || asin, 'title: ' || title, 'group: ' || group_name,
+        concat('salesrank: ', sales_rank),
+        concat('similar: ', coalesce(len(targets), 0), ' ', array_to_string(targets, ' '))]), ' ') AS line
+    FROM written LEFT JOIN listed USING (asin)
+    UNION ALL SELECT DISTINCT asin, 1, category_id, breadcrumb
+    FROM ({reports.PRODUCT_BREADCRUMBS}) ANTI JOIN unwritable USING (category_id)
+    UNION ALL SELECT asin, 2, review_id, format('{{}} customer: {{}} rating: {{}} votes: {{}} helpful: {{}}',
+        strftime(review_date, '%Y-%-m-%-d'), customer_id, rating, votes, helpful)
+    FROM review WHERE regexp_full_match(customer_id, '{_VISIBLE}{{1,20}}') AND year(review_date) BETWEEN 1 AND 9999)
+SELECT product_id, row_number() OVER (PARTITION BY asin ORDER BY part, place, line) AS line_no, line
+FROM lines JOIN written USING (asin) WHERE line IS NOT NULL
+"""
+
 MERGE_DELIVERIES = f"""WITH {parsed("delivery_line")}
 SELECT 'product' AS table_name, asin, (SELECT coalesce(max(product_id), 0) FROM product) + product_id AS id,
     title AS detail

@@ -1,6 +1,6 @@
 """Reports over the category hierarchy. A product is *under* a category if it links to it or below it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions.reviews import RATING_TOTALS, mean_rating, rating_totals, summed_rating_totals
@@ -33,19 +33,24 @@ def categories_over_product(product_category: DataFrame, category: DataFrame) ->
 
 def product_breadcrumbs(product_category: DataFrame, category: DataFrame) -> DataFrame:
     """Each link's full path from its root, written as a dump would, like ``|Shop[1]|Maps[8]``."""
+    trails = materialize(category_breadcrumbs(category))
+    return spread_join(product_category, trails, "category_id", by="asin").select("asin", *trails.columns)
+
+
+def category_breadcrumbs(category: DataFrame, *on_path: Column) -> DataFrame:
+    """The ``root_id``, ``depth`` and ``breadcrumb`` of each category that has a root, and aggregates of its path."""
     steps = ancestry(category).where("rooted").selectExpr("category_id", "posexplode(path) AS (distance, step_id)")
-    crumbs = category.selectExpr("category_id AS step_id", "concat('|', name, '[', category_id, ']') AS crumb")
-    trails = (
-        spread_join(steps, crumbs, "step_id", by="category_id")
+    crumbs = category.selectExpr("*", "concat('|', name, '[', category_id, ']') AS crumb")
+    return (
+        spread_join(steps, crumbs.withColumnRenamed("category_id", "step_id"), "step_id", by="category_id")
         .groupBy("category_id")
         .agg(
             F.expr("max_by(step_id, distance) AS root_id"),
             F.expr("int(count(*)) AS depth"),
             F.expr("array_join(sort_array(collect_list(struct(distance, crumb)), false).crumb, '') AS breadcrumb"),
+            *on_path,
         )
     )
-    linked = spread_join(product_category, materialize(trails), "category_id", by="asin")
-    return linked.select("asin", *trails.columns)
 
 
 def category_rollup(

@@ -14,9 +14,13 @@ from shelfwork.operators.numbering import in_blocks
 from shelfwork.operators.ranking import union_all
 from shelfwork.sources import filesystem
 from shelfwork.sources.feeds import arrival_options
+from shelfwork.sources.store import Store
 
 DEFAULT_ENCODING = "ISO-8859-1"
 
+# The name under which an export publishes its dump files in a store.
+EXPORTED_DUMP = "dump"
+
 # The n-th block of a gzip file has 2n - 1 times this many lines, so a small file spreads and a large one has few.
 FIRST_BLOCK_LINES = 1000
 
@@ -35,8 +39,11 @@ def list_dump_files(spark: SparkSession, path: str) -> dict[str, str]:
     """The address of each file that a file name, folder or glob covers, by ``file_name``.
 
     Spark's readers pass over a name that starts with an underscore or a dot. Such a file raises ``LoadRefused``,
-    unless it is a writer's marker, so that no load goes through without it.
+    unless it is a writer's marker, so that no load goes through without it. The output folder of an export stands for
+    its latest dump.
     """
+    if EXPORTED_DUMP in (store := Store.open(spark, path)).tables:
+        (path,) = store.paths(EXPORTED_DUMP)
     files: dict[str, str] = {}
     for address in filesystem.list_files(spark.sparkContext, path):
         name = re.sub(_COMPRESSION_SUFFIX, "", address.rpartition("/")[2])

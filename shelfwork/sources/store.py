@@ -19,6 +19,7 @@ from operator import or_
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwork.operators.concurrent import side_by_side
 from shelfwork.operators.scratch import scratch_path
@@ -60,9 +61,9 @@ class Store:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.folds:
             return self.spark.sql(self.folds[name], rows=self[change_log(name)])
-        if name not in {*self.tables, *SCHEMAS}:
+        schema = self.tables[name].get("schema") if name in self.tables else SCHEMAS.get(name)
+        if schema is None:
             raise FileNotFoundError(f"table {name} in {self.folder}")
-        schema = self.tables[name]["schema"] if name in self.tables else SCHEMAS[name]
         return self.spark.read.schema(schema).parquet(*self.paths(name))
 
     def get(self, name: str, schema: str | None = None) -> DataFrame:
@@ -111,7 +112,7 @@ class Store:
         """
         appended = appended or {}
         frames = {**(replaced or {}), **appended}
-        part = f"{self.version + 1:08d}-{uuid.uuid4().hex}"
+        part = self._new_part()
 
         def write(name: str) -> dict[str, Any]:
             layout = list(partition_by or self.tables.get(name, {}).get("partition_by", ()))
@@ -125,6 +126,12 @@ class Store:
         written = list(side_by_side(self.spark, write, frames))
         return replace(self, tables={**self.tables, **dict(zip(frames, written))})
 
+    def stage_text(self, name: str, lines: DataFrame, encoding: str) -> Store:
+        """Write a column of lines as text files, one per partition. They are found through ``paths``."""
+        part, encoded = f"{name}/{self._new_part()}", F.encode(lines.columns[0], encoding).cast("string")
+        lines.select(encoded).write.options(maxRecordsPerFile=0, compression="none").text(f"{self.folder}/{part}")
+        return replace(self, tables={**self.tables, name: {"parts": [part]}})
+
     def stage_results(self, *jobs: Callable[[], Mapping[str, DataFrame]]) -> Store:
         """Run independent jobs side by side, and stage the tables that each returns as soon as it does."""
 
@@ -156,6 +163,9 @@ class Store:
         filesystem.create_file(self.spark.sparkContext, path, json.dumps(content, indent=1).encode())
         return replace(self, **content)
 
+    def _new_part(self) -> str:
+        return f"{self.version + 1:08d}-{uuid.uuid4().hex}"
+
     def _parts(self, name: str) -> list[str]:
         """Relative paths for what lies in the store's own folder, and full addresses for the rest."""
         if name in self.tables:

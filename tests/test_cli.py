@@ -1,11 +1,13 @@
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfwork.cli import main
 from shelfwork.sources.store import Store
 from tests.sample_dump import PLAYER, RECORDS, RIVERS, TABLES, record, write_dump
-from tests.support import rows_of, write_tables
+from tests.support import frame, rows_of, write_tables
 
 NOW = datetime(2025, 1, 1)
 
@@ -58,3 +60,27 @@ def test_a_stream_catches_up_with_its_inbox(spark, catalog, tmp_path):
     assert main(["show", "top_reviewers", str(tmp_path / "live"), "--save", str(tmp_path / "rows")]) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "rows"))) == [("Book", 1, "C1", 1)]
     assert main(["show", "no_such_table", str(tmp_path / "live")]) == 1
+
+
+def test_a_running_stream_sees_a_product_that_is_stored_after_its_start(spark, catalog, tmp_path, monkeypatch):
+    def feed_two_batches(stream):
+        for number in (1, 2):
+            event = (number, NOW, NOW, number, "NEW", "C1", date(2025, 1, 1))
+            staged = write_tables(tmp_path / f"staged{number}", review_feed=[event])
+            Path(staged, "review_feed.parquet").rename(inbox / f"{number}.parquet")
+            stream.processAllAvailable()
+            Store.open(spark, catalog).stage({"product": frame(spark, "product", [(9, "NEW", "New", "Book")])}).commit()
+        stream.stop()
+
+    inbox, live = tmp_path / "inbox" / "review_feed", str(tmp_path / "live")
+    inbox.mkdir(parents=True)
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", feed_two_batches)
+    assert main(["stream", "review-intake", str(inbox.parent), catalog, live, "--every", "1 second"]) == 0
+    assert [rows_of(Store.open(spark, live)[name], "event_id") for name in ("quarantine", "accepted")] == [[(1,)], [(2,)]]
+
+
+def test_unload_says_what_it_left_out(spark, tmp_path, capsys):
+    catalog = write_tables(tmp_path / "catalog", **TABLES | {"product_similar": [(RIVERS, "gone")]})
+    assert main(["unload", catalog, str(tmp_path / "export")]) == 0
+    note, folder = capsys.readouterr().out.splitlines()
+    assert note == "left out 1 rows of product_similar: no_target" and list(Path(folder).glob("*.txt"))
