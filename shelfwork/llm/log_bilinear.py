@@ -15,7 +15,7 @@ import numpy as np
 
 from shelfwork.llm.labellers import sigmoid
 from shelfwork.llm.word_trees import BRANCHING, Forest
-from shelfwork.llm.words import offsets, ranges
+from shelfwork.llm.words import ranges, run_bounds
 
 NOISE_SAMPLES = 8
 LEARNING_RATE = 0.2
@@ -155,24 +155,23 @@ class LogBilinear:
         priors = np.bincount(positions, np.log10(self.forest.priors.take(seats)), len(words))
         scores = np.append(priors, 0.0)
         for chosen, bundled in _steps(positions, seats):
-            families, places = bundled[:, 0] // BRANCHING, bundled[:, None] % BRANCHING
+            families = bundled[:, 0] // BRANCHING
             siblings = outputs.reshape(-1, BRANCHING, outputs.shape[1]).take(families, axis=0)
             odds = siblings @ predictions.take(chosen, axis=0).transpose(0, 2, 1)
             np.exp(odds, out=odds)
-            factors = np.take_along_axis(odds, places, 1) / (self.forest.priors[families, None] @ odds)
-            np.add.at(scores, chosen.ravel(), np.log10(factors).astype(np.float64).ravel())
+            own_rows = bundled + BRANCHING * (np.arange(len(families)) - families)[:, None]
+            own_odds = odds.take(BUNDLE_CHOICES * own_rows + np.arange(BUNDLE_CHOICES))
+            factors = own_odds.ravel() / (self.forest.priors[families, None] @ odds).ravel()
+            np.add.at(scores, chosen.ravel(), np.log10(factors).astype(np.float64))
         return scores[:-1], priors
 
     def _step(
         self, predictions: np.ndarray, seats: np.ndarray, weights: np.ndarray, random: np.random.Generator
     ) -> np.ndarray:
         """Draw noise from each bundle's family and move the outputs. Returns the gradients of the predictions."""
-        families = seats[:, :1] // BRANCHING
-        cumulative = np.cumsum(self.forest.priors[families], axis=2)
         # One draw from each equal stretch of the priors is as fair as independent draws, and far steadier.
-        draws = random.random((len(seats), NOISE_SAMPLES), np.float32) + np.arange(NOISE_SAMPLES, dtype=np.float32)
-        reached = draws[:, :, None] / NOISE_SAMPLES * cumulative[:, :, -1:] <= cumulative
-        noise = families * BRANCHING + reached.argmax(axis=2)
+        chances = (random.random((len(seats), NOISE_SAMPLES)) + np.arange(NOISE_SAMPLES)) / NOISE_SAMPLES
+        noise = self.forest.draw(seats[:, :1] // BRANCHING, chances)
         by_output, by_prediction = self.gradients(predictions, seats, noise, weights)
         self.outputs.ascend(np.hstack([seats, noise]), by_output)
         return by_prediction
@@ -182,18 +181,19 @@ def _steps(
     positions: np.ndarray, seats: np.ndarray, random: np.random.Generator | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Choices as the positions and seats of each step's bundles. Position -1 fills up a family's last bundle."""
-    sizes = np.bincount(seats // BRANCHING)
-    by_family = np.argsort((seats // BRANCHING).astype(np.min_scalar_type(len(sizes))), kind="stable")
-    n_places = -(-sizes // BUNDLE_CHOICES) * BUNDLE_CHOICES
-    places, bundled = ranges(offsets(n_places)[:-1], sizes), np.repeat(np.arange(len(sizes)) * BRANCHING, n_places)
-    chosen = np.full(len(bundled), -1)
-    chosen[places], bundled[places] = positions[by_family], seats[by_family]
-    chosen, bundled = chosen.reshape(-1, BUNDLE_CHOICES), bundled.reshape(-1, BUNDLE_CHOICES)
-    order = random.permutation(len(chosen)) if random else np.arange(len(chosen))
-    n_bundles = min(len(order) // STEPS_PER_PASS + 1, BUNDLES_PER_STEP)
-    for first in range(0, len(order), n_bundles):
-        step = order[first : first + n_bundles]
-        yield chosen[step], bundled[step]
+    families = seats // BRANCHING
+    by_family = np.argsort(families.astype(np.min_scalar_type(families.max(initial=0))), kind="stable")
+    bounds = run_bounds(families.take(by_family))
+    n_bundles = -(-np.diff(bounds) // BUNDLE_CHOICES)
+    firsts = np.repeat(bounds[:-1], n_bundles) + BUNDLE_CHOICES * ranges(np.zeros_like(n_bundles), n_bundles)
+    lasts = np.repeat(bounds[1:] - 1, n_bundles)
+    order = random.permutation(len(firsts)) if random else np.arange(len(firsts))
+    per_step = min(len(order) // STEPS_PER_PASS + 1, BUNDLES_PER_STEP)
+    for start in range(0, len(order), per_step):
+        step = order[start : start + per_step, None]
+        places = firsts[step] + np.arange(BUNDLE_CHOICES)
+        chosen = by_family.take(np.minimum(places, lasts[step]))
+        yield np.where(places > lasts[step], -1, positions.take(chosen)), seats.take(chosen)
 
 
 def _numbered(rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:

@@ -38,88 +38,70 @@ Sightings = Iterator[tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class Shard:
-    """The ``words`` of a shard in the order of their classes, which are the leaves of the ``network``'s trees."""
+    """The ``tokens`` and ``counts`` of a shard's ``classes`` in a row, which are the leaves of the ``network``."""
 
-    words: pa.Table
+    classes: pa.Table
+    tokens: pa.Array
+    counts: np.ndarray
     network: LogBilinear
 
     @classmethod
-    def of(cls, nodes: pa.Table, predictor: Predictor) -> "Shard":
-        """From a shard's rows in the table, with or without embeddings. Each class starts with its unseen word."""
-        words = nodes.filter(nodes["class"].is_valid()).combine_chunks()
-        counts = words["count"].to_numpy()
-        classes = np.split(counts, np.flatnonzero(counts == 0)[1:])
-        forest = Forest.of([np.append(DISCOUNT * len(own), own[1:] - DISCOUNT) for own in classes])
-        shard = cls(words, LogBilinear.untrained(predictor, forest))
-        if "embedding" in nodes.column_names:
-            embeddings = pc.list_flatten(nodes["embedding"]).to_numpy()
-            shard.network.outputs.values[shard.seats] = embeddings.reshape(len(nodes), -1)
-        return shard
-
-    @property
-    def seats(self) -> np.ndarray:
-        """Those of the words, followed by those of the inner nodes."""
-        forest = self.network.forest
-        return np.append(forest.leaves, forest.parents[forest.parents >= 0])
+    def of(cls, classes: pa.Table, predictor: Predictor) -> "Shard":
+        """From a shard's rows in the order of their classes, with or without embeddings."""
+        tokens, counts = (pc.list_flatten(classes[name]).combine_chunks() for name in ("tokens", "counts"))
+        by_class = np.split(counts.to_numpy(), np.flatnonzero(counts.to_numpy() == 0)[1:])
+        forest = Forest.of([np.append(DISCOUNT * len(own), own[1:] - DISCOUNT) for own in by_class])
+        network = LogBilinear.untrained(predictor, forest)
+        if "embeddings" in classes.column_names:
+            network.outputs.values.ravel()[:] = joined_bytes(classes["embeddings"].combine_chunks())[0].view(np.float32)
+        return cls(classes, tokens.cast(pa.large_binary()), counts.to_numpy(), network)
 
     def unseen(self, classes: np.ndarray) -> np.ndarray:
         """The number of each class's unseen word."""
-        return np.flatnonzero(self.words["count"].to_numpy() == 0).take(classes - self.words["class"][0].as_py())
+        return np.flatnonzero(self.counts == 0).take(classes - self.classes["class"][0].as_py())
 
     def find(self, tokens: pa.Array, classes: np.ndarray) -> np.ndarray:
         """The number of each token among the words, or that of the unseen word of its class."""
-        known = pc.index_in(tokens, self.words["token"].cast(tokens.type))
-        return pc.coalesce(known, self.unseen(classes)).to_numpy()
+        return pc.coalesce(pc.index_in(tokens, self.tokens), self.unseen(classes)).to_numpy()
 
 
 def train_rare_words(encoded: DataFrame, vocabulary: Vocabulary, predictor: Predictor) -> DataFrame:
-    """Learn from all rare tokens of the ``encoded`` texts.
-
-    Returns a row (shard, node, class, token, count, embedding) for each word. An unseen word has no token, and an inner
-    node of a tree has no class either.
-    """
+    """The vocabulary's classes with the ``embeddings`` of their trees' seats, learned from all the ``encoded`` texts."""
 
     def train(number: int, shard: Shard, sightings: Sightings) -> Iterator[Columns]:
-        random, counts = np.random.default_rng(number), shard.words["count"].to_numpy()
+        random = np.random.default_rng(number)
         shard.network.outputs.squares[:] = CAUTION
         for seen, words in sightings:
             # The unseen word learns from as large a share of each word's sightings as the discount gives it.
-            given_up = DISCOUNT / counts[words]
+            given_up = DISCOUNT / shard.counts[words]
             lent = seen[random.random(len(words)) < given_up]
             words, weights = np.append(words, shard.unseen(lent["class"])), np.append(1 - given_up, np.ones(len(lent)))
             shard.network.train_outputs(np.vstack([seen["context"], lent["context"]]).T, words, weights, random)
-        embeddings, nodes = shard.network.outputs.values[shard.seats], np.arange(len(shard.seats))
-        words = shard.words.select(["class", "token", "count"]).take(pa.array(nodes, mask=nodes >= len(shard.words)))
-        by_node = lists(np.arange(0, embeddings.size + 1, embeddings.shape[1]), embeddings.ravel())
-        yield np.full(len(nodes), number), nodes, *(column.combine_chunks() for column in words.columns), by_node
+        families = shard.network.outputs.values.reshape(len(shard.network.forest.parents), -1)
+        bounds = np.append(0, np.flatnonzero(shard.network.forest.parents < 0) + 1)
+        given = shard.classes.select(["shard", "class", "tokens", "counts"]).columns
+        yield *(column.combine_chunks() for column in given), cut_bytes(families, families.strides[0] * bounds)
 
-    schema = "shard int, node long, class int, token binary, count long, embedding array<float>"
-    return _in_shards(_untrained_words(vocabulary), encoded, vocabulary.symbols, predictor, train, schema)
+    schema = "shard int, class long, tokens array<binary>, counts array<long>, embeddings binary"
+    return _in_shards(vocabulary.classes, encoded, vocabulary.symbols, predictor, train, schema)
 
 
-def score_rare_words(encoded: DataFrame, nodes: DataFrame, symbols: Symbols, predictor: Predictor) -> DataFrame:
+def score_rare_words(encoded: DataFrame, classes: DataFrame, symbols: Symbols, predictor: Predictor) -> DataFrame:
     """Partial ``SCORE_SUMS`` by ``row`` of the ``encoded`` texts, for their rare tokens within their classes."""
 
     def score(_: int, shard: Shard, sightings: Sightings) -> Iterator[Columns]:
-        counts = shard.words["count"].to_numpy()
-        log_counts = np.log10(counts + 1)
+        log_counts = np.log10(shard.counts + 1)
         for seen, words in sightings:
             bounds = run_bounds(seen["row"])
-            terms = counts[words] > 0, log_counts[words], *shard.network.log_probabilities(seen["context"].T, words)
+            own = log_counts[words]
+            terms = own > 0, own, *shard.network.log_probabilities(seen["context"].T, words)
             yield seen["row"][bounds[:-1]], *(sums(values, bounds) for values in terms)
 
-    return _in_shards(nodes, encoded, symbols, predictor, score, f"row long, {SCORE_SUMS}")
-
-
-def _untrained_words(vocabulary: Vocabulary) -> DataFrame:
-    """Every rare and unseen word, with its class as ``node``."""
-    classes = pa.table({"shard": vocabulary.symbols.shards, "class": np.arange(vocabulary.symbols.n_classes)})
-    unseen = vocabulary.rare.sparkSession.createDataFrame(classes).withColumn("count", F.lit(0))
-    return union_all(vocabulary.rare, unseen).withColumn("node", F.col("class"))
+    return _in_shards(classes, encoded, symbols, predictor, score, f"row long, {SCORE_SUMS}")
 
 
 def _in_shards(
-    nodes: DataFrame,
+    classes: DataFrame,
     encoded: DataFrame,
     symbols: Symbols,
     predictor: Predictor,
@@ -135,17 +117,17 @@ def _in_shards(
 
         def unpack(parcels: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             seen = joined_bytes(parcels["records"])[0].view(record)
-            tokens = cut_bytes(joined_bytes(parcels["token"])[0], offsets(seen["length"]))
+            tokens = cut_bytes(joined_bytes(parcels["seen"])[0], offsets(seen["length"]))
             return seen, shard.find(tokens, seen["class"])
 
         return function(number, shard, map(unpack, gathered(chain.from_iterable(parts), _GATHERED_BYTES)))
 
-    both = union_all(nodes, _parcels(encoded, symbols)).withColumn("is_parcel", F.col("node").isNull())
-    return stream_groups(both, "shard", int(symbols.shards[-1]) + 1, ["is_parcel", "node", "token"], visit, schema)
+    both = union_all(classes, _parcels(encoded, symbols)).withColumn("is_parcel", F.col("class").isNull())
+    return stream_groups(both, "shard", int(symbols.shards[-1]) + 1, ["is_parcel", "class", "seen"], visit, schema)
 
 
 def _parcels(encoded: DataFrame, symbols: Symbols) -> DataFrame:
-    """The sightings of each slice of texts by ``shard``, as their packed ``records`` and their joined tokens."""
+    """The sightings of each slice of texts by ``shard``, as packed ``records`` and the joined tokens ``seen``."""
     shared, record = encoded.sparkSession.sparkContext.broadcast(symbols), _record(symbols)
 
     def pack(batch: pa.RecordBatch) -> Columns:
@@ -164,9 +146,10 @@ def _parcels(encoded: DataFrame, symbols: Symbols) -> DataFrame:
     return map_partitions(
         encoded.select("row", "symbols", "rare", "lengths"),
         lambda batches: map(pack, text_slices(batches, column="symbols")),
-        "shard int, records binary, token binary",
+        "shard int, records binary, seen binary",
     )
 
 
 def _record(symbols: Symbols) -> np.dtype:
-    return np.dtype([("row", "<i8"), ("context", symbols.kind, CONTEXT_TOKENS), ("class", symbols.kind), ("length", "u1")])
+    context = "context", symbols.kind, CONTEXT_TOKENS
+    return np.dtype([("row", "<i8"), context, ("class", symbols.kind), ("length", "u1")])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfwork.llm.tallies import most_frequent, summed_in_task
 from shelfwork.llm.tasks import Columns, map_partitions, map_texts, text_bytes, text_slices
 from shelfwork.llm.words import Words, byte_strings, cut_bytes, joined_bytes, mix, offsets, ranges, split_words
+from shelfwork.operators.ranking import union_all
 from shelfwork.operators.scratch import materialize
 
 CONTEXT_TOKENS = 3
@@ -106,12 +107,15 @@ class Symbols:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ``n_distinct`` among the ``n_tokens`` are frequent ``symbols``, or ``rare`` (shard, class, token, count)."""
+    """The ``n_distinct`` among the ``n_tokens`` are frequent ``symbols``, or lie in the table of ``classes``.
+
+    That has a row (shard, class, tokens, counts) for each. A class starts with its unseen word, a null token.
+    """
 
     n_tokens: int
     n_distinct: int
     symbols: Symbols
-    rare: DataFrame
+    classes: DataFrame
 
 
 def count_vocabulary(docs: DataFrame, n_frequent: int = FREQUENT_TOKENS) -> Vocabulary:
@@ -132,12 +136,10 @@ def count_vocabulary(docs: DataFrame, n_frequent: int = FREQUENT_TOKENS) -> Voca
     frequent = top["token"].combine_chunks().cast(pa.large_binary())
     symbols = _symbols(frequent, n_occurrences + LOAD_PER_TOKEN * (n_rare + 1))
 
-    classified = materialize(_classified(rare, symbols), replacing=counts)
-    by_class = classified.groupBy("class").agg(F.sum("count").alias("count")).toArrow()
-    symbol_counts = np.append(np.zeros(symbols.n_classes, np.int64), top["count"].to_numpy())
-    symbol_counts[by_class["class"].to_numpy()] = by_class["count"].to_numpy()
-    n_tokens, n_distinct = int(symbol_counts.sum()), len(top) + int(n_rare.sum())
-    return Vocabulary(n_tokens, n_distinct, replace(symbols, counts=symbol_counts), classified)
+    classes = materialize(_classes(rare, symbols), replacing=counts)
+    class_counts = classes.select("class", "count").toArrow().sort_by("class")["count"].to_numpy()
+    symbols = replace(symbols, counts=np.append(class_counts, top["count"].to_numpy()))
+    return Vocabulary(int(symbols.counts.sum()), len(top) + int(n_rare.sum()), symbols, classes.drop("count"))
 
 
 def encode_texts(texts: DataFrame, symbols: Symbols) -> DataFrame:
@@ -184,7 +186,7 @@ def _symbols(frequent: pa.Array, loads: np.ndarray) -> Symbols:
     return Symbols(frequent, offsets(n_classes), shards, np.zeros(len(shards) + len(frequent), np.int64))
 
 
-def _classified(counts: DataFrame, symbols: Symbols) -> DataFrame:
+def _classes(counts: DataFrame, symbols: Symbols) -> DataFrame:
     shared = counts.sparkSession.sparkContext.broadcast(symbols)
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -192,7 +194,14 @@ def _classified(counts: DataFrame, symbols: Symbols) -> DataFrame:
             classes = shared.value.of(batch["token"].cast(pa.large_binary()))
             yield shared.value.shards[classes], classes, *batch.columns
 
-    return map_partitions(counts, classify, "shard int, class int, token binary, count long")
+    seen = map_partitions(counts, classify, "shard int, class long, token binary, count long")
+    unseen = pa.table({"shard": symbols.shards, "class": np.arange(symbols.n_classes)})
+    return (
+        union_all(seen, counts.sparkSession.createDataFrame(unseen).withColumn("count", F.lit(0)))
+        .groupBy("class", "shard")
+        .agg(F.expr("sort_array(collect_list(struct(token, count))) AS words"), F.sum("count").alias("count"))
+        .selectExpr("shard", "class", "words.token AS tokens", "words.count AS counts", "count")
+    )
 
 
 def _spellings_and_hashes(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """Huffman trees that turn one choice among any number of words into a few choices among ``BRANCHING`` each."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from math import ceil
 
 import numpy as np
@@ -33,15 +34,28 @@ class Forest:
         return cls(*map(np.concatenate, (priors, parents, leaves)))
 
     def choices(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every seat on the way to each of ``words``, as the word's position and the seat. Those at roots come first."""
-        at_roots, further = [], []
-        positions, seats = np.arange(len(words)), self.leaves.take(words)
-        while not further or len(seats):
-            above = self.parents.take(seats // BRANCHING)
-            at_roots.append((positions.compress(above < 0), seats.compress(above < 0)))
-            further.append((positions.compress(above >= 0), seats.compress(above >= 0)))
-            positions, seats = further[-1][0], above.compress(above >= 0)
-        return tuple(map(np.concatenate, zip(*at_roots, *further)))
+        """Every seat on the way to each of ``words``, as the word's position and the seat.
+
+        The seats at the roots come first, in the order of the words.
+        """
+        at_roots = self.leaves.take(words)
+        positions, seats = [np.arange(len(words))], [at_roots]
+        below = np.flatnonzero(self.parents.take(at_roots // BRANCHING) >= 0)
+        while len(below):
+            positions.append(below)
+            seats.append(at_roots.take(below))
+            at_roots[below] = above = self.parents.take(seats[-1] // BRANCHING)
+            below = below.compress(self.parents.take(above // BRANCHING) >= 0)
+        return np.concatenate(positions), np.concatenate(seats)
+
+    def draw(self, families: np.ndarray, chances: np.ndarray) -> np.ndarray:
+        """The seats of ``families`` on which ``chances`` from 0 to 1 fall, if seats are as wide as their priors."""
+        return self._ends.searchsorted(families + np.minimum(chances, 1 - 1e-7), "right")
+
+    @cached_property
+    def _ends(self) -> np.ndarray:
+        ends = np.cumsum(self.priors, axis=1, dtype=np.float64)
+        return (ends / ends[:, -1:] + np.arange(len(ends))[:, None]).ravel()
 
 
 def _huffman(masses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
