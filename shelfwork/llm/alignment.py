@@ -118,8 +118,8 @@ def link_support(alignments: DataFrame, counts: DataFrame, n_frequent: int = FRE
             yield batch["others"], *totals, lists(np.searchsorted(rare, bounds), pairs[numbers[rare]])
 
     packed = alignments.select(F.struct(*others).alias("others"), *_PACKED)
-    scanned = map_partitions(packed, support, f"others {packed.dtypes[0][1]}, n_best long, total long, rare array<long>")
-    scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
+    schema = f"others {packed.dtypes[0][1]}, n_best long, total long, rare array<long>"
+    scanned = materialize(map_partitions(packed, support, schema).withColumn("row", F.monotonically_increasing_id()))
     of_rare = (
         scanned.select("row", F.explode("rare").alias("pair"))
         .join(counts, "pair")
@@ -135,7 +135,8 @@ def _aligned(texts: list[bytes], a: ByteLevelSpeller, b: PieceSpeller) -> Column
     """The columns of ``align_tokens`` after the id."""
     (a_ids, a_bounds, a_edges, a_back), (b_ids, b_bounds, b_edges, b_back) = _spelled(texts, a), _spelled(texts, b)
     if not texts == a_back == b_back:
-        return _aligned([text if text == one == other else b"" for text, one, other in zip(texts, a_back, b_back)], a, b)
+        faithful = [text if text == one == other else b"" for text, one, other in zip(texts, a_back, b_back)]
+        return _aligned(faithful, a, b)
     steps = merge_in_lockstep(a_edges, b_edges, a_bounds)
     cuts = np.flatnonzero(steps == CUT)
     a_ends, b_ends = linked_tokens(steps, NEXT_A)[cuts] + 1, linked_tokens(steps, NEXT_B)[cuts] + 1

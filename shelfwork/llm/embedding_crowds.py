@@ -27,7 +27,7 @@ _ROUNDING = 1e-9
 
 
 def links_in_crowds(nodes: DataFrame, threshold: float, side: int) -> DataFrame:
-    """For written ``nodes``, rows that connect all linked ones as ``(src, dst)`` and add up to each src's ``n_links``."""
+    """Rows that connect all linked ``nodes`` as ``(src, dst)``, and add up to each src's ``n_links``."""
     placed = nodes.select("node", "label", "cells")
     cliques = materialize(_cliques(nodes, visits(placed).where("is_home"), threshold, side))
     members = cliques.selectExpr("src AS node", "dst AS clique")

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from shelfwork.llm.log_bilinear import LogBilinear, Predictor
 from shelfwork.llm.rare_words import DISCOUNT, SCORE_SUMS, score_rare_words, train_rare_words
 from shelfwork.llm.tasks import Columns, map_partitions, stream_groups, text_bytes, text_slices
-from shelfwork.llm.vocabulary import CONTEXT_TOKENS, FREQUENT_TOKENS, Symbols, Vocabulary, count_vocabulary, encode_texts
+from shelfwork.llm.vocabulary import (
+    CONTEXT_TOKENS,
+    FREQUENT_TOKENS,
+    Symbols,
+    Vocabulary,
+    count_vocabulary,
+    encode_texts,
+)
 from shelfwork.llm.word_trees import Forest
 from shelfwork.llm.words import sums
 from shelfwork.operators.ranking import union_all

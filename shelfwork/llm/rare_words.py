@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.llm.log_bilinear import LogBilinear, Predictor
-from shelfwork.llm.tasks import Columns, gathered, lists, map_partitions, runs, stream_groups, text_slices
+from shelfwork.llm.tasks import Columns, gathered, map_partitions, runs, stream_groups, text_slices
 from shelfwork.llm.vocabulary import CONTEXT_TOKENS, Symbols, Vocabulary
 from shelfwork.llm.word_trees import Forest
 from shelfwork.llm.words import cut_bytes, joined_bytes, offsets, run_bounds, sums
@@ -66,7 +66,7 @@ class Shard:
 
 
 def train_rare_words(encoded: DataFrame, vocabulary: Vocabulary, predictor: Predictor) -> DataFrame:
-    """The vocabulary's classes with the ``embeddings`` of their trees' seats, learned from all the ``encoded`` texts."""
+    """The vocabulary's classes with the ``embeddings`` of their trees' seats, learned from the ``encoded`` texts."""
 
     def train(number: int, shard: Shard, sightings: Sightings) -> Iterator[Columns]:
         random = np.random.default_rng(number)

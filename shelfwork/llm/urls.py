@@ -35,8 +35,8 @@ def judge_urls(
 
     One of ``rules`` (host, path, verdict) fits its host and all subdomains if the URL's path starts with its own.
     The longest wins; on a tie the longer host does, and then "block". Where none fits, the verdict is "block" if the
-    ``canonical_url`` is that of one of ``blocked_urls`` (url), and otherwise ``default``. ``block_respellings`` adds the
-    pages that a rule blocks to that list, so that none slips past with a port or a user name.
+    ``canonical_url`` is that of one of ``blocked_urls`` (url), and otherwise ``default``. ``block_respellings`` adds
+    the pages that a rule blocks to that list, so that none slips past with a port or a user name.
 
     Every row gets its own result, also if it is repeated or its id is null. A URL that is null or has no "://" has
     an empty host and path and fits nothing. A rule without host or verdict is ignored, and one without path fits

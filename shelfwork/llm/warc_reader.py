@@ -14,7 +14,8 @@ from shelfwork.operators.joins import spread_join
 from shelfwork.operators.scratch import materialize
 
 _RECORD = (
-    "archive string, headers map<string, string>, payload binary, payload_bytes long, payload_digest string, fault string"
+    "archive string, headers map<string, string>, "
+    "payload binary, payload_bytes long, payload_digest string, fault string"
 )
 
 # What a row is taken to hold besides its block.

@@ -10,10 +10,11 @@ from hypothesis import strategies as st
 from shelfwork.llm import components, tallies
 from shelfwork.llm.bloom import BlockedBloomFilter
 from shelfwork.llm.components import label_components
-from shelfwork.llm.tasks import text_slices
+from shelfwork.llm.tasks import gathered, stream_groups, text_slices
 from shelfwork.llm.words import joined_bytes, split_words
 from tests.llm.corpus import spaced_words
 from tests.support import frame, partition_sizes, rows_of
+from tests.support import settings as spark_settings
 
 
 @settings(deadline=None, database=None)
@@ -46,6 +47,17 @@ def test_counts_that_overflow_a_task_are_handed_on_in_full(monkeypatch):
     assert totals == Counter(values.ravel().tolist())
 
 
+def test_more_groups_than_tasks_are_each_streamed_whole_and_in_order(spark):
+    def describe(number, batches):
+        ids = [batch["id"].to_pylist() for batch in gathered(batches, 200)]
+        yield [number], [sum(ids, [])], [len(ids) > 1]
+
+    rows = spark.range(3_000).selectExpr("int(id % 30) AS group", "-id AS id")
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = rows_of(stream_groups(rows, "group", 31, ["id"], describe, "group int, ids array<long>, cut boolean"))
+    assert found == [(number, sorted(range(-number, -3_000, -30)), True) for number in range(30)]
+
+
 def test_a_bloom_filter_passes_all_its_keys_and_few_others(spark):
     passed = rows_of(BlockedBloomFilter.of(spark.range(5_000), "id").screen(spark.range(105_000), "id"))
     assert passed[:5_000] == [(number,) for number in range(5_000)]

@@ -53,8 +53,9 @@ def plain_version(docs, earlier_shards, earlier_spread, n_shards):
             loads[shards[slot]] -= sizes[slot]
             loads[lightest] += sizes[slot]
             shards[slot] = lightest
-        held = [[text for text in heavy - spread if shards[hashed(text) % len(shards)] == one] for one in range(n_shards)]
-        culprits = {max(own, key=weights.get) for own, load in zip(held, loads) if own and load > (1 + TOLERANCE) * mean}
+        overfull = [shard for shard, load in enumerate(loads) if load > (1 + TOLERANCE) * mean]
+        held = [[text for text in heavy - spread if shards[hashed(text) % len(shards)] == one] for one in overfull]
+        culprits = {max(own, key=weights.get) for own in held if own}
         if not culprits:
             return shards, spread
         spread |= culprits
@@ -73,7 +74,7 @@ def test_a_text_that_outweighs_a_shard_is_spread(cluster_like, tmp_path):
 def test_a_hot_text_that_comes_and_goes_is_spread_alone_and_only_meanwhile(spark, tmp_path):
     hot, maps = "copy " * 25, str(tmp_path / "maps")
     neighbour = next(text for number in range(10**6) if (hashed(text := str(number)) - hashed(hot)) % N_SLOTS == 0)
-    calm = DOCS + [(5_000 + number, text) for number, text in enumerate([neighbour] * 9 + ["warm " * 20] * 99 + [hot] * 2)]
+    calm = [*DOCS, *enumerate([neighbour] * 9 + ["warm " * 20] * 99 + [hot] * 2, 5_000)]
     rush = calm + [(10_000 + number, hot) for number in range(3_000)]
 
     shards, spread, manifests = [slot % 8 for slot in range(N_SLOTS)], set(), []
