@@ -50,7 +50,7 @@ def export_dump(spark: SparkSession, catalog_folder: str, output_folder: str) ->
 
 
 def record_lines(spark: SparkSession, dump_path: str) -> DataFrame:
-    """The stripped ``line`` and the ``line_no`` in its record of every non-blank line, by the record's ``product_id``."""
+    """Each non-blank ``line`` of a dump, stripped, with its record's id as ``product_id`` and its ``line_no`` there."""
     lines = read_dump(spark, dump_path).withColumn("line", strip("line")).where("line != ''")
     numbered = running_counts(lines, ["file_name"], place=EVERY_ROW, record_no="line LIKE 'Id:%'")
     heads = numbered.where("line LIKE 'Id:%'").select(

@@ -76,7 +76,8 @@ def test_a_running_stream_sees_a_product_that_is_stored_after_its_start(spark, c
     inbox.mkdir(parents=True)
     monkeypatch.setattr(StreamingQuery, "awaitTermination", feed_two_batches)
     assert main(["stream", "review-intake", str(inbox.parent), catalog, live, "--every", "1 second"]) == 0
-    assert [rows_of(Store.open(spark, live)[name], "event_id") for name in ("quarantine", "accepted")] == [[(1,)], [(2,)]]
+    routed = Store.open(spark, live)
+    assert rows_of(routed["quarantine"], "event_id") == [(1,)] and rows_of(routed["accepted"], "event_id") == [(2,)]
 
 
 def test_unload_says_what_it_left_out(spark, tmp_path, capsys):

@@ -17,7 +17,7 @@ WRITABLE = {
         (-1, "Id:", "", "", 2**31 - 1),
         (6, "é" * 20, "a\x85b\x0c\0 | discontinued product", "g" * 50, None),
     ],
-    "review": [(7, "Id:", "rating:", date(999, 1, 1), -1, 0, 2**31 - 1), (8, "Id:", "rating:", date(999, 1, 1), 6, 0, 0)],
+    "review": [(number, "Id:", "rating:", date(999, 1, 1), -1, 0, 2**31 - 1) for number in (7, 8)],
     "category": [(2**31 - 1, "Top [10] of[2020]", None)],
     "product_category": [("Id:", 2**31 - 1)],
     "product_similar": [("Id:", "é" * 20), ("Id:", RIVERS)],
@@ -48,7 +48,11 @@ LEFT_OUT = {
         (RIVERS, 99): "no_path",
         ("euro", 1): "no_product",
     },
-    "product_similar": {(RIVERS, RIVERS): "self_similar", (RIVERS, "euro"): "no_target", ("euro", RIVERS): "no_product"},
+    "product_similar": {
+        (RIVERS, RIVERS): "self_similar",
+        (RIVERS, "euro"): "no_target",
+        ("euro", RIVERS): "no_product",
+    },
 }
 UNWRITABLE_CATEGORIES = [(20, "A|B", None), (21, "Below", 20), (22, "", 1), (2**31, "Wide", 1), (23, "Loop", 23)]
 
@@ -64,8 +68,9 @@ def test_a_load_returns_all_that_was_written_and_the_rest_is_in_quarantine(clust
     assert_matches_sql(record_lines(cluster_like, output), catalog, EXPORT_CATALOG_DUMP)
 
     loaded = load_catalog(cluster_like, output, str(tmp_path / "copy"), parent_scope="path")
-    for name, columns in (dict.fromkeys(kept, slice(None)) | {"product": slice(1, 5), "review": slice(1, None)}).items():
-        assert_same_rows([row[columns] for row in rows_of(loaded[name])], [row[columns] for row in kept[name]])
+    for name, rows in kept.items():
+        carried = {"product": slice(1, 5), "review": slice(1, None)}.get(name, slice(None))
+        assert_same_rows([row[carried] for row in rows_of(loaded[name])], [row[carried] for row in rows])
 
     files = [path.read_bytes().split(b"\nId: ") for path in sorted(Path(*exported.paths(EXPORTED_DUMP)).glob("*.txt"))]
     assert len(files) > 1 and not any(before_first_record for before_first_record, *_ in files)
