@@ -70,7 +70,7 @@ def winnow(grams: np.ndarray, window_starts: np.ndarray, grams_per_window: int)
 
 def _judged(docs: DataFrame, benchmark: DataFrame, window: int, gram: int, percent: float) -> DataFrame:
     items = materialize(_item_fingerprints(benchmark, window, gram).distinct())
-    scanned = materialize(_document_fingerprints(docs, items, gram))
+    scanned = _document_fingerprints(docs, items, gram)
     probes = scanned.select("key", F.inline("fingerprints"))
     seeds = items.selectExpr("fingerprint", "window", "item_id", "before AS item_before", "after AS item_after")
     hits = spread_join(probes, seeds, ["fingerprint", "window"], by=["key", "position"]).select(
@@ -123,7 +123,10 @@ def _document_fingerprints(docs: DataFrame, items: DataFrame, gram: int) -> Data
         return batch["key"], words.counts, lists(offsets(np.bincount(owners, minlength=len(batch))), by_owner)
 
     texts = docs.select(row_key(), text_bytes())
-    return map_texts(texts, fingerprint, f"key {texts.dtypes[0][1]}, n_words long, fingerprints array<{_FINGERPRINT}>")
+    schema = f"key {texts.dtypes[0][1]}, n_words long, fingerprints array<{_FINGERPRINT}>"
+    scanned = materialize(map_texts(texts, fingerprint, schema))
+    screen.destroy()
+    return scanned
 
 
 def _fingerprints(
