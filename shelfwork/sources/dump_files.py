@@ -42,10 +42,11 @@ def list_dump_files(spark: SparkSession, path: str) -> dict[str, str]:
     unless it is a writer's marker, so that no load goes through without it. The output folder of an export stands for
     its latest dump.
     """
-    if EXPORTED_DUMP in (store := Store.open(spark, path)).tables:
-        (path,) = store.paths(EXPORTED_DUMP)
+    addresses = filesystem.list_files(spark.sparkContext, path)
+    if not addresses and EXPORTED_DUMP in (store := Store.open(spark, path)).tables:
+        return list_dump_files(spark, *store.paths(EXPORTED_DUMP))
     files: dict[str, str] = {}
-    for address in filesystem.list_files(spark.sparkContext, path):
+    for address in addresses:
         name = re.sub(_COMPRESSION_SUFFIX, "", address.rpartition("/")[2])
         if _MARKER.fullmatch(name):
             continue
