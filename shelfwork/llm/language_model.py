@@ -21,14 +21,7 @@ from pyspark.sql import functions as F
 from shelfwork.llm.log_bilinear import LogBilinear, Predictor
 from shelfwork.llm.rare_words import DISCOUNT, SCORE_SUMS, score_rare_words, train_rare_words
 from shelfwork.llm.tasks import Columns, map_partitions, stream_groups, text_bytes, text_slices
-from shelfwork.llm.vocabulary import (
-    CONTEXT_TOKENS,
-    FREQUENT_TOKENS,
-    Symbols,
-    Vocabulary,
-    count_vocabulary,
-    encode_texts,
-)
+from shelfwork.llm.vocabulary import CONTEXT_TOKENS, Symbols, Vocabulary, count_vocabulary, encode_texts
 from shelfwork.llm.word_trees import Forest
 from shelfwork.llm.words import sums
 from shelfwork.operators.ranking import union_all
@@ -43,8 +36,6 @@ FIRST_ROUND_TOKENS, ROUND_GROWTH = 1 << 16, 8
 # A round has a group for every so many tokens, and at least so many groups.
 GROUP_TOKENS, MIN_GROUPS = 1 << 22, 4
 
-_SLICE_BYTES = 1 << 18
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -55,9 +46,7 @@ class LanguageModel:
     rare_words: DataFrame
 
 
-def train_language_model(
-    docs: DataFrame, n_frequent: int = FREQUENT_TOKENS, dimensions: int = DIMENSIONS
-) -> LanguageModel:
+def train_language_model(docs: DataFrame, n_frequent: int | None = None, dimensions: int = DIMENSIONS) -> LanguageModel:
     """Count all tokens of ``docs`` (doc_id, text) exactly, and train on every one of them once.
 
     A null or blank text is the end token alone, a repeated row counts each time, and a null id is like any other.
@@ -83,7 +72,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def train_and_score(
-    docs: DataFrame, is_training: Column, n_frequent: int = FREQUENT_TOKENS, dimensions: int = DIMENSIONS
+    docs: DataFrame, is_training: Column, n_frequent: int | None = None, dimensions: int = DIMENSIONS
 ) -> tuple[LanguageModel, DataFrame]:
     """Train on the ``docs`` that meet a condition and score them all, with one pass less over their texts."""
     with freeing_shuffles(docs.sparkSession):
@@ -119,7 +108,7 @@ def _one_round(encoded: DataFrame, number: int, n_groups: int, symbols: Symbols,
 
     def train(group: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         symbols, network, random = shared.value[0], shared.value[1].copy(), np.random.default_rng([number, group])
-        for batch in text_slices(batches, _SLICE_BYTES, "symbols"):
+        for batch in text_slices(batches, column="symbols"):
             contexts, found, _ = symbols.read(batch)
             network.train(contexts, found, random)
         for place, table in enumerate(network.tables):
@@ -148,7 +137,7 @@ def _scored(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         symbols, network = shared.value
         log_counts = np.log10(symbols.counts + 1) * (np.arange(symbols.start) >= symbols.n_classes)
-        for batch in text_slices(batches, _SLICE_BYTES, "symbols"):
+        for batch in text_slices(batches, column="symbols"):
             contexts, found, bounds = symbols.read(batch)
             terms = found >= symbols.n_classes, log_counts[found], *network.log_probabilities(contexts, found)
             yield batch["row"], batch["doc_id"], np.diff(bounds), *(sums(values, bounds) for values in terms)

@@ -50,8 +50,7 @@ class Embeddings:
             np.add.at(column, numbers, values)
         squares = self.squares[distinct] + np.einsum("rd,rd->r", totals, totals) / totals.shape[1]
         moved = self.values.take(distinct, axis=0) + (LEARNING_RATE / np.sqrt(squares))[:, None] * totals
-        whole_row = np.dtype((np.void, moved.strides[0]))
-        self.values.view(whole_row).put(distinct, moved.view(whole_row))
+        _put_rows(self.values, distinct, moved)
         self.squares[distinct] = squares
         self.n_seen[distinct] += np.bincount(numbers)
 
@@ -89,6 +88,25 @@ class Predictor:
         self.weights.ascend(np.arange(len(contexts)), by_weight)
 
 
+class Contrast:
+    """The gradients of the weighted log-likelihood of telling each bundle's ``true`` outputs from ``false`` ones."""
+
+    def __init__(self, predictions: np.ndarray, true: np.ndarray, false: np.ndarray, weights: np.ndarray):
+        self.predictions, self._true, self._false = predictions, true, false
+        # The noise comes from the priors, which therefore cancel out of the odds.
+        handicap, weights = log(false.shape[1]), weights.astype(np.float32)
+        self._pull = (sigmoid(handicap - np.einsum("bcd,bcd->bc", predictions, true)) * weights)[:, :, None]
+        self._push = sigmoid(false @ predictions.transpose(0, 2, 1) - handicap)
+        self._push *= -weights[:, None]
+
+    def by_output(self) -> np.ndarray:
+        """Those of the true outputs, followed by those of the false ones."""
+        return np.append(self._pull * self.predictions, self._push @ self.predictions)
+
+    def by_prediction(self) -> np.ndarray:
+        return self._pull * self._true + self._push.transpose(0, 2, 1) @ self._false
+
+
 @dataclass(frozen=True)
 class LogBilinear:
     """A ``predictor`` with the ``outputs`` of a ``forest``. Several forests can share one predictor."""
@@ -119,10 +137,12 @@ class LogBilinear:
         The outputs learn from all choices, and the predictor from each word's first.
         """
         positions, seats = self.forest.choices(words)
+        predictions = np.zeros((len(words) + 1, self.outputs.values.shape[1]), np.float32)
         for chosen, bundled in _steps(positions[: len(words)], seats[: len(words)], random):
             before = contexts.take(chosen, axis=1).astype(np.intp)
-            self.predictor.ascend(before, self._step(self.predictor.predict(before), bundled, chosen >= 0, random))
-        predictions = self.predictor.predict(contexts)
+            contrast = self._step(self.predictor.predict(before), bundled, chosen >= 0, random)
+            self.predictor.ascend(before, contrast.by_prediction())
+            _put_rows(predictions, chosen, contrast.predictions)
         for chosen, bundled in _steps(positions[len(words) :], seats[len(words) :], random):
             self._step(predictions.take(chosen, axis=0), bundled, chosen >= 0, random)
 
@@ -134,20 +154,6 @@ class LogBilinear:
         for chosen, bundled in _steps(*self.forest.choices(words), random):
             self._step(predictions.take(chosen, axis=0), bundled, weights.take(chosen), random)
 
-    def gradients(
-        self, predictions: np.ndarray, seats: np.ndarray, noise: np.ndarray, weights: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Of the weighted log-likelihood of telling each bundle's ``seats`` from its ``noise``.
-
-        Returns those of the outputs, for the seats followed by the noise, and those of the predictions.
-        """
-        true, false = self.outputs.values.take(seats, axis=0), self.outputs.values.take(noise, axis=0)
-        # The noise comes from the priors, which therefore cancel out of the odds.
-        handicap = log(noise.shape[1])
-        pull = (sigmoid(handicap - np.einsum("bcd,bcd->bc", predictions, true)) * weights)[:, :, None]
-        push = -sigmoid(false @ predictions.transpose(0, 2, 1) - handicap) * weights[:, None]
-        return np.hstack([pull * predictions, push @ predictions]), pull * true + push.transpose(0, 2, 1) @ false
-
     def log_probabilities(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The log10 probability of each word in its context, normalised over its tree, and that under the priors."""
         positions, seats = self.forest.choices(words)
@@ -167,14 +173,15 @@ class LogBilinear:
 
     def _step(
         self, predictions: np.ndarray, seats: np.ndarray, weights: np.ndarray, random: np.random.Generator
-    ) -> np.ndarray:
-        """Draw noise from each bundle's family and move the outputs. Returns the gradients of the predictions."""
+    ) -> Contrast:
+        """Draw noise from each bundle's family and move the outputs."""
         # One draw from each equal stretch of the priors is as fair as independent draws, and far steadier.
         chances = (random.random((len(seats), NOISE_SAMPLES)) + np.arange(NOISE_SAMPLES)) / NOISE_SAMPLES
         noise = self.forest.draw(seats[:, :1] // BRANCHING, chances)
-        by_output, by_prediction = self.gradients(predictions, seats, noise, weights)
-        self.outputs.ascend(np.hstack([seats, noise]), by_output)
-        return by_prediction
+        true, false = self.outputs.values.take(seats, axis=0), self.outputs.values.take(noise, axis=0)
+        contrast = Contrast(predictions, true, false, weights)
+        self.outputs.ascend(np.append(seats, noise), contrast.by_output())
+        return contrast
 
 
 def _steps(
@@ -196,6 +203,12 @@ def _steps(
         yield np.where(places > lasts[step], -1, positions.take(chosen)), seats.take(chosen)
 
 
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values``, which is several times faster if a row is one item."""
+    whole_row = np.dtype((np.void, table.strides[0]))
+    table.view(whole_row).put(rows, values.view(whole_row))
+
+
 def _numbered(rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``rows``, and the number of each row among them, without sorting."""
     numbers, places = np.empty(n_rows, np.intp), np.arange(len(rows))

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from shelfwork.llm.log_bilinear import LogBilinear, Predictor
 from shelfwork.llm.tasks import Columns, gathered, map_partitions, runs, stream_groups, text_slices
-from shelfwork.llm.vocabulary import CONTEXT_TOKENS, Symbols, Vocabulary
+from shelfwork.llm.vocabulary import CLASSES, CONTEXT_TOKENS, MAX_GROWTH, MIN_SHARDS, SHARD_LOAD, Symbols, Vocabulary
 from shelfwork.llm.word_trees import Forest
-from shelfwork.llm.words import cut_bytes, joined_bytes, offsets, run_bounds, sums
+from shelfwork.llm.words import cut_bytes, joined_bytes, mix, offsets, run_bounds, sums
 from shelfwork.operators.ranking import union_all
 
 # Before any training, every rare word gives up this much of its count to the unseen word of its class.
@@ -82,12 +82,15 @@ def train_rare_words(encoded: DataFrame, vocabulary: Vocabulary, predictor: Pred
         given = shard.classes.select(["shard", "class", "tokens", "counts"]).columns
         yield *(column.combine_chunks() for column in given), cut_bytes(families, families.strides[0] * bounds)
 
-    schema = "shard int, class long, tokens array<binary>, counts array<long>, embeddings binary"
-    return _in_shards(vocabulary.classes, encoded, vocabulary.symbols, predictor, train, schema)
+    one_each, schema = np.ones(vocabulary.symbols.n_shards, np.int64), f"{CLASSES}, embeddings binary"
+    return _in_shards(vocabulary.classes, one_each, encoded, vocabulary.symbols, predictor, train, schema)
 
 
 def score_rare_words(encoded: DataFrame, classes: DataFrame, symbols: Symbols, predictor: Predictor) -> DataFrame:
-    """Partial ``SCORE_SUMS`` by ``row`` of the ``encoded`` texts, for their rare tokens within their classes."""
+    """Partial ``SCORE_SUMS`` by ``row`` of the ``encoded`` texts, for their rare tokens within their classes.
+
+    A word that was rare in training may be very common here, so a shard is copied as often as its sightings need.
+    """
 
     def score(_: int, shard: Shard, sightings: Sightings) -> Iterator[Columns]:
         log_counts = np.log10(shard.counts + 1)
@@ -97,18 +100,37 @@ def score_rare_words(encoded: DataFrame, classes: DataFrame, symbols: Symbols, p
             terms = own > 0, own, *shard.network.log_probabilities(seen["context"].T, words)
             yield seen["row"][bounds[:-1]], *(sums(values, bounds) for values in terms)
 
-    return _in_shards(classes, encoded, symbols, predictor, score, f"row long, {SCORE_SUMS}")
+    loads = _count_sightings(encoded, symbols)
+    load_per_copy = np.clip(SHARD_LOAD, loads.sum() / MAX_GROWTH, 2 * loads.sum() / MIN_SHARDS + 1)
+    n_copies = 1 + (loads // load_per_copy).astype(np.int64)
+    return _in_shards(classes, n_copies, encoded, symbols, predictor, score, f"row long, {SCORE_SUMS}")
+
+
+def _count_sightings(encoded: DataFrame, symbols: Symbols) -> np.ndarray:
+    shards, kind = symbols.shards, symbols.kind
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        by_class = np.zeros(len(shards))
+        for batch in batches:
+            by_class += np.bincount(joined_bytes(batch["symbols"])[0].view(kind), minlength=len(shards))[: len(shards)]
+        by_shard = np.bincount(shards, by_class)
+        yield np.flatnonzero(by_shard), by_shard[by_shard > 0]
+
+    partial = map_partitions(encoded.select("symbols"), count, "shard int, count double")
+    totals = partial.groupBy("shard").agg(F.sum("count").alias("count")).toArrow()
+    return np.bincount(totals["shard"].to_numpy(), totals["count"].to_numpy(), symbols.n_shards)
 
 
 def _in_shards(
     classes: DataFrame,
+    n_copies: np.ndarray,
     encoded: DataFrame,
     symbols: Symbols,
     predictor: Predictor,
     function: Callable[[int, Shard, Sightings], Iterable[Columns]],
     schema: str,
 ) -> DataFrame:
-    """Give ``function`` each shard, and stream its sightings past it as their records and word numbers."""
+    """Give ``function`` each copy of each shard, and stream sightings past it as their records and word numbers."""
     shared, record = encoded.sparkSession.sparkContext.broadcast(predictor), _record(symbols)
 
     def visit(number: int, batches: Iterator[pa.RecordBatch]) -> Iterable[Columns]:
@@ -122,31 +144,36 @@ def _in_shards(
 
         return function(number, shard, map(unpack, gathered(chain.from_iterable(parts), _GATHERED_BYTES)))
 
-    both = union_all(classes, _parcels(encoded, symbols)).withColumn("is_parcel", F.col("class").isNull())
-    return stream_groups(both, "shard", int(symbols.shards[-1]) + 1, ["is_parcel", "class", "seen"], visit, schema)
+    copies = pa.table({"shard": np.repeat(np.arange(len(n_copies)), n_copies), "copy": np.arange(n_copies.sum())})
+    copied = classes.join(F.broadcast(encoded.sparkSession.createDataFrame(copies, "shard int, copy int")), "shard")
+    both = union_all(copied, _parcels(encoded, symbols, n_copies)).withColumn("is_parcel", F.col("class").isNull())
+    return stream_groups(both, "copy", len(copies), ["is_parcel", "class", "seen"], visit, schema)
 
 
-def _parcels(encoded: DataFrame, symbols: Symbols) -> DataFrame:
-    """The sightings of each slice of texts by ``shard``, as packed ``records`` and the joined tokens ``seen``."""
-    shared, record = encoded.sparkSession.sparkContext.broadcast(symbols), _record(symbols)
+def _parcels(encoded: DataFrame, symbols: Symbols, n_copies: np.ndarray) -> DataFrame:
+    """Each slice of texts' sightings by ``copy`` of a shard, as packed ``records`` and the joined tokens ``seen``."""
+    shared = encoded.sparkSession.sparkContext.broadcast((symbols, n_copies, offsets(n_copies)))
 
     def pack(batch: pa.RecordBatch) -> Columns:
-        contexts, found, _ = shared.value.read(batch)
-        places, (lengths, bounds) = np.flatnonzero(found < shared.value.n_classes), joined_bytes(batch["lengths"])
-        seen = np.empty(len(places), record)
+        symbols, n_copies, first_copies = shared.value
+        contexts, found, _ = symbols.read(batch)
+        places, (lengths, bounds) = np.flatnonzero(found < symbols.n_classes), joined_bytes(batch["lengths"])
+        seen = np.empty(len(places), _record(symbols))
         seen["row"], seen["length"] = np.repeat(batch["row"].to_numpy(), np.diff(bounds)), lengths
         seen["context"], seen["class"] = contexts.take(places, axis=1).T, found[places]
-        shards = shared.value.shards.take(found[places])
-        order = np.argsort(shards.astype(np.min_scalar_type(shared.value.shards[-1])), kind="stable")
-        bounds = run_bounds(shards[order])
+
+        shards, salts = symbols.shards.take(found[places]), mix(batch["row"].to_numpy().view(np.uint64)).view(np.int64)
+        copies = first_copies.take(shards) + np.repeat(salts, np.diff(bounds)) % n_copies.take(shards)
+        order = np.argsort(copies.astype(np.min_scalar_type(first_copies[-1])), kind="stable")
+        bounds = run_bounds(copies[order])
         tokens, edges = joined_bytes(cut_bytes(joined_bytes(batch["rare"])[0], offsets(lengths)).take(order))
-        records = cut_bytes(seen.take(order).view(np.uint8), record.itemsize * bounds)
-        return shards[order[bounds[:-1]]], records, cut_bytes(tokens, edges[bounds])
+        records = cut_bytes(seen.take(order).view(np.uint8), seen.itemsize * bounds)
+        return copies[order[bounds[:-1]]], records, cut_bytes(tokens, edges[bounds])
 
     return map_partitions(
         encoded.select("row", "symbols", "rare", "lengths"),
         lambda batches: map(pack, text_slices(batches, column="symbols")),
-        "shard int, records binary, seen binary",
+        "copy int, records binary, seen binary",
     )
 
 

@@ -1,14 +1,14 @@
 """Counting a corpus's tokens, and turning its texts into the symbols that a language model works on.
 
 A *symbol* is a frequent token or a class of rare ones. Rare tokens fall into classes by their spelling, and heavy
-spellings are split by hash, so that the number of classes grows with the root of the corpus. Neighbouring classes form
-a *shard*, which is as much as one task works on at a time.
+spellings are split by hash. Both kinds of symbols grow with the root of the corpus. Neighbouring classes form a
+*shard*, which is as much as one task works on at a time.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from hashlib import sha256
-from math import ceil, sqrt
+from math import ceil, isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -16,51 +16,60 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.llm.tallies import most_frequent, summed_in_task
-from shelfwork.llm.tasks import Columns, map_partitions, map_texts, text_bytes, text_slices
-from shelfwork.llm.words import Words, byte_strings, cut_bytes, joined_bytes, mix, offsets, ranges, split_words
+from shelfwork.llm.tallies import most_frequent
+from shelfwork.llm.tasks import (
+    Columns,
+    gathered,
+    lists,
+    map_partitions,
+    map_texts,
+    stream_groups,
+    text_bytes,
+    text_slices,
+)
+from shelfwork.llm.words import (
+    Words,
+    byte_strings,
+    cut_bytes,
+    joined_bytes,
+    mix,
+    offsets,
+    ranges,
+    run_bounds,
+    split_words,
+)
 from shelfwork.operators.ranking import union_all
 from shelfwork.operators.scratch import materialize
 
 CONTEXT_TOKENS = 3
 
-# At most so many tokens are symbols of their own, and only those that occur so often.
-FREQUENT_TOKENS, LEAST_FREQUENT_COUNT = 1 << 15, 4
+# Even a small corpus has room for so many frequent tokens, which must occur so often, and has so many spellings.
+FREQUENT_TOKENS, LEAST_FREQUENT_COUNT, SPELLINGS = 1 << 15, 4, 2048
 
-# Splitting adds at most so many classes to the spellings. That bounds the part of a model that every task is given.
-SPELLINGS, MAX_SPLITS = 2048, 1 << 18
+# A larger one adds at most so many frequent tokens and as many classes, so that a task is given under 100 MB.
+MAX_GROWTH = 1 << 18
 
 # A shard takes about this load, where a rare token weighs its count plus so much, unless that leaves too few shards.
 SHARD_LOAD, LOAD_PER_TOKEN, MIN_SHARDS = 1 << 21, 16, 8
 
-# No word is empty, so this can stand for the end of a text.
-END = b""
-
 # A longer token is known by its digest, after a space that no word has.
 TOKEN_BYTES = 64
 
-_SLICE_BYTES = 2 << 20
+# A class's rare tokens come after its unseen word, which is null and has a count of 0.
+CLASSES = "shard int, class long, tokens array<binary>, counts array<long>"
 
+_SLICE_BYTES, _COUNTED_BYTES = 3 << 20, 48 << 20
 
-@dataclass(frozen=True)
-class Tokens:
-    """Token ``j`` of a batch is ``distinct[numbers[j]]``, and the texts lie between consecutive ``bounds``."""
-
-    distinct: pa.Array
-    numbers: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Tokens":
-        """The words between ASCII white space, with A to Z folded, and one ``END`` after each text."""
-        words = split_words(texts)
-        encoded = words.strings().dictionary_encode()
-        distinct = pa.concat_arrays([encoded.dictionary, pa.array([END], pa.large_binary())])
-        is_long = pc.greater(pc.binary_length(distinct), TOKEN_BYTES)
-        if digests := [b" " + sha256(word).digest() for word in byte_strings(distinct.filter(is_long))]:
-            distinct = pc.replace_with_mask(distinct, is_long, pa.array(digests, distinct.type))
-        numbers = np.insert(encoded.indices.to_numpy(), words.bounds[1:], len(distinct) - 1)
-        return cls(distinct, numbers, offsets(words.counts + 1))
+
+def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words between ASCII white space, with A to Z folded, and the text bounds. An empty token ends each text."""
+    words = split_words(texts)
+    with_end = replace(words, starts=np.append(0, words.starts), ends=np.append(0, words.ends))
+    tokens = with_end.strings(np.insert(np.arange(1, len(with_end.starts)), words.bounds[1:], 0))
+    is_long = pc.greater(pc.binary_length(tokens), TOKEN_BYTES)
+    if digests := [b" " + sha256(word).digest() for word in byte_strings(tokens.filter(is_long))]:
+        tokens = pc.replace_with_mask(tokens, is_long, pa.array(digests, tokens.type))
+    return tokens, offsets(words.counts + 1)
 
 
 @dataclass(frozen=True)
@@ -80,6 +89,10 @@ class Symbols:
     def n_classes(self) -> int:
         return len(self.shards)
 
+    @property
+    def n_shards(self) -> int:
+        return int(self.shards[-1]) + 1
+
     @property
     def start(self) -> int:
         return len(self.counts)
@@ -90,10 +103,15 @@ class Symbols:
 
     def of(self, tokens: pa.Array) -> np.ndarray:
         """The symbol of each token, whether or not it has been seen."""
-        spellings, hashes = _spellings_and_hashes(tokens)
-        classes = self.spelled[spellings] + hashes % np.diff(self.spelled)[spellings]
         ranks = pc.index_in(tokens, self.frequent).fill_null(-1).to_numpy()
-        return np.where(ranks < 0, classes, self.n_classes + ranks).astype(self.kind)
+        symbols, rare = (self.n_classes + ranks).astype(self.kind), np.flatnonzero(ranks < 0)
+        symbols[rare] = self.classes(tokens.take(rare))
+        return symbols
+
+    def classes(self, tokens: pa.Array) -> np.ndarray:
+        """The class that each token has if it is rare."""
+        spellings, hashes = _spellings_and_hashes(tokens)
+        return self.spelled[spellings] + hashes % np.diff(self.spelled)[spellings]
 
     def read(self, encoded: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of rows of ``encode_texts``: the symbols before each one, nearest first, the symbols, and the text bounds."""
@@ -107,10 +125,7 @@ class Symbols:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ``n_distinct`` among the ``n_tokens`` are frequent ``symbols``, or lie in the table of ``classes``.
-
-    That has a row (shard, class, tokens, counts) for each. A class starts with its unseen word, a null token.
-    """
+    """The ``n_distinct`` among the ``n_tokens`` are frequent ``symbols``, or lie in the table of ``CLASSES``."""
 
     n_tokens: int
     n_distinct: int
@@ -118,18 +133,21 @@ class Vocabulary:
     classes: DataFrame
 
 
-def count_vocabulary(docs: DataFrame, n_frequent: int = FREQUENT_TOKENS) -> Vocabulary:
-    """The exact counts of all tokens in the ``text`` of ``docs``, and the symbols that follow from them."""
+def count_vocabulary(docs: DataFrame, n_frequent: int | None = None) -> Vocabulary:
+    """The exact counts of all tokens in the ``text`` of ``docs``, and the symbols that follow from them.
 
-    def count(batch: pa.RecordBatch) -> Columns:
-        tokens = Tokens.of(batch["text"])
-        return tokens.distinct.cast(pa.binary()), np.bincount(tokens.numbers)
+    ``n_frequent`` limits the frequent tokens to another number than the size of the corpus would.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return summed_in_task(map(count, text_slices(batches, _SLICE_BYTES)))
+        tokens = (tokenize(batch["text"])[0].cast(pa.binary()) for batch in text_slices(batches))
+        for many in gathered((pa.record_batch({"token": own}) for own in tokens), _COUNTED_BYTES):
+            yield pc.value_counts(many["token"]).flatten()
 
     partial = map_partitions(docs.select(text_bytes()), tally, "token binary, count long")
     counts = materialize(partial.groupBy("token").agg(F.sum("count").alias("count")))
+    if n_frequent is None:
+        n_frequent = FREQUENT_TOKENS + min(isqrt(counts.agg(F.sum("count")).first()[0] or 0), MAX_GROWTH)
     top = most_frequent(counts.where(F.col("count") >= LEAST_FREQUENT_COUNT), n_frequent).sort_by("token")
     rare = counts.where(F.col("count") < pc.min(top["count"]).as_py()) if len(top) else counts
     n_rare, n_occurrences = _by_spelling(rare)
@@ -147,14 +165,13 @@ def encode_texts(texts: DataFrame, symbols: Symbols) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(symbols)
 
     def encode(batch: pa.RecordBatch) -> Columns:
-        tokens = Tokens.of(batch["text"])
-        found = shared.value.of(tokens.distinct).take(tokens.numbers)
+        tokens, token_bounds = tokenize(batch["text"])
+        found = shared.value.of(tokens)
         places = np.flatnonzero(found < shared.value.n_classes)
-        rare, edges = joined_bytes(tokens.distinct.take(tokens.numbers[places]))
-        bounds = places.searchsorted(tokens.bounds)
+        (rare, edges), bounds = joined_bytes(tokens.take(places)), places.searchsorted(token_bounds)
         return (
             batch["key"],
-            cut_bytes(found, found.itemsize * tokens.bounds),
+            cut_bytes(found, found.itemsize * token_bounds),
             cut_bytes(rare, edges[bounds]),
             cut_bytes(np.diff(edges).astype(np.uint8), bounds),
         )
@@ -178,8 +195,8 @@ def _by_spelling(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def _symbols(frequent: pa.Array, loads: np.ndarray) -> Symbols:
     """Symbols that have yet to be counted, for spellings with these ``loads``."""
-    n_shards = min(max(ceil(loads.sum() / SHARD_LOAD), MIN_SHARDS), MAX_SPLITS)
-    n_splits, shares = min(max(sqrt(loads.sum()), n_shards), MAX_SPLITS), loads / loads.sum()
+    n_shards = min(max(ceil(loads.sum() / SHARD_LOAD), MIN_SHARDS), MAX_GROWTH)
+    n_splits, shares = min(max(sqrt(loads.sum()), n_shards), MAX_GROWTH), loads / loads.sum()
     n_classes = np.ceil(shares * n_splits).astype(np.int64)
     class_shares = np.repeat(shares / n_classes, n_classes)
     shards = ((np.cumsum(class_shares) - class_shares / 2) * n_shards).astype(np.int32)
@@ -191,17 +208,20 @@ def _classes(counts: DataFrame, symbols: Symbols) -> DataFrame:
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            classes = shared.value.of(batch["token"].cast(pa.large_binary()))
+            classes = shared.value.classes(batch["token"])
             yield shared.value.shards[classes], classes, *batch.columns
 
+    def by_class(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        words = pa.concat_batches(list(batches))
+        words = words.sort_by([("class", "ascending"), ("token", "ascending")], null_placement="at_start")
+        bounds = run_bounds(words["class"].to_numpy())
+        firsts, listed = words.take(bounds[:-1]), (lists(bounds, words[name]) for name in ("token", "count"))
+        yield firsts["shard"], firsts["class"], *listed, np.add.reduceat(words["count"].to_numpy(), bounds[:-1])
+
     seen = map_partitions(counts, classify, "shard int, class long, token binary, count long")
     unseen = pa.table({"shard": symbols.shards, "class": np.arange(symbols.n_classes)})
-    return (
-        union_all(seen, counts.sparkSession.createDataFrame(unseen).withColumn("count", F.lit(0)))
-        .groupBy("class", "shard")
-        .agg(F.expr("sort_array(collect_list(struct(token, count))) AS words"), F.sum("count").alias("count"))
-        .selectExpr("shard", "class", "words.token AS tokens", "words.count AS counts", "count")
-    )
+    words = union_all(seen, counts.sparkSession.createDataFrame(unseen).withColumn("count", F.lit(0)))
+    return stream_groups(words, "shard", symbols.n_shards, [], by_class, f"{CLASSES}, count long")
 
 
 def _spellings_and_hashes(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
