@@ -46,17 +46,17 @@ def judge_urls(
     urls = pages.select(row_key("page_id", "url"), "url", _host("url").alias("host"), _part("url", 2).alias("path"))
     strongest = "max(struct(length(rule), length(host), verdict = 'block', rule, verdict)) AS strongest"
     rulings = _fitting_rules(urls, rules, bits_per_key).groupBy("key").agg(F.expr(strongest))
-    rulings = materialize(rulings.select("key", "strongest.rule", "strongest.verdict"))
-
-    block_lists = [] if blocked_urls is None else [blocked_urls.select("url")]
-    if block_respellings:
-        block_lists.append(urls.join(rulings.where("verdict = 'block'"), "key", "semi").select("url"))
-    if block_lists:
-        canonical = canonical_url("url").alias("canonical")
-        listed = materialize(union_all(*block_lists).select(canonical).dropna().distinct())
-        hits = _look_up(urls.select("key", canonical), listed, ["canonical"], bits_per_key).join(rulings, "key", "anti")
-        rulings = materialize(union_all(rulings, hits.selectExpr("key", "'block' AS verdict").distinct()))
-    return urls.join(rulings, "key", "left").select(
+    judged = urls.join(rulings.select("key", "strongest.rule", "strongest.verdict"), "key", "left")
+
+    block_lists = [] if blocked_urls is None else [blocked_urls]
+    if block_lists or block_respellings:
+        judged, canonical = materialize(judged), canonical_url("url").alias("canonical")
+        block_lists += [judged.where("verdict = 'block'")] * block_respellings
+        listed = materialize(union_all(*(one.select(canonical) for one in block_lists)).dropna().distinct())
+        hits = _look_up(judged.where("rule IS NULL").select("key", canonical), listed, ["canonical"], bits_per_key)
+        judged = judged.join(hits.selectExpr("key", "'block' AS listed").distinct(), "key", "left")
+        judged = judged.withColumn("verdict", F.coalesce("verdict", "listed"))
+    return judged.select(
         F.col("key.id").alias("page_id"),
         "host",
         "path",
