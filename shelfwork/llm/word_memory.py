@@ -4,7 +4,7 @@ import numpy as np
 
 from shelfwork.llm.words import LOW_BYTES, mix, ranges
 
-# So many slots of 64 bytes: 32 MB. A word has one slot, where it replaces any earlier word.
+# So many slots of 64 bytes: 32 MB. A word whose own slot is taken replaces any word in the next.
 N_SLOTS = 1 << 19
 
 # Longer words, and those with more ids, are not remembered.
@@ -17,13 +17,16 @@ class WordMemory:
     """Words are compared by all their bytes and their length, so no answer is ever wrong."""
 
     def __init__(self):
-        self._slots = np.zeros((N_SLOTS, _SLOT.itemsize), np.uint8)
+        self._slots = np.zeros((N_SLOTS + 1, _SLOT.itemsize), np.uint8)
 
     def recall(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For ``packed_words``: whether each is known, and if so its number of ids and a row that starts with them."""
-        slots = self._slots.take(self._places(words), axis=0).view(_SLOT)[:, 0]
-        is_known = np.logical_and.reduce([stored == asked for stored, asked in zip(slots["word"].T, words)])
-        return is_known, slots["n_ids"].astype(np.int64), slots["ids"]
+        places = self._places(words)
+        rows = self._slots.take(places, axis=0)
+        elsewhere = np.flatnonzero(~_holds(rows, words))
+        rows[elsewhere] = self._slots.take(places[elsewhere] + 1, axis=0)
+        slots = rows.view(_SLOT)[:, 0]
+        return _holds(rows, words), slots["n_ids"].astype(np.int64), slots["ids"]
 
     def remember(self, words: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> None:
         """Store ``packed_words`` whose ids lie between consecutive ``bounds``."""
@@ -31,10 +34,12 @@ class WordMemory:
         slots = np.zeros(len(fitting), _SLOT)
         slots["word"], slots["n_ids"] = words[:, fitting].T, np.diff(bounds)[fitting]
         slots["ids"][np.arange(WORD_IDS) < slots["n_ids"][:, None]] = ids[ranges(bounds[fitting], slots["n_ids"])]
-        self._slots[self._places(words[:, fitting])] = slots.view(np.uint8).reshape(-1, _SLOT.itemsize)
+        places = self._places(words[:, fitting])
+        is_taken = self._slots.view(_SLOT)["n_ids"][places, 0] > 0
+        self._slots[places + is_taken] = slots.view(np.uint8).reshape(-1, _SLOT.itemsize)
 
     def _places(self, words: np.ndarray) -> np.ndarray:
-        return (mix(words[0] + mix(words[1] + mix(words[2]))) % np.uint64(len(self._slots))).view(np.int64)
+        return (mix(words[0] + mix(words[1] + mix(words[2]))) % np.uint64(len(self._slots) - 1)).view(np.int64)
 
 
 def packed_words(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -44,3 +49,7 @@ def packed_words(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     words = np.stack([eights[starts + skip] & LOW_BYTES.take(n_kept - skip, mode="clip") for skip in (0, 8, 16)])
     words[-1] |= np.minimum(lengths, WORD_BYTES + 1).view(np.uint64) << np.uint64(56)
     return words
+
+
+def _holds(rows: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return np.logical_and.reduce([stored == asked for stored, asked in zip(rows.view(_SLOT)["word"][:, 0].T, words)])
