@@ -80,7 +80,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """In this block, Spark frees an action's shuffle files when it ends, and not at some later garbage collection."""
+    """Writes and frames made in this block free their shuffle files after each action, not at a garbage collection."""
     earlier = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -1,6 +1,7 @@
 import random
 from itertools import accumulate
 from pathlib import Path
+from time import monotonic, sleep
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
@@ -13,7 +14,7 @@ from shelfwork.operators.hierarchy import ancestry, follow_pointers
 from shelfwork.operators.joins import repeated_join, spread_join, spread_join_both
 from shelfwork.operators.numbering import in_blocks, number_rows, running_counts, running_totals
 from shelfwork.operators.ranking import top_k, top_k_per_group
-from shelfwork.operators.scratch import materialize, scratch_path, scratch_scope
+from shelfwork.operators.scratch import freeing_shuffles, materialize, scratch_path, scratch_scope
 from tests.support import frame, partition_sizes, rows_of
 
 
@@ -141,3 +142,20 @@ def test_a_cluster_must_name_a_shared_folder():
     session = Mock(sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(session, "table")
+
+
+def test_shuffle_files_are_freed_promptly_only_inside_the_block(spark):
+    def shuffle_files():
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier = shuffle_files()
+    with freeing_shuffles(spark):
+        freed = spark.range(10).repartition(3)
+        assert len(freed.collect()) == 10
+    deadline = monotonic() + 10
+    while shuffle_files() - earlier:
+        assert monotonic() < deadline
+        sleep(0.1)
+    kept = spark.range(20).repartition(3)
+    assert len(kept.collect()) == 20 and shuffle_files() - earlier
