@@ -12,6 +12,9 @@ from shelfwork.llm.words import byte_strings, cut_bytes, offsets, ranges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
+# Encoding a slice takes some seventy times its bytes in arrays.
+_SLICE_BYTES = 1 << 17
+
 
 def cut_into_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None = None, end_id: int = 0) -> DataFrame:
     """The token ids of each of ``docs`` (doc_id, text), followed by ``end_id``, in pieces of at most ``capacity``.
@@ -27,7 +30,7 @@ def cut_into_pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder = None
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, _SLICE_BYTES):
             encoder = encoder or Encoder(definition.value.decode())
             ids, bounds = encoder.encode(byte_strings(batch["text"]))
             ids, n_ids = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
