@@ -61,7 +61,7 @@ class LatticeHash:
 
 
 def thinning_per_block(threshold: float) -> float:
-    """How many times fewer unrelated vectors share a cell with every further block: about 17 at a cosine of 0.98."""
+    """How many times fewer unrelated vectors share a cell with every further block: about 16 at a cosine of 0.98."""
     own, other = _trial_cells(1, _distance(UNRELATED_COSINE) / _width(threshold))
     return 1 / _share(own[:, 0] == other[:, 0])
 
