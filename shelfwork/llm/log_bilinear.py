@@ -163,8 +163,7 @@ class LogBilinear:
         for chosen, bundled in _steps(positions, seats):
             families = bundled[:, 0] // BRANCHING
             siblings = outputs.reshape(-1, BRANCHING, outputs.shape[1]).take(families, axis=0)
-            odds = siblings @ predictions.take(chosen, axis=0).transpose(0, 2, 1)
-            np.exp(odds, out=odds)
+            odds = exp_of_product(siblings, predictions.take(chosen, axis=0).transpose(0, 2, 1))
             own_rows = bundled + BRANCHING * (np.arange(len(families)) - families)[:, None]
             own_odds = odds.take(BUNDLE_CHOICES * own_rows + np.arange(BUNDLE_CHOICES))
             factors = own_odds.ravel() / (self.forest.priors[families, None] @ odds).ravel()
@@ -184,6 +183,22 @@ class LogBilinear:
         return contrast
 
 
+def exp_of_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``exp(left @ right)`` as the 32nd power of a short series, which is always positive.
+
+    Numpy's own exponential is not vectorised on every processor, and then takes twice as long.
+    """
+    root = 24**0.25
+    reduced = (left / (32 * root)) @ right
+    powers = reduced + 4 / root
+    for coefficient in (root**2 / 2, root, 1):
+        powers *= reduced
+        powers += coefficient
+    for _ in range(5):
+        np.square(powers, out=powers)
+    return powers
+
+
 def _steps(
     positions: np.ndarray, seats: np.ndarray, random: np.random.Generator | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
