@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.operators.joins import spread_join, spread_join_both
+from shelfwork.operators.joins import gather, spread_join, spread_join_both
 from shelfwork.operators.scratch import materialize
 
 PAIR = ("asin_a", "asin_b")
@@ -67,8 +67,14 @@ def meeting(first: DataFrame, second: DataFrame, on: list[str], columns: list[st
 def shared_members(pairs: DataFrame, probes: DataFrame, members: DataFrame) -> DataFrame:
     """For pairs that name one of their two products as ``asin``, its ``probes`` that the other has too."""
     asked = spread_join_both(pairs.select(*PAIR, "asin"), probes, "asin", left_by=PAIR, right_by="member")
-    of_other = asked.withColumn("asin", F.expr("if(asin = asin_a, asin_b, asin_a)"))
-    return of_other.join(members, ["asin", "member"], "left_semi")
+    other = F.expr("if(asin = asin_a, asin_b, asin_a)")
+    held = members.selectExpr("asin", "member", "true AS is_held")
+    both = asked.withColumn("asin", other).unionByName(held, allowMissingColumns=True)
+
+    # A join would scatter the probes of a pair by member, each with its own copy of the pair.
+    both, keys = gather(both, "asin", by="member", keys_like=members.select("asin").union(pairs.select(other)))
+    marked = both.withColumn("is_shared", F.expr(f"max(is_held) OVER (PARTITION BY member, {', '.join(keys)})"))
+    return marked.where("is_shared AND is_held IS NULL").select(asked.columns)
 
 
 def count_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ each way is taken, for members by their *band*: their kind and the doubling that
 A score is the expected number of such picks, through listing back and all narrow members together, or through the one
 broad member that gives more. So each broad member need only offer its most popular products, and the exact best of the
 whole catalog take work in proportion to the number of memberships.
+
+Between reading the tables and naming the suggestions, ``asin``, ``owner`` and ``member`` are integers. Those of
+products ascend with their asins, so they break ties alike.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +18,9 @@ from pyspark.sql import functions as F
 
 from shelfwork.audiences.overlap import PAIR, common_members
 from shelfwork.models.holdout import HELD_OUT
-from shelfwork.operators.joins import spread_join
+from shelfwork.operators.grouping import with_key_totals
+from shelfwork.operators.joins import gather, partition_count, spread_join
+from shelfwork.operators.numbering import number_keys
 from shelfwork.operators.ranking import top_k_per_group, union_all
 from shelfwork.operators.scratch import materialize
 
@@ -42,53 +47,64 @@ def suggest_similar_products(
     hidden: str = HELD_OUT,
 ) -> DataFrame:
     """``k`` suggestions for each product without outgoing edges, treating those of ``hidden`` products as absent."""
-    listed = product_similar.where("asin != similar_asin").toDF("owner", "asin")
-    visible_owners = product.where(f"NOT ({hidden})").selectExpr("asin AS owner")
-    edges = spread_join(listed, visible_owners, "owner", "left_semi", by="asin")
-    edges = spread_join(edges, product.select("asin"), "asin", "left_semi", by="owner", keys_like=listed)
-    edges = materialize(edges.select("owner", "asin").distinct())
+    items = number_keys(product, "asin", "item")
+    edges = _visible_edges(product_similar, items, product.where(f"NOT ({hidden})"))
     products = materialize(
-        product.select("asin", "group_name")
+        items.selectExpr("asin AS name", "item AS asin")
         .join(edges.groupBy("asin").count(), "asin", "left")
         .join(edges.selectExpr("owner AS asin", "true AS lists").distinct(), "asin", "left")
-        .selectExpr("asin", "group_name", f"coalesce(count, 0) + {BASE_POPULARITY} popularity", "lists IS TRUE lists")
+        .selectExpr("asin", "name", f"coalesce(count, 0) + {BASE_POPULARITY} popularity", "lists IS TRUE lists")
     )
-    members = _members(edges, products, product_category, review)
     edges = _with_ends(edges, products)
+    members = _members(edges, products, product, product_category, review)
 
-    scores = _picks(members, edges, _learn_rates(edges, members), k).groupBy("owner", "asin")
+    picks = _picks(members, edges, _learn_rates(edges, members), k)
+    picks, keys = gather(picks, "owner", by="asin", keys_like=members.where("NOT lists").selectExpr("asin AS owner"))
     # Decimals add up alike in any order, so noise in the last digits cannot order products that tie.
-    together = "double(sum(if(is_narrow, cast(picks AS decimal(27, 15)), NULL)))"
-    scores = scores.agg(F.expr(f"greatest({together}, max(if(is_narrow, NULL, picks))) AS score"))
-    best = top_k_per_group(scores, ["owner"], [F.desc("score"), "asin"], k)
-    return best.selectExpr("owner AS asin", "place", "asin AS similar_asin", "score")
+    together = "double(sum(if(is_narrow, cast(rate * popularity AS decimal(27, 15)), NULL)))"
+    score = F.expr(f"greatest({together}, max(if(is_narrow, NULL, rate * popularity))) AS score")
+    best = top_k_per_group(picks.groupBy(*keys, "asin").agg(score), ["owner"], [F.desc("score"), "asin"], k)
+    best = best.selectExpr("owner AS item", "place", "asin AS target", "score").join(items, "item").drop("item")
+    named = spread_join(materialize(best), items.toDF("similar_asin", "target"), "target", by="asin")
+    return named.select("asin", "place", "similar_asin", "score")
+
 
+def _visible_edges(product_similar: DataFrame, items: DataFrame, visible: DataFrame) -> DataFrame:
+    """The distinct ``(owner, asin)`` edges from a ``visible`` product to another known one, in numbers."""
+    listed = product_similar.where("asin != similar_asin")
+    owners = materialize(items.join(visible, "asin", "left_semi").toDF("asin", "owner"))
+    edges = spread_join(listed, owners, "asin", by="similar_asin")
+    edges = spread_join(edges, items.toDF("similar_asin", "item"), "similar_asin", by="owner", keys_like=listed)
+    return materialize(edges.selectExpr("owner", "item AS asin").distinct())
 
-def _members(edges: DataFrame, products: DataFrame, product_category: DataFrame, review: DataFrame) -> DataFrame:
+
+def _members(
+    edges: DataFrame, products: DataFrame, product: DataFrame, product_category: DataFrame, review: DataFrame
+) -> DataFrame:
     """The members that known products share, each with its ``breadth``, ``band`` and ``mass`` of popularity."""
     by_kind = {
-        "list": edges.select("asin", "owner"),
         "reviewer": review.select("asin", "customer_id"),
         "category": product_category.select("asin", "category_id"),
-        "group": products.select("asin", "group_name"),
-        "catalog": products.select("asin", F.lit("")),
+        "group": product.select("asin", "group_name"),
+        "catalog": product.select("asin", F.lit("")),
     }
     named = (
-        rows.toDF("asin", "name").selectExpr("asin", f"concat('{kind} ', name) AS member")
+        rows.toDF("name", "member").selectExpr("name", f"concat('{kind} ', member) AS label")
         for kind, rows in by_kind.items()
     )
-    held = materialize(union_all(*named).dropna().distinct())
-    held = materialize(spread_join(held, products.drop("group_name"), "asin", by="member"), replacing=held)
-    totals = held.groupBy("member").agg(F.expr("count(*) AS breadth"), F.expr("sum(popularity) AS mass"))
-    band = "concat(substring_index(member, ' ', 1), ' ', length(bin(breadth))) AS band"
-    totals = materialize(totals.where("breadth > 1").selectExpr("*", band))
-    return materialize(spread_join(held, totals, "member", by="asin"), replacing=held)
+    named = union_all(*named).dropna()
+    held = spread_join(named, products, "name", by="label").select("asin", "popularity", "lists", "label")
+    held = held.union(edges.selectExpr("asin", "popularity", "lists", "concat('list ', owner)"))
+    labels = named.select("label").union(edges.selectExpr("concat('list ', owner)"))
+    members = with_key_totals(held, "label", "member", keys_like=labels, breadth="count(*)", mass="sum(popularity)")
+    band = "concat(substring_index(label, ' ', 1), ' ', length(bin(breadth))) AS band"
+    return materialize(members.where("breadth > 1").selectExpr("*", band).drop("label"), compression="zstd")
 
 
 def _with_ends(edges: DataFrame, products: DataFrame) -> DataFrame:
     """Each edge with its ``owner_popularity``, and with its target's ``popularity`` and whether that ``lists`` any."""
     joined = spread_join(edges, products.selectExpr("asin owner", "popularity owner_popularity"), "owner", by="asin")
-    return materialize(spread_join(joined, products.drop("group_name"), "asin", by="owner", keys_like=edges))
+    return materialize(spread_join(joined, products.drop("name"), "asin", by="owner", keys_like=edges))
 
 
 def _learn_rates(edges: DataFrame, members: DataFrame) -> Column:
@@ -114,9 +130,9 @@ def _learn_rates(edges: DataFrame, members: DataFrame) -> Column:
 def _ways(edges: DataFrame, members: DataFrame) -> DataFrame:
     """Per edge, the ``ways`` (band, share) in which it can have come about. It does not count towards popularity."""
     shared = common_members(edges.select("owner", "asin").toDF(*PAIR), members.select("asin", "member", "band", "mass"))
-    shared = materialize(shared.selectExpr("asin_a AS owner", "asin_b AS asin", "member", "band", "mass"))
+    shared = materialize(shared.selectExpr("asin_a AS owner", "asin_b AS asin", "band", "mass"), compression="zstd")
     through_members = (
-        spread_join(shared, edges, ["owner", "asin"], by="member")
+        spread_join(shared, edges, ["owner", "asin"], by=["band", "mass"])
         .groupBy("owner", "asin", "band")
         .agg(F.expr("sum((popularity - 1) / (mass - 1 - owner_popularity)) AS share"))
     )
@@ -126,15 +142,21 @@ def _ways(edges: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _picks(members: DataFrame, edges: DataFrame, rates: Column, k: int) -> DataFrame:
-    """For each product that lists none, its expected ``picks`` of every product that can be among its best ``k``."""
-    ranked = top_k_per_group(members, ["member"], [F.desc("popularity"), "asin"], max(NARROW_BREADTH, k + 1))
-    offers = ranked.where(f"breadth <= {NARROW_BREADTH} OR place <= {k + 1}").select("member", "asin", "popularity")
-    seekers = members.where("NOT lists").select(
-        F.col("asin").alias("owner"),
-        "member",
-        (F.col("breadth") <= NARROW_BREADTH).alias("is_narrow"),
-        (rates[F.col("band")] / F.expr("mass - popularity")).alias("rate"),
+    """For each product that lists none, all that can be among its best ``k``, picked ``rate * popularity`` times."""
+    narrow = members.where(f"breadth <= {NARROW_BREADTH}").repartition(partition_count(members), "member")
+    narrow = narrow.groupBy("member", "band", "mass").agg(F.expr("collect_list(struct(asin, popularity, lists)) held"))
+    narrow = narrow.selectExpr("*", "inline(held)").where("NOT lists").selectExpr("*", "explode(held) AS offer")
+
+    broad = members.where(f"breadth > {NARROW_BREADTH}")
+    offers = top_k_per_group(broad, ["member"], [F.desc("popularity"), "asin"], k + 1)
+    offers = materialize(offers.selectExpr("member", "struct(asin, popularity) AS offer"))
+    broad = spread_join(broad.where("NOT lists"), offers, "member", by="asin")
+
+    rate = rates[F.col("band")] / F.expr("mass - popularity")
+    narrow, broad = (
+        met.where("asin != offer.asin").select("asin", rate, F.lit(is_narrow), "offer.asin", "offer.popularity")
+        for met, is_narrow in ((narrow, True), (broad, False))
     )
-    met = spread_join(seekers, materialize(offers), "member", by="owner").where("owner != asin")
-    listing_back = edges.where("NOT lists").select("asin", "owner", F.lit(True), rates[_LISTING_BACK])
-    return met.selectExpr("owner", "asin", "is_narrow", "rate * popularity AS picks").union(listing_back)
+    listing_back = edges.where("NOT lists").select("asin", rates[_LISTING_BACK], F.lit(True), "owner", F.lit(1))
+    columns = ("owner", "rate", "is_narrow", "asin", "popularity")
+    return union_all(*(picks.toDF(*columns) for picks in (narrow, broad, listing_back)))

@@ -89,6 +89,19 @@ def spread_join_both(
     return left.join(right, _names(on) + salts).drop(*salts)
 
 
+def gather(rows: DataFrame, on: Columns, *, by: Columns, keys_like: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``rows`` with each key in one partition and hot keys split by ``by``, and the columns that decide a partition.
+
+    Groups and windows that include these columns need no further shuffle. Neighbouring rows of one key stay
+    neighbours, so what they have in common compresses to almost nothing, unlike in a shuffle by a finer key.
+    """
+    if is_small(keys_like):
+        return rows.repartition(*_names(on)), _names(on)
+    salt = _Salt(keys_like, on)
+    keys = _names(on) + salt.columns
+    return salt.deal(rows, by).repartition(partition_count(rows), *keys), keys
+
+
 @contextmanager
 def repeated_join(rows: DataFrame, on: Columns, *, by: Columns) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that inner-joins ``rows`` to one lookup after another, for iterative jobs.

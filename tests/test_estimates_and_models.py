@@ -10,7 +10,7 @@ from shelfwork.models import product_group, recommendations, review_effects, sal
 from shelfwork.models.lists import complete_lists
 from shelfwork.sources.store import read_tables
 from tests import quality
-from tests.support import CLUSTER_LIKE, assert_same_rows, connect, frame, rows_of
+from tests.support import CLUSTER_LIKE, assert_same_rows, bytes_shuffled, connect, frame, rows_of
 
 # The range that each figure from ``tests.quality`` must lie in on the sample tables.
 ACCEPTED = {
@@ -225,3 +225,17 @@ def test_products_in_several_large_categories_each_are_scored_against_only_a_few
     for ends in rows_of(suggested, "asin", "similar_asin"):
         (x, y), (other_x, other_y) = (divmod(int(asin), 150) for asin in ends)
         assert x == other_x or y == other_y or (x + y - other_x - other_y) % 150 == 0
+
+
+def test_candidate_suggestions_are_shuffled_without_their_asins(spark):
+    products = spark.range(3000).selectExpr("id", "md5(string(id)) AS asin")
+    with bytes_shuffled(spark) as written:
+        suggested = similar_products.suggest_similar_products(
+            products.selectExpr("id AS product_id", "asin", "'Book' AS group_name"),
+            frame(spark, "product_similar", []),
+            products.selectExpr("asin", "explode(array(id DIV 30, 100 + id % 100, 200 + id % 101)) AS category_id"),
+            frame(spark, "review", []),
+        ).toArrow()
+    n_candidates = 3000 * 3 * 29
+    assert suggested.num_rows == 15_000
+    assert sum(written) < 16 * n_candidates
