@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from functools import lru_cache
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.operators.scratch import materialize
@@ -131,11 +131,21 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if is_small(keys):
         return table.join(keys, keys.columns, "left_semi").select(table.columns)
-    typed_keys = ", ".join(f"cast({key} AS {kind})" for key, kind in table.select(keys.columns).dtypes)
-    word = f"pmod(xxhash64({typed_keys}), {KEY_SCREEN_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, int(xxhash64({typed_keys}) >> {shift} & 63))" for shift in (46, 52, 58))
-    screen = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return table.join(F.broadcast(screen), F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0"), "left_semi")
+    return table.join(*_key_screen(table, keys), "left_semi")
+
+
+def sparse_join(table: DataFrame, batch: DataFrame, on: Columns, how: str, *, by: Columns | None = None) -> DataFrame:
+    """``table.join(batch, on, how)`` for a left or anti join in which most rows of ``table`` find no match.
+
+    Rows that the bit set of ``rows_with_keys`` rules out go past the join unshuffled. Give ``by``, as for
+    ``spread_join``, if ``table`` can have hot keys.
+    """
+    if is_small(batch):
+        return table.join(batch, _names(on), how)
+    screen = _key_screen(table, batch.select(_names(on)))
+    possible, ruled_out = table.join(*screen, "left_semi"), table.join(*screen, "left_anti")
+    joined = possible.join(batch, _names(on), how) if by is None else spread_join(possible, batch, on, how, by=by)
+    return joined.unionByName(ruled_out, allowMissingColumns=True)
 
 
 def missing_from(rows: DataFrame, table: DataFrame, key: Columns) -> DataFrame:
@@ -147,6 +157,15 @@ def missing_from(rows: DataFrame, table: DataFrame, key: Columns) -> DataFrame:
     return rows.join(present, _names(key), "left_anti").select(rows.columns)
 
 
+def _key_screen(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, Column]:
+    """The bit set of ``keys``, and the condition under which a row of ``table`` may have one of them."""
+    typed_keys = ", ".join(f"cast({key} AS {kind})" for key, kind in table.select(keys.columns).dtypes)
+    word = f"pmod(xxhash64({typed_keys}), {KEY_SCREEN_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(xxhash64({typed_keys}) >> {shift} & 63))" for shift in (46, 52, 58))
+    screen = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return F.broadcast(screen), F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0")
+
+
 class _Salt:
     """An extra join column that splits the keys which would overfill a shuffle partition, if any do."""
 

@@ -64,7 +64,7 @@ def read_dump(spark: SparkSession, path: str, encoding: str = DEFAULT_ENCODING)
 
 def read_dump_files(spark: SparkSession, addresses: Iterable[str], encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """The lines of the files at these addresses, which are taken literally and not as globs."""
-    literal = [re.sub(r"([\\*?\[\]{}])", r"\\\1", address) for address in addresses]
+    literal = _literal(addresses)
     parts = []
     if splittable := [address for address in literal if not address.endswith(".gz")]:
         parts.append(_decoded(spark.read.text(splittable), encoding))
@@ -73,6 +73,12 @@ def read_dump_files(spark: SparkSession, addresses: Iterable[str], encoding: str
     return union_all(*parts) if parts else _no_lines(spark)
 
 
+def read_paragraphs(spark: SparkSession, addresses: Iterable[str], encoding: str = DEFAULT_ENCODING) -> DataFrame:
+    """The ``text`` between single empty lines, in files whose lines end in LF."""
+    paragraphs = spark.read.text(_literal(addresses), lineSep="\n\n")
+    return paragraphs.select(F.btrim(F.decode(F.expr("binary(value)"), encoding), F.lit("\n")).alias("text"))
+
+
 def watch_dump_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the files that arrive in ``folder``: the ``address`` of each, for ``read_dump_files``.
 
@@ -90,6 +96,10 @@ def dump_from_table(lines: DataFrame) -> DataFrame:
     return in_blocks(lines, "file_name", "line_id").select("file_name", "block", "line")
 
 
+def _literal(addresses: Iterable[str]) -> list[str]:
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", address) for address in addresses]
+
+
 def _decoded(text: DataFrame, encoding: str) -> DataFrame:
     name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
     return text.select(

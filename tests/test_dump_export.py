@@ -1,13 +1,22 @@
 from datetime import date
 from pathlib import Path
 
+from shelfwork.plans import dump_export
 from shelfwork.plans.dump_export import export_dump, record_lines
 from shelfwork.plans.load import load_catalog
 from shelfwork.plans.sql import EXPORT_CATALOG_DUMP
 from shelfwork.schema import CATALOG_TABLES
 from shelfwork.sources.dump_files import EXPORTED_DUMP
 from tests.sample_dump import RIVERS, TABLES
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, stop_at_commit, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    bytes_shuffled,
+    rows_of,
+    settings,
+    stop_at_commit,
+    write_tables,
+)
 
 DAY = date(2021, 3, 9)
 
@@ -87,3 +96,23 @@ def test_a_new_dump_replaces_the_earlier_one_only_once_it_is_complete(spark, tmp
     )
     assert set(first.paths(EXPORTED_DUMP)) < set(export_dump(spark, empty, output).superseded_paths())
     assert rows_of(record_lines(spark, output)) == []
+
+
+def test_records_are_read_back_whole_across_splits_and_only_long_ones_are_shuffled(cluster_like, tmp_path, monkeypatch):
+    tables = dict.fromkeys(CATALOG_TABLES, []) | {
+        "product": [(n, f"A{n}", "é" * (n % 7), "Book", n) for n in range(400)],
+        "review": [(n, f"A{n % 300 if n < 900 else 77}", f"C{n}", DAY, 5, 1, 0) for n in range(2400)],
+    }
+    catalog, output = write_tables(tmp_path / "catalog", **tables), str(tmp_path / "export")
+    exported = export_dump(cluster_like, catalog, output)
+
+    def shuffled_in_reading(path: str) -> int:
+        with settings(cluster_like, {"spark.sql.files.maxPartitionBytes": "5000"}):
+            lines = record_lines(cluster_like, path)
+            with bytes_shuffled(cluster_like) as written:
+                assert_matches_sql(lines, catalog, EXPORT_CATALOG_DUMP)
+        return sum(written)
+
+    assert shuffled_in_reading(output) == 0
+    monkeypatch.setattr(dump_export, "LONG_RECORD_LINES", 100)
+    assert 0 < shuffled_in_reading(output) < shuffled_in_reading(*exported.paths(EXPORTED_DUMP))
