@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork.operators.grouping import with_key_totals
 from shelfwork.operators.joins import gather, spread_join, spread_join_both
 from shelfwork.operators.scratch import materialize
 
@@ -12,8 +13,10 @@ TILE_SIDE = 1000
 
 
 def audiences(review: DataFrame) -> DataFrame:
-    """Each product's distinct customers as its members."""
-    return materialize(review.selectExpr("asin", "customer_id AS member").dropna().distinct())
+    """Each product's distinct customers as numbered members, each with the number of its products as ``breadth``."""
+    signed = review.select("asin", "customer_id").dropna()
+    members = with_key_totals(signed, "customer_id", "member", keys_like=signed, breadth="count(*)")
+    return materialize(members.select("asin", "member", "breadth"), compression="zstd")
 
 
 def filings(product_category: DataFrame) -> DataFrame:
@@ -22,9 +25,8 @@ def filings(product_category: DataFrame) -> DataFrame:
 
 
 def linking_members(members: DataFrame) -> DataFrame:
-    """The rows of members that are in more than one set, each with that number of sets as ``breadth``."""
-    breadths = members.groupBy("member").agg(F.expr("count(*) AS breadth")).where("breadth > 1")
-    return materialize(spread_join(members, breadths, "member", by="asin"))
+    """The rows of ``audiences`` whose member is in more than one set."""
+    return members.where("breadth > 1")
 
 
 def breadth_levels(linking: DataFrame, **values: str) -> DataFrame:

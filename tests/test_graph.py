@@ -7,7 +7,7 @@ import pytest
 from shelfwork.audiences import overlap, pairs
 from shelfwork.audiences.rings import review_rings
 from shelfwork.graph import algorithms
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, bytes_shuffled, frame, rows_of
 
 EDGES = "src bigint, dst bigint"
 DAY = date(2020, 1, 1)
@@ -82,6 +82,17 @@ def test_as_many_shared_accounts_as_a_pair_needs_cause_no_comparisons(spark, mon
     assert sum(n_compared) < 100
 
 
+def test_customer_ids_are_shuffled_only_once_on_the_way_to_pairs(cluster_like):
+    review = cluster_like.range(40_000).selectExpr(
+        "string(id % 10000 * 2 + id DIV 20000) AS asin", "sha2(string(id % 20000), 512) AS customer_id"
+    )
+    with bytes_shuffled(cluster_like) as written:
+        found = rows_of(pairs.co_reviewed_products(review), "n_shared", "affinity")
+    assert found == 10_000 * [(2, 2.0)]
+    size_of_ids = 128 * 20_000
+    assert sum(n_bytes >= size_of_ids for n_bytes in written) == 1
+
+
 def acts(accounts, products, rating, days_apart, votes=2, first_day=0):
     return [
         (asin, account, DAY + timedelta(days=first_day + days_apart * n), rating, votes, votes)
