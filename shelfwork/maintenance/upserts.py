@@ -9,7 +9,7 @@ Besides the table, a run publishes ``<table>_changes``, the keys it updated or i
 
 from pyspark.sql import DataFrame
 
-from shelfwork.operators.joins import rows_with_keys, spread_join
+from shelfwork.operators.joins import rows_with_keys, sparse_join, spread_join
 from shelfwork.operators.numbering import largest_id, number_rows
 from shelfwork.operators.ranking import last_per_key, union_all
 from shelfwork.operators.scratch import materialize
@@ -48,10 +48,10 @@ def upsert_reviews(store: Store, feed: DataFrame) -> Store:
     """Update or insert each fed review. A new version replaces all of its columns, with nulls too."""
     flagged = flag_unknown_products(feed.distinct(), store["product"], keys_like=feed)
     events = materialize(flagged.selectExpr(*feed.columns, f"{_REVIEW_REASON} AS reason"))
-    latest = materialize(_latest_valid(events, "review_id"))
+    latest = materialize(_latest_valid(events, "review_id").drop(*EVENT_ORDER, "received_at", "reason"))
     keys = latest.select("review_id")
     stored = rows_with_keys(store["review"].selectExpr("review_id", "'updated' AS action"), keys)
-    changes = latest.join(stored, "review_id", "left").fillna("inserted", ["action"])
+    changes = materialize(latest.join(stored, "review_id", "left").fillna("inserted", ["action"]))
     return _publish(store, "review", keys, changes, events)
 
 
@@ -66,7 +66,8 @@ def flag_unknown_products(events: DataFrame, product: DataFrame, keys_like: Data
 def with_last_action(store: Store, table: str) -> DataFrame:
     """A table with the ``action`` of the last upsert on each row: ``updated``, ``inserted`` or ``kept``."""
     rows, changes = store[table], store[f"{table}_changes"]
-    return rows.join(changes, changes.columns[0], "left").select(*rows.columns, "action").fillna("kept", ["action"])
+    marked = sparse_join(rows, changes, changes.columns[0], "left")
+    return marked.select(*rows.columns, "action").fillna("kept", ["action"])
 
 
 def _latest_valid(events: DataFrame, key: str) -> DataFrame:
@@ -75,7 +76,7 @@ def _latest_valid(events: DataFrame, key: str) -> DataFrame:
 
 def _publish(store: Store, table: str, keys: DataFrame, changes: DataFrame, events: DataFrame) -> Store:
     stored = store[table]
-    merged = union_all(stored.join(keys, keys.columns, "left_anti"), changes).select(stored.columns)
+    merged = union_all(sparse_join(stored, keys, keys.columns, "left_anti"), changes).select(stored.columns)
     written = {
         table: merged,
         f"{table}_changes": changes.select(*keys.columns, "action"),

@@ -10,7 +10,7 @@ from shelfwork.plans.load import load_catalog
 from shelfwork.schema import CATALOG_TABLES
 from shelfwork.sources.store import Store
 from tests.sample_dump import HANDBOOK, PLAYER, RIVERS, TABLES, UNRANKED, record, review_line, write_dump
-from tests.support import frame, rows_of, stop_at_commit, write_tables
+from tests.support import frame, rows_of, rows_shuffled, stop_at_commit, write_tables
 
 EARLY, LATE, DAY = datetime(2025, 1, 1), datetime(2025, 1, 2), date(2025, 1, 1)
 
@@ -158,3 +158,17 @@ def test_a_return_to_earlier_values_is_a_new_version(spark, store):
     versions = history.publish_product_history(store, feed)["product_history"].where(f"asin = '{RIVERS}'")
     found = rows_of(versions, "version_no", "sales_rank", "valid_from", "valid_to")
     assert found == [(1, 500, None, LATE), (2, None, LATE, last), (3, 500, last, None)]
+
+
+def test_a_review_feed_is_applied_without_shuffling_the_stored_reviews(cluster_like, tmp_path):
+    stored = [(n, RIVERS, f"C{n}", DAY, 1) for n in range(20_000)]
+    store = Store.open(cluster_like, write_tables(tmp_path, product=TABLES["product"], review=stored))
+    fed = range(19_950, 20_050)
+    feed = frame(cluster_like, "review_feed", [(n, EARLY, EARLY, n, RIVERS, "C", DAY, 5) for n in fed])
+    before = rows_shuffled(cluster_like)
+    merged = upserts.with_last_action(upserts.upsert_reviews(store, feed), "review")
+    assert rows_of(merged, "review_id", "rating", "action") == [
+        *((n, 1, "kept") for n in range(fed.start)),
+        *((n, 5, "updated" if n < len(stored) else "inserted") for n in fed),
+    ]
+    assert sum(n_rows for stage, n_rows in rows_shuffled(cluster_like).items() if stage not in before) < 2000
