@@ -3,12 +3,21 @@ from decimal import Decimal
 
 import pytest
 
+from shelfwork.operators import joins
 from shelfwork.plans.export import export_reports
 from shelfwork.reports import customers, helpfulness, queries, ratings, sql
 from shelfwork.sources.csv_reports import read_csv_records, write_csv
 from shelfwork.sources.store import read_tables
 from tests.sample_dump import RIVERS, TABLES
-from tests.support import assert_matches_sql, frame, physical_plan, rows_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    partition_sizes,
+    physical_plan,
+    rows_of,
+    rows_shuffled,
+    write_tables,
+)
 
 DAY = date(2020, 1, 1)
 
@@ -103,3 +112,30 @@ def test_a_single_product_report_reads_only_what_it_needs(spark, data_dir):
 
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir):
     assert "10, Partial" in physical_plan(queries.top_reviewers_by_group(spark, str(data_dir / "sf0.001")))
+
+
+def reviews_and_products(spark, n_reviews: int) -> tuple:
+    review = spark.range(n_reviews).selectExpr(
+        "id AS review_id",
+        "string(id % 997) AS asin",
+        "string(id DIV 2) AS customer_id",
+        "add_months(date'2020-01-01', id % 2) AS review_date",
+        "5 AS rating",
+    )
+    return review, spark.range(997).selectExpr("string(id) AS asin", "'Book' AS group_name")
+
+
+def test_customer_months_are_counted_without_a_shuffle_of_their_own(cluster_like):
+    before = rows_shuffled(cluster_like)
+    months = ratings.group_monthly_ratings(*reviews_and_products(cluster_like, 20_000))
+    assert rows_of(months, "n_reviewers", "n_new_reviewers") == [(10_000, 0), (10_000, 10_000)]
+    assert sum(n_rows for stage, n_rows in rows_shuffled(cluster_like).items() if stage not in before) < 45_000
+
+
+def test_more_reviews_make_more_tasks_and_not_larger_ones(cluster_like, monkeypatch):
+    monkeypatch.setattr(joins, "STORED_BYTES_PER_TASK", 8000)
+    few, many = (
+        partition_sizes(ratings.reviews_with_product(*reviews_and_products(cluster_like, n_reviews)))
+        for n_reviews in (8000, 40_000)
+    )
+    assert sum(many) == 40_000 and max(many) < 2 * max(few)
