@@ -13,6 +13,11 @@ TILE_SIDE = 1000
 
 
 def audiences(review: DataFrame) -> DataFrame:
+    """Each product's distinct customers as its members."""
+    return materialize(review.selectExpr("asin", "customer_id AS member").dropna().distinct())
+
+
+def numbered_audiences(review: DataFrame) -> DataFrame:
     """Each product's distinct customers as numbered members, each with the number of its products as ``breadth``."""
     signed = review.select("asin", "customer_id").dropna()
     members = with_key_totals(signed, "customer_id", "member", keys_like=signed, breadth="count(*)")
@@ -25,7 +30,7 @@ def filings(product_category: DataFrame) -> DataFrame:
 
 
 def linking_members(members: DataFrame) -> DataFrame:
-    """The rows of ``audiences`` whose member is in more than one set."""
+    """The rows of ``numbered_audiences`` whose member is in more than one set."""
     return members.where("breadth > 1")
 
 

@@ -28,7 +28,7 @@ def co_reviewed_products(review: DataFrame, min_affinity: float = 0.5, min_share
 
     Each review adds a total affinity of at most 1 to its product's pairs, so the result is linear in the input.
     """
-    members = overlap.linking_members(overlap.audiences(review))
+    members = overlap.linking_members(overlap.numbered_audiences(review))
     needed = min_affinity - _SLACK
     tails = (
         overlap.breadth_levels(members, tail_size="1", tail_weight=_WEIGHT)
@@ -63,7 +63,7 @@ def co_reviewed_products(review: DataFrame, min_affinity: float = 0.5, min_share
 
 def similar_audiences(review: DataFrame, min_overlap: float = 0.5, min_shared: int = 5) -> DataFrame:
     """Pairs with enough shared customers and ``overlap``, their share of the customers of either product."""
-    everyone = overlap.audiences(review)
+    everyone = overlap.numbered_audiences(review)
     members = overlap.linking_members(everyone)
     needed = max(min_overlap - _SLACK, _SLACK**3)
     prefix_levels = (
@@ -112,7 +112,7 @@ def similar_edge_evidence(
     )
     member_sets = {
         "n_shared_categories": overlap.filings(product_category),
-        "n_shared_reviewers": overlap.audiences(review),
+        "n_shared_reviewers": overlap.numbered_audiences(review),
     }
     evidence = pairs
     for name, members in member_sets.items():
