@@ -1,10 +1,13 @@
 """Building blocks for comparing the member sets of two products, given as distinct ``(asin, member)`` rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.operators.grouping import with_key_totals
-from shelfwork.operators.joins import gather, spread_join, spread_join_both
+from shelfwork.operators.grouping import Step, with_key_totals
+from shelfwork.operators.joins import N_ROWS, gather, is_small, spread_join, spread_join_both
+from shelfwork.operators.ranking import union_all
 from shelfwork.operators.scratch import materialize
 
 PAIR = ("asin_a", "asin_b")
@@ -17,11 +20,14 @@ def audiences(review: DataFrame) -> DataFrame:
     return materialize(review.selectExpr("asin", "customer_id AS member").dropna().distinct())
 
 
-def numbered_audiences(review: DataFrame) -> DataFrame:
-    """Each product's distinct customers as numbered members, each with the number of its products as ``breadth``."""
+def numbered_audiences(review: DataFrame, keep: Step = lambda members: members) -> DataFrame:
+    """Each product's distinct customers as numbered members, each with the number of its products as ``breadth``.
+
+    ``keep`` narrows them before they are written, so that no later pass reads rows only to drop them.
+    """
     signed = review.select("asin", "customer_id").dropna()
     members = with_key_totals(signed, "customer_id", "member", keys_like=signed, breadth="count(*)")
-    return materialize(members.select("asin", "member", "breadth"), compression="zstd")
+    return materialize(keep(members.select("asin", "member", "breadth")), compression="zstd")
 
 
 def filings(product_category: DataFrame) -> DataFrame:
@@ -71,28 +77,57 @@ def meeting(first: DataFrame, second: DataFrame, on: list[str], columns: list[st
     return first.join(second, [*on, "tile_a", "tile_b"])
 
 
-def shared_members(pairs: DataFrame, probes: DataFrame, members: DataFrame) -> DataFrame:
-    """For pairs that name one of their two products as ``asin``, its ``probes`` that the other has too."""
-    asked = spread_join_both(pairs.select(*PAIR, "asin"), probes, "asin", left_by=PAIR, right_by="member")
-    other = F.expr("if(asin = asin_a, asin_b, asin_a)")
-    held = members.selectExpr("asin", "member", "true AS is_held")
-    both = asked.withColumn("asin", other).unionByName(held, allowMissingColumns=True)
+def shared_members(
+    pairs: DataFrame,
+    probes: DataFrame,
+    members: DataFrame,
+    within: Sequence[str] = (),
+    *,
+    probe_counts: DataFrame | None = None,
+    member_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Each pair, which names one of its two products as ``asin``, with those of its ``probes`` that the other has too.
+
+    Members are the same only if they also agree in the ``within`` columns. Counts of the probes and members of each
+    product, as ``(asin, N_ROWS)``, spare the passes that look for the largest products.
+    """
+    pairs = pairs.selectExpr("asin", "if(asin = asin_a, asin_b, asin_a) AS other", "asin = asin_a AS asks_a")
+    asked = spread_join_both(pairs, probes, "asin", left_by="other", right_by="member", right_like=probe_counts)
+    asked = asked.withColumnRenamed("asin", "asker").withColumnRenamed("other", "asin")
+    both = asked.unionByName(members.select("asin", "member", *within), allowMissingColumns=True)
+    if member_counts is None or is_small(members):
+        keys_like = members.select("asin").union(pairs.select("other"))
+    else:
+        keys_like = member_counts.select("asin", N_ROWS).union(pairs.select("other", F.lit(1)))
 
     # A join would scatter the probes of a pair by member, each with its own copy of the pair.
-    both, keys = gather(both, "asin", by="member", keys_like=members.select("asin").union(pairs.select(other)))
-    marked = both.withColumn("is_shared", F.expr(f"max(is_held) OVER (PARTITION BY member, {', '.join(keys)})"))
-    return marked.where("is_shared AND is_held IS NULL").select(asked.columns)
+    both, keys = gather(both, "asin", by="member", keys_like=keys_like)
+    same_member = ", ".join(["member", *within, *keys])
+    marked = both.withColumn("is_held", F.expr(f"any(asker IS NULL) OVER (PARTITION BY {same_member})"))
+    return marked.where("is_held AND asker IS NOT NULL").selectExpr(
+        "asin", "if(asks_a, asker, asin) AS asin_a", "if(asks_a, asin, asker) AS asin_b", *probes.drop("asin").columns
+    )
+
 
+def count_shared(pairs: DataFrame, *, keys_like: DataFrame | None = None, **member_sets: DataFrame) -> DataFrame:
+    """For the pairs that share any member, how many they share in each named set. All sets are searched together."""
+    members = union_all(
+        *(rows.selectExpr("asin", "member", f"{kind} AS kind") for kind, rows in enumerate(member_sets.values()))
+    )
+    counts = (F.expr(f"count_if(kind = {kind}) AS {name}") for kind, name in enumerate(member_sets))
+    return common_members(pairs, members, ["kind"], keys_like=keys_like).groupBy(*PAIR).agg(*counts)
 
-def count_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """``n_shared`` for the pairs that share any member."""
-    return common_members(pairs, members).groupBy(*PAIR).agg(F.expr("count(*) AS n_shared"))
 
+def common_members(
+    pairs: DataFrame, members: DataFrame, within: Sequence[str] = (), *, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Each pair with every member that its two products share. A pair costs as much as its smaller set is large.
 
-def common_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Each pair with every member that its two products share. A pair costs as much as its smaller set is large."""
-    pairs, sizes = pairs.select(*PAIR), members.groupBy("asin").count()
-    sized = spread_join(pairs, sizes.toDF("asin_a", "size_a"), "asin_a", by="asin_b")
-    sized = spread_join(sized, sizes.toDF("asin_b", "size_b"), "asin_b", by="asin_a", keys_like=pairs)
+    Products that are in many pairs are looked for in ``keys_like``, as in ``spread_join``.
+    """
+    pairs, sizes = pairs.select(*PAIR), materialize(members.groupBy("asin").agg(F.count("*").alias(N_ROWS)))
+    keys_like = pairs if keys_like is None else keys_like
+    sized = spread_join(pairs, sizes.toDF("asin_a", "size_a"), "asin_a", by="asin_b", keys_like=keys_like)
+    sized = spread_join(sized, sizes.toDF("asin_b", "size_b"), "asin_b", by="asin_a", keys_like=keys_like)
     from_smaller = materialize(sized.selectExpr(*PAIR, "if(size_a <= size_b, asin_a, asin_b) AS asin"))
-    return shared_members(from_smaller, members, members)
+    return shared_members(from_smaller, members, members, within, probe_counts=sizes, member_counts=sizes)

@@ -99,24 +99,28 @@ def similar_edge_evidence(
     product_similar: DataFrame, product: DataFrame, product_category: DataFrame, review: DataFrame
 ) -> DataFrame:
     """What backs each edge between two known products: a reverse edge, a group, categories and customers."""
-    listed = product_similar.where("asin != similar_asin").selectExpr("asin AS asin_a", "similar_asin AS asin_b")
+    # An edge and its reverse have the same evidence, so it is gathered once for both.
+    listed = product_similar.where("asin != similar_asin").selectExpr(
+        "least(asin, similar_asin) AS asin_a",
+        "greatest(asin, similar_asin) AS asin_b",
+        "asin < similar_asin AS is_forward",
+    )
     groups = product.select("asin", "group_name")
     edges = spread_join(listed, groups.toDF("asin_a", "group_a"), "asin_a", by="asin_b")
     edges = spread_join(edges, groups.toDF("asin_b", "group_b"), "asin_b", by="asin_a", keys_like=listed)
 
-    # An edge and its reverse have the same evidence, so it is gathered once for both.
+    # A pair has two edges at most, so grouping in the join's tasks would take memory and save few rows.
     pairs = materialize(
-        edges.groupBy(F.least(*PAIR), F.greatest(*PAIR), F.expr("group_a = group_b"))
-        .agg(F.expr("count_if(asin_a < asin_b)"), F.expr("count_if(asin_a > asin_b)"))
+        edges.repartition(*PAIR)
+        .groupBy(*PAIR, F.expr("group_a = group_b"))
+        .agg(F.expr("count_if(is_forward)"), F.expr("count_if(NOT is_forward)"))
         .toDF(*PAIR, "same_group", "n_forward", "n_backward")
     )
     member_sets = {
         "n_shared_categories": overlap.filings(product_category),
-        "n_shared_reviewers": overlap.numbered_audiences(review),
+        "n_shared_reviewers": overlap.numbered_audiences(review, overlap.linking_members),
     }
-    evidence = pairs
-    for name, members in member_sets.items():
-        evidence = evidence.join(overlap.count_shared(pairs, members).toDF(*PAIR, name), list(PAIR), "left")
+    evidence = pairs.join(overlap.count_shared(pairs, keys_like=listed, **member_sets), list(PAIR), "left")
     return (
         evidence.fillna(0)
         .selectExpr("*", "explode(sequence(1, n_forward + n_backward)) AS edge_no")

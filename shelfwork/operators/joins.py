@@ -30,6 +30,9 @@ KEY_SCREEN_WORDS = 1 << 22
 # So much of a Parquet table is some hundred thousand rows, which a task sorts or aggregates without spilling.
 STORED_BYTES_PER_TASK = 8 << 20
 
+# A row with this column stands for so many rows of its key, so hot keys can be read off counts that exist anyway.
+N_ROWS = "_n_rows"
+
 Columns = str | Sequence[str]
 
 
@@ -86,12 +89,22 @@ def spread_join(
 
 
 def spread_join_both(
-    left: DataFrame, right: DataFrame, on: Columns, *, left_by: Columns, right_by: Columns
+    left: DataFrame,
+    right: DataFrame,
+    on: Columns,
+    *,
+    left_by: Columns,
+    right_by: Columns,
+    right_like: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner ``spread_join`` for two sides that can each have hot keys of their own."""
+    """An inner ``spread_join`` for two sides that can each have hot keys of their own.
+
+    Those of ``right`` are looked for in ``right_like``, if a cheaper frame has the same keys or their ``N_ROWS``.
+    """
     if is_small(left) or is_small(right):
         return left.join(right, _names(on))
-    left_salt, right_salt = _Salt(left, on, "_left_salt"), _Salt(right, on, "_right_salt")
+    right_like = right if right_like is None else right_like
+    left_salt, right_salt = _Salt(left, on, "_left_salt"), _Salt(right_like, on, "_right_salt")
     salts = left_salt.columns + right_salt.columns
     left, right = right_salt.copy(left_salt.deal(left, left_by)), left_salt.copy(right_salt.deal(right, right_by))
     return left.join(right, _names(on) + salts).drop(*salts)
@@ -103,7 +116,7 @@ def gather(rows: DataFrame, on: Columns, *, by: Columns, keys_like: DataFrame) -
     Groups and windows that include these columns need no further shuffle. Neighbouring rows of one key stay
     neighbours, so what they have in common compresses to almost nothing, unlike in a shuffle by a finer key.
     """
-    if is_small(keys_like):
+    if is_small(keys_like) and N_ROWS not in keys_like.columns:
         return rows.repartition(*_names(on)), _names(on)
     salt = _Salt(keys_like, on)
     keys = _names(on) + salt.columns
@@ -204,7 +217,12 @@ class _Salt:
 
 @lru_cache(maxsize=16)
 def _largest_shares(rows: DataFrame, expression: str) -> dict[int, float]:
-    """The most frequent values with their share of the rows, from a fixed-size sketch."""
+    """The most frequent values with their share of the rows, from their ``N_ROWS`` or else a fixed-size sketch."""
+    if N_ROWS in rows.columns:
+        sums = rows.where(f"{N_ROWS} > 0").rollup(F.expr(expression)).agg(F.sum(N_ROWS).alias(N_ROWS))
+        counts = dict(sums.orderBy(F.desc(N_ROWS)).take(MAX_HOT_KEYS + 1))
+        total = counts.pop(None, 0)
+        return {value: count / total for value, count in counts.items()}
     total, frequent = rows.selectExpr("count(*)", f"approx_top_k({expression}, {MAX_HOT_KEYS})").first()
     return {value: count / total for value, count in frequent}
 

@@ -135,16 +135,14 @@ def rows_shuffled(spark: SparkSession, n_stages: int = 200) -> dict[int, int]:
     return written
 
 
-@contextmanager
 def bytes_shuffled(spark: SparkSession):
-    """A list that gets, when the block ends, the bytes that each of its stages wrote to a shuffle."""
-    context = spark.sparkContext._jsc.sc()
-    first, written = context.dagScheduler().nextStageId(), []
-    yield written
-    context.listenerBus().waitUntilEmpty()
-    for stage in range(first, context.dagScheduler().nextStageId()):
-        with suppress(Py4JJavaError):
-            written.append(context.statusStore().lastStageAttempt(stage).shuffleWriteBytes())
+    """A block with a list that gets, when it ends, the bytes that each of its stages wrote to a shuffle."""
+    return _stage_counter(spark, "shuffleWriteBytes")
+
+
+def rows_read(spark: SparkSession):
+    """A block with a list that gets, when it ends, the rows that each of its stages read from files."""
+    return _stage_counter(spark, "inputRecords")
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -153,6 +151,17 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def _stage_counter(spark: SparkSession, counter: str):
+    context = spark.sparkContext._jsc.sc()
+    first, values = context.dagScheduler().nextStageId(), []
+    yield values
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        with suppress(Py4JJavaError):
+            values.append(getattr(context.statusStore().lastStageAttempt(stage), counter)())
+
+
 def _as_table(result: DataFrame | pa.Table) -> pa.Table:
     return result if isinstance(result, pa.Table) else result.toArrow()
 

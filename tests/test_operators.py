@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.operators.asof import with_next_event
 from shelfwork.operators.hierarchy import ancestry, follow_pointers
-from shelfwork.operators.joins import repeated_join, spread_join, spread_join_both
+from shelfwork.operators.joins import N_ROWS, gather, repeated_join, spread_join, spread_join_both
 from shelfwork.operators.numbering import in_blocks, number_rows, running_counts, running_totals
 from shelfwork.operators.ranking import top_k, top_k_per_group
 from shelfwork.operators.scratch import freeing_shuffles, materialize, scratch_path, scratch_scope
@@ -45,6 +45,16 @@ def test_both_sides_of_a_join_can_be_spread(skewed):
     assert max(sizes) < sum(sizes) / 5
 
 
+def test_hot_keys_are_spread_from_their_counts(cluster_like):
+    rows = cluster_like.range(40_000).selectExpr("id", "if(id % 2 = 0, 0, id % 1000) AS key")
+    counts = rows.groupBy("key", F.expr("id % 3")).agg(F.count("*").alias(N_ROWS))
+    keys = cluster_like.range(1000).toDF("key")
+    joined = spread_join_both(keys, rows, "key", left_by="key", right_by="id", right_like=counts)
+    gathered, _ = gather(rows, "key", by="id", keys_like=counts)
+    for sizes in map(partition_sizes, (joined, gathered)):
+        assert sum(sizes) == 40_000 and max(sizes) < 10_000
+
+
 def test_a_repeated_join_equals_a_plain_one(spark, skewed):
     with repeated_join(skewed, "key", by="id") as join:
         for step in (5, 7):
