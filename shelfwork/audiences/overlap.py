@@ -52,12 +52,18 @@ def breadth_levels(linking: DataFrame, **values: str) -> DataFrame:
     return levels.selectExpr("asin", "breadth", *sums)
 
 
-def meeting(first: DataFrame, second: DataFrame, on: list[str], columns: list[str]) -> DataFrame:
+def meeting(
+    first: DataFrame, second: DataFrame, on: list[str], columns: list[str], may_crowd: bool = True
+) -> DataFrame:
     """The join of two sets of products as ``asin_a`` and ``asin_b``, with their ``columns`` as structs ``a`` and ``b``.
 
     Where many products are alike, one key can have many on both sides. Its pairs are then cut into tiles of about
-    ``TILE_SIDE`` products a side, which go to different tasks.
+    ``TILE_SIDE`` products a side, which go to different tasks. If no key can have more, turn ``may_crowd`` off:
+    that spares the search for such keys, and two equal sides then share one scan and one shuffle.
     """
+    carried = {side: [*on, f"asin AS asin_{side}", f"struct({', '.join(columns)}) AS {side}"] for side in "ab"}
+    if not may_crowd:
+        return first.selectExpr(*carried["a"]).join(second.selectExpr(*carried["b"]), on)
     sides = first.select(*on, F.lit("a").alias("side")).union(second.select(*on, F.lit("b")))
     n_tiles = (F.expr(f"ceil(count_if(side = '{side}') / {TILE_SIDE}) AS n_tiles_{side}") for side in "ab")
     crowded = materialize(sides.groupBy(*on).agg(*n_tiles).where("greatest(n_tiles_a, n_tiles_b) > 1"))
@@ -66,9 +72,7 @@ def meeting(first: DataFrame, second: DataFrame, on: list[str], columns: list[st
         .fillna(1, ["n_tiles_a", "n_tiles_b"])
         .where(f"n_tiles_{other} > 0")
         .selectExpr(
-            *on,
-            f"asin AS asin_{side}",
-            f"struct({', '.join(columns)}) AS {side}",
+            *carried[side],
             f"pmod(xxhash64(asin), n_tiles_{side}) AS tile_{side}",
             f"explode(sequence(0, n_tiles_{other} - 1)) AS tile_{other}",
         )

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from shelfwork.audiences import overlap
 from shelfwork.audiences.overlap import PAIR
 from shelfwork.functions.numeric import SCORE_PLACES
-from shelfwork.operators.joins import spread_join
+from shelfwork.operators.joins import N_ROWS, spread_join
 from shelfwork.operators.ranking import union_all
-from shelfwork.operators.scratch import materialize
+from shelfwork.operators.scratch import materialize, materialize_and_measure
 
 # Bounds are loosened by this much, so that rounding cannot rule out a pair that lies on a threshold.
 _SLACK = 1e-6
@@ -28,7 +28,7 @@ def co_reviewed_products(review: DataFrame, min_affinity: float = 0.5, min_share
 
     Each review adds a total affinity of at most 1 to its product's pairs, so the result is linear in the input.
     """
-    members = overlap.linking_members(overlap.numbered_audiences(review))
+    members = overlap.numbered_audiences(review, overlap.linking_members)
     needed = min_affinity - _SLACK
     tails = (
         overlap.breadth_levels(members, tail_size="1", tail_weight=_WEIGHT)
@@ -38,21 +38,28 @@ def co_reviewed_products(review: DataFrame, min_affinity: float = 0.5, min_share
             F.expr("max(if(in_tail, 0, breadth)) AS prefix_end"),
             F.expr("max(if(in_tail, tail_size, 0)) AS tail_size"),
             F.expr("max(if(in_tail, tail_weight, 0)) AS tail_weight"),
+            F.expr(f"max(tail_size) AS {N_ROWS}"),
         )
+        .where("prefix_end > 0")
     )
-    members = materialize(spread_join(members, tails.where("prefix_end > 0"), "asin", by="member"))
+    # A customer who is in over TILE_SIDE prefixes has a greater breadth than that, so all of them end beyond it.
+    tails, n_long_prefixes = materialize_and_measure(tails, f"count_if(prefix_end > {overlap.TILE_SIDE})")
+    may_crowd = n_long_prefixes > overlap.TILE_SIDE
+    members = materialize(spread_join(members, tails.drop(N_ROWS), "asin", by="member", keys_like=tails))
 
     # Shared customers that are not in both prefixes all lie in the tail of the product whose prefix ends first.
     prefixes = members.where("breadth <= prefix_end")
+    bounds = ["prefix_end", "asin", "tail_size", "tail_weight"]
     candidates = materialize(
-        overlap.meeting(prefixes, prefixes, ["member", "breadth"], ["prefix_end", "asin", "tail_size", "tail_weight"])
+        overlap.meeting(prefixes, prefixes, ["member", "breadth"], bounds, may_crowd)
         .where("asin_a < asin_b")
         .groupBy(*PAIR, F.expr("least(a, b) AS shorter"))
         .agg(F.expr("count(*) AS n_shared"), F.expr(f"sum({_WEIGHT}) AS affinity"))
         .where(f"n_shared + shorter.tail_size >= {min_shared} AND affinity + shorter.tail_weight >= {needed}")
         .select(*PAIR, "shorter.asin", "n_shared", "affinity")
     )
-    in_tail = overlap.shared_members(candidates, members.where("breadth > prefix_end"), members)
+    probes, probe_counts = members.where("breadth > prefix_end"), tails.selectExpr("asin", f"tail_size AS {N_ROWS}")
+    in_tail = overlap.shared_members(candidates, probes, members, probe_counts=probe_counts, member_counts=tails)
     return (
         union_all(candidates.drop("asin"), in_tail.selectExpr(*PAIR, "1L AS n_shared", f"{_WEIGHT} AS affinity"))
         .groupBy(*PAIR)

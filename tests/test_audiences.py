@@ -1,5 +1,7 @@
-from shelfwork.audiences import queries, sql
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, rows_read, write_tables
+import pytest
+
+from shelfwork.audiences import overlap, pairs, queries, sql
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, rows_read, write_tables
 
 
 def reviews(pairs) -> list[tuple]:
@@ -53,3 +55,35 @@ def test_a_category_is_not_taken_for_a_customer_with_the_same_number(cluster_lik
 def test_edge_evidence_of_empty_tables(cluster_like, tmp_path):
     catalog = write_tables(tmp_path, product=[], product_similar=[], product_category=[], review=[])
     assert rows_of(queries.similar_edge_evidence(cluster_like, catalog)) == []
+
+
+def test_co_reviewed_products_take_few_passes_over_the_reviews(cluster_like, tmp_path):
+    review = reviews((f"A{n % 101}", f"C{n // 3}") for n in range(30_000))
+    catalog = write_tables(tmp_path, review=review)
+    with rows_read(cluster_like) as read:
+        assert_matches_sql(queries.co_reviewed_products(cluster_like, catalog), catalog, sql.CO_REVIEWED_PRODUCTS)
+    assert sum(read) < 7.5 * len(review)
+
+
+@pytest.mark.parametrize(("tile_side", "is_tiled"), [(3, True), (4, False)])
+def test_pairs_are_tiled_as_soon_as_a_crowd_exceeds_a_tile(spark, monkeypatch, tile_side, is_tiled):
+    meeting, columns = overlap.meeting, []
+
+    def recording(*arguments):
+        met = meeting(*arguments)
+        columns.extend(met.columns)
+        return met
+
+    monkeypatch.setattr(overlap, "TILE_SIDE", tile_side)
+    monkeypatch.setattr(overlap, "meeting", recording)
+    review = frame(spark, "review", reviews((asin, customer) for asin in "abcd" for customer in "uvw"))
+    assert rows_of(pairs.co_reviewed_products(review), "n_shared", "affinity") == 6 * [(3, 1.0)]
+    assert ("tile_a" in columns) == is_tiled
+
+
+def test_co_reviewed_products_of_null_repeated_and_no_rows(cluster_like):
+    signed = map(tuple, "au au bu av bv cv aw cx".split())
+    review = frame(cluster_like, "review", reviews([*signed, ("a", None), ("c", None), (None, "u"), (None, None)]))
+    assert rows_of(pairs.co_reviewed_products(review)) == [("a", "b", 2, 1.5)]
+    assert rows_of(pairs.co_reviewed_products(review.where("customer_id = 'w'"))) == []
+    assert rows_of(pairs.co_reviewed_products(frame(cluster_like, "review", []))) == []
