@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -12,7 +13,9 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     bytes_shuffled,
+    partition_sizes,
     rows_of,
+    rows_read,
     settings,
     stop_at_commit,
     write_tables,
@@ -116,3 +119,59 @@ def test_records_are_read_back_whole_across_splits_and_only_long_ones_are_shuffl
     assert shuffled_in_reading(output) == 0
     monkeypatch.setattr(dump_export, "LONG_RECORD_LINES", 100)
     assert 0 < shuffled_in_reading(output) < shuffled_in_reading(*exported.paths(EXPORTED_DUMP))
+
+
+def test_an_export_takes_few_passes_and_still_spreads_a_best_seller(cluster_like, tmp_path, monkeypatch):
+    spread_join, joined = dump_export.spread_join, {}
+
+    def recording(*arguments, by, **options):
+        joined[by] = spread_join(*arguments, by=by, **options)
+        return joined[by]
+
+    monkeypatch.setattr(dump_export, "spread_join", recording)
+    review = [(n, f"A{n % 5000 if n % 2 else 0}", f"C{n}", DAY, 5, 1, 0) for n in range(80_000)]
+    product = [(n, f"A{n}", "T", "Book", n) for n in range(5000)]
+    tables = dict.fromkeys(CATALOG_TABLES, []) | {"product": product, "review": review}
+    catalog, output = write_tables(tmp_path / "catalog", **tables), str(tmp_path / "export")
+    with settings(cluster_like, {"spark.sql.autoBroadcastJoinThreshold": "10k"}), rows_read(cluster_like) as read:
+        exported = export_dump(cluster_like, catalog, output)
+    assert sum(read) < 4 * len(review)
+    assert max(partition_sizes(joined["review_id"])) < len(review) / 4
+
+    with rows_read(cluster_like) as read:
+        assert record_lines(cluster_like, output).count() == 6 * len(product) + len(review)
+    assert sum(read) == len(product)
+
+    # A commit that does not tell how long its records are has its files searched for long ones.
+    replace(exported, notes={}).commit()
+    with rows_read(cluster_like) as read:
+        record_lines(cluster_like, output)
+    assert sum(read) > len(review)
+
+
+def test_export_of_null_and_repeated_rows(spark, tmp_path):
+    catalog = write_tables(
+        tmp_path / "catalog",
+        product=[*2 * [(1, "a", "T", "G")], (2, "b", "T", "G"), (None, "c", "T", "G"), (4, None, "T", "G")],
+        review=[(n, asin, "C", DAY, 5, 1, 0) for n, asin in [(1, "a"), (2, "c"), (2, "c"), (3, None), (4, "w")]],
+        category=[(1, "Top", None)],
+        product_category=[("a", 1), ("a", 1), ("a", None), (None, 1), ("x", 1)],
+        product_similar=[*map(tuple, "ab ab ay zb".split()), ("a", None), (None, "b")],
+    )
+    exported = export_dump(spark, catalog, str(tmp_path / "export"))
+    fields = ["title: T", "group: G", "salesrank:"]
+    first, second = ["Id: 1", "ASIN: a", *fields, "similar: 1 b"], ["Id: 2", "ASIN: b", *fields, "similar: 0"]
+    rest = ["|Top[1]", *2 * ["2021-3-9 customer: C rating: 5 votes: 1 helpful: 0"]]
+    records = [(1, first), (1, first + rest), (2, second)]
+    assert_same_rows(
+        rows_of(record_lines(spark, exported.folder)),
+        [(product_id, *line) for product_id, lines in records for line in enumerate(lines, 1)],
+    )
+    left_out = {
+        "product": [("c", "no_id"), (None, "bad_asin")],
+        "review": [(asin, "no_product") for asin in ("c", "c", None, "w")],
+        "product_category": [("a", "no_path"), (None, "no_product"), ("x", "no_product")],
+        "product_similar": [*2 * [("a", "no_target")], ("z", "no_product"), (None, "no_product")],
+    }
+    for name, reasons in left_out.items():
+        assert_same_rows(rows_of(exported[f"{name}_quarantine"], "asin", "reason"), reasons)
